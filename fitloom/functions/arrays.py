@@ -32,7 +32,7 @@ def at(values: ColumnLike, position: int) -> Column:
 
 def take(values: ColumnLike, positions: Sequence[int]) -> Column:
     """The elements at the given positions, in that order."""
-    return F.array(*[at(values, position) for position in positions])
+    return F.when(column(values).isNotNull(), F.array(*[at(values, position) for position in positions]))
 
 
 def sliced(values: ColumnLike, start: int | None = None, stop: int | None = None, step: int = 1) -> Column:

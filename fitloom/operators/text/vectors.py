@@ -31,7 +31,7 @@ def train_word_vectors(
 
     Spark's Word2Vec sends the whole model to every task. Beyond `max_words`, the rarest words therefore share vectors.
     """
-    spark, sentences = sentences.sparkSession, materialize(sentences.select("id", "words"))
+    spark, sentences = sentences.sparkSession, materialize(sentences.select("id", "words").dropna())
     counts = materialize(term_counts(sentences, [], "words"))
     distinct, total = counts.agg(F.count("*"), F.sum("term_count")).first()
     if not distinct:

@@ -11,6 +11,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fitloom.runtime import local_table
+
 
 def read_pandas(data_dir, name):
     return pd.read_parquet(f"{data_dir}/{name}.parquet")
@@ -94,3 +96,10 @@ def fit_logistic(features, labels, c):
         hessian = design.T * (p * (1 - p)) @ design + ridge
         point -= 0.5 * np.linalg.solve(hessian, design.T @ (p - labels) + ridge @ point)
     return point
+
+
+def examples_of(spark, features, labels=None, folds=None):
+    """An examples table with ids from 0; by default every row is a training row of class 0."""
+    labels, folds = (np.zeros(len(features), int) if values is None else values for values in (labels, folds))
+    rows = zip(range(len(features)), np.asarray(features, float), map(int, labels), map(int, folds), strict=True)
+    return local_table(spark, rows, "id bigint, features array<double>, label int, fold int")
