@@ -122,6 +122,18 @@ def position_of_max(values: ColumnLike) -> Column:
     return index_of(values, F.array_max(values))
 
 
+def softmax(scores: ColumnLike) -> Column:
+    """An array of log scores as probabilities. The largest is subtracted first, so nothing underflows to 0 / 0."""
+
+    def normalise(weights: Column) -> Column:
+        return let(total(weights), lambda whole: F.transform(weights, lambda weight: weight / whole))
+
+    def relative(logs: Column) -> Column:
+        return let(F.array_max(logs), lambda top: F.transform(logs, lambda score: F.exp(score - top)))
+
+    return let(let(scores, relative), normalise)
+
+
 def set_add(values: ColumnLike, *items: Any) -> Column:
     """The distinct elements together with `items`."""
     return F.array_union(values, F.array(*map(F.lit, items)))

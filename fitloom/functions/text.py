@@ -78,6 +78,22 @@ def ngrams(token_array: ColumnLike, n: int) -> Column:
     return let(token_array, windows)
 
 
+def bag(token_array: ColumnLike) -> Column:
+    """The distinct tokens as sorted (term, term_count) structs: a document's counts, found without a shuffle."""
+
+    def count_runs(ordered: Column) -> Column:
+        def describe(starts: Column) -> Column:
+            def run(start: Column, number: Column) -> Column:
+                end = F.coalesce(F.get(starts, number + 1), F.size(ordered))
+                return F.struct(ordered[start].alias("term"), (end - start).cast("bigint").alias("term_count"))
+
+            return F.transform(starts, run)
+
+        return let(F.filter(indexes(F.array_size(ordered)), lambda i: ~ordered[i].eqNullSafe(F.get(ordered, i - 1))), describe)
+
+    return let(F.sort_array(token_array), count_runs)
+
+
 def mentioned(text: ColumnLike, keywords: Sequence[str]) -> Column:
     """The keywords that the text contains in any case, also within a longer word."""
     lowered = F.lower(text)

@@ -6,12 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
 
 from fitloom.functions.base import ColumnLike, all_of
 from fitloom.operators.frames.ordering import with_position
 from fitloom.runtime import local_table
 
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 48 << 20
 HOT_ROWS = 1_000_000
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
@@ -25,17 +26,33 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     null_safe: bool = False,
+    frequency: str | None = None,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Join a table with few rows per key, such as a dictionary or an aggregate, onto `rows`.
 
     The table is measured first. If it is small it is broadcast and `rows` stay where they are; otherwise both sides
     are shuffled with hot keys salted. It is read more than once, so materialize a table that is costly to compute.
+    If its column `frequency` tells how many of the rows have each key, finding the hot keys needs no pass over them.
     """
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    size = table.agg(F.sum(sum(map(_bytes, table.schema)))).first()[0] or 0
     if size <= broadcast_bytes:
         return _join(rows, F.broadcast(table), on, how, null_safe)
-    return salted_join(rows, table, on, how, null_safe)
+    key_counts = table.select(*on, frequency, F.lit(1)) if frequency else None
+    return salted_join(rows, table, on, how, null_safe, key_counts=key_counts)
+
+
+def _bytes(field: StructField) -> Column:
+    """About how much room a value takes in a row."""
+    if isinstance(field.dataType, StringType | BinaryType):
+        content = F.octet_length(field.name)
+    elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+        content = 8 * F.array_size(field.name)
+    elif isinstance(field.dataType, ArrayType | MapType | StructType):
+        content = 2 * F.octet_length(F.to_json(field.name))
+    else:
+        content = F.lit(0)
+    return 8 + F.zeroifnull(content)
 
 
 def salted_join(
@@ -45,15 +62,17 @@ def salted_join(
     how: str = "inner",
     null_safe: bool = False,
     hot_rows: int = HOT_ROWS,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join in which no task produces much more than `hot_rows` rows for one key.
 
     The larger side of a hot key is dealt out over several salts, and its smaller side is copied to each. Adaptive
     execution can do this for inner joins, but not for full outer joins or for both sides of a one-sided one.
+    `key_counts`, if known already, has the key followed by its number of rows on the left and on the right.
     """
     if how in _FILTERING_JOINS:
         right = right.select(*on).distinct()
-    hot = _hot_keys(left, right, on, null_safe, hot_rows)
+    hot = _hot_keys(_count_keys(left, right, on) if key_counts is None else key_counts, on, null_safe, hot_rows)
     if hot is None:
         return _join(left, right.hint("merge"), on, how, null_safe)
 
@@ -67,12 +86,17 @@ def salted_join(
     return joined.drop("_salt", "_left_copy", "_right_copy")
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], null_safe: bool, hot_rows: int) -> DataFrame | None:
-    """The keys with the most output rows. Any key beyond these has under a thousandth of the join's work."""
+def _count_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
-    in_left, in_right = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+    return sides.groupBy(*on).agg(F.count_if("_is_left"), F.count_if(~F.col("_is_left")))
+
+
+def _hot_keys(key_counts: DataFrame, on: Sequence[str], null_safe: bool, hot_rows: int) -> DataFrame | None:
+    """The keys with the most output rows. Any key beyond these has under a thousandth of the join's work."""
+    in_left, in_right = F.col("_in_left"), F.col("_in_right")
     can_match = all_of(F.col(name).isNotNull() for name in on if not null_safe)
-    loads = sides.groupBy(*on).agg(
+    loads = key_counts.toDF(*on, "_in_left", "_in_right").select(
+        *on,
         (F.greatest(in_left, F.lit(1.0)) * F.greatest(in_right, F.lit(1.0))).alias("_load"),
         (in_left >= in_right).alias("_split_left"),
         (can_match & (in_left > 0) & (in_right > 0)).alias("_matched"),

@@ -52,6 +52,13 @@ def row_numbers(block: Block) -> np.ndarray:
     return np.arange(len(block["offsets"]) - 1).repeat(np.diff(block["offsets"]))
 
 
+def row_range(block: Block, rows: slice) -> Block:
+    """Consecutive rows of a block."""
+    offsets = block["offsets"][rows.start : rows.stop + 1]
+    entries = slice(offsets[0], offsets[-1])
+    return {"offsets": offsets - offsets[0], "columns": block["columns"][entries], "values": block["values"][entries]}
+
+
 def times(block: Block, dense: np.ndarray) -> np.ndarray:
     """The block's rows times a dense matrix."""
     count, columns, values = len(block["offsets"]) - 1, block["columns"], block["values"].astype(dense.dtype)

@@ -10,23 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions import arrays
-from fitloom.functions.base import ColumnLike, let
 from fitloom.operators.features.encoding import MAX_LEVELS
 from fitloom.runtime import collect_bounded
 
 
-def softmax(scores: ColumnLike) -> Column:
-    """An array of log scores as probabilities. The largest is subtracted first, so nothing underflows to 0 / 0."""
-
-    def normalise(weights: Column) -> Column:
-        return let(arrays.total(weights), lambda total: F.transform(weights, lambda weight: weight / total))
-
-    def relative(logs: Column) -> Column:
-        return let(F.array_max(logs), lambda top: F.transform(logs, lambda score: F.exp(score - top)))
-
-    return let(let(scores, relative), normalise)
-
-
 @dataclass(frozen=True, eq=False)
 class GaussianBayes:
     """The sorted classes with their priors, and each feature's mean and variance per class."""
@@ -57,4 +44,4 @@ class GaussianBayes:
         def log_joint(constant: Column, c: Column) -> Column:
             return constant - sum((x - means[c][i]) ** 2 / variances[c][i] for i, x in enumerate(features)) / 2
 
-        return softmax(F.transform(F.lit(constants.tolist()).cast("array<double>"), log_joint))
+        return arrays.softmax(F.transform(F.lit(constants.tolist()).cast("array<double>"), log_joint))

@@ -6,10 +6,12 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.scalars import weighted_sum
+from fitloom.functions.scalars import choose
+from fitloom.operators.linalg.blocks import numpy_udf
 from fitloom.operators.linalg.factor import RANK_TOLERANCE, Factor, factorize
 from fitloom.operators.linear.least_squares import Regression, regress
 from fitloom.operators.stats.student import critical_value
@@ -65,7 +67,8 @@ def with_residual_diagnostics(df: DataFrame, target: str, regressors: Sequence[s
     is_testable = fit.is_determined and degrees > 0
     threshold = critical_value(level / fit.row_count, degrees) if is_testable else math.inf
 
-    leverage = sum((weighted_sum(fit.inputs(), row) ** 2 for row in fit.whitening), F.lit(0.0))
+    whitening = fit.whitening.T
+    leverage = numpy_udf(lambda rows: ((rows @ whitening) ** 2).sum(axis=1), "double")(F.array(*fit.inputs()))
     measured = df.filter(F.lit(is_testable)).withColumns({"fitted": fit.predicted(), "leverage": leverage})
     residual, freedom = F.col(target) - F.col("fitted"), 1 - F.col("leverage")
     error_without = fit.squared_error - F.try_divide(residual * residual, freedom)
@@ -82,12 +85,18 @@ def partial_residuals(df: DataFrame, key: str, target: str, regressors: Sequence
     These are the points of added-variable plots. There are no rows if the regressors are dependent.
     """
     factor = factorize(df, [*regressors, target])
-    points = []
-    for name in regressors:
-        target_left, variable_left = (
-            F.col(explained) - regress(factor, explained, _without(regressors, name)).predicted()
-            for explained in (target, name)
-        )
-        points += [F.lit(name), target_left, variable_left]
-    stacked = F.stack(F.lit(len(regressors)), *points).alias("variable", "target_residual", "variable_residual")
-    return df.filter(F.lit(regress(factor, target, regressors).is_determined)).select(key, stacked)
+    fit = regress(factor, target, regressors)
+    on_others = [
+        np.insert(-regress(factor, name, _without(regressors, name)).coefficients, position, 1.0).tolist()
+        for position, name in enumerate(regressors)
+    ]
+    rows = df.filter(F.lit(fit.is_determined)).withColumn("_residual", F.col(target) - fit.predicted())
+    pairs = rows.select("*", F.posexplode(F.lit(on_others)).alias("_position", "_weights"))
+    unexplained = sum(F.col(name) * F.get("_weights", position) for position, name in enumerate(regressors))
+    # The target's residual on the others is its full residual plus what this regressor alone explains.
+    return pairs.withColumn("variable_residual", unexplained).select(
+        key,
+        choose("_position", regressors).alias("variable"),
+        (F.col("_residual") + choose("_position", fit.coefficients.tolist()) * F.col("variable_residual")).alias("target_residual"),
+        "variable_residual",
+    )

@@ -20,9 +20,9 @@ from fitloom.operators.linalg.blocks import to_numpy
 SAMPLE_PER_CELL = 32
 MAX_SAMPLE_VALUES = 1 << 25
 
-_FLAT_DEPTH = 10
+_FLAT_DEPTH = 11
 _BEAM = 8
-_CHUNK_VALUES = 1 << 22
+_CHUNK_VALUES = 1 << 18
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -163,7 +163,9 @@ class CentreCells:
         for centres in self.levels[1:]:
             parents = np.take_along_axis(nodes, _smallest(distances, count + _BEAM), axis=1)
             nodes = np.hstack([2 * parents, 2 * parents + 1])
-            distances = ((centres[nodes] - points[:, None]) ** 2).sum(axis=2)
+            offsets = centres.take(nodes, axis=0)
+            offsets -= points[:, None]
+            distances = np.einsum("ijk,ijk->ij", offsets, offsets)
         return np.take_along_axis(nodes, _smallest(distances, count), axis=1)
 
 

@@ -1,65 +1,61 @@
-"""Multinomial naive Bayes on weighted terms. The model is a table with a row per term, so any vocabulary fits."""
+"""Multinomial naive Bayes on sublinear TF-IDF weights. The model is a table, so a vocabulary of any size fits."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrays import position_of_max
+from fitloom.functions.arrays import elements, position_of_max, softmax
 from fitloom.functions.scalars import choose
 from fitloom.operators.features.encoding import MAX_LEVELS
-from fitloom.operators.frames.joins import lookup
-from fitloom.operators.linear.bayes import softmax
-from fitloom.operators.text.counts import term_counts
-from fitloom.operators.text.weighting import document_frequencies, smooth_weight
+from fitloom.operators.text.weighting import document_frequencies, smooth_weight, term_rows, unscaled_weight
 from fitloom.runtime import collect_bounded, materialize
 
 
 @dataclass(frozen=True, eq=False)
-class TextClassification:
-    """The documents with their `predicted` class and its `probability`, and what the model was learnt from."""
+class TextBayes:
+    """`terms` has each term's number of training `documents` and its smoothed weight in each class (`masses`)."""
 
-    documents: DataFrame
     class_sizes: dict[str, int]
-    term_total: int
-
-
-def classify_documents(
-    documents: DataFrame, key: str, label: str, is_training: Column, max_share: float = 0.5, smoothing: float = 1.0
-) -> TextClassification:
-    """Learn from the training documents' `terms` and classify all documents.
-
-    Terms get sublinear TF-IDF weights. Those in no training document, or in more than `max_share` of them, are ignored,
-    and a document without other terms gets the class priors.
-    """
-    documents = documents.withColumn("training_label", F.when(is_training, F.col(label)))
-    sizes = documents.dropna(subset=["training_label"]).groupBy("training_label").count()
-    class_sizes = dict(sorted(collect_bounded(sizes, MAX_LEVELS, "classes")))
-    corpus_size = sum(class_sizes.values())
-
-    counts = materialize(term_counts(documents, [key, "training_label"], "terms"))
-    vocabulary = document_frequencies(counts.dropna()).filter(F.col("documents") <= max_share * corpus_size)
-    known = lookup(counts, vocabulary, ["term"], "inner")
-    weights = materialize(known.withColumn("weight", smooth_weight(key, corpus_size, sublinear=True)))
-
-    masses = [F.sum(F.when(F.col("training_label") == name, F.col("weight")).otherwise(0.0)) for name in class_sizes]
-    model = materialize(weights.groupBy("term").agg(F.array(*masses).cast("array<double>").alias("masses")))
-    numbers = range(len(class_sizes))
-    term_total, *class_masses = model.agg(F.count("*"), *[F.sum(F.col("masses")[i]) for i in numbers]).first()
-
-    def log_joint(i: int, size: int) -> Column:
-        chance = (F.col("masses")[i] + smoothing) / ((class_masses[i] or 0.0) + smoothing * max(term_total, 1))
-        return math.log(size / corpus_size) + F.sum(F.col("weight") * F.log(chance))
-
-    joints = F.array(*map(log_joint, numbers, class_sizes.values())).cast("array<double>")
-    evidence = lookup(weights, model, ["term"], "inner").groupBy(key).agg(joints.alias("joints"))
-    priors = F.lit([size / corpus_size for size in class_sizes.values()]).cast("array<double>")
-    scored = documents.join(evidence, key, "left").withColumn("posteriors", F.coalesce(softmax("joints"), priors))
-    verdict = {
-        "predicted": choose(position_of_max("posteriors"), list(class_sizes)).cast(documents.schema[label].dataType),
-        "probability": F.array_max("posteriors"),
-    }
-    return TextClassification(scored.withColumns(verdict).drop("training_label", "joints", "posteriors"), class_sizes, term_total)
+    class_masses: list[float]
+    terms: DataFrame
+    term_count: int
+
+    @classmethod
+    def fit(cls, training: DataFrame, key: str, label: str, max_share: float = 0.5, smoothing: float = 1) -> TextBayes:
+        """Learn from documents with a `bag` and a text label, ignoring terms that over `max_share` of them hold."""
+        class_sizes = dict(sorted(collect_bounded(training.groupBy(label).count(), MAX_LEVELS, "classes")))
+        corpus_size = sum(class_sizes.values())
+        vocabulary = document_frequencies(training).filter(F.col("documents") <= max_share * corpus_size)
+        weight = smooth_weight(key, corpus_size, sublinear=True)
+        by_term = term_rows(training, key, vocabulary).withColumn("weight", weight).groupBy("term", "documents")
+
+        in_class = [F.when(F.col(label) == name, F.col("weight")).otherwise(0.0) for name in class_sizes]
+        masses = F.array(*[F.sum(weights) + smoothing for weights in in_class]).cast("array<double>")
+        terms = materialize(by_term.agg(masses.alias("masses")))
+        term_count, *class_masses = terms.agg(F.count("*"), *map(F.sum, elements("masses", len(class_sizes)))).first()
+        return cls(class_sizes, class_masses, terms, term_count)
+
+    def classify(self, documents: DataFrame, key: str) -> DataFrame:
+        """Replace the `bag` by the `predicted` class and its `probability`; without known terms, the priors decide."""
+        corpus_size = sum(self.class_sizes.values())
+        priors = [size / corpus_size for size in self.class_sizes.values()]
+        weight = unscaled_weight(corpus_size, sublinear=True)
+        length = F.sqrt(F.sum(weight * weight))
+        joints = [
+            math.log(prior) + F.sum(weight * F.log(mass / class_mass)) / length
+            for prior, mass, class_mass in zip(priors, elements("masses", len(priors)), self.class_masses, strict=True)
+        ]
+        by_document = term_rows(documents, key, self.terms).groupBy(key)
+        evidence = by_document.agg(F.array(*joints).cast("array<double>").alias("joints"))
+
+        posteriors = F.coalesce(softmax("joints"), F.lit(priors).cast("array<double>"))
+        scored = documents.join(evidence, key, "left").withColumn("posteriors", posteriors)
+        return scored.select(
+            *documents.drop("bag").columns,
+            choose(position_of_max("posteriors"), list(self.class_sizes)).cast("string").alias("predicted"),
+            F.array_max("posteriors").alias("probability"),
+        )

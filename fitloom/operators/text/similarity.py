@@ -4,93 +4,127 @@ Three steps each discard only pairs that provably fall short:
 
 1. Equal documents are searched once.
 2. With terms ordered from rare to common, two similar documents share a term while most of both their lengths still
-   lies ahead (Bayardo et al., 2007). Only such leading terms are joined on, so the common terms never are.
-3. Bitmaps of a document's terms bound how much of its length the other one lacks. This test runs inside the join, so
-   the pairs that it rejects are never shuffled.
+   lies ahead (Bayardo et al., 2007). Documents meet only on such leading terms, never on the common ones.
+3. Hashing terms into buckets and keeping only the buckets' lengths can only raise a cosine. These short sketches are
+   compared where the documents meet, so that hardly any pair is emitted that is not part of the answer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions import arrays
-from fitloom.operators.frames.joins import lookup, merge, salted_join
-from fitloom.operators.text.weighting import document_frequencies
-from fitloom.runtime import materialize
+from fitloom.functions.base import indexes
+from fitloom.operators.frames.joins import lookup, salted_join
+from fitloom.operators.linalg.blocks import batch_writer, to_numpy
+from fitloom.operators.linalg.sparse import compress, row_numbers
+from fitloom.operators.text.weighting import document_frequencies, term_rows
+from fitloom.runtime import materialize, task_count
 
 COSINE_DECIMALS = 9
+TILE_ROWS = 1_024
 
-_BITMAP_WORDS = 4
-_MASS_BITS = 4
-_MASS_UNITS = 400
+_BUCKETS = 256
+_STEPS = np.linspace(0, 1, 256, dtype=np.float32) ** 2
+_STRIP_ROWS = 128
+_PAIRS = "id_a bigint, id_b bigint"
 _SIDES = ("_a", "_b")
 
 
-def cosine_pairs(counts: DataFrame, key: str, threshold: float) -> DataFrame:
-    """(id_a, id_b, cosine) with id_a below id_b, for the documents in (key, term, term_count) that reach `threshold`."""
+def cosine_pairs(documents: DataFrame, threshold: float, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """(id_a, id_b, cosine) with id_a below id_b, for the rows of (id, bag) that reach `threshold`."""
     if threshold <= 0:
         raise ValueError("A threshold of 0 or less asks for every pair of documents.")
-    entries = F.sort_array(F.collect_list(F.struct("term", "term_count")))
-    documents = counts.groupBy(F.col(key).alias("id")).agg(entries.alias("entries"))
-    documents = materialize(documents.withColumn("content", F.sha2(F.to_json("entries"), 256)))
+    documents = materialize(documents.withColumn("content", F.sha2(F.to_json("bag"), 256))).filter(F.size("bag") > 0)
     originals = materialize(documents.groupBy("content").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    distinct = documents.join(originals, "id", "left_semi").select("id", "entries")
+    distinct = documents.join(originals, "id", "left_semi").select("id", "bag")
 
-    candidates = _candidates(distinct, threshold - 10.0**-COSINE_DECIMALS)
-    similar = _with_cosine(candidates, distinct).filter(F.round("cosine", COSINE_DECIMALS) >= threshold)
+    lenient = threshold - 10.0**-COSINE_DECIMALS
+    candidates = _candidates(_postings(distinct, lenient), lenient, tile_rows)
+    similar = _with_cosine(candidates, documents).filter(F.round("cosine", COSINE_DECIMALS) >= threshold)
     self_pairs = originals.filter(F.col("copies") > 1).select("id", "id", F.lit(1.0))
     copies = lookup(documents.select("content", F.col("id").alias("copy")), originals, ["content"], "inner")
     return _for_all_copies(materialize(similar.union(self_pairs)), materialize(copies.select("id", "copy")))
 
 
-def _candidates(documents: DataFrame, threshold: float) -> DataFrame:
-    cells = documents.select("id", F.inline("entries"))
+def _postings(documents: DataFrame, threshold: float) -> DataFrame:
+    """Each document's leading terms with the share of its squared length from there on (`ahead`), and its sketch."""
     squares = (F.col("term_count") * F.col("term_count")).cast("double")
     rare_first = Window.partitionBy("id").orderBy("documents", "term")
     whole = F.sum(squares).over(rare_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     passed = F.sum(squares).over(rare_first.rowsBetween(Window.unboundedPreceding, 0)) - squares
-    ordered = lookup(cells, document_frequencies(cells), ["term"], "inner").select(
-        "id", "documents", F.xxhash64("term").alias("hash"), (squares / whole).alias("mass"), (1 - passed / whole).alias("ahead")
-    )
-    ordered = materialize(ordered)
-    leading = ordered.filter((F.col("ahead") >= threshold**2) & (F.col("documents") > 1)).select("id", "hash", "ahead")
-    postings = materialize(leading.join(_bitmaps(ordered), "id"))
-
-    pairs = merge(postings, postings, ["hash"], suffixes=_SIDES).filter(
-        (F.col("id_a") < F.col("id_b"))
-        & (F.col("ahead_a") * F.col("ahead_b") >= threshold**2)
-        & (_shared_mass(*_SIDES) * _shared_mass(*reversed(_SIDES)) >= threshold**2)
+    ordered = term_rows(documents, "id", document_frequencies(documents)).withColumns(
+        {"hash": F.xxhash64("term"), "mass": squares / whole, "ahead": 1 - passed / whole}
     )
-    return pairs.select("id_a", "id_b").distinct()
-
-
-def _bitmaps(cells: DataFrame) -> DataFrame:
-    """Hash a document's terms into buckets. Bitmaps tell which are occupied, and spell out their rounded-down masses."""
-    bucket = F.pmod("hash", F.lit(64 * _BITMAP_WORDS)).cast("int").alias("bucket")
-    units = F.least(F.floor(F.sum("mass") * _MASS_UNITS), F.lit(2**_MASS_BITS - 1))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bucket") % 64)
-    planes = {"occupied": F.lit(True)} | {f"mass{digit}": F.getbit("units", F.lit(digit)) == 1 for digit in range(_MASS_BITS)}
-    bitmaps = [
-        F.bit_or(F.when(is_set & (F.floor(F.col("bucket") / 64) == word), bit).otherwise(0)).alias(f"{plane}_{word}")
-        for plane, is_set in planes.items()
-        for word in range(_BITMAP_WORDS)
-    ]
-    return cells.repartition("id").groupBy("id", bucket).agg(units.alias("units")).groupBy("id").agg(*bitmaps)
-
-
-def _shared_mass(own: str, other: str) -> Column:
-    """At most this share of one document's squared length lies on terms that the other has too."""
-    lacking = sum(
-        2**digit * F.bit_count(F.col(f"mass{digit}_{word}{own}").bitwiseAND(F.bitwise_not(f"occupied_{word}{other}")))
-        for digit in range(_MASS_BITS)
-        for word in range(_BITMAP_WORDS)
+    is_leading = (F.col("ahead") >= threshold**2) & (F.col("documents") > 1)
+    gathered = ordered.groupBy("id").agg(
+        F.collect_list(F.when(is_leading, F.struct("hash", "ahead"))).alias("leading"),
+        F.collect_list(F.struct("hash", "mass")).alias("cells"),
     )
-    return 1 - lacking / _MASS_UNITS
+    sketch = F.arrow_udf(_sketches, "binary")("cells.hash", "cells.mass")
+    return materialize(gathered.select("id", "leading", sketch.alias("sketch"))).select("id", "sketch", F.inline("leading"))
+
+
+def _sketches(hashes: pa.Array, masses: pa.Array) -> pa.Array:
+    """The length of a document's part in each bucket of terms, rounded up to one of 256 quadratic steps."""
+    block = compress(hashes, masses)
+    buckets = row_numbers(block) * _BUCKETS + block["columns"] % _BUCKETS
+    lengths = np.sqrt(np.bincount(buckets, block["values"], len(hashes) * _BUCKETS)).clip(max=1)
+    steps = np.searchsorted(_STEPS, lengths).astype(np.uint8).reshape(-1, _BUCKETS)
+    return pa.array([sketch.tobytes() for sketch in steps], pa.binary())
+
+
+def _in_tiles(postings: DataFrame, tile_rows: int) -> DataFrame:
+    """Give each posting its term's `tile`. A crowded term is cut into parts, with a tile for every two of them."""
+    parts = F.ceil(F.count("*") / tile_rows).cast("int").alias("parts")
+    crowded = materialize(postings.groupBy("hash").agg(parts).filter(F.col("parts") > 1))
+    paired = lookup(postings, crowded, ["hash"]).fillna({"parts": 1}).withColumn("other", F.explode(indexes(F.col("parts"))))
+    own = F.pmod(F.xxhash64("id"), "parts")
+    return paired.select(F.xxhash64("hash", F.least(own, "other"), F.greatest(own, "other")).alias("tile"), "id", "ahead", "sketch")
+
+
+def _candidates(postings: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    write = batch_writer(_PAIRS)
+
+    def sift(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("tile", "ascending"), ("ahead", "descending")])
+        ids, tiles, ahead = (to_numpy(rows[name]) for name in ("id", "tile", "ahead"))
+        sketches = np.frombuffer(b"".join(to_numpy(rows["sketch"])), np.uint8).reshape(-1, _BUCKETS)
+        edges = [0, *(np.flatnonzero(tiles[1:] != tiles[:-1]) + 1), len(tiles)]
+        pairs = [
+            start + found
+            for start, end in itertools.pairwise(edges)
+            for found in _sift_tile(sketches[start:end], ahead[start:end], threshold)
+        ]
+        id_a, id_b = np.sort(ids[np.vstack([np.zeros((0, 2), int), *pairs])], axis=1).T
+        return pa.table(write({"id_a": id_a, "id_b": id_b}))
+
+    # Most tiles are tiny, so a call takes a whole lot of them.
+    count = postings.count()
+    tasks = task_count(postings.sparkSession, count, tile_rows, 500 * tile_rows)
+    lots = _in_tiles(postings, tile_rows).withColumn("lot", F.pmod("tile", F.lit(count // tile_rows + 1)))
+    return lots.repartition(tasks, "lot").groupBy("lot").applyInArrow(sift, _PAIRS).distinct()
+
+
+def _sift_tile(sketches: np.ndarray, ahead: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
+    """Pairs of rows that may reach the threshold. With `ahead` descending, a row's possible partners come first."""
+    partners = np.minimum(np.searchsorted(-ahead, -(threshold**2) / ahead, side="right"), np.arange(len(ahead)))
+    lengths = _STEPS.take(sketches)
+    for start in range(0, len(ahead), _STRIP_ROWS):
+        allowed = partners[start : start + _STRIP_ROWS]
+        if allowed.any():
+            rows, columns = np.nonzero(lengths[start : start + _STRIP_ROWS] @ lengths[: allowed.max()].T >= threshold - 1e-4)
+            yield np.column_stack([start + rows, columns])[columns < allowed[rows]]
 
 
 def _with_cosine(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    vectors = documents.select("id", F.map_from_entries("entries"), arrays.norm("entries.term_count"))
+    vectors = documents.select("id", F.map_from_entries("bag"), arrays.norm("bag.term_count"))
     for side in _SIDES:
         pairs = pairs.join(vectors.toDF(f"id{side}", f"counts{side}", f"length{side}").hint("merge"), f"id{side}")
     products = F.map_zip_with("counts_a", "counts_b", lambda _, a, b: F.coalesce(a * b, F.lit(0)))

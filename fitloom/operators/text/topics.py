@@ -18,10 +18,10 @@ from fitloom.runtime import materialize, task_count
 MAX_TERMS = 1 << 18
 
 
-def dirichlet_topics(matrix: TermMatrix, topics: int, updates: int = 40, batch_rows: int = 100_000, seed: int = 0) -> np.ndarray:
+def dirichlet_topics(matrix: TermMatrix, topics: int, updates: int = 40, batch_rows: int = 2_500, passes: int = 6, seed: int = 0) -> np.ndarray:
     """Term probabilities by online latent Dirichlet allocation on counts, with both priors 1 / topics.
 
-    Each update learns from a fresh random batch, sized so that the updates together make at least one pass.
+    Each update learns from a fresh random batch, sized so that the updates together make at least `passes` passes.
     """
     if not matrix.row_count:
         return np.zeros((topics, 0))
@@ -33,7 +33,7 @@ def dirichlet_topics(matrix: TermMatrix, topics: int, updates: int = 40, batch_r
 
     lda = LDA(k=topics, maxIter=updates, seed=seed, docConcentration=[1 / topics], topicConcentration=1 / topics)
     lda.setOptimizeDocConcentration(False).setLearningOffset(1.0)
-    lda.setSubsamplingRate(min(max(batch_rows / matrix.row_count, 1 / updates), 1.0))
+    lda.setSubsamplingRate(min(max(batch_rows / matrix.row_count, passes / updates), 1.0))
     counts = lda.fit(materialize(dealt.select(vector["features"].alias("features")))).topicsMatrix().toArray().T
     return (counts / counts.sum(axis=1, keepdims=True)).round(12)
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions import text
-from fitloom.operators.text.counts import term_counts
 from fitloom.plans.catalog import job
 from fitloom.runtime import concurrently, materialize, scratch_folder, spread
 from fitloom.sources.delimited import infer_columns, validate_records, write_delimited
@@ -66,7 +65,7 @@ def file_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_folder_terms(spark: SparkSession, input_dir: str) -> DataFrame:
     """The term-document counts of any folder of text files, keyed by each file's `path` and `file_name`."""
-    return term_counts(read_corpus(spark, input_dir), ["path", "file_name"], text.terms("text"))
+    return read_corpus(spark, input_dir).select("path", "file_name", F.inline(text.bag(text.terms("text"))))
 
 
 @job

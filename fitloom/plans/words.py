@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions import text
-from fitloom.operators.frames.joins import lookup
 from fitloom.operators.text import vectors, weighting
-from fitloom.operators.text.counts import term_counts
 from fitloom.operators.text.vectors import Analogy
 from fitloom.plans.catalog import job
 from fitloom.plans.messages import read_messages
@@ -29,8 +27,8 @@ def document_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weight of every term in every one of the `documents`, in the plain and the smoothed form."""
     documents = read_table(spark, data_dir, "documents")
     corpus_size = documents.count()
-    counts = materialize(term_counts(spread(documents, "doc_id"), ["doc_id"], text.terms("text")))
-    return lookup(counts, weighting.document_frequencies(counts), ["term"], "inner").select(
+    bags = materialize(spread(documents, "doc_id").select("doc_id", text.bag(text.terms("text")).alias("bag")))
+    return weighting.term_rows(bags, "doc_id", weighting.document_frequencies(bags)).select(
         "doc_id",
         "term",
         weighting.plain_weight("doc_id", corpus_size).alias("plain_weight"),

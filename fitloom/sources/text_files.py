@@ -18,6 +18,7 @@ from fitloom.sources import filesystem
 LINES_PER_PIECE = 1_000_000
 FILES_PER_FOLDER = 100_000
 
+_SPLITS_PER_TASK = 32
 _PIECE_PATH = r"^file_name=([^/]*)/first_line=(-?[0-9]+)/"
 
 
@@ -77,9 +78,11 @@ def _relative_path(uri: ColumnLike, folder: str) -> Column:
 
 def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder as one document: (path, file_name, text), with the path relative to the folder."""
-    files = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True)
+    files = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
     path = _relative_path("_metadata.file_path", filesystem.qualified(spark, folder))
-    documents = files.select(path.alias("path"), F.col("value").alias("text"))
+    # Spark budgets megabytes for opening a file, which would leave each task only a few dozen short documents.
+    tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS_PER_TASK)
+    documents = files.select(path.alias("path"), F.make_valid_utf8("content").alias("text")).coalesce(tasks)
     return documents.select("path", F.substring_index("path", "/", -1).alias("file_name"), "text")
 
 

@@ -33,9 +33,9 @@ def texts(spark, *contents):
     return local_table(spark, enumerate(contents), "id bigint, text string")
 
 
-def count_table(spark, matrix):
-    cells = [(int(i), f"t{j:03d}", int(matrix[i, j])) for i, j in np.argwhere(matrix)]
-    return local_table(spark, cells, "id bigint, term string, term_count bigint")
+def bags(spark, matrix):
+    contents = [" ".join(f"t{j:03d} " * count for j, count in enumerate(row)) for row in matrix]
+    return texts(spark, *contents).select("id", text.bag(text.terms("text")).alias("bag"))
 
 
 @pytest.mark.parametrize("max_inline", [0, 100])
@@ -83,7 +83,7 @@ def test_sequences_keep_either_end(spark):
 
 
 def test_cooccurrence_without_the_diagonal(spark):
-    found = counts.cooccurrence(count_table(spark, np.array([[2, 1], [1, 0]])), "id", zero_diagonal=True)
+    found = counts.cooccurrence(bags(spark, np.array([[2, 1], [1, 0]])), zero_diagonal=True)
     assert sorted(found.collect()) == [("t000", "t001", 2, 0.4), ("t001", "t000", 2, 2.0)]
 
 
@@ -97,7 +97,7 @@ def test_no_similar_pair_is_missed(spark, threshold):
     units = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1)
     cosines = units @ units.T
     expected = [(*pair, cosines[pair]) for pair in itertools.combinations(range(120), 2) if cosines[pair].round(9) >= threshold]
-    assert_allclose(frame(cosine_pairs(count_table(spark, matrix), "id", threshold), "id_a", "id_b"), expected)
+    assert_allclose(frame(cosine_pairs(bags(spark, matrix), threshold, tile_rows=8), "id_a", "id_b"), expected)
 
 
 def test_rare_terms_share_columns_instead_of_being_dropped(spark):
@@ -116,7 +116,7 @@ def themed(spark):
     """A TF-IDF matrix of three themes, as a term matrix and as a dense one."""
     rng = np.random.default_rng(0)
     counted = rng.poisson(0.05 + np.kron(np.eye(3), np.ones((40, 30))) * rng.random(90))
-    matrix = TermMatrix.of(count_table(spark, counted), "id", max_terms=100, tfidf=True)
+    matrix = TermMatrix.of(bags(spark, counted), max_terms=100, tfidf=True)
     weights = np.zeros((120, matrix.width))
     for key, columns, values in matrix.rows.collect():
         weights[key, columns] = values

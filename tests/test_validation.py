@@ -8,7 +8,7 @@ from fitloom.operators.validation import metrics
 from fitloom.operators.validation.comparison import hard_vote, soft_vote
 from fitloom.operators.validation.examples import TEST, with_folds, with_random_split
 from fitloom.operators.validation.resampling import Imbalance
-from fitloom.operators.validation.search import Search, most_promising
+from fitloom.operators.validation.search import Search, expected_improvement
 from fitloom.runtime import local_table
 from tests.support import examples_of
 
@@ -64,5 +64,6 @@ def test_proposals_home_in_on_a_peak():
     rng = np.random.default_rng(0)
     points = rng.random((2, 2))
     for _ in range(12):
-        points = np.vstack([points, most_promising(points, -((points - [0.3, 0.7]) ** 2).sum(axis=1), rng.random((500, 2)))])
+        scores, candidates = -((points - [0.3, 0.7]) ** 2).sum(axis=1), rng.random((500, 2))
+        points = np.vstack([points, candidates[expected_improvement(points, scores, candidates).argmax()]])
     assert np.linalg.norm(points - [0.3, 0.7], axis=1).min() < 0.1
