@@ -69,7 +69,9 @@ def _on_longest(endings: Mapping[str, str], rewrite: Callable[[Column, Column],
 
     def step(word: Column) -> Column:
         def apply(ending: Column) -> Column:
-            return F.coalesce(F.when(ending != "", rewrite(F.left(word, F.length(word) - F.length(ending)), ending)), word)
+            return F.coalesce(
+                F.when(ending != "", rewrite(F.left(word, F.length(word) - F.length(ending)), ending)), word
+            )
 
         return let(F.regexp_extract(word, f"({'|'.join(endings)})$", 1), apply)
 
@@ -77,7 +79,9 @@ def _on_longest(endings: Mapping[str, str], rewrite: Callable[[Column, Column],
 
 
 def _replace(endings: Mapping[str, str], allowed: Callable[[Column, Column], Column]) -> Step:
-    return _on_longest(endings, lambda stem, ending: F.when(allowed(stem, ending), F.concat(stem, _lookup(endings, ending))))
+    return _on_longest(
+        endings, lambda stem, ending: F.when(allowed(stem, ending), F.concat(stem, _lookup(endings, ending)))
+    )
 
 
 def _substitute(pattern: str, replacement: str) -> Step:
@@ -97,7 +101,9 @@ def _mark_consonant_y(word: Column) -> Column:
 def porter(word: ColumnLike) -> Column:
     """Porter's algorithm as published in 1980. Words of one or two letters stay as they are."""
     word = column(word)
-    measure_1, measure_2, short = f"{V}{C}", f"{V}{C}+{V}+{C}", f"^{C}+{V}[^aeiouywxY]$"
+    measure_1 = f"{V}{C}"
+    measure_2 = f"{V}{C}+{V}+{C}"
+    short = f"^{C}+{V}[^aeiouywxY]$"
 
     def past(stem: Column, ending: Column) -> Column:
         shortened = F.when(stem.rlike(measure_1), F.concat(stem, F.lit("ee")))
@@ -122,7 +128,7 @@ def snowball(word: ColumnLike) -> Column:
     syllable = f"{C}*{V}+{C}|.*"
     before_r1 = f"^(?>gener|commun|arsen|{syllable})"
     short_syllable = f"({C}{V}[^aeiouywxY]|^{V}{C})$"
-    singular = _substitute(f"(ss)es$|(..i)e[sd]$|^(.?ie)[sd]$", "$1$2$3")
+    singular = _substitute("(ss)es$|(..i)e[sd]$|^(.?ie)[sd]$", "$1$2$3")
 
     def stem_marked(marked: Column) -> Column:
         r1, r2 = (F.length(F.regexp_extract(marked, start, 0)) for start in (before_r1, f"{before_r1}(?>{syllable})"))
@@ -154,7 +160,9 @@ def snowball(word: ColumnLike) -> Column:
             ),
         ]
         without_s = F.regexp_replace(singular(marked), f"^({C}*+{V}.*[^us])s$", "$1")
-        return let(without_s, lambda base: F.when(base.isin(SNOWBALL_INVARIANTS), base).otherwise(reduce(let, steps, base)))
+        return let(
+            without_s, lambda base: F.when(base.isin(SNOWBALL_INVARIANTS), base).otherwise(reduce(let, steps, base))
+        )
 
     regular = F.when(F.length(word) <= 2, word).otherwise(F.lower(let(_mark_consonant_y(word), stem_marked)))
     return F.coalesce(_lookup(SNOWBALL_EXCEPTIONS, word), regular)
@@ -164,7 +172,8 @@ def lancaster(word: ColumnLike) -> Column:
     """The Paice-Husk stemmer: apply the first rule that fits, again and again, until one says stop or none fits."""
     word = column(word)
     rules = ", ".join(
-        f"struct('{ending[::-1]}' AS ending, {bool(intact)} AS intact, {cut} AS cut, '{added}' AS added, {mark == '.'} AS stop)"
+        f"struct('{ending[::-1]}' AS ending, {bool(intact)} AS intact, {cut} AS cut, "
+        f"'{added}' AS added, {mark == '.'} AS stop)"
         for ending, intact, cut, added, mark in re.findall(r"([a-z]+)(\*?)(\d)([a-z]*)([.>])", LANCASTER_RULES)
     )
 
@@ -173,13 +182,19 @@ def lancaster(word: ColumnLike) -> Column:
         shortest = F.when(stem.rlike(f"^{V}"), 2).when(stem.rlike(f"^..?{V}"), 3)
 
         def fits(rule: Column) -> Column:
-            return stem.endswith(rule["ending"]) & (~rule["intact"] | (stem == word)) & (F.length(stem) - rule["cut"] >= shortest)
+            return stem.endswith(rule["ending"]) & (~rule["intact"] | (stem == word)) & (
+                F.length(stem) - rule["cut"] >= shortest
+            )
 
         def rewritten(rule: Column) -> Column:
             shorter = F.concat(F.left(stem, F.length(stem) - rule["cut"]), rule["added"])
-            return F.struct(F.coalesce(shorter, stem).alias("stem"), F.coalesce(rule["stop"], F.lit(True)).alias("stop"))
+            return F.struct(
+                F.coalesce(shorter, stem).alias("stem"), F.coalesce(rule["stop"], F.lit(True)).alias("stop")
+            )
 
-        return F.when(state["stop"], state).otherwise(let(F.get(F.filter(F.expr(f"array({rules})"), fits), 0), rewritten))
+        return F.when(state["stop"], state).otherwise(
+            let(F.get(F.filter(F.expr(f"array({rules})"), fits), 0), rewritten)
+        )
 
     start = F.struct(word.alias("stem"), F.lit(False).alias("stop"))
     return F.aggregate(F.array_repeat(F.lit(0), 2 * F.length(word)), start, apply_rule)["stem"]

@@ -89,7 +89,9 @@ def bag(token_array: ColumnLike) -> Column:
 
             return F.transform(starts, run)
 
-        return let(F.filter(indexes(F.array_size(ordered)), lambda i: ~ordered[i].eqNullSafe(F.get(ordered, i - 1))), describe)
+        return let(
+            F.filter(indexes(F.array_size(ordered)), lambda i: ~ordered[i].eqNullSafe(F.get(ordered, i - 1))), describe
+        )
 
     return let(F.sort_array(token_array), count_runs)
 

@@ -68,7 +68,9 @@ class FeatureStatistics:
 
     def after(self, scaler: Scaler) -> FeatureStatistics:
         """The statistics of the scaled features."""
-        mean, low, high = ((figure - scaler.offsets) / scaler.divisors for figure in (self.mean, self.minimum, self.maximum))
+        mean, low, high = (
+            (figure - scaler.offsets) / scaler.divisors for figure in (self.mean, self.minimum, self.maximum)
+        )
         return FeatureStatistics(mean, self.deviation / scaler.divisors, low, high)
 
 

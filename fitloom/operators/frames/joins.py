@@ -169,6 +169,7 @@ def side_by_side(
 
     'outer' concatenates their columns, 'left' attaches a list to a table, and 'inner' joins on the row index.
     """
-    left, right = with_position(left, left_order, name="row_index"), with_position(right, right_order, name="row_index")
+    left = with_position(left, left_order, name="row_index")
+    right = with_position(right, right_order, name="row_index")
     left, right = _suffixed(left, right, ["row_index"], suffixes)
     return left.join(right, "row_index", how)

@@ -49,7 +49,9 @@ def missing_counts(df: DataFrame) -> DataFrame:
     counts = missing_mask(df).agg(F.count("*").alias("_rows"), *[F.count_if(name).alias(name) for name in df.columns])
     listed = counts.unpivot("_rows", df.columns, "column_name", "missing_count")
     share = F.try_divide("missing_count", "_rows")
-    return listed.select("column_name", F.col("_rows").alias("row_count"), "missing_count", share.alias("missing_share"))
+    return listed.select(
+        "column_name", F.col("_rows").alias("row_count"), "missing_count", share.alias("missing_share")
+    )
 
 
 def fill_constant(df: DataFrame, targets: Mapping[str, str], value: Any) -> DataFrame:
@@ -90,7 +92,8 @@ def fill_from_neighbours(
         return df
 
     def build(rows: WindowSpec) -> dict[str, Column]:
-        before, after = rows.rowsBetween(-limit, 0), rows.rowsBetween(0, limit)
+        before = rows.rowsBetween(-limit, 0)
+        after = rows.rowsBetween(0, limit)
         return {name: F.last(value, ignorenulls=True).over(before) for name, value in from_before.items()} | {
             name: F.first(value, ignorenulls=True).over(after) for name, value in from_after.items()
         }

@@ -25,7 +25,9 @@ def _sorted_slices(df: DataFrame, order: Sequence[ColumnLike], by: Sequence[str]
     """Sort by range and freeze the result, because another evaluation could choose other boundaries."""
     keys = [*by, *order]
     ranged = df.repartitionByRange(slices, *keys) if slices else df.repartitionByRange(*keys)
-    marks = {_GROUP: F.struct(F.lit(0), *by), _SLICE: F.spark_partition_id(), _SEQUENCE: F.monotonically_increasing_id()}
+    marks = {
+        _GROUP: F.struct(F.lit(0), *by), _SLICE: F.spark_partition_id(), _SEQUENCE: F.monotonically_increasing_id()
+    }
     return materialize(ranged.sortWithinPartitions(*keys).withColumns(marks))
 
 
@@ -69,7 +71,7 @@ def with_running_sums(
     totals: bool = False,
     slices: int | None = None,
 ) -> DataFrame:
-    """Add each named sum over the group's rows up to this one; with `totals`, also `<name>_overall` over all of them."""
+    """Add each named sum over the group's rows up to this one; with `totals`, also `<name>_overall` over all."""
 
     def add(earlier: Column, own: Column) -> Column:
         return F.coalesce(earlier + own, earlier, own)

@@ -14,7 +14,9 @@ from fitloom.operators.frames.missing import nan_to_null
 from fitloom.operators.frames.ordering import with_position
 
 
-def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], k: int, rank: str = "rank") -> DataFrame:
+def top_per_group(
+    df: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], k: int, rank: str = "rank"
+) -> DataFrame:
     """The first `k` rows of each group, ranked from 1.
 
     For k up to 1,000 Spark applies the limit before the shuffle too, so a huge group sends only k rows per task.

@@ -26,7 +26,8 @@ def memberships(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def belongs_to(operation: str) -> Column:
     """Whether a row of `memberships` is in the result of one of `OPERATIONS`."""
-    in_left, in_right = F.col("left_copies") > 0, F.col("right_copies") > 0
+    in_left = F.col("left_copies") > 0
+    in_right = F.col("right_copies") > 0
     conditions = (in_left | in_right, in_left & in_right, in_left & ~in_right, in_left != in_right)
     return conditions[OPERATIONS.index(operation)]
 

@@ -202,7 +202,8 @@ class Blocks:
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block by `change` of it. The result is checkpointed, so lineage does not grow."""
         changed = self.frame.mapInArrow(lambda batches: map(_packed, map(change, _unpack_all(batches))), _PARTIALS)
-        previous, self.frame = self.frame, materialize(changed).persist()
+        previous = self.frame
+        self.frame = materialize(changed).persist()
         previous.unpersist()
 
     def to_rows(self, produce: Callable[[Block], Iterable[Mapping[str, Any]]], schema: str) -> DataFrame:

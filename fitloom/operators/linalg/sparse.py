@@ -33,9 +33,13 @@ def sparse_rows(entries: DataFrame, key: str, column: str, value: str) -> DataFr
 
 def compress(columns: pa.Array | pa.ChunkedArray, values: pa.Array | pa.ChunkedArray) -> Block:
     """Two Arrow list columns as compressed rows."""
-    columns, values = (part.combine_chunks() if isinstance(part, pa.ChunkedArray) else part for part in (columns, values))
+    columns, values = (
+        part.combine_chunks() if isinstance(part, pa.ChunkedArray) else part for part in (columns, values)
+    )
     offsets = to_numpy(columns.offsets).astype(np.intp)
-    return {"offsets": offsets - offsets[0], "columns": to_numpy(columns.flatten()), "values": to_numpy(values.flatten())}
+    return {
+        "offsets": offsets - offsets[0], "columns": to_numpy(columns.flatten()), "values": to_numpy(values.flatten())
+    }
 
 
 def sparse_blocks(rows: DataFrame, min_rows: int = 2_000, block_rows: int = 16_384) -> Blocks:
@@ -61,7 +65,9 @@ def row_range(block: Block, rows: slice) -> Block:
 
 def times(block: Block, dense: np.ndarray) -> np.ndarray:
     """The block's rows times a dense matrix."""
-    count, columns, values = len(block["offsets"]) - 1, block["columns"], block["values"].astype(dense.dtype)
+    count = len(block["offsets"]) - 1
+    columns = block["columns"]
+    values = block["values"].astype(dense.dtype)
     product = np.zeros((count, dense.shape[1]), dense.dtype)
     if dense.shape[1] <= _NARROW:
         rows = row_numbers(block)
@@ -78,7 +84,9 @@ def transposed_times(block: Block, dense: np.ndarray, width: int) -> np.ndarray:
     """The transpose of the block's rows, which have `width` columns, times a dense matrix."""
     rows = row_numbers(block)
     if dense.shape[1] <= _NARROW:
-        return np.array([np.bincount(block["columns"], block["values"] * factors[rows], width) for factors in dense.T]).T
+        return np.array(
+            [np.bincount(block["columns"], block["values"] * factors[rows], width) for factors in dense.T]
+        ).T
     order = np.argsort(block["columns"], kind="stable")
     offsets = np.searchsorted(block["columns"][order], np.arange(width + 1))
     return times({"offsets": offsets, "columns": rows[order], "values": block["values"][order]}, dense)
@@ -97,7 +105,9 @@ class TruncatedSvd:
     axes: np.ndarray
 
 
-def truncated_svd(blocks: Blocks, width: int, rank: int, tolerance: float = 1e-10, max_passes: int = 100) -> TruncatedSvd:
+def truncated_svd(
+    blocks: Blocks, width: int, rank: int, tolerance: float = 1e-10, max_passes: int = 100
+) -> TruncatedSvd:
     """The leading singular vectors by a block Krylov method: each pass extends the basis by its own residuals.
 
     That takes about a dozen passes, where the single-vector method behind Spark's `computeSVD` takes a hundred.
@@ -106,14 +116,18 @@ def truncated_svd(blocks: Blocks, width: int, rank: int, tolerance: float = 1e-1
     if step < rank:
         raise ValueError(f"{width} columns are too many for a decomposition of rank {rank}.")
     basis = images = np.zeros((width, 0))
-    values, fresh = np.zeros(0), np.random.default_rng(0).normal(size=(width, step))
+    values = np.zeros(0)
+    fresh = np.random.default_rng(0).normal(size=(width, step))
     for _ in range(max_passes if blocks.row_count else 0):
         fresh = _orthonormal(fresh, basis)
         if not fresh.size:
             break
-        basis, images = np.hstack([basis, fresh]), np.hstack([images, blocks.reduce(partial(gram_times, fresh), fan_in=8)])
+        basis, images = np.hstack([basis, fresh]), np.hstack(
+            [images, blocks.reduce(partial(gram_times, fresh), fan_in=8)]
+        )
         values, vectors = np.linalg.eigh(basis.T @ images)
-        values, vectors = values[::-1][: 3 * step], vectors[:, ::-1][:, : 3 * step]
+        values = values[::-1][: 3 * step]
+        vectors = vectors[:, ::-1][:, : 3 * step]
         basis, images = basis @ vectors, images @ vectors
         fresh = (images - basis * values)[:, :step]
         if np.linalg.norm(fresh[:, :rank], axis=0).max() <= tolerance * values[:rank][-1] + 1e-14 * values[0]:

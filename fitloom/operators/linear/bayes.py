@@ -38,7 +38,9 @@ class GaussianBayes:
     def posteriors(self) -> Column:
         """An array with the probability of each class, given a row's `features`."""
         constants = np.log(self.priors) - np.log(self.variances).sum(axis=1) / 2
-        means, variances = (F.lit(table.tolist()).cast("array<array<double>>") for table in (self.means, self.variances))
+        means, variances = (
+            F.lit(table.tolist()).cast("array<array<double>>") for table in (self.means, self.variances)
+        )
         features = arrays.elements("features", self.means.shape[1])
 
         def log_joint(constant: Column, c: Column) -> Column:

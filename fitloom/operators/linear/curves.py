@@ -47,7 +47,9 @@ def fit_curve(
                 break
             trial = blocks.reduce(partial(_linearise, curve, parameters + step))
             if trial[0] <= error * (1 + 1e-14):
-                parameters, (error, pull, curvature), damping = parameters + step, trial, damping / 10
+                parameters = parameters + step
+                error, pull, curvature = trial
+                damping = damping / 10
             else:
                 damping = max(damping * 10, 1e-2)
         return CurveFit(blocks.row_count, parameters, error)

@@ -70,7 +70,8 @@ def with_residual_diagnostics(df: DataFrame, target: str, regressors: Sequence[s
     whitening = fit.whitening.T
     leverage = numpy_udf(lambda rows: ((rows @ whitening) ** 2).sum(axis=1), "double")(F.array(*fit.inputs()))
     measured = df.filter(F.lit(is_testable)).withColumns({"fitted": fit.predicted(), "leverage": leverage})
-    residual, freedom = F.col(target) - F.col("fitted"), 1 - F.col("leverage")
+    residual = F.col(target) - F.col("fitted")
+    freedom = 1 - F.col("leverage")
     error_without = fit.squared_error - F.try_divide(residual * residual, freedom)
     noise_floor = max(RANK_TOLERANCE * fit.squared_error, RANK_TOLERANCE**2 * fit.total_squares)
     is_defined = (freedom > RANK_TOLERANCE) & (error_without > noise_floor)
@@ -93,10 +94,11 @@ def partial_residuals(df: DataFrame, key: str, target: str, regressors: Sequence
     rows = df.filter(F.lit(fit.is_determined)).withColumn("_residual", F.col(target) - fit.predicted())
     pairs = rows.select("*", F.posexplode(F.lit(on_others)).alias("_position", "_weights"))
     unexplained = sum(F.col(name) * F.get("_weights", position) for position, name in enumerate(regressors))
+    coefficient = choose("_position", fit.coefficients.tolist())
     # The target's residual on the others is its full residual plus what this regressor alone explains.
     return pairs.withColumn("variable_residual", unexplained).select(
         key,
         choose("_position", regressors).alias("variable"),
-        (F.col("_residual") + choose("_position", fit.coefficients.tolist()) * F.col("variable_residual")).alias("target_residual"),
+        (F.col("_residual") + coefficient * F.col("variable_residual")).alias("target_residual"),
         "variable_residual",
     )

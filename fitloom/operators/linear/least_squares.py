@@ -1,4 +1,4 @@
-"""Ordinary, ridge and lasso regression. All but the simple line are solved on a table's `Factor`, with no more passes."""
+"""Ordinary, ridge and lasso regression. All but the simple line are solved on a table's `Factor` alone."""
 
 from __future__ import annotations
 
@@ -102,7 +102,9 @@ def regress(factor: Factor, target: str, regressors: Sequence[str]) -> Regressio
     return Regression(tuple(regressors), whitening.T @ explained, whitening, *squares, factor.row_count)
 
 
-def polynomial_fits(df: DataFrame, x: str, y: str, max_degree: int) -> list[tuple[np.polynomial.Polynomial, Regression]]:
+def polynomial_fits(
+    df: DataFrame, x: str, y: str, max_degree: int
+) -> list[tuple[np.polynomial.Polynomial, Regression]]:
     """Fits of degree 1, 2 and so on, as far as x has enough distinct values. One factor serves all degrees."""
     degree = df.select(x).distinct().limit(max_degree + 1).count() - 1
     if degree < 1:
@@ -116,7 +118,8 @@ def polynomial_fits(df: DataFrame, x: str, y: str, max_degree: int) -> list[tupl
 
 def ridge(factor: Factor, target: str, regressors: Sequence[str], alpha: float) -> tuple[LinearModel, float]:
     """The model that minimises SSE + alpha * (sum of squared weights), and that minimum."""
-    design, values = factor.centred(regressors), factor.centred([target])[:, 0]
+    design = factor.centred(regressors)
+    values = factor.centred([target])[:, 0]
     left, singular, right = np.linalg.svd(design, full_matrices=False)
     weights = right.T @ (singular / (singular**2 + alpha) * (left.T @ values))
     objective = np.sum((values - design @ weights) ** 2) + alpha * weights @ weights
@@ -125,7 +128,9 @@ def ridge(factor: Factor, target: str, regressors: Sequence[str], alpha: float)
 
 def lasso(factor: Factor, target: str, regressors: Sequence[str], alpha: float) -> tuple[LinearModel, float]:
     """The model that minimises SSE / (2n) + alpha * (sum of absolute weights), and that minimum."""
-    design, values, rows = factor.centred(regressors), factor.centred([target])[:, 0], max(factor.row_count, 1)
+    design = factor.centred(regressors)
+    values = factor.centred([target])[:, 0]
+    rows = max(factor.row_count, 1)
     weights = solve_l1(design, values, alpha * rows)
     objective = np.sum((values - design @ weights) ** 2) / (2 * rows) + alpha * np.abs(weights).sum()
     return _with_intercept(factor, target, regressors, weights), float(objective)
@@ -144,7 +149,9 @@ def solve_l1(design: np.ndarray, values: np.ndarray, penalty: float) -> np.ndarr
     # A vanishing ridge keeps every active set solvable.
     design = np.vstack([design, 1e-10 * (np.linalg.norm(design) or 1.0) * np.eye(width)])
     values = np.concatenate([values, np.zeros(width)])
-    weights, signs, settled = np.zeros(width), np.zeros(width), True
+    weights = np.zeros(width)
+    signs = np.zeros(width)
+    settled = True
     for _ in range(200 * width):
         if settled:
             pull = np.where(signs == 0, design.T @ (values - design @ weights), 0.0)

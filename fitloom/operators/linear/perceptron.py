@@ -20,7 +20,9 @@ def _train_on_block(start: np.ndarray, rate: float, seed: int, block: Block) ->
     features, labels = labelled_rows(block)
     signed = np.column_stack([np.ones(len(labels)), features]) * (2 * labels - 1)[:, None]
     batches = np.array_split(np.random.default_rng(seed).permutation(signed), -(-len(signed) // _BATCH_ROWS))
-    weights, visited, mistakes = start.copy(), np.zeros_like(start), 0
+    weights = start.copy()
+    visited = np.zeros_like(start)
+    mistakes = 0
     for batch in batches:
         wrong = batch[batch @ weights <= 0]
         weights += rate * wrong.sum(axis=0)
@@ -43,7 +45,8 @@ def fit_perceptron(
             last, visited, rows, mistakes = blocks.reduce(partial(_train_on_block, weights, rate, pass_no))
             if not mistakes:
                 return LinearModel.from_coefficients(weights)
-            weights, change = last / rows, (visited / rows - mean) / pass_no
+            weights = last / rows
+            change = (visited / rows - mean) / pass_no
             mean = mean + change
             if np.linalg.norm(change) < tolerance * np.linalg.norm(mean):
                 break

@@ -124,7 +124,8 @@ class RadialSvm(ModelLearner):
 
     def fit(self, examples: DataFrame, holdouts: Sequence[int] = (TEST,)) -> dict[int, RadialSvmModel]:
         width = feature_count(examples)
-        drawn = sample_rows(examples.filter(is_training()), "id", self.landmarks, self.seed).select("features").toArrow()
+        training = examples.filter(is_training())
+        drawn = sample_rows(training, "id", self.landmarks, self.seed).select("features").toArrow()
         landmarks = to_numpy(drawn["features"]).reshape(len(drawn), width)
         expand = RadialFeatures.around(landmarks, self.gamma or 1 / max(width, 1))
         with Blocks.of(examples.select(*EXAMPLE_COLUMNS), min_rows=500) as blocks:

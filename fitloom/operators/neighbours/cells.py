@@ -77,7 +77,9 @@ class BoxCells:
     @classmethod
     def plan(cls, sample: np.ndarray, depth: int) -> BoxCells:
         """Split at the median of the most spread-out feature, `depth` times over."""
-        groups, axes, cuts = sample[None], [np.zeros(1, int)], [np.zeros(1)]
+        groups = sample[None]
+        axes = [np.zeros(1, int)]
+        cuts = [np.zeros(1)]
         for _ in range(depth):
             axes.append(groups.var(axis=1).argmax(axis=1))
             keys = groups[np.arange(len(groups)), :, axes[-1]]
@@ -87,14 +89,17 @@ class BoxCells:
 
     def home(self, points: np.ndarray) -> np.ndarray:
         """The cell that holds each point."""
-        rows, nodes = np.arange(len(points)), np.ones(len(points), int)
+        rows = np.arange(len(points))
+        nodes = np.ones(len(points), int)
         for _ in range(self.depth):
             nodes = 2 * nodes + (points[rows, self.axes[nodes]] > self.cuts[nodes])
         return nodes
 
     def others_within(self, points: np.ndarray, squared_radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(row, cell) for every cell but its own that a ball around a point touches, ordered by row."""
-        rows, nodes, gaps = np.arange(len(points)), np.ones(len(points), int), np.zeros(points.shape)
+        rows = np.arange(len(points))
+        nodes = np.ones(len(points), int)
+        gaps = np.zeros(points.shape)
         for _ in range(self.depth):
             axes = self.axes[nodes]
             offsets = points[rows, axes] - self.cuts[nodes]
@@ -102,7 +107,8 @@ class BoxCells:
             far_gaps[np.arange(len(rows)), axes] = offsets**2
             touched = far_gaps.sum(axis=1) <= squared_radius[rows]
             near = 2 * nodes + (offsets > 0)
-            rows, nodes = np.concatenate([rows, rows[touched]]), np.concatenate([near, near[touched] ^ 1])
+            rows = np.concatenate([rows, rows[touched]])
+            nodes = np.concatenate([near, near[touched] ^ 1])
             gaps = np.concatenate([gaps, far_gaps[touched]])
         order = len(points) + np.argsort(rows[len(points) :], kind="stable")
         return rows[order], nodes[order]
@@ -128,7 +134,7 @@ class CentreCells:
 
     @classmethod
     def plan(cls, sample: np.ndarray, depth: int, refinements: int = 4) -> CentreCells:
-        """Halve the sample along its principal direction `depth` times, then move the centres to their points' means."""
+        """Halve the sample along its principal direction `depth` times, then refine the centres as k-means does."""
         groups = sample[None]
         for _ in range(depth):
             centred = groups - groups.mean(axis=1, keepdims=True)

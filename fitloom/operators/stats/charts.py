@@ -23,7 +23,7 @@ EDGE_TOLERANCE = 1e-9
 
 
 def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
-    """Equal-width bins of each column's finite values, empty ones included, with densities and a fitted normal curve."""
+    """Equal-width bins of each column's finite values, empty ones included, with densities and a normal curve."""
     values = to_long(df, columns).dropna()
     padding = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
     ranges = values.groupBy("measure").agg(
@@ -39,7 +39,8 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFra
     bin_of_value = F.least(F.floor((F.col("value") - low) / width + EDGE_TOLERANCE), F.lit(bins - 1)).cast("int")
     counts = values.join(F.broadcast(ranges), "measure").groupBy("measure", bin_of_value.alias("bin")).count()
 
-    start, count = low + F.col("bin") * width, F.coalesce("count", F.lit(0))
+    start = low + F.col("bin") * width
+    count = F.coalesce("count", F.lit(0))
     all_bins = ranges.withColumn("bin", F.explode(indexes(bins)))
     return all_bins.join(F.broadcast(counts), ["measure", "bin"], "left").select(
         "measure",
@@ -58,8 +59,10 @@ def boxplots(df: DataFrame, columns: Sequence[str], by: str | None = None, whisk
     values = distributions(df, columns, by).dropna(subset=["value"])
     boxes = materialize(values.groupBy(*keys).agg(*[quantile(p).alias(name) for name, p in QUARTILES.items()]))
 
-    value, reach = F.col("value"), whisker * (F.col("q3") - F.col("q1")) + EDGE_TOLERANCE
-    is_low, is_high = value < F.col("q1") - reach, value > F.col("q3") + reach
+    value = F.col("value")
+    reach = whisker * (F.col("q3") - F.col("q1")) + EDGE_TOLERANCE
+    is_low = value < F.col("q1") - reach
+    is_high = value > F.col("q3") + reach
     inside = F.when(~is_low & ~is_high, value)
     return lookup(values, boxes, keys, null_safe=True).groupBy(*keys, *QUARTILES).agg(
         F.least(F.min(inside), "q1").alias("low_whisker"),
@@ -133,7 +136,8 @@ def curve(spark: SparkSession, axis: Axis, function: Callable[[Column], Column])
 def mesh(spark: SparkSession, x_axis: Axis, y_axis: Axis) -> DataFrame:
     """Every point of a grid as (id, x_index, y_index, x, y), generated in parallel rather than joined."""
     columns = max(y_axis.count, 1)
-    x_index, y_index = F.floor(F.col("id") / columns).cast("int"), (F.col("id") % columns).cast("int")
+    x_index = F.floor(F.col("id") / columns).cast("int")
+    y_index = (F.col("id") % columns).cast("int")
     return spark.range(x_axis.count * y_axis.count).withColumns(
         {"x_index": x_index, "y_index": y_index, "x": x_axis.at(x_index), "y": y_axis.at(y_index)}
     )

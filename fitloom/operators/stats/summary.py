@@ -46,7 +46,9 @@ def quantile(probability: float) -> Column:
 
 def describe(df: DataFrame, columns: Sequence[str], by: str | None = None) -> DataFrame:
     """Counts, total, mean, sample deviation, extremes and exact quartiles of each column, from one scan."""
-    value, frequency, size = F.col("value"), F.col("frequency"), F.first("size")
+    value = F.col("value")
+    frequency = F.col("frequency")
+    size = F.first("size")
     mean = F.try_divide("total", "size")
     squares = F.when(F.count(value) > 1, F.sum(frequency * (value - mean) ** 2)).otherwise(0.0)
     grouped = distributions(df, columns, by).groupBy("measure", *([by] if by else []))

@@ -49,7 +49,10 @@ def _lexicon_tag() -> Column:
     return (
         F.when(word_class == "n", F.when(is_inflected, "NNS").otherwise("NN"))
         .when(word_class == "v", F.when(is_inflected, verb_form).otherwise("VBP"))
-        .when(word_class == "a", F.when(is_inflected & word.endswith("st"), "JJS").when(is_inflected, "JJR").otherwise("JJ"))
+        .when(
+            word_class == "a",
+            F.when(is_inflected & word.endswith("st"), "JJS").when(is_inflected, "JJR").otherwise("JJ"),
+        )
         .when(word_class == "r", "RB")
     )
 
@@ -61,8 +64,10 @@ def _ending() -> Column:
 def _dictionaries(lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The `known` tag of each word, and for other words the tag that is most `usual` with their ending."""
     closed = [(word, tag) for tag, words in FUNCTION_WORDS.items() for word in words.split()]
-    content = lexicon.filter(~F.col("word").isin(list(dict(closed)))).select("word", _lexicon_tag().alias("known")).dropna()
-    endings = content.groupBy(_ending(), F.col("known").alias("usual")).count().filter(F.col("count") >= _MIN_ENDING_WORDS)
+    open_class = lexicon.filter(~F.col("word").isin([word for word, _ in closed]))
+    content = open_class.select("word", _lexicon_tag().alias("known")).dropna()
+    endings = content.groupBy(_ending(), F.col("known").alias("usual")).count()
+    endings = endings.filter(F.col("count") >= _MIN_ENDING_WORDS)
     usual = top_per_group(endings, ["ending"], [F.desc("count"), "usual"], 1).select("ending", "usual")
     return content.union(local_table(lexicon.sparkSession, closed, "word string, known string")), materialize(usual)
 
@@ -87,7 +92,8 @@ def tag_tokens(df: DataFrame, key: str, text_column: str, lexicon: DataFrame) ->
         .otherwise(F.coalesce("known", "usual", F.when(token.rlike(r"\p{IsLatin}"), "NN").otherwise("FW")))
     )
 
-    in_sentence, tag = Window.partitionBy(key, "sentence_no").orderBy("token_no"), F.col("tag")
+    in_sentence = Window.partitionBy(key, "sentence_no").orderBy("token_no")
+    tag = F.col("tag")
     earlier = F.last(F.when(tag != "RB", F.struct("word", "tag")), ignorenulls=True)
     previous = earlier.over(in_sentence.rowsBetween(Window.unboundedPreceding, -1))
     in_context = (
@@ -96,16 +102,21 @@ def tag_tokens(df: DataFrame, key: str, text_column: str, lexicon: DataFrame) ->
         .when(previous["word"].isin(PARTICIPLE_AUXILIARIES) & (tag == "VBD"), "VBN")
         .otherwise(tag)
     )
-    return looked_up.withColumn("tag", by_itself).select(key, "sentence_no", "token_no", "token", in_context.alias("tag"))
+    return looked_up.withColumn("tag", by_itself).select(
+        key, "sentence_no", "token_no", "token", in_context.alias("tag")
+    )
 
 
 def with_entities(tagged: DataFrame, key: str) -> DataFrame:
     """Group each run of proper nouns into one entity, numbered per sentence; its first token carries the whole name."""
-    in_sentence, is_name = Window.partitionBy(key, "sentence_no").orderBy("token_no"), F.col("tag") == "NNP"
+    in_sentence = Window.partitionBy(key, "sentence_no").orderBy("token_no")
+    is_name = F.col("tag") == "NNP"
     marked = tagged.withColumn("starts", is_name & ~F.lag(is_name, 1, False).over(in_sentence))
     numbered = marked.withColumn("entity_no", F.when(is_name, F.count_if("starts").over(in_sentence) - 1).cast("int"))
     in_entity = Window.partitionBy(key, "sentence_no", "entity_no").orderBy("token_no")
-    parts = F.collect_list(F.when(is_name, F.col("token"))).over(in_entity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    parts = F.collect_list(F.when(is_name, F.col("token"))).over(
+        in_entity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     return numbered.withColumn("entity", F.when(F.col("starts"), F.array_join(parts, " "))).drop("starts")
 
 
@@ -116,8 +127,11 @@ def triples(tagged: DataFrame, key: str) -> DataFrame:
     group that follows, so "did not change" gives "change" and sets `negated`. The object is the first noun or pronoun
     before the clause ends, or else the first adjective.
     """
-    sentence, place, tag = Window.partitionBy(key, "sentence_no"), F.col("token_no"), F.col("tag")
-    is_nominal, is_verb = tag.startswith("NN") | (tag == "PRP"), tag.startswith("VB")
+    sentence = Window.partitionBy(key, "sentence_no")
+    place = F.col("token_no")
+    tag = F.col("tag")
+    is_nominal = tag.startswith("NN") | (tag == "PRP")
+    is_verb = tag.startswith("VB")
 
     def first_place(condition: Column) -> Column:
         return F.min(F.when(condition, place)).over(sentence)
@@ -133,7 +147,9 @@ def triples(tagged: DataFrame, key: str) -> DataFrame:
         .withColumn("subject_at", first_place(is_nominal & ~F.col("in_phrase")))
         .withColumn("group_start", first_place(is_verb & (place > F.col("subject_at"))))
         .withColumn("group_end", first_place((place > F.col("group_start")) & ~is_verb & ~tag.isin("RB", "TO")))
-        .withColumn("clause_end", first_place((place >= F.col("group_end")) & (is_verb | tag.isin(",", ":", "CC", "WRB"))))
+        .withColumn(
+            "clause_end", first_place((place >= F.col("group_end")) & (is_verb | tag.isin(",", ":", "CC", "WRB")))
+        )
     )
 
     def first_token(condition: Column) -> Column:
@@ -144,6 +160,6 @@ def triples(tagged: DataFrame, key: str) -> DataFrame:
     return marked.groupBy(key, "sentence_no").agg(
         first_token(place == F.col("subject_at")).alias("subject"),
         F.max_by("token", F.when(in_group & is_verb, place)).alias("predicate"),
-        F.coalesce(first_token(in_complement & is_nominal), first_token(in_complement & tag.startswith("JJ"))).alias("object"),
+        F.coalesce(*[first_token(in_complement & kind) for kind in (is_nominal, tag.startswith("JJ"))]).alias("object"),
         (F.count_if(in_group & F.lower("token").isin("not", "never")) > 0).alias("negated"),
     )

@@ -43,7 +43,8 @@ def score_sentiment(df: DataFrame, keys: Sequence[str], text_column: str, lexico
         F.count_if(F.col("word").isNotNull() & (value == 0)).alias("neutral"),
     )
 
-    total, parts = F.col("total"), ("positive", "negative", "neutral")
+    total = F.col("total")
+    parts = ("positive", "negative", "neutral")
     return sums.select(
         *keys,
         (total / F.sqrt(total * total + NORMALISATION)).alias("polarity_score"),

@@ -68,7 +68,8 @@ def _postings(documents: DataFrame, threshold: float) -> DataFrame:
         F.collect_list(F.struct("hash", "mass")).alias("cells"),
     )
     sketch = F.arrow_udf(_sketches, "binary")("cells.hash", "cells.mass")
-    return materialize(gathered.select("id", "leading", sketch.alias("sketch"))).select("id", "sketch", F.inline("leading"))
+    sketched = materialize(gathered.select("id", "leading", sketch.alias("sketch")))
+    return sketched.select("id", "sketch", F.inline("leading"))
 
 
 def _sketches(hashes: pa.Array, masses: pa.Array) -> pa.Array:
@@ -84,9 +85,13 @@ def _in_tiles(postings: DataFrame, tile_rows: int) -> DataFrame:
     """Give each posting its term's `tile`. A crowded term is cut into parts, with a tile for every two of them."""
     parts = F.ceil(F.count("*") / tile_rows).cast("int").alias("parts")
     crowded = materialize(postings.groupBy("hash").agg(parts).filter(F.col("parts") > 1))
-    paired = lookup(postings, crowded, ["hash"]).fillna({"parts": 1}).withColumn("other", F.explode(indexes(F.col("parts"))))
+    paired = lookup(postings, crowded, ["hash"]).fillna({"parts": 1}).withColumn(
+        "other", F.explode(indexes(F.col("parts")))
+    )
     own = F.pmod(F.xxhash64("id"), "parts")
-    return paired.select(F.xxhash64("hash", F.least(own, "other"), F.greatest(own, "other")).alias("tile"), "id", "ahead", "sketch")
+    return paired.select(
+        F.xxhash64("hash", F.least(own, "other"), F.greatest(own, "other")).alias("tile"), "id", "ahead", "sketch"
+    )
 
 
 def _candidates(postings: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
@@ -119,7 +124,9 @@ def _sift_tile(sketches: np.ndarray, ahead: np.ndarray, threshold: float) -> Ite
     for start in range(0, len(ahead), _STRIP_ROWS):
         allowed = partners[start : start + _STRIP_ROWS]
         if allowed.any():
-            rows, columns = np.nonzero(lengths[start : start + _STRIP_ROWS] @ lengths[: allowed.max()].T >= threshold - 1e-4)
+            rows, columns = np.nonzero(
+                lengths[start : start + _STRIP_ROWS] @ lengths[: allowed.max()].T >= threshold - 1e-4
+            )
             yield np.column_stack([start + rows, columns])[columns < allowed[rows]]
 
 
@@ -133,8 +140,10 @@ def _with_cosine(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def _for_all_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
-    """Pairs of originals as pairs of their copies. Every row that these joins produce is part of the answer, or its mirror."""
+    """Pairs of originals as pairs of their copies. Every joined row is part of the answer, or its mirror image."""
     for side in _SIDES:
         pairs = salted_join(pairs, copies.toDF(f"id{side}", f"copy{side}"), [f"id{side}"])
     once = pairs.filter((F.col("id_a") != F.col("id_b")) | (F.col("copy_a") < F.col("copy_b")))
-    return once.select(F.least("copy_a", "copy_b").alias("id_a"), F.greatest("copy_a", "copy_b").alias("id_b"), "cosine")
+    return once.select(
+        F.least("copy_a", "copy_b").alias("id_a"), F.greatest("copy_a", "copy_b").alias("id_b"), "cosine"
+    )

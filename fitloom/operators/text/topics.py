@@ -18,7 +18,9 @@ from fitloom.runtime import materialize, task_count
 MAX_TERMS = 1 << 18
 
 
-def dirichlet_topics(matrix: TermMatrix, topics: int, updates: int = 40, batch_rows: int = 2_500, passes: int = 6, seed: int = 0) -> np.ndarray:
+def dirichlet_topics(
+    matrix: TermMatrix, topics: int, updates: int = 40, batch_rows: int = 2_500, passes: int = 6, seed: int = 0
+) -> np.ndarray:
     """Term probabilities by online latent Dirichlet allocation on counts, with both priors 1 / topics.
 
     Each update learns from a fresh random batch, sized so that the updates together make at least `passes` passes.
@@ -27,7 +29,9 @@ def dirichlet_topics(matrix: TermMatrix, topics: int, updates: int = 40, batch_r
         return np.zeros((topics, 0))
     spark = matrix.rows.sparkSession
     # JSON is the one way to build a sparse ML vector from arrays without leaving the JVM.
-    sparse = F.struct(F.lit(0).alias("type"), F.lit(matrix.width).alias("size"), F.col("columns").alias("indices"), "values")
+    sparse = F.struct(
+        F.lit(0).alias("type"), F.lit(matrix.width).alias("size"), F.col("columns").alias("indices"), "values"
+    )
     vector = F.from_json(F.to_json(F.struct(sparse.alias("features"))), StructType().add("features", VectorUDT()))
     dealt = matrix.rows.repartition(task_count(spark, matrix.row_count, 250, 250_000), "id").sortWithinPartitions("id")
 
@@ -42,7 +46,9 @@ def _descend(factor: np.ndarray, pull: np.ndarray, curvature: np.ndarray, sweeps
     """Coordinate descent on every row x of `factor` for x' curvature x / 2 - pull x, subject to x >= 0."""
     for _ in range(sweeps):
         for topic, couplings in enumerate(curvature):
-            factor[:, topic] = np.maximum(factor[:, topic] + (pull[:, topic] - factor @ couplings) / couplings[topic], 0)
+            factor[:, topic] = np.maximum(
+                factor[:, topic] + (pull[:, topic] - factor @ couplings) / couplings[topic], 0
+            )
     return factor
 
 
@@ -69,7 +75,9 @@ def nonnegative_topics(
         for _ in range(max_passes if blocks.row_count else 0):
             pull, overlap, sums = blocks.reduce(partial(_fit_documents, terms, l1, l2))
             updated = _descend(terms.copy(), pull - l1, overlap + l2 * np.eye(topics))
-            updated *= _balance(l1 * sums, l2 * np.diag(overlap), l1 * updated.sum(axis=0), l2 * (updated**2).sum(axis=0))
+            updated *= _balance(
+                l1 * sums, l2 * np.diag(overlap), l1 * updated.sum(axis=0), l2 * (updated**2).sum(axis=0)
+            )
             change, terms = np.linalg.norm(updated - terms), updated
             if change <= tolerance * np.linalg.norm(terms):
                 break
@@ -83,5 +91,7 @@ def _balance(w_sum: np.ndarray, w_squares: np.ndarray, h_sum: np.ndarray, h_squa
     """
     scale = np.ones(len(w_sum))
     for _ in range(30):
-        scale *= ((w_sum / scale + w_squares / scale**2 + 1e-12) / (h_sum * scale + h_squares * scale**2 + 1e-12)) ** 0.25
+        on_w = w_sum / scale + w_squares / scale**2
+        on_h = h_sum * scale + h_squares * scale**2
+        scale *= ((on_w + 1e-12) / (on_h + 1e-12)) ** 0.25
     return scale

@@ -31,7 +31,8 @@ def train_word_vectors(
 
     Spark's Word2Vec sends the whole model to every task. Beyond `max_words`, the rarest words therefore share vectors.
     """
-    spark, sentences = sentences.sparkSession, materialize(sentences.select("id", "words").dropna())
+    spark = sentences.sparkSession
+    sentences = materialize(sentences.select("id", "words").dropna())
     counts = materialize(term_counts(sentences, [], "words"))
     distinct, total = counts.agg(F.count("*"), F.sum("term_count")).first()
     if not distinct:
@@ -39,15 +40,21 @@ def train_word_vectors(
 
     vocabulary = counts.withColumn("unit", F.col("term"))
     if distinct > max_words:
-        vocabulary = bounded_columns(counts, "term_count", max_words)[0].withColumn("unit", F.col("column").cast("string"))
+        vocabulary = bounded_columns(counts, "term_count", max_words)[0].withColumn(
+            "unit", F.col("column").cast("string")
+        )
         units = replace_tokens(sentences, "id", "words", vocabulary.withColumnRenamed("term", "word"), "unit")
         sentences = units.select("id", F.col("replaced").alias("words"))
 
     tasks = max(task_count(spark, total, 100_000, 50_000_000), 2)
     trainer = Word2Vec(vectorSize=size, windowSize=window, minCount=1, maxIter=passes, numPartitions=tasks, seed=seed)
     model = trainer.setStepSize(0.05).setInputCol("words").fit(sentences)
-    vectors = model.getVectors().select(F.col("word").alias("unit"), vector_to_array("vector", "float32").alias("vector"))
-    return vocabulary.join(vectors, "unit").select(F.col("term").alias("word"), F.col("term_count").alias("word_count"), "vector")
+    vectors = model.getVectors().select(
+        F.col("word").alias("unit"), vector_to_array("vector", "float32").alias("vector")
+    )
+    return vocabulary.join(vectors, "unit").select(
+        F.col("term").alias("word"), F.col("term_count").alias("word_count"), "vector"
+    )
 
 
 def unit_vectors(lexicon: DataFrame, size: int) -> DataFrame:
@@ -74,7 +81,7 @@ class Analogy:
 
 
 def answer_analogies(units: DataFrame, questions: Sequence[Analogy]) -> DataFrame:
-    """(question, answer_rank, word, cosine) from one scan of `unit_vectors`. A question with an unknown word has no rows."""
+    """(question, answer_rank, word, cosine) from a scan of `unit_vectors`; no rows if a word is unknown."""
     asked = units.filter(F.col("word").isin([word for question in questions for word in question.words]))
     known = {row.word: np.array(row.unit) for row in asked.collect()}
     scores = []
@@ -85,23 +92,32 @@ def answer_analogies(units: DataFrame, questions: Sequence[Analogy]) -> DataFram
                 cosine = F.when(~F.col("word").isin(question.words), arrays.dot("unit", F.lit(target / length)))
                 scores.append(F.struct(F.lit(str(question)), F.lit(question.answers), cosine))
 
-    scored = units.select("word", F.inline(F.array(*scores).cast("array<struct<question: string, wanted: int, cosine: double>>")))
+    scored = units.select(
+        "word", F.inline(F.array(*scores).cast("array<struct<question: string, wanted: int, cosine: double>>"))
+    )
     order = [F.round("cosine", COSINE_DECIMALS).desc(), "word"]
-    ranked = top_per_group(scored.dropna(), ["question"], order, max(question.answers for question in questions), "answer_rank")
+    ranked = top_per_group(
+        scored.dropna(), ["question"], order, max(question.answers for question in questions), "answer_rank"
+    )
     return ranked.filter(F.col("answer_rank") <= F.col("wanted")).select("question", "answer_rank", "word", "cosine")
 
 
 def odd_one_out(groups: DataFrame, key: str, words: str, units: DataFrame, min_size: int = 3) -> DataFrame:
-    """For each array of `words`: the known word least like their mean (`odd_word`), its `cosine`, and the `group_size`."""
+    """For each array of `words`: the known word least like their mean (`odd_word`), its `cosine` and `group_size`."""
     members = groups.filter(F.size(words) >= min_size).select(key, F.explode(F.array_distinct(words)).alias("word"))
     known = lookup(members, units, ["word"], "inner").groupBy(key)
     listed = known.agg(F.sort_array(F.collect_list(F.struct("word", "unit"))).alias("members"))
 
     vectors = F.col("members.unit")
-    total = F.aggregate(F.slice(vectors, 2, F.size(vectors)), vectors[0], lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
+    total = F.aggregate(
+        F.slice(vectors, 2, F.size(vectors)), vectors[0], lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
+    )
     cosines = let(arrays.unit_length(total), lambda mean: F.transform(vectors, lambda unit: arrays.dot(unit, mean)))
     measured = listed.filter(F.size("members") >= min_size).withColumn("cosines", cosines)
     odd = arrays.position_of_max(F.transform("cosines", lambda cosine: -F.round(cosine, COSINE_DECIMALS)))
     return measured.select(
-        key, F.size("members").alias("group_size"), F.get("members.word", odd).alias("odd_word"), F.get("cosines", odd).alias("cosine")
+        key,
+        F.size("members").alias("group_size"),
+        F.get("members.word", odd).alias("odd_word"),
+        F.get("cosines", odd).alias("cosine"),
     ).dropna()

@@ -26,7 +26,7 @@ _CHUNK_VALUES = 1 << 14
 
 
 class Order(NamedTuple):
-    """The numbers of autoregressive terms, differences and moving-average terms. Only undifferenced models have a mean."""
+    """How many autoregressive terms, differences and moving-average terms. Only undifferenced models have a mean."""
 
     ar: int
     differences: int
@@ -53,7 +53,9 @@ class ArimaFit:
 
     def measures(self) -> dict[str, float]:
         """Likelihood, information criteria, error sizes, and the Durbin-Watson statistic (2 if nothing is left)."""
-        count, squares, parameters = len(self.errors), self.errors @ self.errors, self.order.size + 1
+        count = len(self.errors)
+        squares = self.errors @ self.errors
+        parameters = self.order.size + 1
         log_likelihood = -count / 2 * (math.log(2 * math.pi * max(squares / count, 1e-30)) + 1)
         return {
             "log_likelihood": log_likelihood,
@@ -69,7 +71,8 @@ class ArimaFit:
         deviations = np.concatenate([np.diff(values, self.order.differences) - self.mean, np.zeros(steps)])
         errors = np.concatenate([self.errors, np.zeros(steps)])
         for now in range(len(self.errors), len(errors)):
-            deviations[now] = self.ar[::-1] @ deviations[now - len(self.ar) : now] + self.ma[::-1] @ errors[now - len(self.ma) : now]
+            from_values = self.ar[::-1] @ deviations[now - len(self.ar) : now]
+            deviations[now] = from_values + self.ma[::-1] @ errors[now - len(self.ma) : now]
         expected = deviations[-steps:] + self.mean
         for level in reversed(range(self.order.differences)):
             expected = np.diff(values, level)[-1] + np.cumsum(expected)
@@ -104,18 +107,21 @@ def _errors(order: Order, raw: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 def _minimise(order: Order, raw: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Levenberg-Marquardt steps on each column of `raw`, in place; returns the sums of squared errors."""
-    squares, damping = np.zeros(values.shape[1]), np.ones(values.shape[1])
+    squares = np.zeros(values.shape[1])
+    damping = np.ones(values.shape[1])
     nudges = np.hstack([np.zeros((order.size, 1)), _NUDGE * np.eye(order.size)])[:, :, None]
     active = np.arange(values.shape[1])
     for _ in range(_MAX_STEPS):
         errors = _errors(order, raw[:, None, active] + nudges, values[:, active]).transpose(2, 1, 0)
-        residuals, slopes = errors[:, :1], (errors[:, 1:] - errors[:, :1]) / _NUDGE
+        residuals = errors[:, :1]
+        slopes = (errors[:, 1:] - errors[:, :1]) / _NUDGE
         dampings = _DAMPING_FACTORS[:, None] * damping[active]
         damped = slopes @ slopes.transpose(0, 2, 1) + dampings[:, :, None, None] * np.eye(order.size)
         steps = np.linalg.solve(damped, -(slopes * residuals).sum(axis=2, keepdims=True))[..., 0]
         trials = raw[:, None, active] + np.clip(steps, -1, 1).transpose(2, 0, 1)
 
-        before, after = (residuals[:, 0] ** 2).sum(axis=1), (_errors(order, trials, values[:, active]) ** 2).sum(axis=0)
+        before = (residuals[:, 0] ** 2).sum(axis=1)
+        after = (_errors(order, trials, values[:, active]) ** 2).sum(axis=0)
         best, columns = after.argmin(axis=0), np.arange(len(active))
         gain = before - after[best, columns]
         raw[:, active] = np.where(gain > 0, trials[:, best, columns], raw[:, active])
@@ -140,9 +146,12 @@ def _fit_side_by_side(order: Order, series: Sequence[np.ndarray]) -> Iterator[Ar
     starts[:1, 1] = 1.5
     squares = _minimise(order, starts.reshape(order.size, -1), np.tile(table, 2)).reshape(2, -1)
     raw = starts[:, squares.argmin(axis=0), np.arange(len(series))]
-    (ar, ma, mean), errors = _model(order, raw), _errors(order, raw[:, None], table)[:, 0]
+    ar, ma, mean = _model(order, raw)
+    errors = _errors(order, raw[:, None], table)[:, 0]
     for i, values in enumerate(series):
-        yield ArimaFit(order, centres[i] + scales[i] * mean[i], ar[:, i], ma[:, i], scales[i] * errors[: len(values), i])
+        yield ArimaFit(
+            order, centres[i] + scales[i] * mean[i], ar[:, i], ma[:, i], scales[i] * errors[: len(values), i]
+        )
 
 
 def fit_all(order: Order, series: Sequence[np.ndarray]) -> list[ArimaFit]:
@@ -174,7 +183,10 @@ def forecasts(logs: DataFrame, order: Order, steps: int, min_length: int = 48) -
     def extend(series: Sequence[np.ndarray]) -> Iterator[list[dict[str, Any]]]:
         for values, fit in zip(series, fit_all(order, series), strict=True):
             model = {"mean": fit.mean, "ar": fit.ar, "ma": fit.ma}
-            yield [{"step": step, "log_forecast": value, **model} for step, value in enumerate(fit.forecast(values, steps), 1)]
+            yield [
+                {"step": step, "log_forecast": value, **model}
+                for step, value in enumerate(fit.forecast(values, steps), 1)
+            ]
 
     schema = "step int, mean double, ar array<double>, ma array<double>, log_forecast double"
     ahead = {"month_start": F.add_months("last_month", "step"), "forecast": F.exp("log_forecast")}

@@ -48,7 +48,8 @@ def decompose(monthly: DataFrame) -> DataFrame:
     The trend is the centred twelve-month mean and needs all its 13 months. The seasonal part is the mean deviation
     from it per month of the year, shifted to sum to 0, and needs all twelve of these.
     """
-    series, units = Window.partitionBy("series_id"), F.col("units").cast("double")
+    series = Window.partitionBy("series_id")
+    units = F.col("units").cast("double")
     in_time = series.orderBy(F.year("month_start") * PERIOD + F.month("month_start"))
     outer, inner = (in_time.rangeBetween(-reach, reach) for reach in (PERIOD // 2, PERIOD // 2 - 1))
     centred_mean = (F.sum(units).over(outer) + F.sum(units).over(inner)) / (2 * PERIOD)

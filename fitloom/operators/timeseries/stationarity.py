@@ -26,7 +26,9 @@ def _lag_regression(values: np.ndarray, lags: int) -> tuple[np.ndarray, int] | N
     changes = sliding_window_view(np.diff(values), lags + 1)
     table = np.column_stack([np.ones(len(changes)), values[lags:-1], changes[:, :-1][:, ::-1], changes[:, -1]])
     triangle = np.linalg.qr(table, mode="r")
-    is_regular = len(table) >= table.shape[1] and np.all(np.abs(np.diag(triangle)) > _DEGENERATE * np.linalg.norm(table, axis=0))
+    is_regular = len(table) >= table.shape[1] and np.all(
+        np.abs(np.diag(triangle)) > _DEGENERATE * np.linalg.norm(table, axis=0)
+    )
     return (triangle, len(table)) if is_regular else None
 
 
@@ -79,7 +81,8 @@ def autocorrelations(logs: DataFrame, lags: int = 20) -> DataFrame:
         if changes @ changes <= 1e-12:
             return []
         acf = np.array([changes[lag:] @ changes[:-lag] for lag in range(1, lags + 1)]) / (changes @ changes)
-        pacf, bound = partial_autocorrelations(acf), 1.96 / math.sqrt(len(changes))
+        pacf = partial_autocorrelations(acf)
+        bound = 1.96 / math.sqrt(len(changes))
         return [{"lag": i + 1, "acf": acf[i], "pacf": pacf[i], "bound": bound} for i in range(lags)]
 
     schema = "lag int, acf double, pacf double, bound double"

@@ -57,7 +57,8 @@ def class_report(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     sides = confusion.withColumn("label", F.explode(F.array_compact(F.array_distinct(F.array("actual", "predicted")))))
     hits = F.sum(_hits())
     support, claimed = (
-        F.sum(F.when(F.col(side) == F.col("label"), F.col("row_count")).otherwise(0)) for side in ("actual", "predicted")
+        F.sum(F.when(F.col(side) == F.col("label"), F.col("row_count")).otherwise(0))
+        for side in ("actual", "predicted")
     )
     return sides.groupBy(*by, "label").agg(
         support.alias("support"),
@@ -72,7 +73,9 @@ def class_averages(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     counts = [name for name in report.columns if name not in (*by, "label", *_CLASS_SCORES)]
     weights = F.create_map(F.lit("macro"), F.lit(1), F.lit("weighted"), F.col("support"))
     weighted = report.drop("label").select("*", F.explode(weights).alias("label", "weight"))
-    means = [safe_divide(F.sum(F.col(name) * F.col("weight")), F.sum("weight"), 0).alias(name) for name in _CLASS_SCORES]
+    means = [
+        safe_divide(F.sum(F.col(name) * F.col("weight")), F.sum("weight"), 0).alias(name) for name in _CLASS_SCORES
+    ]
     return weighted.groupBy(*by, "label").agg(*[F.sum(name).alias(name) for name in counts], *means)
 
 
@@ -81,7 +84,9 @@ def classification_reports(
 ) -> dict[str, DataFrame]:
     """Accuracy, confusion matrix and class report by name, from a single pass over the rows."""
     confusion = materialize(confusion_matrix(df, actual, predicted, by))
-    return {"accuracy": accuracy(confusion, by), "confusion_matrix": confusion, "class_report": class_report(confusion, by)}
+    return {
+        "accuracy": accuracy(confusion, by), "confusion_matrix": confusion, "class_report": class_report(confusion, by)
+    }
 
 
 def roc_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -112,7 +117,8 @@ def area_under_curve() -> Column:
 def balanced_threshold() -> Column:
     """An aggregate over a `roc_curve`: the highest threshold at which sensitivity and specificity are closest."""
     hits, positives, alarms, negatives = (
-        F.col(f"{kind}_positives{suffix}").cast("decimal(18, 0)") for kind in ("true", "false") for suffix in ("", "_overall")
+        F.col(name).cast("decimal(18, 0)")
+        for name in ("true_positives", "true_positives_overall", "false_positives", "false_positives_overall")
     )
     imbalance = F.abs(hits * negatives - (negatives - alarms) * positives)
     return F.min_by("threshold", F.struct(imbalance, -F.col("threshold")))
@@ -126,8 +132,11 @@ def binary_metrics(scores: DataFrame, by: Sequence[str], metrics: Sequence[str])
         points = scores.dropna(subset=["probability"]).withColumns(
             {"threshold": F.col("probability"), "positives": F.col("label"), "negatives": 1 - F.col("label")}
         )
-    p, positives, negatives = F.col("threshold"), F.col("positives"), F.col("negatives")
-    claimed, rows = predicted_class(p), F.sum(positives + negatives)
+    p = F.col("threshold")
+    positives = F.col("positives")
+    negatives = F.col("negatives")
+    claimed = predicted_class(p)
+    rows = F.sum(positives + negatives)
     log_likelihood = positives * F.log(F.greatest(p, F.lit(1e-15))) + negatives * F.log(F.greatest(1 - p, F.lit(1e-15)))
     known = {
         "accuracy": F.try_divide(F.sum(claimed * positives + (1 - claimed) * negatives), rows),

@@ -31,8 +31,10 @@ def convert_car_folder(
     """
     lines = read_numbered_lines(spark, input_dir, line_end).filter(F.col("file_name").rlike(r"\.(csv|txt)\z"))
     records = materialize(validate_records(lines, CAR_SCHEMA))
-    origin, is_valid = ["file_name", "line_no", "line_text", "reason"], F.col("reason").isNull()
-    cars, outputs = records.filter(is_valid).drop(*origin), Outputs(spark, output_dir)
+    origin = ["file_name", "line_no", "line_text", "reason"]
+    is_valid = F.col("reason").isNull()
+    cars = records.filter(is_valid).drop(*origin)
+    outputs = Outputs(spark, output_dir)
     concurrently(
         spark,
         [
@@ -41,14 +43,18 @@ def convert_car_folder(
             partial(outputs.tables, rejected=records.filter(~is_valid).select(*origin)),
         ],
     )
-    return records.select("file_name", "line_no", F.when(is_valid, "ok").otherwise("rejected").alias("status"), *cars.columns)
+    return records.select(
+        "file_name", "line_no", F.when(is_valid, "ok").otherwise("rejected").alias("status"), *cars.columns
+    )
 
 
 @job
 def car_files_convert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lay the car files of `file_lines` out in a landing folder, and convert that folder."""
     landing = scratch_folder(spark, "cars")
-    write_numbered_lines(read_table(spark, data_dir, "file_lines").filter(F.col("file_name").startswith("cars/")), landing)
+    write_numbered_lines(
+        read_table(spark, data_dir, "file_lines").filter(F.col("file_name").startswith("cars/")), landing
+    )
     return convert_car_folder(spark, landing, output_dir, line_end="\n")
 
 

@@ -70,7 +70,11 @@ def flower_scaling(spark: SparkSession, data_dir: str, output_dir: str | None =
     before = FeatureStatistics.of(flowers, F.array(*PETALS), len(PETALS))
     standard, min_max = before.standard(), before.min_max()
     Outputs(spark, output_dir).figures(
-        "scaling", measures=PETALS, before=vars(before), standardized=vars(before.after(standard)), min_max=vars(before.after(min_max))
+        "scaling",
+        measures=PETALS,
+        before=vars(before),
+        standardized=vars(before.after(standard)),
+        min_max=vars(before.after(min_max)),
     )
     scaled = flowers.select("flower_id", *standard.columns(PETALS), *min_max.columns(PETALS))
     return scaled.toDF("flower_id", "length_z", "width_z", "length_unit", "width_unit")
@@ -81,7 +85,9 @@ def flower_pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The principal components of the standardised measures, and how much of the variance each explains."""
     pca = principal_components(measured_flowers(spark, data_dir), MEASURES, standardize=True)
     total, rows = pca.eigenvalues.sum(), []
-    for number, (value, so_far, axis) in enumerate(zip(pca.eigenvalues, np.cumsum(pca.eigenvalues), pca.axes, strict=True), 1):
+    for number, (value, so_far, axis) in enumerate(
+        zip(pca.eigenvalues, np.cumsum(pca.eigenvalues), pca.axes, strict=True), 1
+    ):
         rows.append((number, value, *(100 * part / total if total else None for part in (value, so_far)), *axis))
     figures = ", ".join(f"{name} double" for name in ("eigenvalue", "explained_pct", "cumulative_pct", *MEASURES))
     return local_table(spark, rows if pca.row_count > 1 else [], f"component int, {figures}")
@@ -92,14 +98,17 @@ def flower_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flower reduced to the first three principal components of the unscaled measures."""
     flowers = measured_flowers(spark, data_dir)
     scores = principal_components(flowers, MEASURES, standardize=False).project(3)
-    return flowers.select("flower_id", "species", *[score.alias(f"pc{number}") for number, score in enumerate(scores, 1)])
+    return flowers.select(
+        "flower_id", "species", *[score.alias(f"pc{number}") for number, score in enumerate(scores, 1)]
+    )
 
 
 @job
 def flower_sorted_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all flowers by species and sepal length, and mark the head, the tail, a slice and picked positions."""
     keys = ["species", "sepal_length", "flower_id"]
-    flowers, index = nan_to_null(read_table(spark, data_dir, "flowers").select(*keys)), F.col("row_index")
+    flowers = nan_to_null(read_table(spark, data_dir, "flowers").select(*keys))
+    index = F.col("row_index")
     return with_position(flowers, [F.asc_nulls_last(key) for key in keys], name="row_index", size="rows").select(
         "flower_id",
         index,

@@ -41,20 +41,28 @@ def _passed_or_failed(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_regression_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit grade on hours, and give every record its prediction and its shares of the total and explained squares."""
     records = _graded(spark, data_dir)
-    intercept, slope, mean = (F.lit(value).cast("double") for value in records.agg(*line_aggregates(HOURS, GRADE), F.avg(GRADE)).first())
+    intercept, slope, mean = (
+        F.lit(value).cast("double") for value in records.agg(*line_aggregates(HOURS, GRADE), F.avg(GRADE)).first()
+    )
     predicted = intercept + slope * F.col(HOURS)
-    rows = records.withColumns({"predicted": predicted, "sst": (F.col(GRADE) - mean) ** 2, "ssr": (predicted - mean) ** 2})
+    rows = records.withColumns(
+        {"predicted": predicted, "sst": (F.col(GRADE) - mean) ** 2, "ssr": (predicted - mean) ** 2}
+    )
 
     outputs = Outputs(spark, output_dir)
     write_delimited(rows, outputs.path("predictions"), mode="overwrite")
-    outputs.reports(fit=rows.agg(intercept.alias("intercept"), slope.alias("slope"), *metrics.regression_errors(GRADE, "predicted")))
+    outputs.reports(
+        fit=rows.agg(intercept.alias("intercept"), slope.alias("slope"), *metrics.regression_errors(GRADE, "predicted"))
+    )
     return rows
 
 
 @job
 def grade_outlier_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how a single outlier, a full grade after five hours, moves the fitted line and its errors."""
-    both_variants = _graded(spark, data_dir).select(F.explode(F.lit(["plain", "with_outlier"])).alias("variant"), HOURS, GRADE)
+    both_variants = _graded(spark, data_dir).select(
+        F.explode(F.lit(["plain", "with_outlier"])).alias("variant"), HOURS, GRADE
+    )
     points = both_variants.union(local_table(spark, [("with_outlier", 5.0, 100)], both_variants.schema))
     lines = materialize(points.groupBy("variant").agg(F.count("*").alias("row_count"), *line_aggregates(HOURS, GRADE)))
 
@@ -62,7 +70,9 @@ def grade_outlier_refit(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.col("intercept") + F.col("slope") * hours
 
     by_variant = points.join(F.broadcast(lines), "variant").groupBy(*lines.columns)
-    return by_variant.agg(line_at(EXAMPLE_HOURS).alias("grade_at_6"), *metrics.regression_errors(GRADE, line_at(F.col(HOURS))))
+    return by_variant.agg(
+        line_at(EXAMPLE_HOURS).alias("grade_at_6"), *metrics.regression_errors(GRADE, line_at(F.col(HOURS)))
+    )
 
 
 @job
@@ -78,20 +88,25 @@ def grade_polynomial_fits(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def grade_ridge_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tame a polynomial of 49 powers with a ridge and with a lasso penalty, and compare training and test errors."""
-    records, is_test = _graded(spark, data_dir), last_digit_below("record_id", 2)
+    records = _graded(spark, data_dir)
+    is_test = last_digit_below("record_id", 2)
     terms = powers(F.col(HOURS) / (records.agg(F.max(F.abs(HOURS))).first()[0] or 1.0), 49)
     factor = factorize(records.filter(~is_test), {**terms, GRADE: GRADE})
     fits = {method.__name__: method(factor, GRADE, list(terms), alpha=0.001) for method in (ridge, lasso)}
 
     predictions = records.withColumns({name: model.of(list(terms.values())) for name, (model, _) in fits.items()})
     targets = F.when(~is_test, F.col(GRADE)), F.when(is_test, F.col(GRADE))
-    errors = predictions.agg(*[F.array(*[F.struct(*metrics.regression_errors(target, name)) for target in targets]) for name in fits])
+    errors = predictions.agg(
+        *[F.array(*[F.struct(*metrics.regression_errors(target, name)) for target in targets]) for name in fits]
+    )
     rows = [
         (name, model.intercept, model.weights, objective, train.mae, train.rmse, test.mae, test.rmse)
         for (name, (model, objective)), (train, test) in zip(fits.items(), errors.first(), strict=True)
     ]
     measured = "train_mae double, train_rmse double, test_mae double, test_rmse double"
-    return local_table(spark, rows, f"method string, intercept double, weights array<double>, objective double, {measured}")
+    return local_table(
+        spark, rows, f"method string, intercept double, weights array<double>, objective double, {measured}"
+    )
 
 
 @job
@@ -107,7 +122,7 @@ def grade_glm_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def pass_logistic_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Logistic regression of passing on hours at four strengths of regularisation, with odds ratio, accuracy and AUC."""
+    """Logistic regression of passing on hours at four strengths of penalty, with odds ratio, accuracy and AUC."""
     examples = to_examples(_passed_or_failed(spark, data_dir), "record_id", [HOURS], "passed")
     models = fit_strengths(examples, [1, 10, 100, 1000])
     scores = score_strengths(examples, models)
@@ -125,11 +140,16 @@ def pass_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify by cutting a straight-line fit at one half, and give the confusion matrix and classification report."""
     records = _passed_or_failed(spark, data_dir)
     predicted = (fit_line(records, HOURS, "passed").of([HOURS]) >= 0.5).cast("int")
-    counts = {(row.actual, row.predicted): row.row_count for row in metrics.confusion_matrix(records, "passed", predicted).collect()}
+    counts = {
+        (row.actual, row.predicted): row.row_count
+        for row in metrics.confusion_matrix(records, "passed", predicted).collect()
+    }
     cells = [(str(actual), str(claimed), counts.get((actual, claimed), 0)) for actual in (0, 1) for claimed in (0, 1)]
     confusion = local_table(spark, cells, "actual string, predicted string, row_count bigint")
 
-    split = confusion.groupBy("actual").pivot("predicted", ["0", "1"]).sum("row_count").toDF("label", "predicted_0", "predicted_1")
+    split = confusion.groupBy("actual").pivot("predicted", ["0", "1"]).sum("row_count").toDF(
+        "label", "predicted_0", "predicted_1"
+    )
     classes = metrics.class_report(confusion).join(split, "label")
     report = stack(classes, metrics.class_averages(classes))
     return report.select("label", "support", "predicted_0", "predicted_1", "precision", "recall", "f1")

@@ -77,11 +77,14 @@ def _errors(houses: DataFrame, fits: Mapping[str, Regression], is_test: Column)
 @job
 def house_price_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop collinear and then insignificant variables, refit, and report the coefficients and test errors."""
-    houses, is_test = read_table(spark, data_dir, "houses"), last_digit_below("house_id", 2)
+    houses = read_table(spark, data_dir, "houses")
+    is_test = last_digit_below("house_id", 2)
     encoded, columns = _encoded(houses), [*CANDIDATES, "price"]
     training, test = factorize_parts(encoded, columns, is_test, 2)
 
-    collinear = {step.variable: step.vif for step in diagnostics.eliminate_collinear(training + test, CANDIDATES) if step.dropped}
+    collinear = {
+        step.variable: step.vif for step in diagnostics.eliminate_collinear(training + test, CANDIDATES) if step.dropped
+    }
     first = regress(training, "price", [name for name in CANDIDATES if name not in collinear])
     insignificant = diagnostics.insignificant(first)
     final = regress(training, "price", [name for name in first.regressors if name not in insignificant])
@@ -105,12 +108,16 @@ def house_price_model(spark: SparkSession, data_dir: str, output_dir: str | None
 @job
 def house_residual_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residual, leverage and a Bonferroni outlier test for every house."""
-    checked = diagnostics.with_residual_diagnostics(_encoded(read_table(spark, data_dir, "houses")), "price", REGRESSORS)
+    checked = diagnostics.with_residual_diagnostics(
+        _encoded(read_table(spark, data_dir, "houses")), "price", REGRESSORS
+    )
     return checked.select("house_id", "fitted", "residual", "leverage", "studentized", "is_outlier")
 
 
 @job
 def house_partial_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of each regressor's partial regression plot, which shows whether its effect on price is linear."""
-    points = diagnostics.partial_residuals(_encoded(read_table(spark, data_dir, "houses")), "house_id", "price", REGRESSORS)
+    points = diagnostics.partial_residuals(
+        _encoded(read_table(spark, data_dir, "houses")), "house_id", "price", REGRESSORS
+    )
     return points.withColumnRenamed("target_residual", "price_residual")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fitloom.functions import arrays, matrices
 from fitloom.functions.base import indexes
@@ -44,4 +43,6 @@ def embedding_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-scan summary of the amounts in `lineitem`, for tables on which exact quartiles would take too long."""
-    return approximate_profile(read_table(spark, data_dir, "lineitem"), ["l_quantity", "l_extendedprice", "l_discount", "l_tax"])
+    return approximate_profile(
+        read_table(spark, data_dir, "lineitem"), ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]
+    )

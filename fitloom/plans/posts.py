@@ -51,8 +51,11 @@ def flatten_posts(posts: DataFrame) -> DataFrame:
 @job
 def posts_flatten_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten a batch of fetched posts into the stored table `posts`, where an older fetch never replaces a newer."""
-    batch, locality = flatten_posts(read_table(spark, data_dir, "posts")), F.shiftright("post_id", _ID_RUN_BITS)
-    table = KeyedTable(spark, Outputs(spark, output_dir).path("posts"), batch.schema, _latest_fetches, locality, _STORE_BUCKETS)
+    batch = flatten_posts(read_table(spark, data_dir, "posts"))
+    locality = F.shiftright("post_id", _ID_RUN_BITS)
+    table = KeyedTable(
+        spark, Outputs(spark, output_dir).path("posts"), batch.schema, _latest_fetches, locality, _STORE_BUCKETS
+    )
     table.upsert(batch)
     return table.read()
 
@@ -60,7 +63,9 @@ def posts_flatten_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
 @job
 def posts_keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest English posts that mention any of the search terms."""
-    found = current_posts(spark, data_dir).filter((F.col("lang") == "en") & (F.size(mentioned("text", SEARCH_TERMS)) > 0))
+    found = current_posts(spark, data_dir).filter(
+        (F.col("lang") == "en") & (F.size(mentioned("text", SEARCH_TERMS)) > 0)
+    )
     newest = top_rows(found, [F.desc("created_at"), F.desc("post_id")], 10, "recency_rank")
     return newest.select("recency_rank", "post_id", "created_at", "text")
 
@@ -68,14 +73,17 @@ def posts_keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def author_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five newest posts of every author."""
-    newest = top_per_group(current_posts(spark, data_dir), ["author_id"], [F.desc("created_at"), F.desc("post_id")], 5, "recency_rank")
+    newest = top_per_group(
+        current_posts(spark, data_dir), ["author_id"], [F.desc("created_at"), F.desc("post_id")], 5, "recency_rank"
+    )
     return newest.select("author_id", "recency_rank", "post_id", "created_at", "text")
 
 
 @job
 def hashtag_list_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index, slice, search, edit, sort and compare every post's list of hashtags."""
-    tags, watched = F.col("tags"), F.lit([FEATURE_TAG, PRODUCT_TAG])
+    tags = F.col("tags")
+    watched = F.lit([FEATURE_TAG, PRODUCT_TAG])
     return current_posts(spark, data_dir).withColumn("tags", F.coalesce(F.array_compact("hashtags"), F.array())).select(
         "post_id",
         F.size(tags).alias("tag_count"),
@@ -95,13 +103,18 @@ def hashtag_list_operations(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_hashtag_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's hashtag counts of the first week, updated by those since, as a dictionary."""
     is_new = F.col("created_at") >= F.lit(SECOND_WEEK).cast("timestamp_ntz")
-    uses = current_posts(spark, data_dir).select("author_id", is_new.alias("is_new"), F.explode_outer("hashtags").alias("tag"))
+    uses = current_posts(spark, data_dir).select(
+        "author_id", is_new.alias("is_new"), F.explode_outer("hashtags").alias("tag")
+    )
     entry = F.when(F.col("tag").isNotNull(), F.struct("tag", "count"))
     old, new = (F.map_from_entries(F.collect_list(F.when(F.col("is_new") == side, entry))) for side in (False, True))
-    authors = uses.groupBy("author_id", "is_new", "tag").count().groupBy("author_id").agg(old.alias("old"), new.alias("new"))
+    authors = uses.groupBy("author_id", "is_new", "tag").count().groupBy("author_id").agg(
+        old.alias("old"), new.alias("new")
+    )
 
     updated = F.map_from_entries("entries")
-    return authors.withColumn("entries", maps.sorted_entries(maps.delete(maps.update("old", "new"), PRODUCT_TAG))).select(
+    entries = maps.sorted_entries(maps.delete(maps.update("old", "new"), PRODUCT_TAG))
+    return authors.withColumn("entries", entries).select(
         "author_id",
         updated.alias("updated"),
         F.col("entries.key").alias("tag_keys"),

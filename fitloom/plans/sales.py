@@ -22,9 +22,12 @@ def _log_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_series_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn raw reports into clean series with logarithm, first difference and moving average."""
     prepared = materialize(series.with_steps(_log_series(spark, data_dir)))
-    reports, valid = read_table(spark, data_dir, "monthly_sales").agg(F.count("*"), F.count(parse_month("sales_month"))).first()
+    raw = read_table(spark, data_dir, "monthly_sales")
+    reports, valid = raw.agg(F.count("*"), F.count(parse_month("sales_month"))).first()
     used = prepared.count()
-    Outputs(spark, output_dir).figures("validation", used=used, invalid_month=reports - valid, replaced_or_not_positive=valid - used)
+    Outputs(spark, output_dir).figures(
+        "validation", used=used, invalid_month=reports - valid, replaced_or_not_positive=valid - used
+    )
     return prepared
 
 

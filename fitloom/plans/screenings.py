@@ -47,11 +47,17 @@ def labelled_screenings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screening_examples(
-    spark: SparkSession, data_dir: str, test_tenths: int = 0, features: Sequence[str] = FEATURES, standardized: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    test_tenths: int = 0,
+    features: Sequence[str] = FEATURES,
+    standardized: bool = False,
 ) -> DataFrame:
     """The labelled screenings that have all the features, with `test_tenths` of the patients held out."""
     complete = labelled_screenings(spark, data_dir).filter(all_finite(features))
-    examples = ex.to_examples(complete, "patient_id", features, "outcome", ex.last_digit_below("patient_id", test_tenths))
+    examples = ex.to_examples(
+        complete, "patient_id", features, "outcome", ex.last_digit_below("patient_id", test_tenths)
+    )
     examples = examples.select(*ex.EXAMPLE_COLUMNS)
     return standardize(examples, len(features), ex.is_training()) if standardized else examples
 
@@ -64,12 +70,23 @@ def patient_columns(split: bool = False) -> list[Column]:
 @job
 def screening_split_folds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hold out exactly 30% of the patients at random, and deal the others into plain and into stratified folds."""
-    patients = labelled_screenings(spark, data_dir).select(F.col("patient_id").alias("id"), F.col("outcome").alias("label"))
+    patients = labelled_screenings(spark, data_dir).select(
+        F.col("patient_id").alias("id"), F.col("outcome").alias("label")
+    )
     fold = F.when(ex.is_training(), F.col("fold"))
     plain = ex.with_folds(ex.with_random_split(patients, "id", 0.3, SEED), stratified=False, order=["shuffle_index"])
     both = ex.with_folds(plain.withColumn("plain_fold", fold), order=["shuffle_index"])
-    result = both.select(*patient_columns(), "shuffle_index", ex.split_name(), F.col("plain_fold").alias("fold"), fold.alias("stratified_fold"))
-    shares = {f"classes_by_{name}": metrics.class_shares(result, "outcome", ["split", name]) for name in ("fold", "stratified_fold")}
+    result = both.select(
+        *patient_columns(),
+        "shuffle_index",
+        ex.split_name(),
+        F.col("plain_fold").alias("fold"),
+        fold.alias("stratified_fold"),
+    )
+    shares = {
+        f"classes_by_{name}": metrics.class_shares(result, "outcome", ["split", name])
+        for name in ("fold", "stratified_fold")
+    }
     Outputs(spark, output_dir).reports(classes_by_split=metrics.class_shares(result, "outcome", ["split"]), **shares)
     return result
 
@@ -95,12 +112,16 @@ def screening_optimal_cutoff(spark: SparkSession, data_dir: str, output_dir: str
 
     cutoffs = F.create_map(F.lit("default"), F.lit(0.5), F.lit("optimal"), F.lit(optimal))
     tried = scores.select("label", "probability", ex.split_name(), F.explode(cutoffs).alias("cutoff", "threshold"))
-    predicted, keys = (F.col("probability") >= F.col("threshold")).cast("int"), ["cutoff", "split", "threshold"]
+    predicted = (F.col("probability") >= F.col("threshold")).cast("int")
+    keys = ["cutoff", "split", "threshold"]
     confusion = materialize(metrics.confusion_matrix(tried, "label", predicted, keys))
 
     outputs = Outputs(spark, output_dir)
     outputs.figures("training", auc=auc)
-    outputs.reports(class_shares=metrics.class_shares(examples.select("label", ex.split_name()), "label", ["split"]), confusion_matrix=confusion)
+    outputs.reports(
+        class_shares=metrics.class_shares(examples.select("label", ex.split_name()), "label", ["split"]),
+        confusion_matrix=confusion,
+    )
     no_test_rows = confusion.withColumns({"split": F.lit("test"), "row_count": F.lit(0)})
     return metrics.detection_rates(confusion.union(no_test_rows), keys)
 
@@ -108,7 +129,7 @@ def screening_optimal_cutoff(spark: SparkSession, data_dir: str, output_dir: str
 @job
 def feature_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC curve and AUC of each feature, used by itself as a score for the outcome."""
-    values = to_long(labelled_screenings(spark, data_dir), FEATURES, ["outcome"]).withColumnRenamed("measure", "feature")
+    values = to_long(labelled_screenings(spark, data_dir), FEATURES, ["outcome"]).toDF("outcome", "feature", "value")
     curves = metrics.roc_curve(values, "outcome", "value", ["feature"])
     areas = curves.groupBy("feature").agg(metrics.area_under_curve().alias("auc")).dropna()
     points = curves.select("feature", "threshold", "true_positives", "false_positives", "tpr", "fpr")
@@ -138,13 +159,16 @@ def resampling_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     classes = Imbalance.of(examples.filter(ex.is_training()))
 
     def tree_scores(method: str) -> DataFrame:
-        rows = materialize(stack(classes.balanced(method, SEED).withColumn("fold", F.lit(0)), examples.filter(~ex.is_training())))
+        rows = materialize(
+            stack(classes.balanced(method, SEED).withColumn("fold", F.lit(0)), examples.filter(~ex.is_training()))
+        )
         return DecisionTree.fit(rows).predictions().withColumn("method", F.lit(method))
 
     scores = stack(*concurrently(spark, [partial(tree_scores, method) for method in ("under", "over", "smote")]))
     sizes = [F.sum(name).alias(name) for name in ("negatives", "positives")]
     by_split = metrics.roc_curve(scores, "label", "probability", ["method", "fold"]).groupBy("method", "fold")
-    measured, on_training = by_split.agg(*sizes, metrics.area_under_curve().alias("auc")), ex.is_training()
+    measured = by_split.agg(*sizes, metrics.area_under_curve().alias("auc"))
+    on_training = ex.is_training()
     return measured.groupBy("method").agg(
         F.max(F.when(on_training, F.col("negatives"))).alias("negatives"),
         F.max(F.when(on_training, F.col("positives"))).alias("positives"),

@@ -23,7 +23,9 @@ from fitloom.sources.tables import read_table
 
 def _points(spark: SparkSession, data_dir: str, folder: str, **patterns: str) -> DataFrame:
     lines = read_table(spark, data_dir, "file_lines").filter(F.col("file_name").startswith(f"{folder}/"))
-    return numeric_records(lines, patterns).filter(all_finite(patterns)).withColumn("id", F.xxhash64("file_name", "line_no"))
+    return numeric_records(lines, patterns).filter(all_finite(patterns)).withColumn(
+        "id", F.xxhash64("file_name", "line_no")
+    )
 
 
 def wave(x, parameters, math=np):
@@ -38,7 +40,9 @@ def nonlinear_curve_fit(spark: SparkSession, data_dir: str, output_dir: str | No
     fit = fit_curve(_points(spark, data_dir, "curves", x=DECIMAL, y=DECIMAL), wave, start=(1.0, 0.2))
     parameters = [None, None] if fit.parameters is None else fit.parameters.tolist()
     if fit.parameters is not None:
-        Outputs(spark, output_dir).tables(fitted_curve=curve(spark, Axis.linspace(-2, 3, 100), lambda x: wave(x, parameters, F)))
+        Outputs(spark, output_dir).tables(
+            fitted_curve=curve(spark, Axis.linspace(-2, 3, 100), lambda x: wave(x, parameters, F))
+        )
     row = fit.point_count, *parameters, fit.squared_error
     return local_table(spark, [row], "point_count bigint, p1 double, p2 double, rss double")
 
@@ -55,7 +59,9 @@ def ring_polynomial_logistic(spark: SparkSession, data_dir: str, output_dir: str
 
     axis = Axis.linspace(-0.8, 1.1, 100)
     grid = score_strengths(mesh(spark, axis, axis).withColumn("features", features), models)
-    Outputs(spark, output_dir).tables(decision_values=grid.select(c_value, "x", "y", "margin").toDF("c_value", "x1", "x2", "decision_value"))
+    Outputs(spark, output_dir).tables(
+        decision_values=grid.select(c_value, "x", "y", "margin").toDF("c_value", "x1", "x2", "decision_value")
+    )
 
     return score_strengths(examples, models).groupBy(c_value, split_name()).agg(
         F.count("*").alias("row_count"),

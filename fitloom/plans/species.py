@@ -41,7 +41,12 @@ class _Labelled:
 
     @classmethod
     def read(
-        cls, spark: SparkSession, data_dir: str, measures: Sequence[str], test_tenths: int = 3, standardized: bool = True
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        measures: Sequence[str],
+        test_tenths: int = 3,
+        standardized: bool = True,
     ) -> _Labelled:
         flowers = measured_flowers(spark, data_dir, measures).dropna(subset=["species"])
         is_test = last_digit_below("flower_id", test_tenths)
@@ -51,7 +56,9 @@ class _Labelled:
 
     def conclude(self, scored: DataFrame, predicted: ColumnLike, detail: ColumnLike, outputs: Outputs) -> DataFrame:
         """Name the predictions, and report how good they are on both splits."""
-        result = materialize(scored.select("flower_id", split_name(), "species", _species_name(predicted, self.species), detail))
+        result = materialize(
+            scored.select("flower_id", split_name(), "species", _species_name(predicted, self.species), detail)
+        )
         outputs.reports(**classification_reports(result, "species", "predicted", by=["split"]))
         return result
 
@@ -59,10 +66,13 @@ class _Labelled:
 @job
 def species_l1_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify by one sparse logistic model per species, and report which measures each of them uses."""
-    flowers, outputs = _Labelled.read(spark, data_dir, MEASURES), Outputs(spark, output_dir)
+    flowers = _Labelled.read(spark, data_dir, MEASURES)
+    outputs = Outputs(spark, output_dir)
     models = fit_sparse_one_vs_rest(flowers.examples, len(MEASURES), len(flowers.species), c=10)
     weights = {name: vars(model) for name, model in zip(flowers.species, models, strict=True)}
-    outputs.figures("weights", measures=MEASURES, models=weights, nonzero=np.count_nonzero([model.weights for model in models]))
+    outputs.figures(
+        "weights", measures=MEASURES, models=weights, nonzero=np.count_nonzero([model.weights for model in models])
+    )
 
     scored = flowers.examples.withColumn("shares", one_vs_rest_probabilities(models))
     return flowers.conclude(scored, position_of_max("shares"), F.array_max("shares").alias("probability"), outputs)
@@ -71,7 +81,8 @@ def species_l1_logistic(spark: SparkSession, data_dir: str, output_dir: str | No
 @job
 def species_decision_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify by an unpruned entropy tree, and write its rules as a graph."""
-    flowers, outputs = _Labelled.read(spark, data_dir, MEASURES, standardized=False), Outputs(spark, output_dir)
+    flowers = _Labelled.read(spark, data_dir, MEASURES, standardized=False)
+    outputs = Outputs(spark, output_dir)
     tree = DecisionTree.fit(flowers.examples, len(flowers.species), "entropy")
     outputs.texts(tree_graph=tree.graph_lines(MEASURES))
 
@@ -83,9 +94,12 @@ def species_decision_tree(spark: SparkSession, data_dir: str, output_dir: str |
 @job
 def species_linear_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify by the widest-margin lines between the species' petal measures, and mark the support vectors."""
-    flowers, outputs = _Labelled.read(spark, data_dir, PETALS), Outputs(spark, output_dir)
+    flowers = _Labelled.read(spark, data_dir, PETALS)
+    outputs = Outputs(spark, output_dir)
     svm = PairwiseSvm.fit(flowers.examples, len(PETALS), len(flowers.species))
-    lines = [{"species": [flowers.species[label] for label in pair], **vars(plane)} for pair, plane in svm.planes.items()]
+    lines = [
+        {"species": [flowers.species[label] for label in pair], **vars(plane)} for pair, plane in svm.planes.items()
+    ]
     outputs.figures("separating_lines", standardized_measures=PETALS, lines=lines)
     return flowers.conclude(flowers.examples, svm.predicted(), svm.is_support().alias("is_support"), outputs)
 
@@ -113,8 +127,11 @@ def decision_region_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map which species five nearest neighbours choose at each point of a fine mesh over the standardised petals."""
     flowers = _Labelled.read(spark, data_dir, PETALS, test_tenths=0, standardized=False)
     raw = FeatureStatistics.of(flowers.examples, "features", len(PETALS))
-    scaled, margin = raw.after(raw.standard()), 1.0 if flowers.species else 0.0
-    axes = [Axis.arange(low - margin, high + margin, 0.02) for low, high in zip(scaled.minimum, scaled.maximum, strict=True)]
+    scaled = raw.after(raw.standard())
+    margin = 1.0 if flowers.species else 0.0
+    axes = [
+        Axis.arange(low - margin, high + margin, 0.02) for low, high in zip(scaled.minimum, scaled.maximum, strict=True)
+    ]
 
     grid = mesh(spark, *axes).withColumn("features", F.array("x", "y"))
     scored = classify_by_neighbours(grid, flowers.examples.withColumn("features", raw.standard().array("features")))

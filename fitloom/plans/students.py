@@ -36,7 +36,9 @@ def _rosters(spark: SparkSession, data_dir: str, *columns: str) -> list[DataFram
 @job
 def student_record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag records that repeat an earlier one, and each student's first and last record."""
-    flags = {"is_repeat": (None, "first"), "has_earlier": (["student_id"], "first"), "has_later": (["student_id"], "last")}
+    flags = {
+        "is_repeat": (None, "first"), "has_earlier": (["student_id"], "first"), "has_later": (["student_id"], "last")
+    }
     flagged = duplicate_flags(_records(spark, data_dir), "record_id", flags)
     is_first, is_last = ~F.col("has_earlier"), ~F.col("has_later")
     return flagged.select("record_id", "student_id", "is_repeat", is_first.alias("is_first"), is_last.alias("is_last"))
@@ -45,7 +47,8 @@ def student_record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def missing_value_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare four ways to fill missing ages and study hours: zero, the mean, the row before and the row after."""
-    records, columns = _records(spark, data_dir), ("age", "hours_studied")
+    records = _records(spark, data_dir)
+    columns = ("age", "hours_studied")
     methods = ("zero_filled", "mean_filled", "forward_filled", "backward_filled")
     zero, mean, forward, backward = ({f"{name}_{method}": name for name in columns} for method in methods)
 
@@ -72,7 +75,8 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the spring and autumn rosters by student in all four ways. The outer join holds the other three."""
     spring, autumn = _rosters(spark, data_dir, "record_id", "student_id", "first_name", "last_name")
-    has_left, has_right = F.col("record_id_left").isNotNull(), F.col("record_id_right").isNotNull()
+    has_left = F.col("record_id_left").isNotNull()
+    has_right = F.col("record_id_right").isNotNull()
     kinds = {"inner": has_left & has_right, "left": has_left, "right": has_right, "outer": F.lit(True)}
     return merge(spring, autumn, ["student_id"], "outer", ("_left", "_right")).select(
         F.explode(F.array_compact(F.array(*[F.when(holds, kind) for kind, holds in kinds.items()]))).alias("join_kind"),
@@ -87,7 +91,8 @@ def roster_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the spring and autumn grades side by side, aligned by row position."""
     spring, autumn = _rosters(spark, data_dir, "record_id", "test_grade")
-    spring, autumn = spring.toDF("spring_record_id", "spring_grade"), autumn.toDF("autumn_record_id", "autumn_grade")
+    spring = spring.toDF("spring_record_id", "spring_grade")
+    autumn = autumn.toDF("autumn_record_id", "autumn_grade")
     aligned = side_by_side(spring, autumn, ["spring_record_id"], ["autumn_record_id"])
     return aligned.withColumn("in_both", F.col("spring_record_id").isNotNull() & F.col("autumn_record_id").isNotNull())
 
@@ -152,7 +157,9 @@ def student_filter_derive(spark: SparkSession, data_dir: str) -> DataFrame:
 def study_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sums of hours and grades down the whole table, and of grades within each state."""
     records = _records(spark, data_dir).select("record_id", "home_state", "hours_studied", "test_grade")
-    overall = cumulative_sums(records, {"hours_total": scalars.finite("hours_studied"), "grade_total": "test_grade"}, ["record_id"])
+    overall = cumulative_sums(
+        records, {"hours_total": scalars.finite("hours_studied"), "grade_total": "test_grade"}, ["record_id"]
+    )
     by_state = cumulative_sums(overall, {"state_grade_total": "test_grade"}, ["record_id"], by=["home_state"])
     return by_state.select("record_id", "hours_total", "grade_total", "state_grade_total")
 
@@ -167,7 +174,8 @@ def state_share_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def record_scalar_expressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arithmetic, bitwise, logical and mathematical expressions of the centred grade and age, with Python's rules."""
-    a, b = F.col("test_grade").cast("bigint") - 50, F.col("age").cast("bigint") - 20
+    a = F.col("test_grade").cast("bigint") - 50
+    b = F.col("age").cast("bigint") - 20
     return _records(spark, data_dir).select(
         "record_id",
         scalars.safe_divide(a, b).alias("ratio"),

@@ -55,5 +55,7 @@ def word_analogies(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def odd_hashtag_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every post with three or more known hashtags, the one that fits the others least."""
-    tags = current_posts(spark, data_dir).select("post_id", F.transform("hashtags", lambda tag: F.lower(tag)).alias("tags"))
+    tags = current_posts(spark, data_dir).select(
+        "post_id", F.transform("hashtags", lambda tag: F.lower(tag)).alias("tags")
+    )
     return vectors.odd_one_out(tags, "post_id", "tags", _unit_vectors(spark, data_dir))

@@ -95,7 +95,8 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     )
     text = F.trim("text")
     is_integer = parsing.parse_integer(text).isNotNull()
-    kind = F.when(is_integer, "bigint").when(parsing.matches(text, parsing.DECIMAL), "double").when(text != "", "string")
+    is_decimal = parsing.matches(text, parsing.DECIMAL)
+    kind = F.when(is_integer, "bigint").when(is_decimal, "double").when(text != "", "string")
     # The type names happen to sort from the narrowest to the widest.
     profiles = cells.groupBy("file_name", "width", "column_index").agg(
         F.max(kind).alias("inferred_type"),

@@ -44,7 +44,9 @@ def count_keywords(
     The stream's state only removes repeats. Each batch's counts are added to the stored ones, in the weeks it touches.
     """
     mentions = posts.select("post_id", "created_at", F.explode(mentioned("text", keywords)).alias("keyword"))
-    windowed = mentions.select("post_id", "keyword", F.window("created_at", window, slide)["start"].alias("window_start"))
+    windowed = mentions.select(
+        "post_id", "keyword", F.window("created_at", window, slide)["start"].alias("window_start")
+    )
     fresh = first_arrivals(windowed, windowed.columns, "window_start", lateness)
 
     def add_up(counts: DataFrame) -> DataFrame:
@@ -57,7 +59,11 @@ def count_keywords(
 
 
 def _span() -> list[Column]:
-    return [F.min("session_start").alias("session_start"), F.max("last_post_at").alias("last_post_at"), F.sum("post_count").alias("post_count")]
+    return [
+        F.min("session_start").alias("session_start"),
+        F.max("last_post_at").alias("last_post_at"),
+        F.sum("post_count").alias("post_count"),
+    ]
 
 
 def join_sessions(pieces: DataFrame, gap: timedelta, within: Sequence[Column] = ()) -> DataFrame:
@@ -80,11 +86,21 @@ def track_sessions(posts: DataFrame, gap: timedelta, folder: str, lateness: str
     key = ["post_id", "author_id", "created_at"]
     fresh = first_arrivals(posts.select(*key), key, "created_at", lateness)
     week = _week("session_start")
-    table = KeyedTable(posts.sparkSession, f"{folder}/table", _SESSIONS, partial(join_sessions, gap=gap, within=[week]), week, WEEK_BUCKETS)
+    table = KeyedTable(
+        posts.sparkSession,
+        f"{folder}/table",
+        _SESSIONS,
+        partial(join_sessions, gap=gap, within=[week]),
+        week,
+        WEEK_BUCKETS,
+    )
 
     def store(batch: DataFrame, number: int) -> None:
-        single = batch.select("author_id", "created_at", "created_at", F.lit(1)).toDF("author_id", "session_start", "last_post_at", "post_count")
-        periods = single.groupBy("author_id", week.alias("week"), _period("session_start", gap).alias("period")).agg(*_span())
+        single = batch.select("author_id", "created_at", "created_at", F.lit(1)).toDF(
+            "author_id", "session_start", "last_post_at", "post_count"
+        )
+        period = _period("session_start", gap)
+        periods = single.groupBy("author_id", week.alias("week"), period.alias("period")).agg(*_span())
         table.upsert(periods.select(*single.columns), number)
 
     catch_up(fresh.writeStream.foreachBatch(store), folder)
@@ -100,5 +116,7 @@ def score_arrivals(posts: DataFrame, lexicon: DataFrame, folder: str, lateness:
         scores = score_sentiment(materialize(batch), key, "text", lexicon)
         table.append(scores.select(*key, "polarity_score", "sentiment"), number)
 
-    catch_up(first_arrivals(posts.select(*key, "text"), key, "fetched_at", lateness).writeStream.foreachBatch(store), folder)
+    catch_up(
+        first_arrivals(posts.select(*key, "text"), key, "fetched_at", lateness).writeStream.foreachBatch(store), folder
+    )
     return table.read()

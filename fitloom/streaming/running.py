@@ -25,5 +25,6 @@ def first_arrivals(stream: DataFrame, key: list[str], event_time: str, lateness:
     """
     if lateness is None:
         return stream.dropDuplicates(key)
-    timed = stream.withColumn("_event_time", stream[event_time].cast("timestamp")).withWatermark("_event_time", lateness)
+    timed = stream.withColumn("_event_time", stream[event_time].cast("timestamp"))
+    timed = timed.withWatermark("_event_time", lateness)
     return timed.dropDuplicatesWithinWatermark(key).drop("_event_time")

@@ -18,12 +18,12 @@ from fitloom.runtime import local_table
 from fitloom.sources import filesystem
 from fitloom.streaming.running import append_to_files
 
-_SAVED = "features array<string>, means array<double>, deviations array<double>, intercept double, weights array<double>"
+_SAVED = "features array<string>, means array<double>, scales array<double>, intercept double, weights array<double>"
 
 
 @dataclass(frozen=True, eq=False)
 class Scorer:
-    """A scaler and the logistic model that was fitted behind it. They are saved as one row, so they cannot drift apart."""
+    """A scaler and the logistic model fitted behind it. They are saved as one row, so they cannot drift apart."""
 
     features: Sequence[str]
     scaler: Scaler
@@ -42,7 +42,7 @@ class Scorer:
         if not filesystem.exists(spark, f"{folder}/_SUCCESS"):
             return None
         saved = spark.read.schema(_SAVED).parquet(folder).first()
-        scaler = Scaler(np.array(saved.means), np.array(saved.deviations))
+        scaler = Scaler(np.array(saved.means), np.array(saved.scales))
         return cls(saved.features, scaler, LinearModel(saved.intercept, np.array(saved.weights)))
 
     def save(self, spark: SparkSession, folder: str) -> None:

@@ -23,7 +23,9 @@ def write_table(data_dir, name, schema, rows, part=None):
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     path = Path(data_dir, f"{name}.parquet", *([f"{part}.parquet"] if part else []))
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema), path)
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema), path
+    )
     return str(data_dir)
 
 

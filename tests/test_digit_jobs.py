@@ -13,7 +13,9 @@ from tests.support import frame, read_pandas
 @pytest.fixture(scope="module")
 def images(data_dir):
     rows = read_pandas(data_dir, "digit_images").dropna(subset="pixels").sort_values("image_id")
-    return rows[[len(pixels) == 64 and ((pixels >= 0) & (pixels <= 16)).all() for pixels in rows.pixels]].set_index("image_id")
+    return rows[
+        [len(pixels) == 64 and ((pixels >= 0) & (pixels <= 16)).all() for pixels in rows.pixels]
+    ].set_index("image_id")
 
 
 def held_out_accuracy(rows, predicted="predicted", actual="digit"):
@@ -31,7 +33,9 @@ def test_networks_recognise_held_out_digits(spark, data_dir, images, job, least)
 
 def test_transfer_learning_keeps_the_filters(spark, data_dir, tmp_path):
     found = frame(digits.digit_transfer_learning(spark, data_dir, str(tmp_path)), "image_id")
-    assert {task: held_out_accuracy(rows, actual="target") >= 0.85 for task, rows in found.groupby("task")} == {"source": True, "transfer": True}
+    assert {
+        task: held_out_accuracy(rows, actual="target") >= 0.85 for task, rows in found.groupby("task")
+    } == {"source": True, "transfer": True}
     digests = json.loads((tmp_path / "convolution_weights.json").read_text())
     assert digests["before"] == digests["after"]
 
@@ -52,7 +56,9 @@ def test_boltzmann_features(spark, data_dir, tmp_path):
 
 def test_autoencoders(spark, data_dir, images):
     clean = np.vstack(images.pixels) / 16
-    noisy, plain = (rows for _, rows in frame(digits.digit_autoencoder(spark, data_dir), "variant", "image_id").groupby("variant"))
+    noisy, plain = (
+        rows for _, rows in frame(digits.digit_autoencoder(spark, data_dir), "variant", "image_id").groupby("variant")
+    )
     assert_allclose(np.vstack(plain.input_pixels), clean)
     # Normal noise of deviation 0.5 on a black pixel is clipped to 0 half of the time, and exceeds 0.5 in 15.9%.
     on_black = np.vstack(noisy.input_pixels)[clean == 0]
@@ -64,10 +70,14 @@ def test_autoencoders(spark, data_dir, images):
 
 
 def test_image_neighbours_are_nearly_the_nearest(spark, data_dir, images):
-    found, pixels = frame(digits.approx_image_neighbours(spark, data_dir), "image_id", "neighbour_rank"), np.vstack(images.pixels).astype(float)
+    found, pixels = frame(
+        digits.approx_image_neighbours(spark, data_dir), "image_id", "neighbour_rank"
+    ), np.vstack(images.pixels).astype(float)
     assert found.image_id.tolist() == images.index.repeat(5).tolist()
     assert (found.image_id != found.neighbour_id).all()
-    assert_allclose(found.distance, np.linalg.norm(pixels.repeat(5, axis=0) - np.vstack(images.pixels[found.neighbour_id]), axis=1))
+    assert_allclose(
+        found.distance, np.linalg.norm(pixels.repeat(5, axis=0) - np.vstack(images.pixels[found.neighbour_id]), axis=1)
+    )
     lengths = (pixels**2).sum(axis=1)
     fifth = [np.partition(lengths - 2 * chunk @ pixels.T, 5, axis=1)[:, 5] for chunk in np.array_split(pixels, 20)]
     assert np.mean(found.distance**2 <= (np.concatenate(fifth) + lengths).repeat(5) + 1e-6) >= 0.95

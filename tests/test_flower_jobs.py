@@ -70,7 +70,9 @@ def test_pca_components(spark, data_dir, points):
 def test_pca_projection(spark, data_dir):
     values = usable(data_dir, MEASURES)[MEASURES].to_numpy()
     expected = (values - values.mean(axis=0)) @ oriented_axes(np.cov(values.T))[1][:3].T
-    assert_allclose(frame(flowers.flower_pca_projection(spark, data_dir), "flower_id")[["pc1", "pc2", "pc3"]], expected, atol=1e-10)
+    assert_allclose(
+        frame(flowers.flower_pca_projection(spark, data_dir), "flower_id")[["pc1", "pc2", "pc3"]], expected, atol=1e-10
+    )
 
 
 def test_scatter_sample(spark, data_dir):
@@ -78,7 +80,9 @@ def test_scatter_sample(spark, data_dir):
     found = frame(flowers.flower_scatter_sample(spark, data_dir), "flower_id", "x_measure", "y_measure")
     assert len(found) == 6 * min(len(rows), 1_000)
     assert set(zip(found.x_measure, found.y_measure, strict=True)) == set(itertools.combinations(MEASURES, 2))
-    assert all((p.x, p.y) == (rows.at[p.flower_id, p.x_measure], rows.at[p.flower_id, p.y_measure]) for p in found.itertuples())
+    assert all(
+        (p.x, p.y) == (rows.at[p.flower_id, p.x_measure], rows.at[p.flower_id, p.y_measure]) for p in found.itertuples()
+    )
     assert np.mean(found.flower_id <= np.median(rows.index)) == pytest.approx(0.5, abs=0.06)
 
 
@@ -103,8 +107,12 @@ def exact_svm_margins(features, signs):
     """Solve the dual by sequential minimal optimisation; returns the function from features to margins."""
     duals, weights = np.zeros(len(signs)), np.zeros(features.shape[1])
     while True:
-        pull, room_up, room_down = signs - features @ weights, np.maximum(signs, 0) - duals, duals - np.minimum(signs, 0)
-        up, down = np.argmax(np.where(room_up > 1e-12, pull, -np.inf)), np.argmin(np.where(room_down > 1e-12, pull, np.inf))
+        pull, room_up, room_down = signs - features @ weights, np.maximum(
+            signs, 0
+        ) - duals, duals - np.minimum(signs, 0)
+        up, down = np.argmax(np.where(room_up > 1e-12, pull, -np.inf)), np.argmin(
+            np.where(room_down > 1e-12, pull, np.inf)
+        )
         if pull[up] - pull[down] < 1e-6:
             return lambda rows: rows @ weights + (pull[up] + pull[down]) / 2
         direction = features[up] - features[down]
@@ -115,9 +123,11 @@ def exact_svm_margins(features, signs):
 
 def test_linear_svm_matches_the_dual_solution(spark, data_dir):
     features, names, training = split(data_dir, PETALS)
-    wins, is_support = pd.DataFrame(0, range(len(names)), np.unique(names[training])), np.zeros(len(names), bool)
+    wins = pd.DataFrame(0, range(len(names)), np.unique(names[training]))
+    is_support = np.zeros(len(names), bool)
     for first, second in itertools.combinations(wins.columns, 2):
-        in_pair, signs = training & np.isin(names, [first, second]), np.where(names == first, 1.0, -1.0)
+        in_pair = training & np.isin(names, [first, second])
+        signs = np.where(names == first, 1.0, -1.0)
         margins = exact_svm_margins(features[in_pair], signs[in_pair])(features)
         wins[first] += margins > 0
         wins[second] += margins <= 0

@@ -37,7 +37,9 @@ def test_positions_and_sums_carry_across_slices(table, skewed, by):
     summed = frame(ordering.with_running_sums(table, {"s": "v"}, ["id"], by, totals=True, slices=9), "id")
     assert_allclose(summed.s, groups.v.transform(lambda values: values.cumsum().ffill()))
     assert_allclose(summed.s_overall, groups.v.transform("sum"))
-    assert_allclose(frame(ordering.with_last_present(table, {"f": "v"}, ["id"], by, slices=90), "id").f, groups.v.ffill())
+    assert_allclose(
+        frame(ordering.with_last_present(table, {"f": "v"}, ["id"], by, slices=90), "id").f, groups.v.ffill()
+    )
 
 
 def test_windows_reach_across_chunks(table, skewed):
@@ -73,7 +75,9 @@ def test_salting_changes_no_result(spark, how, null_safe):
     right = local_table(spark, [(key, i % 7) for i, key in enumerate(right_keys)], "k int, b int")
     plain = left.join(right, left.k.eqNullSafe(right.k) if null_safe else left.k == right.k, how)
     expected = plain if "_" in how else plain.select(F.coalesce(left.k, right.k), "a", "b")
-    assert Counter(joins.salted_join(left, right, ["k"], how, null_safe, hot_rows=5).collect()) == Counter(expected.collect())
+    assert Counter(
+        joins.salted_join(left, right, ["k"], how, null_safe, hot_rows=5).collect()
+    ) == Counter(expected.collect())
 
 
 def test_lookup_broadcasts_only_a_table_that_it_measured_as_small(spark, table, capsys):
@@ -91,7 +95,9 @@ def test_lookup_broadcasts_only_a_table_that_it_measured_as_small(spark, table,
 def test_attaching_a_shorter_list_by_position(spark):
     longer, shorter = (local_table(spark, [(value,) for value in values], "v int") for values in ([30, 10, 20], [2, 1]))
     attached = joins.side_by_side(longer, shorter, ["v"], ["v"], how="left")
-    assert (attached.columns, sorted(attached.collect())) == (["row_index", "v_x", "v_y"], [(0, 10, 1), (1, 20, 2), (2, 30, None)])
+    assert (attached.columns, sorted(attached.collect())) == (
+        ["row_index", "v_x", "v_y"], [(0, 10, 1), (1, 20, 2), (2, 30, None)]
+    )
 
 
 def test_choosing_rows(table, skewed):
@@ -120,14 +126,22 @@ def test_column_helpers(spark):
 
 
 def test_set_operations(spark):
-    left, right = (local_table(spark, [(value,) for value in values], "v int") for values in ([1, 1, 2, None], [2, 3, None]))
-    found = {name: Counter(row.v for row in sets.set_operation(left, right, name).collect()) for name in sets.OPERATIONS}
+    left, right = (
+        local_table(spark, [(value,) for value in values], "v int") for values in ([1, 1, 2, None], [2, 3, None])
+    )
+    found = {
+        name: Counter(row.v for row in sets.set_operation(left, right, name).collect()) for name in sets.OPERATIONS
+    }
     assert found == {name: Counter(getattr({1, 2, None}, name)({2, 3, None})) for name in sets.OPERATIONS}
     assert sets.set_relations(sets.memberships(left.filter("v = 2"), right)).first() == (False, True, False)
 
 
 def test_pivot_and_transpose(spark):
-    df = local_table(spark, [("r", "a", 1.0), ("r", "a", 3.0), ("r", "b", math.nan), ("s", "b", 5.0), (None, "c", 1.0)], "i string, c string, v double")
+    df = local_table(
+        spark,
+        [("r", "a", 1.0), ("r", "a", 3.0), ("r", "b", math.nan), ("s", "b", 5.0), (None, "c", 1.0)],
+        "i string, c string, v double",
+    )
     pivot = grouping.pivot_table(df, ["i"], "c", "v")
     assert (pivot.columns, sorted(pivot.collect())) == (["i", "a", "b"], [("r", 2.0, None), ("s", None, 5.0)])
     swapped = grouping.transpose(pivot, "i")

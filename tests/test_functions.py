@@ -43,7 +43,9 @@ def test_undefined_mathematics_is_null(evaluate):
 
 
 def test_recoding(evaluate):
-    columns = scalars.recode("x", {0: "a"}, "z"), scalars.choose("x", "pq"), scalars.ladder("x", {1: "mid", 5: "top"}, "low")
+    columns = scalars.recode("x", {0: "a"}, "z"), scalars.choose("x", "pq"), scalars.ladder(
+        "x", {1: "mid", 5: "top"}, "low"
+    )
     expected = [("z", None, "low"), ("a", "p", "low"), ("z", "q", "mid"), ("z", None, "top"), (None, None, None)]
     assert evaluate("x int", [-1, 0, 1, 5, None], *columns) == expected
     assert evaluate("x int, y int", [(1, None), (1, 2)], scalars.row_sum("x", "y", default=10)) == [11, 3]
@@ -81,7 +83,9 @@ def test_list_and_set_edits(evaluate):
         (arrays.dot("b", "b"), 61),
     ]
     columns, expected = zip(*cases, strict=True)
-    assert evaluate("a array<int>, b array<int>", [([2, None, 2, 5], [5, 6]), (None, None)], *columns) == [expected, (None,) * len(cases)]
+    assert evaluate(
+        "a array<int>, b array<int>", [([2, None, 2, 5], [5, 6]), (None, None)], *columns
+    ) == [expected, (None,) * len(cases)]
 
 
 def test_map_edits_tell_a_stored_null_from_an_absent_key(evaluate):
@@ -98,7 +102,9 @@ def test_map_edits_tell_a_stored_null_from_an_absent_key(evaluate):
         (maps.equal("m", "n"), False),
     ]
     columns, expected = zip(*cases, strict=True)
-    assert evaluate("m map<string,int>, n map<string,int>", [({"a": 1, "b": None}, {"a": None, "c": 3})], *columns) == [expected]
+    assert evaluate(
+        "m map<string,int>, n map<string,int>", [({"a": 1, "b": None}, {"a": None, "c": 3})], *columns
+    ) == [expected]
 
 
 def test_matrix_operations_follow_numpy(evaluate):
@@ -117,7 +123,9 @@ def test_matrix_operations_follow_numpy(evaluate):
         (matrices.multiply("m", matrices.identity(3)), m),
     ]
     columns, expected = zip(*cases, strict=True)
-    assert evaluate("m array<array<int>>, v array<int>", [(m.tolist(), v)], *columns) == [tuple(array.tolist() for array in expected)]
+    assert evaluate(
+        "m array<array<int>>, v array<int>", [(m.tolist(), v)], *columns
+    ) == [tuple(array.tolist() for array in expected)]
 
 
 def test_numbers_and_dates_are_parsed_strictly(evaluate):
@@ -145,7 +153,9 @@ def test_sentences_and_tokens(evaluate):
     assert evaluate("t string", ["It's 3.5€!? 😀"], text.tokens("t"), text.wordpunct_tokens("t"), text.terms("t")) == [
         (["It", "'", "s", "3", ".", "5", "€", "!", "?", "😀"], ["It", "'", "s", "3", ".", "5", "€!?", "😀"], ["it"])
     ]
-    assert evaluate("t string", ["a b c d", "a b", None], text.ngrams(text.words("t"), 3)) == [["a b c", "b c d"], [], None]
+    assert evaluate(
+        "t string", ["a b c d", "a b", None], text.ngrams(text.words("t"), 3)
+    ) == [["a b c", "b c d"], [], None]
 
 
 def test_message_parts(evaluate):

@@ -31,7 +31,9 @@ def sold(data_dir):
     rows = read_pandas(data_dir, "houses").dropna()
     rows = rows[rows[list(houses.FLAGS)].isin(["yes", "no"]).all(axis=1) & rows.stories.isin(houses.STORIES)]
     indicators = {f"stories_{level}": 1.0 * (rows.stories == level) for level in houses.STORIES}
-    return rows.assign(**{flag: 1.0 * (rows[flag] == "yes") for flag in houses.FLAGS}, **indicators).sort_values("house_id")
+    return rows.assign(
+        **{flag: 1.0 * (rows[flag] == "yes") for flag in houses.FLAGS}, **indicators
+    ).sort_values("house_id")
 
 
 def residuals(rows, target, regressors):
@@ -43,7 +45,9 @@ def inflation_history(rows):
     remaining, history = sorted(houses.CANDIDATES), []
     while not history or max(history[-1].values()) > 10:
         others = {name: [other for other in remaining if other != name] for name in remaining}
-        history.append({name: np.sum(rows[name] ** 2.0) / np.sum(residuals(rows, name, others[name]) ** 2) for name in remaining})
+        history.append(
+            {name: np.sum(rows[name] ** 2.0) / np.sum(residuals(rows, name, others[name]) ** 2) for name in remaining}
+        )
         remaining.remove(max(remaining, key=history[-1].get))
     return history
 
@@ -51,7 +55,9 @@ def inflation_history(rows):
 def numbers_in(data_dir, folder, pattern):
     lines = read_pandas(data_dir, "file_lines")
     lines = lines[lines.file_name.str.startswith(folder) & (lines.line_no > 1)]
-    lines = lines[[bool(re.fullmatch(pattern.replace("N", r"[+-]?[0-9]+(\.[0-9]+)?"), text)) for text in lines.line_text]]
+    lines = lines[
+        [bool(re.fullmatch(pattern.replace("N", r"[+-]?[0-9]+(\.[0-9]+)?"), text)) for text in lines.line_text]
+    ]
     return lines.line_no.to_numpy(), np.array([text.split(",") for text in lines.line_text], float).T
 
 
@@ -59,7 +65,9 @@ def test_regression_report_writes_its_rows_and_a_rerun_replaces_them(spark, data
     grades.grade_regression_report(spark, data_dir, str(tmp_path))
     result = grades.grade_regression_report(spark, data_dir, str(tmp_path))
     rows = frame(result, "record_id")
-    pd.testing.assert_frame_equal(frame(read_delimited(spark, tmp_path / "predictions", result.schema), "record_id"), rows, check_exact=True)
+    pd.testing.assert_frame_equal(
+        frame(read_delimited(spark, tmp_path / "predictions", result.schema), "record_id"), rows, check_exact=True
+    )
     assert spark.read.json(str(tmp_path / "fit")).first().r2 == pytest.approx(rows.ssr.sum() / rows.sst.sum())
 
 
@@ -70,7 +78,10 @@ def test_polynomial_fits(spark, data_dir, graded):
         expected = np.polyfit(graded.hours_studied, graded.test_grade, row.degree)
         mse = np.mean((np.polyval(expected, graded.hours_studied) - graded.test_grade) ** 2)
         assert_allclose(row.coefficients, expected[::-1], rtol=1e-7)
-        assert_allclose([row.grade_at_6, row.rmse, row.r2], [np.polyval(expected, 6), mse**0.5, 1 - mse / graded.test_grade.var(ddof=0)])
+        assert_allclose(
+            [row.grade_at_6, row.rmse, row.r2],
+            [np.polyval(expected, 6), mse**0.5, 1 - mse / graded.test_grade.var(ddof=0)],
+        )
 
 
 def test_ridge_and_lasso_meet_their_optimality_conditions(spark, data_dir, graded):
@@ -82,7 +93,9 @@ def test_ridge_and_lasso_meet_their_optimality_conditions(spark, data_dir, grade
         errors = graded.test_grade.to_numpy() - fit.intercept - powers @ fit.weights
         pulls[fit.method] = errors[training] @ powers[training]
         assert errors[training].mean() == pytest.approx(0, abs=1e-8)
-        assert_allclose([fit.train_mae, fit.test_rmse], [np.abs(errors[training]).mean(), np.mean(errors[~training] ** 2) ** 0.5])
+        assert_allclose(
+            [fit.train_mae, fit.test_rmse], [np.abs(errors[training]).mean(), np.mean(errors[~training] ** 2) ** 0.5]
+        )
     assert_allclose(pulls["ridge"], 0.001 * ridge.weights, atol=1e-5)
     assert np.abs(pulls["lasso"]).max() / training.sum() <= 0.001 * (1 + 1e-6)
     assert_allclose(pulls["lasso"] * lasso.weights / training.sum(), 0.001 * np.abs(lasso.weights), rtol=1e-6)
@@ -128,11 +141,15 @@ def test_pass_logistic_regression(spark, data_dir, records):
     for fit in found.itertuples():
         intercept, slope = fit_logistic(rows[["hours_studied"]].to_numpy(), rows.passed.to_numpy(), fit.c_value)
         p = logistic(intercept + slope * rows.hours_studied)
-        assert_allclose(fit[2:], [intercept, slope, math.exp(slope), np.mean((p > 0.5) == rows.passed), auc(rows.passed, p)])
+        assert_allclose(
+            fit[2:], [intercept, slope, math.exp(slope), np.mean((p > 0.5) == rows.passed), auc(rows.passed, p)]
+        )
 
 
 def test_vif_elimination(spark, data_dir, sold):
-    found, expected = frame(houses.house_vif_elimination(spark, data_dir), "round_no", "variable"), inflation_history(sold)
+    found, expected = frame(
+        houses.house_vif_elimination(spark, data_dir), "round_no", "variable"
+    ), inflation_history(sold)
     assert found.variable.tolist() == [name for step in expected for name in step]
     assert_allclose(found.vif, [vif for step in expected for vif in step.values()])
     assert found[found.dropped].variable.tolist() == [max(step, key=step.get) for step in expected[:-1]]
@@ -144,7 +161,9 @@ def test_price_model(spark, data_dir, sold, tmp_path):
     def fit(names):
         design = training[names].to_numpy(float)
         variance = np.sum(residuals(training, "price", names) ** 2) / (len(design) - len(names))
-        return np.linalg.lstsq(design, training.price, rcond=None)[0], np.sqrt(variance * np.diag(np.linalg.inv(design.T @ design)))
+        return np.linalg.lstsq(design, training.price, rcond=None)[0], np.sqrt(
+            variance * np.diag(np.linalg.inv(design.T @ design))
+        )
 
     candidates = list(inflation_history(sold)[-1])
     t_values = dict(zip(candidates, np.divide(*fit(candidates)), strict=True))
@@ -162,7 +181,9 @@ def test_price_model(spark, data_dir, sold, tmp_path):
 
 
 def test_residual_diagnostics_match_refits_without_the_house(spark, data_dir, sold):
-    found, design = frame(houses.house_residual_outliers(spark, data_dir), "house_id"), sold[list(houses.REGRESSORS)].to_numpy(float)
+    found, design = frame(
+        houses.house_residual_outliers(spark, data_dir), "house_id"
+    ), sold[list(houses.REGRESSORS)].to_numpy(float)
     assert_allclose(found.residual, residuals(sold, "price", houses.REGRESSORS), atol=1e-5)
     assert_allclose(found.leverage, (np.linalg.qr(design)[0] ** 2).sum(axis=1))
     for row in found.loc[found.studentized.abs().nlargest(40).index].itertuples():
@@ -200,7 +221,9 @@ def test_ring_polynomial_logistic(spark, data_dir, tmp_path):
     found = frame(shapes.ring_polynomial_logistic(spark, data_dir, str(tmp_path)), "c_value", "split")
     assert len(found) == 6
     for row in found.itertuples():
-        margins = with_ones(features) @ fit_logistic(features[splits["train"]], labels[splits["train"]], float(row.c_value))
+        margins = with_ones(features) @ fit_logistic(
+            features[splits["train"]], labels[splits["train"]], float(row.c_value)
+        )
         agreement = (margins * (2 * labels - 1))[splits[row.split]]
         assert_allclose(row[3:], [len(agreement), np.mean(agreement > 0), np.logaddexp(0, -agreement).mean()])
     assert len(pd.read_parquet(tmp_path / "decision_values")) == 3 * 100 * 100

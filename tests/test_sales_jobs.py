@@ -14,7 +14,9 @@ from tests.support import frame, run_sql
 
 @pytest.fixture(scope="module")
 def prepared(data_dir):
-    return run_sql(data_dir, sql_equivalents()["sales_series_prepare"]).to_pandas().sort_values(["series_id", "month_start"])
+    return run_sql(
+        data_dir, sql_equivalents()["sales_series_prepare"]
+    ).to_pandas().sort_values(["series_id", "month_start"])
 
 
 @pytest.fixture(scope="module")
@@ -45,19 +47,25 @@ def test_stationarity(spark, data_dir, series):
             continue
         lags = int(np.argmin(criteria))
         rows = len(z) - 1 - lags
-        assert_allclose([row.used_lag, row.observations, row.statistic], [lags, rows, lag_regression(z, lags, rows)[1]], rtol=1e-6)
+        assert_allclose(
+            [row.used_lag, row.observations, row.statistic], [lags, rows, lag_regression(z, lags, rows)[1]], rtol=1e-6
+        )
         assert row.stationary == (row.statistic < -2.86154 - 2.8903 / rows - 4.234 / rows**2 - 40.04 / rows**3)
 
 
 def test_autocorrelation(spark, data_dir, series):
     found = frame(sales.sales_autocorrelation(spark, data_dir), "series_id", "lag")
-    assert found.series_id[::20].tolist() == [key for key, y in series.items() if len(y) > 21 and np.diff(y).var() > 1e-14]
+    assert found.series_id[::20].tolist() == [
+        key for key, y in series.items() if len(y) > 21 and np.diff(y).var() > 1e-14
+    ]
     for key, rows in found.groupby("series_id"):
         d = np.diff(series[key]) - np.diff(series[key]).mean()
         acf = np.correlate(d, d, "full")[len(d) - 1 :] / (d @ d)
         toeplitz = acf[np.abs(np.subtract.outer(range(20), range(20)))]
         assert_allclose(rows.acf, acf[1:21], atol=1e-12)
-        assert_allclose(rows.pacf, [np.linalg.solve(toeplitz[:k, :k], acf[1 : k + 1])[-1] for k in range(1, 21)], atol=1e-9)
+        assert_allclose(
+            rows.pacf, [np.linalg.solve(toeplitz[:k, :k], acf[1 : k + 1])[-1] for k in range(1, 21)], atol=1e-9
+        )
         assert_allclose(rows.bound, 1.96 / math.sqrt(len(d)))
 
 

@@ -50,13 +50,17 @@ def test_cross_validation(spark, data_dir, complete):
         fitting, held = ~is_test & (folds != row.fold), folds == row.fold
         features = standardized(complete[FEATURES].to_numpy(), fitting)
         p = logistic(with_ones(features) @ fit_logistic(features[fitting], labels[fitting], 1))
-        right, f1 = (p > 0.5) == labels, 2 * np.sum(labels[held] * (p[held] > 0.5)) / np.sum(labels[held] + (p[held] > 0.5))
+        right, f1 = (p > 0.5) == labels, 2 * np.sum(
+            labels[held] * (p[held] > 0.5)
+        ) / np.sum(labels[held] + (p[held] > 0.5))
         sizes = np.bincount(labels[fitting].astype(int))
         assert_allclose(row[1:], [*sizes, right[fitting].mean(), right[held].mean(), f1, auc(labels[held], p[held])])
 
 
 def test_optimal_cutoff(spark, data_dir, complete):
-    training, features, labels = (complete.patient_id % 10 >= 3).to_numpy(), complete[FEATURES].to_numpy(), complete.outcome.to_numpy()
+    training, features, labels = (
+        complete.patient_id % 10 >= 3
+    ).to_numpy(), complete[FEATURES].to_numpy(), complete.outcome.to_numpy()
     p = logistic(with_ones(features) @ fit_logistic(features[training], labels[training], 1))
 
     def rates(threshold, rows):
@@ -65,7 +69,9 @@ def test_optimal_cutoff(spark, data_dir, complete):
 
     optimal = min(p[training], key=lambda threshold: (abs(np.subtract(*rates(threshold, training)[:2])), -threshold))
     expected = [[threshold, *rates(threshold, rows)] for threshold in (0.5, optimal) for rows in (~training, training)]
-    assert_allclose(frame(screenings.screening_optimal_cutoff(spark, data_dir), "cutoff", "split").iloc[:, 2:], expected)
+    assert_allclose(
+        frame(screenings.screening_optimal_cutoff(spark, data_dir), "cutoff", "split").iloc[:, 2:], expected
+    )
 
 
 def test_streamed_scores_equal_the_batch_model(spark, data_dir):
@@ -93,7 +99,8 @@ def test_smote(spark, data_dir, complete):
     minority = complete[complete.outcome == 1].set_index("patient_id")[FEATURES]
     found = frame(screenings.screening_smote(spark, data_dir), "synthetic_no")
     assert found.synthetic_no.tolist() == list(range(len(complete) - 2 * len(minority)))
-    bases, neighbours = minority.loc[found.base_id].to_numpy(), minority.loc[found.neighbour_id].to_numpy()
+    bases = minority.loc[found.base_id].to_numpy()
+    neighbours = minority.loc[found.neighbour_id].to_numpy()
     assert_allclose(np.vstack(found.features), bases + found.gap.to_numpy()[:, None] * (neighbours - bases))
     fifth = np.sort(pairwise_squares(bases, minority.to_numpy()), axis=1)[:, 5]
     assert np.mean(((bases - neighbours) ** 2).sum(axis=1) <= fifth + 1e-6) >= 0.98
@@ -125,7 +132,11 @@ def test_perceptron(spark, data_dir, complete):
 
 @pytest.mark.parametrize(
     ("job", "least_auc"),
-    [(screenings.screening_mlp, 0.75), (ensembles.screening_gradient_boosting, 0.67), (ensembles.stacked_ensemble, 0.75)],
+    [
+        (screenings.screening_mlp, 0.75),
+        (ensembles.screening_gradient_boosting, 0.67),
+        (ensembles.stacked_ensemble, 0.75),
+    ],
 )
 def test_probabilities_rank_held_out_patients(spark, data_dir, job, least_auc):
     found = frame(job(spark, data_dir), "patient_id")
@@ -136,7 +147,8 @@ def test_probabilities_rank_held_out_patients(spark, data_dir, job, least_auc):
 def test_adaboost(spark, data_dir, tmp_path):
     found = frame(ensembles.screening_adaboost(spark, data_dir, str(tmp_path)), "patient_id")
     assert held_out_auc(found, "vote_share") >= 0.65
-    report, test = spark.read.json(str(tmp_path / "accuracy")).first(), found[found.split == "test"]
+    report = spark.read.json(str(tmp_path / "accuracy")).first()
+    test = found[found.split == "test"]
     assert report.test_accuracy == pytest.approx(np.mean(test.predicted == test.outcome))
     assert report.cv_mean > 0.7
 

@@ -36,14 +36,20 @@ def test_car_folder_is_validated_and_written_without_changing_a_value(spark, tmp
     (landing / "a 100%.csv").write_text("\r\n".join(["header", "", *CAR_LINES]))
     convert_car_folder(spark, str(landing), str(output))
     found = sorted(convert_car_folder(spark, str(landing), str(output)).collect())
-    assert [row[:5] for row in found] == [("a 100%.csv", number, *start) for number, start in enumerate(CAR_LINES.values(), 3)]
+    assert [row[:5] for row in found] == [
+        ("a 100%.csv", number, *start) for number, start in enumerate(CAR_LINES.values(), 3)
+    ]
 
     good = sorted((row[3:] for row in found if row.status == "ok"), key=str)
     for name, separator in (("cars_csv", ","), ("cars_tsv", "\t")):
-        assert sorted(map(tuple, read_delimited(spark, output / name, CAR_SCHEMA, separator).collect()), key=str) == good
+        assert sorted(
+            map(tuple, read_delimited(spark, output / name, CAR_SCHEMA, separator).collect()), key=str
+        ) == good
     assert sorted((row[3:] for row in convert_car_folder(spark, str(output / "cars_csv")).collect()), key=str) == good
     reasons = pd.read_parquet(output / "rejected").sort_values("line_no").reason.tolist()
-    assert reasons == ["broken quoting", "mpg is not a valid double", "13 fields instead of 12", "cyl is not a valid int"]
+    assert reasons == [
+        "broken quoting", "mpg is not a valid double", "13 fields instead of 12", "cyl is not a valid int"
+    ]
 
 
 def test_schema_inference_of_awkward_columns(spark, tmp_path):
@@ -59,8 +65,15 @@ def test_schema_inference_of_awkward_columns(spark, tmp_path):
 
 
 def test_line_numbers_survive_pieces_gaps_and_splits(spark, tmp_path):
-    lines = [(name, number, f"line {number}\rof {name}") for name in ("../é +%:.csv", "_b") for number in range(2, 90) if number % 7]
-    text_files.write_numbered_lines(local_table(spark, lines, "file_name string, line_no bigint, line_text string"), str(tmp_path / "files"), 40)
+    lines = [
+        (name, number, f"line {number}\rof {name}")
+        for name in ("../é +%:.csv", "_b")
+        for number in range(2, 90)
+        if number % 7
+    ]
+    text_files.write_numbered_lines(
+        local_table(spark, lines, "file_name string, line_no bigint, line_text string"), str(tmp_path / "files"), 40
+    )
     small_splits = spark.newSession()
     small_splits.conf.set("spark.sql.files.maxPartitionBytes", "150")
     read = text_files.read_numbered_lines(small_splits, tmp_path / "files", line_end="\n")
@@ -69,14 +82,23 @@ def test_line_numbers_survive_pieces_gaps_and_splits(spark, tmp_path):
 
 def test_corpus_round_trip(spark, tmp_path):
     documents = [(f"{number}.txt", f"été {number}\r\n\nlast 😀\n") for number in range(-3, 9)]
-    text_files.write_corpus(local_table(spark, documents, "file_name string, text string"), str(tmp_path / "my corpus"), files_per_folder=5)
+    text_files.write_corpus(
+        local_table(spark, documents, "file_name string, text string"), str(tmp_path / "my corpus"), files_per_folder=5
+    )
     assert sorted(text_files.read_corpus(spark, tmp_path / "my corpus").drop("path").collect()) == sorted(documents)
 
 
 def test_upserts_rewrite_only_touched_buckets_and_survive_a_failed_load(spark, tmp_path):
-    schema, newest = "key int, version int", partial(latest_per_key, key=["key"], recency=["version"])
+    schema = "key int, version int"
+    newest = partial(latest_per_key, key=["key"], recency=["version"])
     table = KeyedTable(spark, str(tmp_path), schema, newest, F.col("key"), buckets=4)
-    failing = KeyedTable(spark, str(tmp_path), schema, lambda rows: rows.withColumn("version", F.raise_error("lost").cast("int")), F.col("key"))
+    failing = KeyedTable(
+        spark,
+        str(tmp_path),
+        schema,
+        lambda rows: rows.withColumn("version", F.raise_error("lost").cast("int")),
+        F.col("key"),
+    )
     table.upsert(local_table(spark, [(0, 5), (1, 5), (2, 5)], schema))
     with pytest.raises(PySparkException):
         failing.upsert(local_table(spark, [(0, 99)], schema))

@@ -56,7 +56,9 @@ def test_student_tails_match_closed_forms():
 
 def test_results_of_many_tasks_are_merged_in_a_tree(spark):
     numbers = spark.range(0, 1_000, 1, 40)
-    assert reduce_rows(numbers, lambda block: block["id"].tolist(), lambda left, right: left + right) == list(range(1_000))
+    assert reduce_rows(
+        numbers, lambda block: block["id"].tolist(), lambda left, right: left + right
+    ) == list(range(1_000))
     assert reduce_rows(numbers.filter("id < 0"), lambda block: 1) is None
     with Blocks.of(numbers, block_rows=10) as blocks, Blocks.of(numbers.repartition(3), block_rows=10) as others:
         ids = [each.reduce(lambda block: block["id"], np.append, fan_in=2).tolist() for each in (blocks, others)]

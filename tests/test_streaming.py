@@ -31,7 +31,9 @@ def deliver(folder, number):
     return write_table(folder, "posts", streams.POST_SCHEMA, ARRIVALS[number], part=f"arrival-{number}")
 
 
-@pytest.mark.parametrize("job", [streams.stream_keyword_counts, streams.stream_author_sessions, streams.stream_post_sentiment])
+@pytest.mark.parametrize(
+    "job", [streams.stream_keyword_counts, streams.stream_author_sessions, streams.stream_post_sentiment]
+)
 def test_nothing_is_lost_or_doubled_by_a_crash_after_storing(spark, tmp_path, monkeypatch, job):
     def then_crash(store):
         def crashing(*arguments):
@@ -51,7 +53,10 @@ def test_nothing_is_lost_or_doubled_by_a_crash_after_storing(spark, tmp_path, mo
 
 
 def test_the_first_arrival_of_a_post_stays(spark, tmp_path):
-    first, second = (set(streams.stream_post_dedup(spark, deliver(tmp_path, number), str(tmp_path / "out")).collect()) for number in (0, 1))
+    first, second = (
+        set(streams.stream_post_dedup(spark, deliver(tmp_path, number), str(tmp_path / "out")).collect())
+        for number in (0, 1)
+    )
     assert first == set(ARRIVALS[0])
     assert second == first | set(ARRIVALS[1][2:])
 
@@ -65,8 +70,12 @@ def test_a_lateness_bound_drops_only_what_is_later(spark, tmp_path):
 
 def test_the_saved_model_keeps_scoring_later_arrivals(spark, tmp_path):
     def arrive(first_id, outcomes):
-        rows = [(first_id + i, 1, 90 + 20 * i, 70, 20, 80, 30.0, 0.5, 40, outcome) for i, outcome in enumerate(outcomes)]
-        folder = write_table(tmp_path, "screenings", f"{streams.SCREENING_SCHEMA}, outcome int", rows, part=f"from-{first_id}")
+        rows = [
+            (first_id + i, 1, 90 + 20 * i, 70, 20, 80, 30.0, 0.5, 40, outcome) for i, outcome in enumerate(outcomes)
+        ]
+        folder = write_table(
+            tmp_path, "screenings", f"{streams.SCREENING_SCHEMA}, outcome int", rows, part=f"from-{first_id}"
+        )
         return sorted(streams.stream_screening_scores(spark, folder, str(tmp_path / "out")).collect())
 
     first = arrive(0, [0, 0, 1, 1])

@@ -25,7 +25,10 @@ WORDS = """heron:n pond:n potter:n kiln:n kilns:n:kiln glaze:n loom:n work:v wai
 
 @pytest.fixture(scope="module")
 def dictionary(spark):
-    entries = [(parts[0], parts[1], parts[-1] if len(parts) == 3 else parts[0]) for parts in (entry.split(":") for entry in WORDS.split())]
+    entries = [
+        (parts[0], parts[1], parts[-1] if len(parts) == 3 else parts[0])
+        for parts in (entry.split(":") for entry in WORDS.split())
+    ]
     return local_table(spark, entries, "word string, word_class string, lemma string")
 
 
@@ -56,7 +59,12 @@ def test_negation_reaches_three_words_and_counts_once(spark):
 
 
 def test_tags_and_entities(spark, dictionary):
-    tagged = grammar.tag_tokens(texts(spark, "We visited Mira Tolk in Ashby. The work was fired in 2 hottest kilns!", None), "id", "text", dictionary)
+    tagged = grammar.tag_tokens(
+        texts(spark, "We visited Mira Tolk in Ashby. The work was fired in 2 hottest kilns!", None),
+        "id",
+        "text",
+        dictionary,
+    )
     found = frame(grammar.with_entities(tagged, "id"), "sentence_no", "token_no")
     assert " ".join(found.tag) == "PRP VBD NNP NNP IN NNP . DT NN VBD VBN IN CD JJS NNS ."
     assert found.entity.dropna().tolist() == ["Mira Tolk", "Ashby"]
@@ -71,14 +79,19 @@ def test_triples(spark, dictionary):
         "They work.": ("They", "work", None, False),
         "Hot!": (None, None, None, False),
     }
-    found = sorted(grammar.triples(grammar.tag_tokens(texts(spark, *expected), "id", "text", dictionary), "id").collect())
+    found = sorted(
+        grammar.triples(grammar.tag_tokens(texts(spark, *expected), "id", "text", dictionary), "id").collect()
+    )
     assert [row[2:] for row in found] == list(expected.values())
 
 
 def test_sequences_keep_either_end(spark):
     words = texts(spark, "b a b c z", "a b", None).select("id", text.words("text").alias("words"))
     vocabulary = word_ids(counts.term_counts(words, [], "words"), size=3)
-    last, first = ([row.word_ids for row in sorted(encode_sequences(words, "words", vocabulary, 3, keep).collect())] for keep in ("last", "first"))
+    last, first = (
+        [row.word_ids for row in sorted(encode_sequences(words, "words", vocabulary, 3, keep).collect())]
+        for keep in ("last", "first")
+    )
     assert (last, first[0]) == ([[2, 4, 1], [0, 3, 2], [0, 0, 0]], [2, 3, 2])
 
 
@@ -96,7 +109,9 @@ def test_no_similar_pair_is_missed(spark, threshold):
     matrix[:3, -2:] = [[3, 4], [0, 1], [6, 8]]
     units = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1)
     cosines = units @ units.T
-    expected = [(*pair, cosines[pair]) for pair in itertools.combinations(range(120), 2) if cosines[pair].round(9) >= threshold]
+    expected = [
+        (*pair, cosines[pair]) for pair in itertools.combinations(range(120), 2) if cosines[pair].round(9) >= threshold
+    ]
     assert_allclose(frame(cosine_pairs(bags(spark, matrix), threshold, tile_rows=8), "id_a", "id_b"), expected)
 
 
@@ -128,7 +143,9 @@ def test_nonnegative_topics_are_a_local_minimum(themed):
     topics = nonnegative_topics(matrix, 3, l1=0.05, l2=0.05)
     documents = np.zeros((120, 3))
     for _ in range(2_000):
-        documents = np.maximum(documents - 0.05 * ((documents @ topics - weights) @ topics.T + 0.05 + 0.05 * documents), 0)
+        documents = np.maximum(
+            documents - 0.05 * ((documents @ topics - weights) @ topics.T + 0.05 + 0.05 * documents), 0
+        )
     gradient = documents.T @ (documents @ topics - weights) + 0.05 + 0.05 * topics
     assert np.abs(np.where(topics > 0, gradient, np.minimum(gradient, 0))).max() < 1e-3
     assert sorted(topics.argmax(axis=1) // 30) == [0, 1, 2]
@@ -147,9 +164,20 @@ def test_latent_axes_keep_nearly_as_much_as_the_exact_ones(themed, rank):
 
 
 def test_unusable_vectors_answer_nothing(spark):
-    rows = [("a", [1, 0]), ("b", [0, 2]), ("c", [3, 1]), ("d", [-1, 0]), ("e", [0, -1]), ("zero", [0, 0]), ("short", [1]), ("hole", [1, None])]
+    rows = [
+        ("a", [1, 0]),
+        ("b", [0, 2]),
+        ("c", [3, 1]),
+        ("d", [-1, 0]),
+        ("e", [0, -1]),
+        ("zero", [0, 0]),
+        ("short", [1]),
+        ("hole", [1, None]),
+    ]
     units = vectors.unit_vectors(local_table(spark, rows, "word string, vector array<float>"), 2)
-    questions = [vectors.Analogy(("a", "b"), answers=1), vectors.Analogy(("a",), ("zero",)), vectors.Analogy(("a", "d"))]
+    questions = [
+        vectors.Analogy(("a", "b"), answers=1), vectors.Analogy(("a",), ("zero",)), vectors.Analogy(("a", "d"))
+    ]
     assert vectors.answer_analogies(units, questions).collect() == [("a+b", 1, "c", pytest.approx(4 / math.sqrt(20)))]
 
     groups = texts(spark, "a c b a zero", "a b short hole", "a b d e", None).withColumn("words", F.split("text", " "))

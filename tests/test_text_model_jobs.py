@@ -1,4 +1,4 @@
-"""Topics, clusters, word vectors and the recurrent network, on the larger sample where they have enough to learn from."""
+"""Topics, clusters, word vectors and the recurrent network, mostly on the larger sample so that they can learn."""
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,9 @@ TERM_COUNTS = r"""
 
 
 def tfidf(data_dir):
-    counts = run_sql(data_dir, TERM_COUNTS).to_pandas().pivot(index="message_id", columns="term", values="term_count").fillna(0)
+    counts = run_sql(data_dir, TERM_COUNTS).to_pandas().pivot(
+        index="message_id", columns="term", values="term_count"
+    ).fillna(0)
     weights = counts * (1 + np.log((1 + len(counts)) / (1 + (counts > 0).sum())))
     return weights.div(np.linalg.norm(weights, axis=1), axis=0)
 
@@ -34,7 +36,8 @@ def test_topics_lean_to_different_board_families(spark, large_dir, job):
 
 
 def test_lsa_clusters_follow_the_board_families(spark, data_dir):
-    weights, found = tfidf(data_dir), frame(messages.message_lsa_clusters(spark, data_dir), "message_id")
+    weights = tfidf(data_dir)
+    found = frame(messages.message_lsa_clusters(spark, data_dir), "message_id")
     assert found.message_id.tolist() == weights.index.tolist()
     boards = read_pandas(data_dir, "forum_messages").set_index("message_id").board[found.message_id]
     table = pd.crosstab(found.cluster.to_numpy(), boards.str.split(".").str[0].to_numpy())
@@ -45,7 +48,8 @@ def test_lsa_clusters_follow_the_board_families(spark, data_dir):
 
 
 def test_ward_tree_joins_every_message_once(spark, data_dir):
-    weights, found = tfidf(data_dir), frame(messages.message_ward_tree(spark, data_dir), "merge_no")
+    weights = tfidf(data_dir)
+    found = frame(messages.message_ward_tree(spark, data_dir), "merge_no")
     assert sorted(pd.concat([found.left_message_id, found.right_message_id]).dropna()) == weights.index.tolist()
     assert sorted(pd.concat([found.left_merge_no, found.right_merge_no]).dropna()) == list(range(len(weights) - 2))
     assert found.height.is_monotonic_increasing and found["size"].iloc[-1] == len(weights)
@@ -56,13 +60,17 @@ def test_ward_tree_joins_every_message_once(spark, data_dir):
 def test_word_vectors_bring_forms_of_one_lemma_together(spark, large_dir):
     found = frame(words.word_vector_training(spark, large_dir), "word")
     all_words = r"SELECT unnest(regexp_extract_all(lower(raw_text), '[\p{L}\p{N}_]+')) AS word FROM forum_messages"
-    assert dict(zip(found.word, found.word_count, strict=True)) == run_sql(large_dir, all_words).to_pandas().word.value_counts().to_dict()
+    assert dict(
+        zip(found.word, found.word_count, strict=True)
+    ) == run_sql(large_dir, all_words).to_pandas().word.value_counts().to_dict()
     assert np.isfinite(np.vstack(found.vector)).all() and np.vstack(found.vector).any(axis=1).all()
 
     common = found[(found.word_count >= 20) & found.lemma.notna()]
     centred = np.vstack(common.vector) - np.vstack(common.vector).mean(axis=0)
     units = centred / np.linalg.norm(centred, axis=1, keepdims=True)
-    cosines, lemmas, is_pair = units @ units.T, pd.factorize(common.lemma)[0], ~np.eye(len(common), dtype=bool)
+    cosines = units @ units.T
+    lemmas = pd.factorize(common.lemma)[0]
+    is_pair = ~np.eye(len(common), dtype=bool)
     assert cosines[is_pair & (lemmas[:, None] == lemmas)].mean() - cosines[is_pair].mean() >= 0.1
 
 

@@ -15,7 +15,7 @@ from tests.support import examples_of, frame, logistic
 
 @pytest.fixture(scope="module")
 def data():
-    """Few distinct values, so that every threshold is a candidate. A third of the rows are one point with both labels."""
+    """Few distinct values, so every threshold is a candidate. A third of the rows are one point with both labels."""
     rng = np.random.default_rng(0)
     features = rng.integers(0, 12, (360, 4)) * [1, 1, 1, 0]
     features[::3] = features[0]
@@ -44,17 +44,24 @@ def impurity_after(left, labels, weights, criterion="gini"):
 @pytest.mark.parametrize("criterion", ["gini", "entropy"])
 def test_every_split_is_a_best_one_and_no_leaf_could_be_split(spark, data, criterion):
     tree = DecisionTree.fit(examples_of(spark, *data), criterion=criterion, local_rows=40)
-    nodes, leaves, gains = frame(tree.nodes, "node_id").set_index("node_id"), frame(tree.leaves, "id").node_id, np.zeros(4)
+    nodes, leaves, gains = frame(
+        tree.nodes, "node_id"
+    ).set_index("node_id"), frame(tree.leaves, "id").node_id, np.zeros(4)
 
     def check(node_id, rows):
-        node, features, labels, ones = nodes.loc[node_id], data[0][rows], data[1][rows], np.ones(len(rows))
+        node = nodes.loc[node_id]
+        features = data[0][rows]
+        labels = data[1][rows]
+        ones = np.ones(len(rows))
         assert node.counts.tolist() == np.bincount(labels, minlength=2).tolist()
         if np.isnan(node.feature):
             assert (len(set(labels)) == 1 or not all_splits(features)) and set(leaves[rows]) == {node_id}
             return 1
         left = features[:, int(node.feature)] <= node.threshold
         remaining = impurity_after(left, labels, ones, criterion)
-        assert remaining == pytest.approx(min(impurity_after(other, labels, ones, criterion) for other in all_splits(features)))
+        assert remaining == pytest.approx(
+            min(impurity_after(other, labels, ones, criterion) for other in all_splits(features))
+        )
         gains[int(node.feature)] += impurity(labels, ones, criterion) - remaining
         return 1 + check(2 * node_id, rows[left]) + check(2 * node_id + 1, rows[~left])
 

@@ -15,7 +15,9 @@ from tests.support import examples_of
 
 def test_binary_metrics_with_ties_and_a_single_class(spark):
     rows = [("both", 1, 0.9), ("both", 1, 0.5), ("both", 0, 0.5), ("both", 0, 0.1), ("both", 0, None), ("one", 0, 0.2)]
-    found = metrics.binary_metrics(local_table(spark, rows, "g string, label int, probability double"), ["g"], ["accuracy", "f1", "auc"])
+    found = metrics.binary_metrics(
+        local_table(spark, rows, "g string, label int, probability double"), ["g"], ["accuracy", "f1", "auc"]
+    )
     assert sorted(found.collect()) == [("both", 4, 0.75, 2 / 3, 0.875), ("one", 1, 1, None, None)]
 
 
@@ -27,7 +29,9 @@ def test_class_report_covers_classes_that_are_only_predicted(spark):
 
 def test_weighted_votes(spark):
     row = local_table(spark, [(0.9, 0.4, 0.3)], "a double, b double, c double")
-    assert row.select(hard_vote("abc"), hard_vote("abc", [3, 1, 1]), soft_vote("abc", [1, 1, 2])).first() == (0, 1, pytest.approx(0.475))
+    assert row.select(
+        hard_vote("abc"), hard_vote("abc", [3, 1, 1]), soft_vote("abc", [1, 1, 2])
+    ).first() == (0, 1, pytest.approx(0.475))
 
 
 def test_draws_do_not_depend_on_row_order(spark):
@@ -35,7 +39,10 @@ def test_draws_do_not_depend_on_row_order(spark):
 
     def draws(rows):
         classes = Imbalance.of(rows)
-        tables = [with_random_split(rows, "id", 0.3, 1), *(classes.balanced(method, 1) for method in ("under", "over", "smote"))]
+        tables = [
+            with_random_split(rows, "id", 0.3, 1),
+            *(classes.balanced(method, 1) for method in ("under", "over", "smote")),
+        ]
         return [sorted(table.collect()) for table in tables]
 
     split, *balanced = found = draws(examples)
