@@ -1,4 +1,4 @@
-"""A tall sparse matrix as blocks of compressed rows, with products and the leading singular vectors.
+"""A tall sparse matrix as blocks of compressed rows, and its products with dense ones.
 
 The DataFrame form has a unique `id`, the row's `columns` (numbers from 0) and their `values`. In a block, `columns` and
 `values` run through all rows, and row i has those from `offsets[i]` up to `offsets[i + 1]`.
@@ -7,20 +7,14 @@ The DataFrame form has a unique `id`, the row's `columns` (numbers from 0) and t
 from __future__ import annotations
 
 import itertools
-from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.operators.features.pca import orient
 from fitloom.operators.linalg.blocks import Block, Blocks, to_numpy
 
-MAX_FACTOR_VALUES = 1 << 26
-"""The size limit of a dense matrix that has one row per column of the sparse one, and is sent to the tasks."""
-
 _NARROW = 32
 
 
@@ -31,6 +25,12 @@ def sparse_rows(entries: DataFrame, key: str, column: str, value: str) -> DataFr
     return rows.select("id", F.col("entries.column").alias("columns"), F.col("entries.value").alias("values"))
 
 
+def sparse_entries(rows: DataFrame) -> DataFrame:
+    """The inverse of `sparse_rows`: one row per entry, with its `column` and `value`."""
+    entries = F.inline(F.arrays_zip("columns", "values")).alias("column", "value")
+    return rows.select("*", entries).drop("columns", "values")
+
+
 def compress(columns: pa.Array | pa.ChunkedArray, values: pa.Array | pa.ChunkedArray) -> Block:
     """Two Arrow list columns as compressed rows."""
     columns, values = (
@@ -95,50 +95,3 @@ def transposed_times(block: Block, dense: np.ndarray, width: int) -> np.ndarray:
 def gram_times(dense: np.ndarray, block: Block) -> np.ndarray:
     """The block's share of X'X times a dense matrix."""
     return transposed_times(block, times(block, dense), len(dense))
-
-
-@dataclass(frozen=True, eq=False)
-class TruncatedSvd:
-    """The largest singular values, and their right singular vectors as the columns of `axes`."""
-
-    singular_values: np.ndarray
-    axes: np.ndarray
-
-
-def truncated_svd(
-    blocks: Blocks, width: int, rank: int, tolerance: float = 1e-10, max_passes: int = 100
-) -> TruncatedSvd:
-    """The leading singular vectors by a block Krylov method: each pass extends the basis by its own residuals.
-
-    That takes about a dozen passes, where the single-vector method behind Spark's `computeSVD` takes a hundred.
-    """
-    step = min(4 * rank + 4, MAX_FACTOR_VALUES // (4 * max(width, 1)))
-    if step < rank:
-        raise ValueError(f"{width} columns are too many for a decomposition of rank {rank}.")
-    basis = images = np.zeros((width, 0))
-    values = np.zeros(0)
-    fresh = np.random.default_rng(0).normal(size=(width, step))
-    for _ in range(max_passes if blocks.row_count else 0):
-        fresh = _orthonormal(fresh, basis)
-        if not fresh.size:
-            break
-        basis, images = np.hstack([basis, fresh]), np.hstack(
-            [images, blocks.reduce(partial(gram_times, fresh), fan_in=8)]
-        )
-        values, vectors = np.linalg.eigh(basis.T @ images)
-        values = values[::-1][: 3 * step]
-        vectors = vectors[:, ::-1][:, : 3 * step]
-        basis, images = basis @ vectors, images @ vectors
-        fresh = (images - basis * values)[:, :step]
-        if np.linalg.norm(fresh[:, :rank], axis=0).max() <= tolerance * values[:rank][-1] + 1e-14 * values[0]:
-            break
-    return TruncatedSvd(np.sqrt(np.maximum(values[:rank], 0)), orient(basis[:, :rank].T).T if basis.size else basis)
-
-
-def _orthonormal(fresh: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of what `fresh` adds to `basis`."""
-    fresh = fresh / np.maximum(np.linalg.norm(fresh, axis=0), 1e-300)
-    for _ in range(2):
-        left, singular, _ = np.linalg.svd(fresh - basis @ (basis.T @ fresh), full_matrices=False)
-        fresh = left[:, singular > 1e-8]
-    return fresh

@@ -17,8 +17,7 @@ from fitloom.functions.randomness import uniform
 from fitloom.operators.frames.rows import sample_rows
 from fitloom.operators.linalg.blocks import to_numpy
 
-SAMPLE_PER_CELL = 32
-MAX_SAMPLE_VALUES = 1 << 25
+MAX_SAMPLE_VALUES = 1 << 24
 
 _FLAT_DEPTH = 11
 _BEAM = 8
@@ -40,21 +39,31 @@ def group_sums(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray
     return np.column_stack([np.bincount(groups, column, count) for column in values.T])
 
 
+def most_cells(width: int) -> int:
+    """How many cells can be planned from a sample of `MAX_SAMPLE_VALUES` numbers: a power of two."""
+    return 1 << int(math.log2(max(MAX_SAMPLE_VALUES / (8 * max(width, 1)), 1)))
+
+
 def plan_sample(
-    points: DataFrame, count: int, cells: float, width: int, embed: Callable[[pa.Array], np.ndarray] = to_numpy
+    points: DataFrame,
+    count: int,
+    cells: float,
+    width: int,
+    embed: Callable[[pa.Array], np.ndarray] = to_numpy,
+    per_cell: int = 24,
 ) -> tuple[np.ndarray, int]:
-    """A seeded sample of the `count` points, and the depth of a binary tree with at least `cells` leaves.
-
-    The sample never exceeds `MAX_SAMPLE_VALUES` numbers; beyond that the tree stops deepening and its cells grow.
-    """
-    most_rows = MAX_SAMPLE_VALUES // max(width, 1)
-    depth = min(math.ceil(math.log2(max(cells, 1))), int(math.log2(most_rows / 4)))
-    size = min(SAMPLE_PER_CELL << depth, most_rows)
+    """A seeded sample of the `count` points, and the depth of a binary tree with `cells` leaves, up to `most_cells`."""
+    depth = math.ceil(math.log2(min(max(cells, 1), most_cells(width))))
+    size = min(per_cell << depth, MAX_SAMPLE_VALUES // max(width, 1))
     thinned = points.filter(uniform(0, "id") < 2 * size / max(count, 1))
     drawn = sample_rows(thinned, "id", size, seed=1).select("features").toArrow()["features"].combine_chunks()
     sample = embed(drawn).astype(np.float64) if len(drawn) else np.zeros((1, max(width, 1)))
-    per_cell = -(-len(sample) // (1 << depth))
-    return np.resize(sample, (per_cell << depth, sample.shape[1])), depth
+    return sample, depth
+
+
+def _as_one_group(sample: np.ndarray, depth: int) -> np.ndarray:
+    """The sample with a few points repeated, so that it can be halved `depth` times."""
+    return np.resize(sample, (1, math.ceil(len(sample) / 2**depth) << depth, sample.shape[1]))
 
 
 def _halve(groups: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -77,7 +86,7 @@ class BoxCells:
     @classmethod
     def plan(cls, sample: np.ndarray, depth: int) -> BoxCells:
         """Split at the median of the most spread-out feature, `depth` times over."""
-        groups = sample[None]
+        groups = _as_one_group(sample, depth)
         axes = [np.zeros(1, int)]
         cuts = [np.zeros(1)]
         for _ in range(depth):
@@ -135,7 +144,7 @@ class CentreCells:
     @classmethod
     def plan(cls, sample: np.ndarray, depth: int, refinements: int = 4) -> CentreCells:
         """Halve the sample along its principal direction `depth` times, then refine the centres as k-means does."""
-        groups = sample[None]
+        groups = _as_one_group(sample, depth)
         for _ in range(depth):
             centred = groups - groups.mean(axis=1, keepdims=True)
             keys = centred @ np.random.default_rng(0).normal(size=(sample.shape[1], 1))

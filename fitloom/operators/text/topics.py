@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitloom.operators.linalg.blocks import Block
-from fitloom.operators.linalg.sparse import sparse_blocks, times, transposed_times, truncated_svd
+from fitloom.operators.linalg.sparse import sparse_blocks, times, transposed_times
+from fitloom.operators.linalg.svd import truncated_svd
 from fitloom.operators.text.vocabulary import TermMatrix
 from fitloom.runtime import materialize, task_count
 

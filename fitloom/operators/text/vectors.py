@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,9 +24,13 @@ from fitloom.runtime import local_table, materialize, task_count
 
 MAX_WORDS = 400_000
 
+# A small corpus is gone over several times, until training has seen about this many words.
+TRAINING_WORDS = 1_000_000
+MAX_PASSES = 5
+
 
 def train_word_vectors(
-    sentences: DataFrame, size: int, window: int, passes: int = 3, max_words: int = MAX_WORDS, seed: int = 0
+    sentences: DataFrame, size: int, window: int, max_words: int = MAX_WORDS, seed: int = 0
 ) -> DataFrame:
     """Skip-gram vectors for every word in rows of (id, words), as (word, word_count, vector).
 
@@ -40,20 +45,19 @@ def train_word_vectors(
 
     vocabulary = counts.withColumn("unit", F.col("term"))
     if distinct > max_words:
-        vocabulary = bounded_columns(counts, "term_count", max_words)[0].withColumn(
-            "unit", F.col("column").cast("string")
-        )
+        numbered, _, _ = bounded_columns(counts, "term_count", max_words)
+        vocabulary = numbered.withColumn("unit", F.col("column").cast("string"))
         units = replace_tokens(sentences, "id", "words", vocabulary.withColumnRenamed("term", "word"), "unit")
         sentences = units.select("id", F.col("replaced").alias("words"))
 
-    tasks = max(task_count(spark, total, 100_000, 50_000_000), 2)
-    trainer = Word2Vec(vectorSize=size, windowSize=window, minCount=1, maxIter=passes, numPartitions=tasks, seed=seed)
-    model = trainer.setStepSize(0.05).setInputCol("words").fit(sentences)
-    vectors = model.getVectors().select(
-        F.col("word").alias("unit"), vector_to_array("vector", "float32").alias("vector")
-    )
-    return vocabulary.join(vectors, "unit").select(
-        F.col("term").alias("word"), F.col("term_count").alias("word_count"), "vector"
+    trainer = Word2Vec(inputCol="words", vectorSize=size, windowSize=window, minCount=1, stepSize=0.05, seed=seed)
+    trainer.setNumPartitions(max(task_count(spark, total, 100_000, 50_000_000), 2))
+    trainer.setMaxIter(min(math.ceil(TRAINING_WORDS / total), MAX_PASSES))
+    trained = trainer.fit(sentences).getVectors().withColumnRenamed("word", "unit")
+    return vocabulary.join(trained, "unit").select(
+        F.col("term").alias("word"),
+        F.col("term_count").alias("word_count"),
+        vector_to_array("vector", "float32").alias("vector"),
     )
 
 

@@ -8,16 +8,17 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.scalars import all_finite
+from fitloom.functions.scalars import all_finite, finite
 from fitloom.operators.features.pca import principal_components
 from fitloom.operators.features.scaling import FeatureStatistics
 from fitloom.operators.frames.columns import describe_schema
+from fitloom.operators.frames.grouping import transpose, value_counts
 from fitloom.operators.frames.missing import nan_to_null
 from fitloom.operators.frames.ordering import with_position
 from fitloom.operators.frames.rows import sample_rows
 from fitloom.operators.stats import charts, summary
 from fitloom.plans.catalog import job
-from fitloom.runtime import local_table
+from fitloom.runtime import local_table, materialize
 from fitloom.sources.outputs import Outputs
 from fitloom.sources.tables import read_table
 
@@ -38,6 +39,19 @@ def flower_summary_report(spark: SparkSession, data_dir: str, output_dir: str |
     return summary.describe(flowers, MEASURES, by="species")
 
 
+@job
+def species_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many flowers each species has, and its share, to see whether the classes need balancing."""
+    return value_counts(read_table(spark, data_dir, "flowers"), ["species"])
+
+
+@job
+def species_mean_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean of every measure (rows) in every species (columns), which shows the measures that tell them apart."""
+    by_species = read_table(spark, data_dir, "flowers").groupBy("species")
+    return transpose(materialize(by_species.agg(*[F.avg(finite(name)).alias(name) for name in MEASURES])), "species")
+
+
 @job
 def flower_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Covariance and correlation of every pair of measures."""

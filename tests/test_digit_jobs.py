@@ -31,6 +31,12 @@ def test_networks_recognise_held_out_digits(spark, data_dir, images, job, least)
     assert held_out_accuracy(found) >= least
 
 
+def test_filter_responses_differ_between_digits(spark, tiny_dir):
+    found = frame(digits.digit_filter_responses(spark, tiny_dir), "digit", "filter_no", "row_index", "column_index")
+    pictures = found.response.to_numpy().reshape(10, 5 * 6 * 6)
+    assert pictures.min() >= 0 and len(np.unique(pictures.round(2), axis=0)) == 10
+
+
 def test_transfer_learning_keeps_the_filters(spark, data_dir, tmp_path):
     found = frame(digits.digit_transfer_learning(spark, data_dir, str(tmp_path)), "image_id")
     assert {

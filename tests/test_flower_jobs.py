@@ -59,6 +59,12 @@ def points(data_dir):
     return standardized(usable(data_dir, MEASURES)[MEASURES].to_numpy())
 
 
+def test_mean_profile(spark, data_dir):
+    expected = read_pandas(data_dir, "flowers").replace([np.inf, -np.inf], np.nan).groupby("species")[MEASURES].mean().T
+    found = frame(flowers.species_mean_profile(spark, data_dir), "measure").set_index("measure")
+    assert_allclose(found.loc[MEASURES, expected.columns], expected)
+
+
 def test_pca_components(spark, data_dir, points):
     values, axes = oriented_axes(np.cov(points.T))
     found = frame(flowers.flower_pca_components(spark, data_dir), "component")

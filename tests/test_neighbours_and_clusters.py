@@ -42,7 +42,9 @@ def test_exact_search(spark, features, exclude):
     assert found.neighbour_id.tolist() == true_neighbours(features, excluded, 4).tolist()
 
 
-def test_approximate_search(spark, features):
+@pytest.mark.parametrize("sample_values", [200, 10_000], ids=["random pivots", "planned centres"])
+def test_approximate_search(spark, features, monkeypatch, sample_values):
+    monkeypatch.setattr("fitloom.operators.neighbours.cells.MAX_SAMPLE_VALUES", sample_values)
     points = examples_of(spark, features)
     found = frame(nearest_neighbours(points, points, 4, Exclude.SELF, exact=False, cell_points=10), "id", "rank")
     assert np.mean(found.neighbour_id == true_neighbours(features, np.eye(450, dtype=bool), 4)) >= 0.98

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fitloom.operators.features.scaling import FeatureStatistics
 from fitloom.operators.linalg import products
 from fitloom.operators.linalg.blocks import Blocks, reduce_rows
-from fitloom.operators.linalg.sparse import sparse_blocks, sparse_rows, truncated_svd
+from fitloom.operators.linalg.sparse import sparse_blocks, sparse_rows
+from fitloom.operators.linalg.svd import truncated_svd
 from fitloom.operators.stats import charts, summary
 from fitloom.operators.stats.student import critical_value, two_sided_p
 from fitloom.runtime import local_table
@@ -66,6 +67,16 @@ def test_results_of_many_tasks_are_merged_in_a_tree(spark):
     assert ids[0] == ids[1] != sorted(ids[0]) == list(range(1_000))
 
 
+def test_blocks_that_lose_their_cache_come_back_the_same(spark):
+    with Blocks.of(spark.range(500), block_rows=40) as blocks:
+        for change in (None, lambda block: {"id": block["id"].cumsum()}):
+            if change:
+                blocks.update(change)
+            cached = blocks.reduce(lambda block: block["id"], np.append)
+            blocks.frame.unpersist(blocking=True)
+            assert blocks.reduce(lambda block: block["id"], np.append).tolist() == cached.tolist()
+
+
 def entries_of(spark, matrix):
     cells = [(int(i), int(j), float(matrix[i, j])) for i, j in np.argwhere(matrix)]
     return local_table(spark, cells, "row_index bigint, column_index int, value double")

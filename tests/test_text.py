@@ -15,8 +15,9 @@ from fitloom.operators.text.sentiment import score_sentiment
 from fitloom.operators.text.similarity import cosine_pairs
 from fitloom.operators.text.topics import nonnegative_topics
 from fitloom.operators.text.vocabulary import TermMatrix, bounded_columns, encode_sequences, word_ids
+from fitloom.plans.reviews import review_stems
 from fitloom.runtime import local_table
-from tests.support import frame
+from tests.support import frame, write_table
 
 # word:class:lemma, where the lemma defaults to the word.
 WORDS = """heron:n pond:n potter:n kiln:n kilns:n:kiln glaze:n loom:n work:v waits:v:wait fire:v fired:v:fire
@@ -58,6 +59,12 @@ def test_negation_reaches_three_words_and_counts_once(spark):
     assert_allclose(found.neutral_score, [3 / 5.48, 4 / 7, 2 / 4.48, 1, 0, 0])
 
 
+def test_stems_are_joined_back_to_the_text(spark, tmp_path):
+    rows = [(1, "Running ponies, cafés & 2 skies"), (2, None)]
+    folder = write_table(tmp_path, "reviews", "review_id bigint, review string", rows)
+    assert sorted(review_stems(spark, folder).collect()) == [(1, "run poni , cafés & 2 sky", 7, 3), (2, None, 0, 0)]
+
+
 def test_tags_and_entities(spark, dictionary):
     tagged = grammar.tag_tokens(
         texts(spark, "We visited Mira Tolk in Ashby. The work was fired in 2 hottest kilns!", None),
