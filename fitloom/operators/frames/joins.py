@@ -13,7 +13,7 @@ from fitloom.operators.frames.ordering import with_position
 from fitloom.runtime import local_table
 
 BROADCAST_BYTES = 48 << 20
-HOT_ROWS = 1_000_000
+HOT_ROWS = 250_000
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
 

@@ -14,18 +14,25 @@ from fitloom.operators.features.polynomial import powers
 from fitloom.operators.linalg.factor import CONSTANT, RANK_TOLERANCE, Factor, factorize
 from fitloom.operators.linear.model import LinearModel
 from fitloom.operators.stats.student import two_sided_p
-
-
-def line_aggregates(x: str, y: str) -> list[Column]:
-    """Aggregates for the `intercept` and `slope` of the least-squares line. The slope is 0 if x is constant."""
-    slope = F.when(F.min(x) < F.max(x), F.regr_slope(y, x)).when(F.count(x) > 0, 0.0)
-    return [(F.avg(y) - slope * F.avg(x)).alias("intercept"), slope.alias("slope")]
+from fitloom.operators.validation.metrics import regression_errors
 
 
 def fit_line(df: DataFrame, x: str, y: str) -> LinearModel:
-    """The least-squares line through all rows; the zero line if there are none."""
-    intercept, slope = df.agg(*line_aggregates(x, y)).first()
-    return LinearModel(intercept or 0.0, np.array([slope or 0.0]))
+    """The least-squares line, from one aggregate. The slope is 0 if x is constant, and so is all of it without rows."""
+    slope = F.when(F.min(x) < F.max(x), F.regr_slope(y, x)).otherwise(0.0)
+    line = df.agg(F.zeroifnull(F.avg(y) - slope * F.avg(x)), slope).first()
+    return LinearModel.from_coefficients(np.array(line))
+
+
+def line_report(df: DataFrame, x: str, y: str) -> DataFrame:
+    """One row with the `row_count`, the line's `intercept` and `slope`, and its `r2`, `mae` and `rmse`."""
+    line = fit_line(df, x, y)
+    return df.agg(
+        F.count("*").alias("row_count"),
+        F.first(F.lit(line.intercept)).alias("intercept"),
+        F.first(F.lit(float(line.weights[0]))).alias("slope"),
+        *regression_errors(y, line.of([x])),
+    )
 
 
 @dataclass(frozen=True, eq=False)

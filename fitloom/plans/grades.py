@@ -13,7 +13,7 @@ from fitloom.operators.features.polynomial import powers
 from fitloom.operators.frames.sets import stack
 from fitloom.operators.linalg.factor import factorize
 from fitloom.operators.linear.glm import FAMILIES, fit_glms
-from fitloom.operators.linear.least_squares import fit_line, lasso, line_aggregates, polynomial_fits, ridge
+from fitloom.operators.linear.least_squares import fit_line, lasso, line_report, polynomial_fits, ridge
 from fitloom.operators.linear.logistic import fit_strengths, score_strengths
 from fitloom.operators.validation import metrics
 from fitloom.operators.validation.examples import last_digit_below, to_examples
@@ -25,6 +25,7 @@ from fitloom.sources.tables import read_table
 
 HOURS, GRADE = "hours_studied", "test_grade"
 EXAMPLE_HOURS = 6
+OUTLIER = (5.0, 100)
 
 
 def _graded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,38 +42,27 @@ def _passed_or_failed(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_regression_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit grade on hours, and give every record its prediction and its shares of the total and explained squares."""
     records = _graded(spark, data_dir)
-    intercept, slope, mean = (
-        F.lit(value).cast("double") for value in records.agg(*line_aggregates(HOURS, GRADE), F.avg(GRADE)).first()
-    )
-    predicted = intercept + slope * F.col(HOURS)
-    rows = records.withColumns(
-        {"predicted": predicted, "sst": (F.col(GRADE) - mean) ** 2, "ssr": (predicted - mean) ** 2}
-    )
+    line = fit_line(records, HOURS, GRADE)
+    mean = records.agg(F.avg(GRADE)).first()[0]
+    predicted = line.of([HOURS])
+    squares = {"sst": (F.col(GRADE) - mean) ** 2, "ssr": (predicted - mean) ** 2}
+    rows = records.withColumns({"predicted": predicted, **squares})
 
     outputs = Outputs(spark, output_dir)
     write_delimited(rows, outputs.path("predictions"), mode="overwrite")
-    outputs.reports(
-        fit=rows.agg(intercept.alias("intercept"), slope.alias("slope"), *metrics.regression_errors(GRADE, "predicted"))
-    )
+    errors = rows.agg(*metrics.regression_errors(GRADE, "predicted")).first()
+    outputs.figures("fit", intercept=line.intercept, slope=line.weights[0], **errors.asDict())
     return rows
 
 
 @job
 def grade_outlier_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how a single outlier, a full grade after five hours, moves the fitted line and its errors."""
-    both_variants = _graded(spark, data_dir).select(
-        F.explode(F.lit(["plain", "with_outlier"])).alias("variant"), HOURS, GRADE
-    )
-    points = both_variants.union(local_table(spark, [("with_outlier", 5.0, 100)], both_variants.schema))
-    lines = materialize(points.groupBy("variant").agg(F.count("*").alias("row_count"), *line_aggregates(HOURS, GRADE)))
-
-    def line_at(hours):
-        return F.col("intercept") + F.col("slope") * hours
-
-    by_variant = points.join(F.broadcast(lines), "variant").groupBy(*lines.columns)
-    return by_variant.agg(
-        line_at(EXAMPLE_HOURS).alias("grade_at_6"), *metrics.regression_errors(GRADE, line_at(F.col(HOURS)))
-    )
+    plain = _graded(spark, data_dir).select(HOURS, GRADE)
+    variants = {"plain": plain, "with_outlier": plain.union(local_table(spark, [OUTLIER], plain.schema))}
+    fits = [line_report(points, HOURS, GRADE).withColumn("variant", F.lit(name)) for name, points in variants.items()]
+    grade_at_6 = (F.col("intercept") + F.col("slope") * EXAMPLE_HOURS).alias("grade_at_6")
+    return stack(*fits).select("variant", "row_count", "intercept", "slope", grade_at_6, "r2", "mae", "rmse")
 
 
 @job

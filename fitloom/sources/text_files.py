@@ -15,7 +15,7 @@ from fitloom.operators.frames.joins import lookup
 from fitloom.runtime import materialize
 from fitloom.sources import filesystem
 
-LINES_PER_PIECE = 1_000_000
+LINES_PER_PIECE = 250_000
 FILES_PER_FOLDER = 100_000
 
 _SPLITS_PER_TASK = 32

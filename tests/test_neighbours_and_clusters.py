@@ -7,7 +7,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from fitloom.operators.cluster.kmeans import fit_kmeans
-from fitloom.operators.cluster.ward import ward_merges, ward_tree
+from fitloom.operators.cluster.ward import WardModel, ward_merges, ward_tree
 from fitloom.operators.linalg.blocks import Blocks
 from fitloom.operators.neighbours.cells import CentreCells
 from fitloom.operators.neighbours.search import Exclude, nearest_neighbours
@@ -88,6 +88,13 @@ def test_ward_merges_equal_trying_all_pairs():
     assert_allclose([merge[2:] for merge in ward_merges(points, np.ones(25))], expected)
 
 
+def test_cophenetic_correlation_counts_every_pair_of_points(spark):
+    model = WardModel.fit(examples_of(spark, [[0], [0], [1], [5]]))
+    low, high = (merge.height for merge in model.merges)
+    expected = np.corrcoef([0, 1, 1, 5, 5, 4], [0, low, low, high, high, high])[0, 1]
+    assert model.cophenetic_correlation() == pytest.approx(expected)
+
+
 def test_ward_tree_over_several_levels_recovers_separate_groups(spark):
     rng = np.random.default_rng(0)
     points = np.vstack([rng.normal(0, 1, (90, 2)), rng.normal(30, 1, (60, 2)), np.full((100, 2), 200)])

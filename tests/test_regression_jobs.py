@@ -68,7 +68,7 @@ def test_regression_report_writes_its_rows_and_a_rerun_replaces_them(spark, data
     pd.testing.assert_frame_equal(
         frame(read_delimited(spark, tmp_path / "predictions", result.schema), "record_id"), rows, check_exact=True
     )
-    assert spark.read.json(str(tmp_path / "fit")).first().r2 == pytest.approx(rows.ssr.sum() / rows.sst.sum())
+    assert spark.read.json(str(tmp_path / "fit.json")).first().r2 == pytest.approx(rows.ssr.sum() / rows.sst.sum())
 
 
 def test_polynomial_fits(spark, data_dir, graded):

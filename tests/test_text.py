@@ -50,6 +50,12 @@ def test_stop_words_inline_and_by_join(spark, max_inline):
     assert found == [(0, ["end", "Road"]), (1, []), (2, []), (3, None)]
 
 
+def test_default_stop_words_of_another_language(spark):
+    tokens = texts(spark, "Der Reiher und der Teich").select("id", text.tokens("text").alias("tokens"))
+    kept = lexicon.remove_stop_words(tokens, "id", "tokens", lexicon.default_stop_words(spark, "german"))
+    assert kept.first().tokens == ["Reiher", "Teich"]
+
+
 def test_negation_reaches_three_words_and_counts_once(spark):
     valences = local_table(spark, [("good", 2.0), ("odd", math.nan)], "word string, valence double")
     reviews = texts(spark, "Not. a, b GOOD", "not a b c good", "no never good", "odd", "?!", None)
