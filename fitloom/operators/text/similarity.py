@@ -12,17 +12,18 @@ Three steps each discard only pairs that provably fall short:
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions import arrays
 from fitloom.functions.base import indexes
 from fitloom.operators.frames.joins import lookup, salted_join
-from fitloom.operators.linalg.blocks import batch_writer, to_numpy
+from fitloom.operators.linalg.blocks import Block, batch_writer, meet_in_tiles, to_block, to_numpy
 from fitloom.operators.linalg.sparse import compress, row_numbers
 from fitloom.operators.text.weighting import document_frequencies, term_rows
 from fitloom.runtime import materialize, task_count
@@ -33,6 +34,7 @@ TILE_ROWS = 1_024
 _BUCKETS = 256
 _STEPS = np.linspace(0, 1, 256, dtype=np.float32) ** 2
 _STRIP_ROWS = 128
+_SINGLE_PRECISION_SLACK = 1e-4
 _PAIRS = "id_a bigint, id_b bigint"
 _SIDES = ("_a", "_b")
 
@@ -46,8 +48,9 @@ def cosine_pairs(documents: DataFrame, threshold: float, tile_rows: int = TILE_R
     distinct = documents.join(originals, "id", "left_semi").select("id", "bag")
 
     lenient = threshold - 10.0**-COSINE_DECIMALS
-    candidates = _candidates(_postings(distinct, lenient), lenient, tile_rows)
-    similar = _with_cosine(candidates, documents).filter(F.round("cosine", COSINE_DECIMALS) >= threshold)
+    candidates = materialize(_candidates(_postings(distinct, lenient), lenient, tile_rows))
+    measured = _with_cosine(candidates, documents, tile_pairs=8 * tile_rows)
+    similar = measured.filter(F.round("cosine", COSINE_DECIMALS) >= threshold)
     self_pairs = originals.filter(F.col("copies") > 1).select("id", "id", F.lit(1.0))
     copies = lookup(documents.select("content", F.col("id").alias("copy")), originals, ["content"], "inner")
     return _for_all_copies(materialize(similar.union(self_pairs)), materialize(copies.select("id", "copy")))
@@ -85,13 +88,10 @@ def _in_tiles(postings: DataFrame, tile_rows: int) -> DataFrame:
     """Give each posting its term's `tile`. A crowded term is cut into parts, with a tile for every two of them."""
     parts = F.ceil(F.count("*") / tile_rows).cast("int").alias("parts")
     crowded = materialize(postings.groupBy("hash").agg(parts).filter(F.col("parts") > 1))
-    paired = lookup(postings, crowded, ["hash"]).fillna({"parts": 1}).withColumn(
-        "other", F.explode(indexes(F.col("parts")))
-    )
+    cut = lookup(postings, crowded, ["hash"]).fillna({"parts": 1})
     own = F.pmod(F.xxhash64("id"), "parts")
-    return paired.select(
-        F.xxhash64("hash", F.least(own, "other"), F.greatest(own, "other")).alias("tile"), "id", "ahead", "sketch"
-    )
+    tile = F.xxhash64("hash", F.least(own, "other"), F.greatest(own, "other")).alias("tile")
+    return cut.withColumn("other", F.explode(indexes(F.col("parts")))).select(tile, "id", "ahead", "sketch")
 
 
 def _candidates(postings: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
@@ -124,19 +124,46 @@ def _sift_tile(sketches: np.ndarray, ahead: np.ndarray, threshold: float) -> Ite
     for start in range(0, len(ahead), _STRIP_ROWS):
         allowed = partners[start : start + _STRIP_ROWS]
         if allowed.any():
-            rows, columns = np.nonzero(
-                lengths[start : start + _STRIP_ROWS] @ lengths[: allowed.max()].T >= threshold - 1e-4
-            )
+            bounds = lengths[start : start + _STRIP_ROWS] @ lengths[: allowed.max()].T
+            rows, columns = np.nonzero(bounds >= threshold - _SINGLE_PRECISION_SLACK)
             yield np.column_stack([start + rows, columns])[columns < allowed[rows]]
 
 
-def _with_cosine(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    vectors = documents.select("id", F.map_from_entries("bag"), arrays.norm("bag.term_count"))
-    for side in _SIDES:
-        pairs = pairs.join(vectors.toDF(f"id{side}", f"counts{side}", f"length{side}").hint("merge"), f"id{side}")
-    products = F.map_zip_with("counts_a", "counts_b", lambda _, a, b: F.coalesce(a * b, F.lit(0)))
-    cosine = arrays.total(F.map_values(products)) / (F.col("length_a") * F.col("length_b"))
-    return materialize(pairs.select("id_a", "id_b", F.least(cosine, F.lit(1.0)).alias("cosine")))
+def _with_cosine(pairs: DataFrame, documents: DataFrame, tile_pairs: int) -> DataFrame:
+    """Measure the candidates in square tiles, so that a document with many partners is sent only once per tile."""
+    count = pairs.count()
+    side_length = math.isqrt(count // tile_pairs) + 1
+    tile = F.pmod(F.xxhash64("id_a"), F.lit(side_length)) * side_length + F.pmod(F.xxhash64("id_b"), F.lit(side_length))
+    tiled = pairs.withColumn("tile", tile)
+    needed = tiled.select("tile", F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
+    bags = needed.join(documents, "id").select("tile", "id", "bag.term", "bag.term_count")
+
+    schema = f"{_PAIRS}, cosine double"
+    write = batch_writer(schema)
+
+    def measure(key: tuple, candidates: pa.Table, tile_bags: pa.Table) -> pa.Table:
+        ordered = to_block(candidates.sort_by("id_a"))
+        return pa.table(write(ordered | {"cosine": _cosines(ordered, tile_bags.sort_by("id"))}))
+
+    tasks = task_count(pairs.sparkSession, side_length**2, 1, 100)
+    return meet_in_tiles(tiled, bags, ["tile"], tasks, measure, schema)
+
+
+def _cosines(pairs: Block, bags: pa.Table) -> np.ndarray:
+    """Spread each first document over the tile's vocabulary, and read its partners' terms off that."""
+    terms = pc.list_flatten(bags["term"]).combine_chunks().dictionary_encode()
+    ends = np.cumsum(to_numpy(pc.list_value_length(bags["term"])))[:-1]
+    columns = np.split(to_numpy(terms.indices).astype(np.intp), ends)
+    counts = np.split(to_numpy(pc.list_flatten(bags["term_count"])).astype(np.float64), ends)
+    firsts, seconds = (np.searchsorted(to_numpy(bags["id"]), pairs[f"id{side}"]) for side in _SIDES)
+
+    spread, products = np.zeros(len(terms.dictionary)), []
+    for first, partners in itertools.groupby(zip(firsts, seconds, strict=True), key=lambda pair: pair[0]):
+        spread[columns[first]] = counts[first]
+        products += [spread[columns[second]] @ counts[second] for _, second in partners]
+        spread[columns[first]] = 0
+    squares = np.array([row @ row for row in counts])
+    return products / np.sqrt(squares[firsts] * squares[seconds])
 
 
 def _for_all_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
