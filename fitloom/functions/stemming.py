@@ -146,18 +146,18 @@ def snowball(word: ColumnLike) -> Column:
 
             return allowed
 
+        def drops_last_letter(stem: Column, ending: Column) -> Column:
+            doubled_l = stem.endswith("l") & (F.length(stem) >= r2)
+            silent_e = F.length(stem) >= F.when(stem.rlike(short_syllable), r2).otherwise(r1)
+            return F.when(ending == "l", doubled_l).otherwise(silent_e)
+
         steps = [
             _on_longest(_table("eed eedly ed edly ing ingly"), past),
             _substitute(f"(?<=.{C})[yY]$", "i"),
             _replace(SNOWBALL_STEP_2, allows(r1)),
             _replace(SNOWBALL_STEP_3, allows(r1)),
             _replace(SNOWBALL_STEP_4, allows(r2)),
-            _replace(
-                _table("e l"),
-                lambda stem, ending: F.when(ending == "l", stem.endswith("l") & (F.length(stem) >= r2)).otherwise(
-                    F.length(stem) >= F.when(stem.rlike(short_syllable), r2).otherwise(r1)
-                ),
-            ),
+            _replace(_table("e l"), drops_last_letter),
         ]
         without_s = F.regexp_replace(singular(marked), f"^({C}*+{V}.*[^us])s$", "$1")
         return let(
@@ -192,9 +192,8 @@ def lancaster(word: ColumnLike) -> Column:
                 F.coalesce(shorter, stem).alias("stem"), F.coalesce(rule["stop"], F.lit(True)).alias("stop")
             )
 
-        return F.when(state["stop"], state).otherwise(
-            let(F.get(F.filter(F.expr(f"array({rules})"), fits), 0), rewritten)
-        )
+        first_fitting = F.get(F.filter(F.expr(f"array({rules})"), fits), 0)
+        return F.when(state["stop"], state).otherwise(let(first_fitting, rewritten))
 
     start = F.struct(word.alias("stem"), F.lit(False).alias("stop"))
     return F.aggregate(F.array_repeat(F.lit(0), 2 * F.length(word)), start, apply_rule)["stem"]

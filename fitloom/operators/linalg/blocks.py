@@ -6,6 +6,7 @@ depends on the model and not on the rows (a gradient, a histogram, cluster sums)
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -132,7 +133,7 @@ def _fold(results: Iterator[T], merge: Callable[[T, T], T]) -> Iterator[pa.Recor
 def _merge_in_tree(partials: DataFrame, tasks: int, merge: Callable[[T, T], T], fan_in: int) -> T | None:
     """Merge one result per task, in task order, so that no step receives more than `fan_in` of them."""
     while tasks > fan_in:
-        tasks = -(-tasks // fan_in)
+        tasks = math.ceil(tasks / fan_in)
         regrouped = partials.repartitionById(tasks, (F.col("part") / fan_in).cast("int")).sortWithinPartitions("part")
         partials = regrouped.mapInArrow(lambda batches: _fold(_unpack_all(batches), merge), _PARTIALS)
     rows = partials.collect()
@@ -176,8 +177,8 @@ class Blocks:
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if received := [batch for batch in batches if batch.num_rows]:
                 rows = pa.Table.from_batches(received)
-                pieces = -(-len(rows) // block_rows)
-                length = -(-len(rows) // pieces)
+                pieces = math.ceil(len(rows) / block_rows)
+                length = math.ceil(len(rows) / pieces)
                 yield from (_packed(convert(rows.slice(start, length))) for start in range(0, len(rows), length))
 
         dealt = df.repartition(tasks, "id").sortWithinPartitions(F.xxhash64("id"), "id")

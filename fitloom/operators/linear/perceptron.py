@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
@@ -19,7 +20,7 @@ def _train_on_block(start: np.ndarray, rate: float, seed: int, block: Block) ->
     """The last and the mean weights of one pass over the block, each times its rows; its rows; its mistakes."""
     features, labels = labelled_rows(block)
     signed = np.column_stack([np.ones(len(labels)), features]) * (2 * labels - 1)[:, None]
-    batches = np.array_split(np.random.default_rng(seed).permutation(signed), -(-len(signed) // _BATCH_ROWS))
+    batches = np.array_split(np.random.default_rng(seed).permutation(signed), math.ceil(len(signed) / _BATCH_ROWS))
     weights = start.copy()
     visited = np.zeros_like(start)
     mistakes = 0

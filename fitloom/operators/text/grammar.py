@@ -114,9 +114,8 @@ def with_entities(tagged: DataFrame, key: str) -> DataFrame:
     marked = tagged.withColumn("starts", is_name & ~F.lag(is_name, 1, False).over(in_sentence))
     numbered = marked.withColumn("entity_no", F.when(is_name, F.count_if("starts").over(in_sentence) - 1).cast("int"))
     in_entity = Window.partitionBy(key, "sentence_no", "entity_no").orderBy("token_no")
-    parts = F.collect_list(F.when(is_name, F.col("token"))).over(
-        in_entity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
+    whole_entity = in_entity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    parts = F.collect_list(F.when(is_name, F.col("token"))).over(whole_entity)
     return numbered.withColumn("entity", F.when(F.col("starts"), F.array_join(parts, " "))).drop("starts")
 
 

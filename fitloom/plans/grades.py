@@ -137,9 +137,8 @@ def pass_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = [(str(actual), str(claimed), counts.get((actual, claimed), 0)) for actual in (0, 1) for claimed in (0, 1)]
     confusion = local_table(spark, cells, "actual string, predicted string, row_count bigint")
 
-    split = confusion.groupBy("actual").pivot("predicted", ["0", "1"]).sum("row_count").toDF(
-        "label", "predicted_0", "predicted_1"
-    )
+    by_prediction = confusion.groupBy("actual").pivot("predicted", ["0", "1"]).sum("row_count")
+    split = by_prediction.toDF("label", "predicted_0", "predicted_1")
     classes = metrics.class_report(confusion).join(split, "label")
     report = stack(classes, metrics.class_averages(classes))
     return report.select("label", "support", "predicted_0", "predicted_1", "precision", "recall", "f1")

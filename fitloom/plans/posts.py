@@ -63,9 +63,8 @@ def posts_flatten_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
 @job
 def posts_keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest English posts that mention any of the search terms."""
-    found = current_posts(spark, data_dir).filter(
-        (F.col("lang") == "en") & (F.size(mentioned("text", SEARCH_TERMS)) > 0)
-    )
+    is_wanted = (F.col("lang") == "en") & (F.size(mentioned("text", SEARCH_TERMS)) > 0)
+    found = current_posts(spark, data_dir).filter(is_wanted)
     newest = top_rows(found, [F.desc("created_at"), F.desc("post_id")], 10, "recency_rank")
     return newest.select("recency_rank", "post_id", "created_at", "text")
 

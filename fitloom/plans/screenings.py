@@ -55,16 +55,15 @@ def screening_examples(
 ) -> DataFrame:
     """The labelled screenings that have all the features, with `test_tenths` of the patients held out."""
     complete = labelled_screenings(spark, data_dir).filter(all_finite(features))
-    examples = ex.to_examples(
-        complete, "patient_id", features, "outcome", ex.last_digit_below("patient_id", test_tenths)
-    )
-    examples = examples.select(*ex.EXAMPLE_COLUMNS)
+    is_test = ex.last_digit_below("patient_id", test_tenths)
+    examples = ex.to_examples(complete, "patient_id", features, "outcome", is_test).select(*ex.EXAMPLE_COLUMNS)
     return standardize(examples, len(features), ex.is_training()) if standardized else examples
 
 
 def patient_columns(split: bool = False) -> list[Column]:
     """An example's `patient_id`, its `split` if asked for, and its `outcome`."""
-    return [F.col("id").alias("patient_id"), *[ex.split_name()] * split, F.col("label").alias("outcome")]
+    patient_id, outcome = F.col("id").alias("patient_id"), F.col("label").alias("outcome")
+    return [patient_id, ex.split_name(), outcome] if split else [patient_id, outcome]
 
 
 @job
@@ -159,9 +158,8 @@ def resampling_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     classes = Imbalance.of(examples.filter(ex.is_training()))
 
     def tree_scores(method: str) -> DataFrame:
-        rows = materialize(
-            stack(classes.balanced(method, SEED).withColumn("fold", F.lit(0)), examples.filter(~ex.is_training()))
-        )
+        balanced = classes.balanced(method, SEED).withColumn("fold", F.lit(0))
+        rows = materialize(stack(balanced, examples.filter(~ex.is_training())))
         return DecisionTree.fit(rows).predictions().withColumn("method", F.lit(method))
 
     scores = stack(*concurrently(spark, [partial(tree_scores, method) for method in ("under", "over", "smote")]))

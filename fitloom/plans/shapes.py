@@ -23,9 +23,8 @@ from fitloom.sources.tables import read_table
 
 def _points(spark: SparkSession, data_dir: str, folder: str, **patterns: str) -> DataFrame:
     lines = read_table(spark, data_dir, "file_lines").filter(F.col("file_name").startswith(f"{folder}/"))
-    return numeric_records(lines, patterns).filter(all_finite(patterns)).withColumn(
-        "id", F.xxhash64("file_name", "line_no")
-    )
+    points = numeric_records(lines, patterns).filter(all_finite(patterns))
+    return points.withColumn("id", F.xxhash64("file_name", "line_no"))
 
 
 def wave(x, parameters, math=np):

@@ -56,9 +56,8 @@ class _Labelled:
 
     def conclude(self, scored: DataFrame, predicted: ColumnLike, detail: ColumnLike, outputs: Outputs) -> DataFrame:
         """Name the predictions, and report how good they are on both splits."""
-        result = materialize(
-            scored.select("flower_id", split_name(), "species", _species_name(predicted, self.species), detail)
-        )
+        named = _species_name(predicted, self.species)
+        result = materialize(scored.select("flower_id", split_name(), "species", named, detail))
         outputs.reports(**classification_reports(result, "species", "predicted", by=["split"]))
         return result
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -61,7 +62,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 def task_count(spark: SparkSession, work: float, least_per_task: float, most_per_task: float) -> int:
     """How many tasks should share `work`: one per core, fewer for little work, more when shares grow too large."""
     cores = spark.sparkContext.defaultParallelism
-    return int(max(1, min(cores, -(-work // least_per_task)), -(-work // most_per_task)))
+    return int(max(1, min(cores, math.ceil(work / least_per_task)), math.ceil(work / most_per_task)))
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

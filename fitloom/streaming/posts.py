@@ -96,9 +96,8 @@ def track_sessions(posts: DataFrame, gap: timedelta, folder: str, lateness: str
     )
 
     def store(batch: DataFrame, number: int) -> None:
-        single = batch.select("author_id", "created_at", "created_at", F.lit(1)).toDF(
-            "author_id", "session_start", "last_post_at", "post_count"
-        )
+        as_session = {"session_start": F.col("created_at"), "last_post_at": F.col("created_at"), "post_count": F.lit(1)}
+        single = batch.withColumns(as_session).select("author_id", *as_session)
         period = _period("session_start", gap)
         periods = single.groupBy("author_id", week.alias("week"), period.alias("period")).agg(*_span())
         table.upsert(periods.select(*single.columns), number)

@@ -46,9 +46,9 @@ class Scorer:
         return cls(saved.features, scaler, LinearModel(saved.intercept, np.array(saved.weights)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the scorer to a new folder."""
+        """Write the scorer to a folder that holds none yet, though a failed attempt may have left it behind."""
         row = list(self.features), self.scaler.offsets, self.scaler.divisors, self.model.intercept, self.model.weights
-        local_table(spark, [row], _SAVED).write.parquet(folder)
+        local_table(spark, [row], _SAVED).write.parquet(folder, mode="append")
 
     def probability(self) -> Column:
         """The probability of label 1; null if a feature is missing or no model could be fitted."""

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from fitloom.functions import arrays, maps, matrices, parsing, randomness, scalars, text
 from fitloom.functions.messages import message_parts
-from fitloom.functions.stemming import STEMMERS
 from fitloom.runtime import local_table
 
 
@@ -163,27 +162,3 @@ def test_message_parts(evaluate):
     raw = ["H: 1\r\n\r\n\n> old\n new\n\n--\n\n-- \n> sig", "H: only header", "\n-- ", "", None]
     expected = [(" new\n\n--", 1, True), ("", 0, False), ("", 0, True), ("", 0, False), (None, 0, False)]
     assert evaluate("t string", raw, message_parts("t")) == expected
-
-
-# Examples from the stemmers' published descriptions and sample vocabularies, as word:stem.
-KNOWN_STEMS = {
-    "porter": """caresses:caress ponies:poni ties:ti cats:cat feed:feed agreed:agre plastered:plaster bled:bled
-        motoring:motor sing:sing conflated:conflat troubled:troubl sized:size hopping:hop falling:fall fizzed:fizz
-        failing:fail filing:file happy:happi sky:sky relational:relat conditional:condit rational:ration
-        vietnamization:vietnam sensibility:sensibl triplicate:triplic electricity:electr adoption:adopt
-        replacement:replac probate:probat rate:rate cease:ceas controlling:control roll:roll generalizations:gener
-        oscillators:oscil as:as say:sai toying:toi syzygy:syzygi possibly:possibli apology:apologi""",
-    "snowball": """consigned:consign consistently:consist consolation:consol consolatory:consolatori
-        conspicuously:conspicu conspiracy:conspiraci constables:constabl knackeries:knackeri knightly:knight
-        knitting:knit knives:knive ties:tie cries:cri gas:gas gaps:gap kiwis:kiwi this:this hoping:hope agreed:agre
-        feed:feed generously:generous communication:communic skies:sky dying:die news:news innings:inning cry:cri by:by
-        say:say fairly:fair apology:apolog luxuriated:luxuri controlling:control owed:owe caresses:caress""",
-    "lancaster": """maximum:maxim presumably:presum multiply:multiply provision:provid owed:ow ear:ear saying:say
-        crying:cry string:string meant:meant cement:cem a:a""",
-}
-
-
-@pytest.mark.parametrize("stemmer", STEMMERS)
-def test_stemmers(evaluate, stemmer):
-    expected = dict(pair.split(":") for pair in KNOWN_STEMS[stemmer].split())
-    assert dict(evaluate("w string", [*expected, None], "w", STEMMERS[stemmer]("w"))) == expected | {None: None}

@@ -6,7 +6,8 @@ import pytest
 from numpy.testing import assert_allclose
 
 from fitloom.operators.trees import planting
-from fitloom.operators.trees.boosting import AdaBoost, GradientBoosting
+from fitloom.operators.trees.adaboost import AdaBoost
+from fitloom.operators.trees.boosting import GradientBoosting
 from fitloom.operators.trees.forest import Forest, forest_scores
 from fitloom.operators.trees.single import DecisionTree
 from fitloom.operators.validation.examples import TEST
