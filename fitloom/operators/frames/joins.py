@@ -104,7 +104,7 @@ def _hot_keys(key_counts: DataFrame, on: Sequence[str], null_safe: bool, hot_row
     hottest = loads.filter(F.col("_load") > hot_rows).orderBy(F.desc("_load")).limit(MAX_HOT_KEYS)
     hottest = hottest.withColumn("_salts", F.ceil(F.least(F.col("_load") / hot_rows, F.lit(MAX_SALTS)))).drop("_load")
     rows = hottest.collect()
-    return local_table(left.sparkSession, rows, hottest.schema) if rows else None
+    return local_table(key_counts.sparkSession, rows, hottest.schema) if rows else None
 
 
 def _salted(side: DataFrame, hot: DataFrame, on: Sequence[str], is_split: Column, copy_flag: str) -> DataFrame:

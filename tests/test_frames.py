@@ -92,6 +92,14 @@ def test_lookup_broadcasts_only_a_table_that_it_measured_as_small(spark, table,
     assert joins.keep_matching(table, names, ["g"]).count() + joins.drop_matching(table, names, ["g"]).count() == 300
 
 
+def test_lookup_salts_the_keys_that_its_table_calls_frequent(spark, table, capsys):
+    counts = local_table(spark, [("hot", 10 * joins.HOT_ROWS), ("a", 1)], "g string, uses bigint")
+    joined = joins.lookup(table, counts, ["g"], frequency="uses", broadcast_bytes=0)
+    joined.explain()
+    assert "_salt" in capsys.readouterr().out
+    assert Counter(joined.collect()) == Counter(table.join(counts, "g", "left").collect())
+
+
 def test_attaching_a_shorter_list_by_position(spark):
     longer, shorter = (local_table(spark, [(value,) for value in values], "v int") for values in ([30, 10, 20], [2, 1]))
     attached = joins.side_by_side(longer, shorter, ["v"], ["v"], how="left")
