@@ -1,5 +1,6 @@
 """Files and stores: exact round trips, bad lines, reruns and failed loads."""
 
+from datetime import date
 from functools import partial
 
 import pandas as pd
@@ -12,7 +13,7 @@ from fitloom.operators.frames.rows import latest_per_key
 from fitloom.plans.files import CAR_SCHEMA, convert_car_folder, infer_folder_schema
 from fitloom.runtime import local_table, scratch_folder
 from fitloom.sources import text_files
-from fitloom.sources.delimited import read_delimited
+from fitloom.sources.delimited import read_delimited, validate_records
 from fitloom.sources.stores import KeyedTable
 
 NUMBERS = "4,108,93,3.85,2.32,18.61,1,1,4,1"
@@ -52,6 +53,17 @@ def test_car_folder_is_validated_and_written_without_changing_a_value(spark, tmp
     ]
 
 
+def test_validation_of_other_types(spark):
+    rows = [("f.csv", 2, f"2024-02-29,{2**40}"), ("f.csv", 3, "2023-02-29,1")]
+    lines = local_table(spark, rows, "file_name string, line_no bigint, line_text string")
+    assert [row[3:] for row in sorted(validate_records(lines, "day date, n bigint").collect())] == [
+        (None, date(2024, 2, 29), 2**40),
+        ("day is not a valid date", None, None),
+    ]
+    with pytest.raises(ValueError, match="Cannot validate"):
+        validate_records(lines, "day date, n array<int>")
+
+
 def test_schema_inference_of_awkward_columns(spark, tmp_path):
     (tmp_path / "t.txt").write_text(f'a b\t"c\td"\te\tf\n 1 \t{2**63}\t\t1e3\n-2\t3\t \t4\nshort\n')
     (tmp_path / "only_header.csv").write_text("x\n")

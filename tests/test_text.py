@@ -134,6 +134,9 @@ def test_rare_terms_share_columns_instead_of_being_dropped(spark):
     assigned = frame(table, "term").column.tolist()
     assert (own, width, set(assigned[:12]), assigned[12:]) == (8, 10, {8, 9}, list(range(8)))
 
+    matrix = TermMatrix.of(bags(spark, np.array([[1, 2, 3, 4, 5, 6], [1, 1, 1, 1, 0, 0]])), max_terms=4, tfidf=False)
+    assert min(matrix.rows.collect()) == (0, [0, 1, 2, 3, 4], [1, 2, 3, 4, 11])
+
     sentences = texts(spark, "a b c a b d", "e a f", "", None).select("id", text.words("text").alias("words"))
     trained = frame(vectors.train_word_vectors(sentences, size=4, window=2, max_words=2), "word")
     assert (trained.word_count.tolist(), trained.vector.map(tuple).nunique()) == ([3, 2, 1, 1, 1, 1], 3)

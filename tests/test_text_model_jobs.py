@@ -6,6 +6,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from fitloom.plans import messages, reviews, words
+from fitloom.plans.catalog import sql_equivalents
 from tests.support import auc, frame, read_pandas, run_sql
 
 TERM_COUNTS = r"""
@@ -74,6 +75,20 @@ def test_word_vectors_bring_forms_of_one_lemma_together(spark, large_dir):
     assert cosines[is_pair & (lemmas[:, None] == lemmas)].mean() - cosines[is_pair].mean() >= 0.1
 
 
+def test_tags_and_triples_cover_every_sentence(spark, data_dir):
+    key = ["review_id", "sentence_no"]
+    sentences = run_sql(data_dir, sql_equivalents()["review_sentence_tokens"]).to_pandas().sort_values(key)
+    tagged = frame(reviews.word_class_tagging(spark, data_dir), *key, "token_no")
+    assert tagged.token.tolist() == sentences.word_tokens.explode().tolist()
+    assert tagged.tag.notna().all()
+
+    triples = frame(reviews.sentence_triples(spark, data_dir), *key)[["subject", "predicate", "object"]]
+    for parts, tokens in zip(triples.to_numpy(), sentences.word_tokens, strict=True):
+        remaining = iter(tokens)
+        assert all(part in remaining for part in parts if part)
+    assert triples.notna().all(axis=1).mean() > 0.7
+
+
 def test_recurrent_network_ranks_held_out_reviews(spark, large_dir, tmp_path):
     found = frame(reviews.review_recurrent_sentiment(spark, large_dir, str(tmp_path)), "review_id")
     test = found[found.split == "test"]
