@@ -83,7 +83,7 @@ def species_decision_tree(spark: SparkSession, data_dir: str, output_dir: str |
     flowers = _Labelled.read(spark, data_dir, MEASURES, standardized=False)
     outputs = Outputs(spark, output_dir)
     tree = DecisionTree.fit(flowers.examples, len(flowers.species), "entropy")
-    outputs.texts(tree_graph=tree.graph_lines(MEASURES))
+    outputs.texts(tree_graph=tree.graph_lines(MEASURES, flowers.species))
 
     scored = flowers.examples.join(tree.predictions().select("id", "node_id", "predicted"), "id")
     result = flowers.conclude(scored, "predicted", F.col("node_id").alias("leaf_id"), outputs)

@@ -54,9 +54,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; larger inputs are left where they are."""
+    """Give every core a share of a scan that has at most one split per core; larger inputs are left where they are.
+
+    So few splits say little about balance: a file with a single row group fills one of them and leaves the rest empty.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() <= cores else df
 
 
 def task_count(spark: SparkSession, work: float, least_per_task: float, most_per_task: float) -> int:
