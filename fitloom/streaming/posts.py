@@ -13,7 +13,7 @@ from fitloom.functions.text import mentioned
 from fitloom.operators.text.sentiment import score_sentiment
 from fitloom.runtime import materialize
 from fitloom.sources.stores import AppendOnlyTable, KeyedTable
-from fitloom.streaming.running import append_to_files, catch_up, first_arrivals
+from fitloom.streaming.running import append_to_files, first_arrivals, store_batches
 
 WEEK_BUCKETS = 256
 
@@ -54,7 +54,7 @@ def count_keywords(
 
     table = KeyedTable(posts.sparkSession, f"{folder}/table", _COUNTS, add_up, _week("window_start"), WEEK_BUCKETS)
     ones = fresh.withColumn("post_count", F.lit(1))
-    catch_up(ones.writeStream.foreachBatch(lambda batch, number: table.upsert(add_up(batch), number)), folder)
+    store_batches(ones, lambda batch, number: table.upsert(add_up(batch), number), folder)
     return table.read()
 
 
@@ -102,7 +102,7 @@ def track_sessions(posts: DataFrame, gap: timedelta, folder: str, lateness: str
         periods = single.groupBy("author_id", week.alias("week"), period.alias("period")).agg(*_span())
         table.upsert(periods.select(*single.columns), number)
 
-    catch_up(fresh.writeStream.foreachBatch(store), folder)
+    store_batches(fresh, store, folder)
     return join_sessions(table.read(), gap)
 
 
@@ -115,7 +115,5 @@ def score_arrivals(posts: DataFrame, lexicon: DataFrame, folder: str, lateness:
         scores = score_sentiment(materialize(batch), key, "text", lexicon)
         table.append(scores.select(*key, "polarity_score", "sentiment"), number)
 
-    catch_up(
-        first_arrivals(posts.select(*key, "text"), key, "fetched_at", lateness).writeStream.foreachBatch(store), folder
-    )
+    store_batches(first_arrivals(posts.select(*key, "text"), key, "fetched_at", lateness), store, folder)
     return table.read()

@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from fitloom.sources import filesystem
+
 
-def catch_up(writer: DataStreamWriter, folder: str) -> None:
+def _catch_up(stream: DataFrame, writer: DataStreamWriter, folder: str) -> None:
     """Process everything that has arrived, with progress and state kept in `folder`/checkpoint."""
-    writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    checkpoint, spark = f"{folder}/checkpoint", stream.sparkSession
+    if filesystem.exists(spark, f"{folder}/table") and not filesystem.exists(spark, checkpoint):
+        # Batches would be numbered from 0 again, and the table would skip them as replays.
+        raise RuntimeError(f"{folder} has a table but no checkpoint. Restore that, or start over in a new folder.")
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
+def store_batches(stream: DataFrame, store: Callable[[DataFrame, int], None], folder: str) -> None:
+    """Give `store` each batch and its number. After a crash it gets the last batch again, under the same number."""
+    _catch_up(stream, stream.writeStream.foreachBatch(store), folder)
 
 
 def append_to_files(stream: DataFrame, folder: str) -> DataFrame:
     """Append a stream exactly once to `folder`/table, and return all that this holds."""
-    catch_up(stream.writeStream.format("parquet").option("path", f"{folder}/table"), folder)
+    _catch_up(stream, stream.writeStream.format("parquet").option("path", f"{folder}/table"), folder)
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/table")
 
 

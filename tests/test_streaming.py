@@ -61,6 +61,12 @@ def test_the_first_arrival_of_a_post_stays(spark, tmp_path):
     assert second == first | set(ARRIVALS[1][2:])
 
 
+def test_a_table_without_its_checkpoint_is_refused(spark, tmp_path):
+    (tmp_path / "out" / "keyword_counts" / "table").mkdir(parents=True)
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        streams.stream_keyword_counts(spark, deliver(tmp_path, 0), str(tmp_path / "out"))
+
+
 def test_a_lateness_bound_drops_only_what_is_later(spark, tmp_path):
     for number in (0, 1):
         posts = stream_table(spark, deliver(tmp_path, number), "posts", streams.POST_SCHEMA)
