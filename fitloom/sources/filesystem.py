@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -12,6 +18,10 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def _literal(path: str) -> str:
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", str(path))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with the scheme of its file system."""
     file_system, hadoop_path = _locate(spark, path)
@@ -32,8 +42,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below `folder` that match a glob pattern."""
-    literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(folder))
-    file_system, hadoop_path = _locate(spark, f"{literal_folder}/{pattern}")
+    file_system, hadoop_path = _locate(spark, f"{_literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])
 
 
@@ -45,3 +54,26 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """(path, length) of the non-empty files below a folder whose names match a glob pattern. No file is opened."""
+    files = spark.read.load(_literal(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    return files.select("path", "length")
+
+
+def locate_in_task(path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """For use on executors: the file system of a qualified path, and the path within it."""
+    if path.startswith("file:"):
+        return arrow_fs.LocalFileSystem(), path.removeprefix("file:")
+    return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
+
+
+@contextmanager
+def create_in_task(path: str) -> Iterator[pa.NativeFile]:
+    """For use on executors: write a file that stays hidden until it is complete, so a lost task shows no half file."""
+    file_system, target = locate_in_task(path)
+    unfinished = posixpath.join(posixpath.dirname(target), f".unfinished-{uuid.uuid4().hex}")
+    with file_system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    file_system.move(unfinished, target)

@@ -6,7 +6,6 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -97,7 +96,7 @@ def write_corpus(documents: DataFrame, folder: str, files_per_folder: int = FILE
     subfolder = F.pmod(F.xxhash64("file_name"), F.lit(documents.count() // files_per_folder + 1))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = _open_in_task(root)
+        file_system, base = filesystem.locate_in_task(root)
         for batch in batches:
             for number in batch["subfolder"].unique().to_pylist():
                 file_system.create_dir(f"{base}/{number}")
@@ -111,9 +110,3 @@ def write_corpus(documents: DataFrame, folder: str, files_per_folder: int = FILE
 
     placed = documents.select(subfolder.alias("subfolder"), "file_name", "text")
     placed.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
-
-
-def _open_in_task(folder: str) -> tuple[arrow_fs.FileSystem, str]:
-    if folder.startswith("file:"):
-        return arrow_fs.LocalFileSystem(), folder.removeprefix("file:")
-    return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
