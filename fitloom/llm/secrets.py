@@ -1,0 +1,184 @@
+"""Finding credentials in text, with a random forest that removes the false alarms.
+
+A generous pattern proposes candidates: long strings that mix kinds of characters, and values assigned to a name. Most
+are harmless, such as checksums, identifiers and placeholders. A forest trained on labelled findings tells them apart by
+length, character transitions, dictionary coverage, path and neighbouring words. Candidates, features, the forest's vote
+and the redaction are all built-in column functions, so the texts neither leave the JVM nor move.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from fitloom.functions.base import ColumnLike, column, let
+from fitloom.llm.sampling import bounded_sample
+from fitloom.runtime import materialize
+
+MASK = "[REDACTED]"
+CONTEXT_CHARS = 48
+MAX_DICTIONARY_WORDS = 20_000
+
+_KEY_CHARACTER = r"[\w+/-]"
+_MIXED_STRING = rf"(?={_KEY_CHARACTER}{{16}})(?={_KEY_CHARACTER}*?(?:\d|[a-z][A-Z])){_KEY_CHARACTER}++={{0,2}}(?!\w)"
+_ASSIGNED_VALUE = r"""(?<=[=:] ?["']?)[^\s"'`,;:=@/()\[\]]{8,}+"""
+CANDIDATE = rf"(?<!{_KEY_CHARACTER})(?=\S{{8}})(?:{_MIXED_STRING}|{_ASSIGNED_VALUE})"
+
+# Words that hint at a credential, at a look-alike, at a stand-in, and at the kind of file.
+_CREDENTIAL_WORDS = "key|token|secret|passw|pwd|auth|bearer|credential"
+_HARMLESS_WORDS = r"commit|revision|checksum|digest|hash|sha\d|md5|etag|uuid|integrity|version|(?<![a-z])id\b"
+_PLACEHOLDER_WORDS = r"example|sample|dummy|placeholder|your|changeme|redacted|xxxx|\*\*\*|\$\{"
+_SETTINGS_PATHS = r"\.env|conf|settings|secret|credential|deploy|prod"
+_SAMPLE_PATHS = r"test|example|sample|fixture|docs?/|readme|lock|\.sum"
+
+Node = tuple[int, float, int, int]
+"""Feature, threshold, and the nodes for values up to and above it. A leaf has its vote as threshold, and is both."""
+
+
+def common_words(documents: DataFrame, size: int = 2_000) -> list[str]:
+    """A dictionary: the most frequent words of three to twelve letters from A to Z, over every whole `text`."""
+    words = documents.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z]{3,}"), 0)).alias("word"))
+    counts = words.filter(F.octet_length("word") <= 12).groupBy(F.lower("word").alias("word")).count()
+    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+
+
+def find_candidates(documents: DataFrame, path: str = "path") -> DataFrame:
+    """(doc_id, path, start, candidate, before, after) of all candidates. Add `is_secret` to get labelled findings.
+
+    `start` counts characters from 0. The context on either side ends at the next candidate. Null and empty texts have
+    no candidate, repeated rows are reported once, and columns other than doc_id, text and `path` are ignored.
+    """
+    rows = documents.select("doc_id", F.col(path).alias("path"), "text").filter(F.col("text").rlike(CANDIDATE))
+    found = rows.select("doc_id", "path", F.xxhash64("text").alias("version"), F.posexplode(_candidates("text")))
+    flat = found.select("doc_id", "path", "version", "pos", "col.*").withColumn("gap", F.length("gap")).distinct()
+    in_text = Window.partitionBy("doc_id", "path", "version").orderBy("pos")
+    start = F.sum(F.col("gap") + F.length("candidate")).over(in_text) - F.length("candidate")
+    return flat.select("doc_id", "path", start.alias("start"), "candidate", "before", "after")
+
+
+def _candidates(text: ColumnLike) -> Column:
+    """An array with each candidate of a text, its context, and the whole gap that leads up to it."""
+
+    def describe(gaps: Column, candidate: Column, place: Column) -> Column:
+        before, after = F.right(gaps[place], F.lit(CONTEXT_CHARS)), F.left(gaps[place + 1], F.lit(CONTEXT_CHARS))
+        fields = {"candidate": candidate, "before": before, "after": after, "gap": gaps[place]}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    found = F.regexp_extract_all(text, F.lit(CANDIDATE), 0)
+    return let(F.split(text, CANDIDATE), lambda gaps: F.transform(found, lambda one, at: describe(gaps, one, at)))
+
+
+def features(finding: Column, path: Column, dictionary: Sequence[str]) -> dict[str, Column]:
+    """What the forest sees of a struct (candidate, before, after) and its path. A null context or path is empty."""
+    candidate, length = finding["candidate"], F.greatest(F.length(finding["candidate"]), F.lit(1))
+    before, after, path = (F.lower(F.coalesce(text, F.lit(""))) for text in (finding["before"], finding["after"], path))
+    parts = F.regexp_extract_all(candidate, F.lit("[A-Z]?[a-z]{2,}|[A-Z]{3,}"), 0)
+    known = F.filter(parts, lambda part: F.array_contains(F.split(F.lit(" ".join(dictionary)), " "), F.lower(part)))
+    last_word = F.regexp_extract(before, r"([\w-]+)\W*$", 1)
+
+    def share(pattern: str) -> Column:
+        return F.regexp_count(candidate, F.lit(pattern)) / length
+
+    return {
+        "length": length,
+        "digits": share(r"\d"),
+        "hexadecimal": share("[0-9a-fA-F]"),
+        "separators": share("[-_/.]"),
+        "case_transitions": share("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
+        "digit_transitions": share(r"\d(?=[A-Za-z])|[A-Za-z](?=\d)"),
+        "repeated_characters": share(r"(.)(?=\1)"),
+        "dictionary_coverage": F.length(F.array_join(known, "")) / length,
+        "placeholder": F.lower(candidate).rlike(_PLACEHOLDER_WORDS),
+        "settings_path": path.rlike(_SETTINGS_PATHS),
+        "sample_path": path.rlike(_SAMPLE_PATHS),
+        "assigned": before.rlike("[=:] ?[\"']?$"),
+        "credential_before": last_word.rlike(_CREDENTIAL_WORDS),
+        "credential_nearby": F.concat_ws(" ", before, after).rlike(_CREDENTIAL_WORDS),
+        "harmless_before": last_word.rlike(_HARMLESS_WORDS),
+        "in_address": before.rlike(r"://[^\s/:]+:$") & after.startswith("@"),
+    }
+
+
+def _vector(finding: Column, path: Column, dictionary: Sequence[str]) -> Column:
+    return F.array(*[value.cast("double") for value in features(finding, path, dictionary).values()])
+
+
+@dataclass(frozen=True)
+class SecretScanner:
+    """A fitted forest, whose trees start at the `roots` among its `nodes`. A majority of them makes a secret."""
+
+    dictionary: Sequence[str]
+    nodes: Sequence[Node]
+    roots: Sequence[int]
+    depth: int
+
+    @classmethod
+    def fit(
+        cls, findings: DataFrame, dictionary: Sequence[str], trees: int = 31, depth: int = 8, max_rows: int = 100_000
+    ) -> SecretScanner:
+        """Train on at most `max_rows` labelled findings (candidate, before, after, path, is_secret).
+
+        Findings without a candidate or a label are ignored, and repeated ones count each time. If none is left, there
+        is nothing to tell false alarms by, and every candidate counts as a secret.
+        """
+        if len(dictionary) > MAX_DICTIONARY_WORDS:
+            raise ValueError(f"The dictionary is part of the query plan, so it has {MAX_DICTIONARY_WORDS} words at most.")
+        names = ["candidate", "before", "after", "path", "is_secret"]
+        sample = bounded_sample(findings.select(names).dropna(subset=["candidate", "is_secret"]), max_rows, *names)
+        vector = array_to_vector(_vector(F.struct(*names), F.col("path"), dictionary))
+        examples = materialize(sample.select(vector.alias("features"), F.col("is_secret").cast("double").alias("label")))
+        if examples.isEmpty():
+            return cls(dictionary, [(0, 1.0, 0, 0)], [0], 1)
+        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=0).fit(examples)
+        lines = iter(re.findall(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", forest.toDebugString))
+        nodes: list[Node] = []
+        return cls(dictionary, nodes, [_read_tree(lines, nodes) for _ in range(trees)], depth)
+
+    def probability(self, finding: Column, path: Column) -> Column:
+        """The share of the trees that take a struct (candidate, before, after) for a secret."""
+        feature, threshold, low, high = (
+            F.split(F.lit(" ".join(map(str, values))), " ").cast(f"array<{kind}>")
+            for values, kind in zip(zip(*self.nodes, strict=True), ("int", "double", "int", "int"), strict=True)
+        )
+
+        def vote(values: Column, root: Column) -> Column:
+            def descend(node: Column, _: Column) -> Column:
+                return F.when(values[feature[node]] <= threshold[node], low[node]).otherwise(high[node])
+
+            return threshold[F.aggregate(F.array_repeat(F.lit(0), self.depth), root, descend)]
+
+        def votes(values: Column) -> Column:
+            return F.aggregate(F.lit(list(self.roots)), F.lit(0.0), lambda total, root: total + vote(values, root))
+
+        return let(_vector(finding, path, self.dictionary), votes) / len(self.roots)
+
+    def scan(self, documents: DataFrame, path: str = "path") -> DataFrame:
+        """The rows of `find_candidates`, each with its `probability` and the verdict `is_secret`."""
+        probability = self.probability(F.struct("candidate", "before", "after"), F.col("path"))
+        scored = find_candidates(documents, path).withColumn("probability", probability)
+        return scored.withColumn("is_secret", F.col("probability") > 0.5)
+
+    def redact(self, text: ColumnLike, path: ColumnLike) -> Column:
+        """The text with MASK in place of each secret, and everything else as it was; null for null."""
+
+        def piece(finding: Column) -> Column:
+            is_secret = self.probability(finding, column(path)) > 0.5
+            return F.concat(finding["gap"], F.when(is_secret, MASK).otherwise(finding["candidate"]))
+
+        pieces = F.array_append(F.transform(_candidates(text), piece), F.element_at(F.split(text, CANDIDATE), -1))
+        return F.when(column(text).rlike(CANDIDATE), F.array_join(pieces, "")).otherwise(column(text))
+
+
+def _read_tree(lines: Iterator[tuple[str, str, str]], nodes: list[Node]) -> int:
+    """Append the tree that the next lines describe, parents before children, and return the number of its root."""
+    (feature, threshold, vote), number = next(lines), len(nodes)
+    nodes.append((0, float(vote or 0), number, number))
+    if not vote:
+        nodes[number] = (int(feature), float(threshold), _read_tree(lines, nodes), _read_tree(lines, nodes))
+    return number
