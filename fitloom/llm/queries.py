@@ -8,9 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.llm import warc
+from fitloom.llm.decontamination import Decontaminator
 from fitloom.llm.language import LanguageIdentifier
+from fitloom.llm.language_model import LanguageModel
+from fitloom.llm.minhash import SimilarityTest
+from fitloom.llm.near_duplicates import near_duplicate_groups
 from fitloom.llm.pieces import PieceModel, encode_documents
 from fitloom.llm.pivot_search import PivotIndex, quantize
+from fitloom.llm.repeats import remove_repeats
+from fitloom.llm.starter_findings import starter_scanner
 from fitloom.runtime import scratch_folder, spread
 from fitloom.sources.tables import read_table
 
@@ -39,6 +45,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", _is_held_out(4).alias("held_out"), "found.*").drop("n_grams")
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate for a credential in the documents, with its place and the forest's verdict, but not its value."""
+    documents = read_table(spark, data_dir, "documents")
+    findings = starter_scanner(documents).scan(documents, path="source")
+    return findings.select("doc_id", "start", F.length("candidate").alias("length"), "probability", "is_secret")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it quotes or paraphrases a benchmark item, and which ones."""
+    return Decontaminator().report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the largest inner product after quantising to 1/1024."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -46,6 +64,31 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.search(index.table.filter(F.col("id") % 100 == 0), k=10)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the strings of 50 bytes that an earlier one has too, and sum up what is left."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), length=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by a similarity of at least 0.85 on shingles of three words."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), SimilarityTest(0.85, shingle_words=3))
+
+
 def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every document to SentencePiece ids, and check that they decode to its text."""
     return encode_documents(read_table(spark, data_dir, "documents"), PieceModel(model_path))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a hidden Markov model and a unigram model, both learnt from six sevenths of them."""
+    documents = read_table(spark, data_dir, "documents")
+    model = LanguageModel.fit(documents.filter(~_is_held_out(7)))
+    train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
+    held_out = _is_held_out(7).alias("held_out")
+    return model.score(documents).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
