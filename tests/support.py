@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -14,8 +13,9 @@ from pyspark.sql.types import StructType
 from fitloom.runtime import local_table
 
 
-def read_pandas(data_dir, name):
-    return pd.read_parquet(f"{data_dir}/{name}.parquet")
+def read_pandas(data_dir, name, exact=False):
+    """A table in pandas. With `exact`, whole numbers stay so even in a column with nulls."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pandas(integer_object_nulls=exact)
 
 
 def write_table(data_dir, name, schema, rows, part=None):
