@@ -174,7 +174,7 @@ def compare_orders(logs: DataFrame, orders: Sequence[Order], min_length: int = 4
             yield [{**row, "chosen": row is best} for row in rows] if np.ptp(values) else []
 
     measures = "log_likelihood double, aic double, bic double, mae double, rmse double, durbin_watson double"
-    return analyse_each(logs, compare, f"model string, {measures}, chosen boolean", min_length).drop("last_month")
+    return analyse_each(logs, compare, f"model string, {measures}, chosen boolean", min_length)
 
 
 def forecasts(logs: DataFrame, order: Order, steps: int, min_length: int = 48) -> DataFrame:
@@ -189,5 +189,21 @@ def forecasts(logs: DataFrame, order: Order, steps: int, min_length: int = 48) -
             ]
 
     schema = "step int, mean double, ar array<double>, ma array<double>, log_forecast double"
-    ahead = {"month_start": F.add_months("last_month", "step"), "forecast": F.exp("log_forecast")}
-    return analyse_each(logs, extend, schema, min_length).withColumns(ahead).drop("last_month")
+    ahead = {"month_start": F.add_months(F.element_at("months", -1), "step"), "forecast": F.exp("log_forecast")}
+    return analyse_each(logs, extend, schema, min_length, ahead)
+
+
+def in_sample(logs: DataFrame, order: Order, min_length: int = 48) -> DataFrame:
+    """Every month of every log series beside its one-step prediction, with the fitted `mean`, `ar` and `ma`."""
+
+    def explain(series: Sequence[np.ndarray]) -> Iterator[list[dict[str, Any]]]:
+        for values, fit in zip(series, fit_all(order, series), strict=True):
+            model = {"mean": fit.mean, "ar": fit.ar, "ma": fit.ma}
+            yield [
+                {"place": place, "log_units": values[place], "residual": error, **model}
+                for place, error in enumerate(fit.errors, order.differences)
+            ]
+
+    schema = "place int, log_units double, mean double, ar array<double>, ma array<double>, residual double"
+    derived = {"month_start": F.get("months", "place"), "predicted": F.col("log_units") - F.col("residual")}
+    return analyse_each(logs, explain, schema, min_length, derived).drop("place")

@@ -78,17 +78,18 @@ def analyse_each(
     analyse: Callable[[Sequence[np.ndarray]], Iterable[list[Mapping[str, Any]]]],
     schema: str,
     min_length: int,
+    derived: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Run an analysis on every log series of at least `min_length` values, with gaps closed.
 
     `analyse` receives many series at a time, so that it can work on them side by side, and returns a list of rows of
-    `schema` for each. The result also has the `series_id` and its `last_month`.
+    `schema` for each. The result also has the `series_id` and any `derived` columns, which may use its `months`.
     """
     in_order = F.sort_array(F.collect_list(F.struct("month_start", "log_units")))
     spark = logs.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     grouped = logs.repartition(tasks, "series_id").groupBy("series_id")
-    series = grouped.agg(F.max("month_start").alias("last_month"), in_order["log_units"].alias("values"))
+    series = grouped.agg(in_order["month_start"].alias("months"), in_order["log_units"].alias("values"))
     findings = pa.list_(pa.struct(to_arrow_schema(StructType.fromDDL(schema))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,5 +98,5 @@ def analyse_each(
             yield batch.drop_columns("values").append_column("found", pa.array(list(found), findings))
 
     long_enough = series.filter(F.size("values") >= min_length)
-    analysed = long_enough.mapInArrow(run, f"series_id bigint, last_month date, found array<struct<{schema}>>")
-    return analysed.select("series_id", "last_month", F.inline("found"))
+    analysed = long_enough.mapInArrow(run, f"series_id bigint, months array<date>, found array<struct<{schema}>>")
+    return analysed.select("series_id", "months", F.inline("found")).withColumns(dict(derived or {})).drop("months")

@@ -15,6 +15,12 @@ from fitloom.operators.timeseries.series import analyse_each
 # The 5% critical value of the Dickey-Fuller test with a constant, as a polynomial in 1 / T (MacKinnon, 2010).
 CRITICAL_VALUE_TERMS = (-2.86154, -2.8903, -4.234, -40.04)
 
+# The normal quantile of its p-value as a polynomial in the statistic, in the left tail and elsewhere; the statistic
+# that divides these, and the range beyond which p is 0 or 1 (MacKinnon, 1994).
+TAIL_TERMS, BODY_TERMS = (2.1659, 1.4412, 0.038269), (1.7339, 0.93202, -0.12745, -0.010368)
+TAIL_END, LEAST_STATISTIC, GREATEST_STATISTIC = -1.61, -18.83, 2.74
+
+_NEGLIGIBLE_P = 1e-12
 _DEGENERATE = 1e-10
 
 
@@ -52,6 +58,28 @@ def dickey_fuller(values: np.ndarray) -> dict[str, Any]:
     return {"used_lag": lags, "observations": rows, "statistic": statistic, "stationary": statistic < critical}
 
 
+def dickey_fuller_p(statistic: float) -> float:
+    """The approximate probability of a statistic this low if the series has a unit root."""
+    if not LEAST_STATISTIC <= statistic <= GREATEST_STATISTIC:
+        return float(statistic > 0)
+    quantile = np.polynomial.polynomial.polyval(statistic, TAIL_TERMS if statistic <= TAIL_END else BODY_TERMS)
+    p_value = math.erfc(-quantile / math.sqrt(2)) / 2
+    return p_value if p_value >= _NEGLIGIBLE_P else 0.0
+
+
+def differencing_orders(logs: DataFrame, level: float = 0.05, min_length: int = 24) -> DataFrame:
+    """The p-values of every log series that varies and of its changes, and how many `differences` it needs."""
+
+    def decide(values: np.ndarray) -> list[dict[str, Any]]:
+        tests = map(dickey_fuller, (values, np.diff(values)))
+        p_values = [dickey_fuller_p(test["statistic"]) if test else None for test in tests]
+        enough = (order for order, p_value in enumerate(p_values) if p_value is not None and p_value < level)
+        return [{"p_log": p_values[0], "p_diff": p_values[1], "differences": next(enough, None)}] * bool(np.ptp(values))
+
+    schema = "p_log double, p_diff double, differences int"
+    return analyse_each(logs, partial(map, decide), schema, min_length)
+
+
 def stationarity_tests(logs: DataFrame, min_length: int = 24) -> DataFrame:
     """Test every log series that varies (`variant` 'log') and its first differences ('log_diff')."""
 
@@ -60,7 +88,7 @@ def stationarity_tests(logs: DataFrame, min_length: int = 24) -> DataFrame:
         return [{"variant": name, **dickey_fuller(tested)} for name, tested in variants.items()]
 
     schema = "variant string, used_lag int, observations int, statistic double, stationary boolean"
-    return analyse_each(logs, partial(map, test), schema, min_length).drop("last_month")
+    return analyse_each(logs, partial(map, test), schema, min_length)
 
 
 def partial_autocorrelations(correlations: np.ndarray) -> list[float]:
@@ -86,4 +114,4 @@ def autocorrelations(logs: DataFrame, lags: int = 20) -> DataFrame:
         return [{"lag": i + 1, "acf": acf[i], "pacf": pacf[i], "bound": bound} for i in range(lags)]
 
     schema = "lag int, acf double, pacf double, bound double"
-    return analyse_each(logs, partial(map, correlate), schema, min_length=lags + 2).drop("last_month")
+    return analyse_each(logs, partial(map, correlate), schema, min_length=lags + 2)

@@ -43,6 +43,12 @@ def sales_stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return stationarity.stationarity_tests(_log_series(spark, data_dir))
 
 
+@job
+def sales_differencing_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide from Dickey-Fuller p-values whether each log series is stationary as it is, or after one difference."""
+    return stationarity.differencing_orders(_log_series(spark, data_dir))
+
+
 @job
 def sales_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Autocorrelations and partial autocorrelations of each differenced log series, which suggest ARIMA orders."""
@@ -60,3 +66,10 @@ def sales_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the next twelve months of every series of four years or more, by ARIMA(3,0,2) on its logarithm."""
     ahead = arima.forecasts(_log_series(spark, data_dir), Order(3, 0, 2), steps=12)
     return ahead.select("series_id", "step", "month_start", "mean", "ar", "ma", "log_forecast", "forecast")
+
+
+@job
+def sales_arima_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set every month of every series of four years or more beside its ARIMA(3,0,2) prediction, to see the misses."""
+    fitted = arima.in_sample(_log_series(spark, data_dir), Order(3, 0, 2))
+    return fitted.select("series_id", "month_start", "log_units", "mean", "ar", "ma", "predicted", "residual")

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
+from fitloom.operators.timeseries.stationarity import dickey_fuller_p
 from fitloom.plans import sales
 from fitloom.plans.catalog import sql_equivalents
 from tests.support import frame, run_sql
@@ -96,3 +97,31 @@ def test_forecasts_follow_from_the_reported_model(spark, data_dir, prepared, ser
         assert np.abs(np.roots([1, *-model.ar])).max() < 1
         assert np.mean(np.square(errors[2:-12])) <= y.var() + 1e-20
         assert rows.month_start.tolist() == list(pd.date_range(last_months[key], periods=13, freq="MS").date[1:])
+
+
+def test_p_values_meet_the_published_critical_values_and_decide_the_differences(spark, data_dir):
+    statistics = (-19, -3.43035, -2.86154, -2.56677, 3)
+    assert_allclose(list(map(dickey_fuller_p, statistics)), [0, 0.01, 0.05, 0.1, 1], rtol=0.01)
+    assert dickey_fuller_p(-1.61) == pytest.approx(dickey_fuller_p(-1.6099), abs=1e-3)
+    tests = frame(sales.sales_stationarity_test(spark, data_dir), "series_id", "variant")
+    p_log, p_diff = tests.statistic.map(dickey_fuller_p, na_action="ignore").to_numpy().reshape(-1, 2).T
+    differences = np.select([p_log < 0.05, p_diff < 0.05], [0, 1], np.nan)
+    found = frame(sales.sales_differencing_order(spark, data_dir), "series_id")
+    assert_allclose(found.astype(float), np.column_stack([tests.series_id[::2], p_log, p_diff, differences]))
+
+
+def test_residuals_follow_from_the_reported_model(spark, data_dir, prepared):
+    found = frame(sales.sales_arima_residuals(spark, data_dir), "series_id", "month_start")
+    long_enough = prepared.groupby("series_id").filter(lambda rows: len(rows) >= 48)
+    assert found.month_start.tolist() == long_enough.month_start.tolist()
+    assert_allclose(found.predicted + found.residual, long_enough.log_units, atol=1e-12)
+    beats_one_lag = []
+    for _, rows in found.groupby("series_id"):
+        model, y = rows.iloc[0], rows.log_units.to_numpy()
+        from_values = np.convolve(y - model["mean"], [0, *model.ar])
+        from_errors = np.convolve(rows.residual, [0, *model.ma])
+        assert_allclose(rows.predicted, model["mean"] + from_values[: len(y)] + from_errors[: len(y)], atol=1e-9)
+        if np.ptp(y):
+            one_lag = np.polyfit(y[:-1], y[1:], 1, full=True)[1][0] + (y[0] - y.mean()) ** 2
+            beats_one_lag.append(rows.residual @ rows.residual < one_lag)
+    assert np.mean(beats_one_lag) >= 0.8
