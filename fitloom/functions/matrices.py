@@ -43,9 +43,14 @@ def column_at(matrix: ColumnLike, position: int) -> Column:
     return F.transform(matrix, lambda row: arrays.at(row, position))
 
 
-def pick(matrix: ColumnLike, rows: Sequence[int], columns: Sequence[int]) -> Column:
-    """The entries (rows[0], columns[0]), (rows[1], columns[1]) and so on."""
-    return F.array(*[arrays.at(arrays.at(matrix, i), j) for i, j in zip(rows, columns, strict=True)])
+def pick(matrix: ColumnLike, rows: Sequence[int] | Column, columns: Sequence[int] | Column) -> Column:
+    """The entries (rows[0], columns[0]), (rows[1], columns[1]) and so on, for lists or array columns of positions."""
+
+    def at(values: ColumnLike, position: Column) -> Column:
+        return F.get(values, F.when(position < 0, F.size(values) + position).otherwise(position))
+
+    rows, columns = (index if isinstance(index, Column) else F.lit(list(index)) for index in (rows, columns))
+    return F.zip_with(rows, columns, lambda i, j: at(at(matrix, i), j))
 
 
 def entries_where(matrix: ColumnLike, condition: Callable[[Column], Column]) -> Column:

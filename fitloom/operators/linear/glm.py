@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,10 +15,18 @@ from pyspark.sql import functions as F
 from fitloom.functions.scalars import all_finite, finite
 from fitloom.operators.features.scaling import FeatureStatistics
 from fitloom.operators.linalg.blocks import Block, Blocks, Fit, fit_together
-from fitloom.operators.linear.model import LinearModel
+from fitloom.operators.linear.model import LinearModel, expit
 from fitloom.operators.linear.newton import Loss, Objective, Optimum, log_loss
 
+Z_95 = 1.959964
+
+_NEGLIGIBLE_P = 1e-12
+_PERFECT_FIT = 1e-20
+
 Derivatives = tuple[np.ndarray, np.ndarray, np.ndarray]
+Curve = Callable[[np.ndarray], np.ndarray]
+Spread = tuple[np.ndarray, float, float, float]
+"""At the optimum: the expected information, Pearson's chi-square, the squared errors and the squared targets."""
 
 
 def _x_log_x(values: np.ndarray) -> np.ndarray:
@@ -51,30 +61,74 @@ def _inverse_gaussian(margin: np.ndarray, y: np.ndarray) -> Derivatives:
 
 @dataclass(frozen=True)
 class Family:
-    """Half the unit deviance as a loss, the targets it is defined for, and the link from mean to margin."""
+    """Half the unit deviance as a loss, the targets it is defined for, and the `variance` at a mean.
+
+    `link` leads from the mean to the margin and `mean` back; `slope` is the mean's derivative by the margin, at a mean.
+    The variance of a family that `is_dispersed` has a further factor, which is estimated.
+    """
 
     loss: Loss
-    accepts: Callable[[np.ndarray], np.ndarray]
-    link: Callable[[np.ndarray], np.ndarray] = np.log
+    accepts: Curve
+    variance: Curve
+    is_dispersed: bool = False
+    link: Curve = np.log
+    mean: Curve = np.exp
+    slope: Curve = np.positive
+
+
+def _coin_variance(mean: np.ndarray) -> np.ndarray:
+    return mean * (1 - mean)
+
+
+def _logit(mean: np.ndarray) -> np.ndarray:
+    return np.log(mean) - np.log1p(-mean)
 
 
 FAMILIES = {
-    "gaussian": Family(_gaussian, np.isfinite, link=lambda mean: mean),
-    "binomial": Family(log_loss, lambda y: (y == 0) | (y == 1), link=lambda mean: np.log(mean) - np.log1p(-mean)),
-    "poisson": Family(_poisson, lambda y: y >= 0),
-    "negative_binomial": Family(_negative_binomial, lambda y: y >= 0),
-    "gamma": Family(_gamma, lambda y: y > 0),
-    "inverse_gaussian": Family(_inverse_gaussian, lambda y: y > 0),
+    "gaussian": Family(_gaussian, np.isfinite, np.ones_like, True, np.positive, np.positive, np.ones_like),
+    "binomial": Family(log_loss, lambda y: (y == 0) | (y == 1), _coin_variance, False, _logit, expit, _coin_variance),
+    "poisson": Family(_poisson, lambda y: y >= 0, np.positive),
+    "negative_binomial": Family(_negative_binomial, lambda y: y >= 0, lambda mean: mean + mean**2),
+    "gamma": Family(_gamma, lambda y: y > 0, np.square, is_dispersed=True),
+    "inverse_gaussian": Family(_inverse_gaussian, lambda y: y > 0, lambda mean: mean**3, is_dispersed=True),
 }
 
 
-@dataclass(frozen=True)
+class WaldTest(NamedTuple):
+    """A coefficient, its two-sided test against 0, and its 95% confidence interval."""
+
+    coefficient: float
+    dispersion: float
+    std_error: float
+    z_value: float
+    p_value: float
+    ci_low: float
+    ci_high: float
+
+
+@dataclass(frozen=True, eq=False)
 class GlmFit:
-    """`model` and `deviance` are None if the likelihood has no single finite maximum, as with separable classes."""
+    """`model` and `deviance` are None if the likelihood has no single finite maximum, as with separable classes.
+
+    `covariance` is the inverse expected information at the `dispersion`; a perfect fit has neither.
+    """
 
     row_count: int
     model: LinearModel | None = None
     deviance: float | None = None
+    dispersion: float | None = None
+    covariance: np.ndarray | None = None
+
+    def tests(self) -> Iterator[WaldTest]:
+        """One test per coefficient, the intercept first; none without a covariance."""
+        if self.covariance is None:
+            return
+        errors = np.sqrt(np.diag(self.covariance))
+        for value, error in zip([self.model.intercept, *self.model.weights], errors, strict=True):
+            p_value = math.erfc(abs(value / error) / math.sqrt(2))
+            interval = value - Z_95 * error, value + Z_95 * error
+            p_value = p_value if p_value >= _NEGLIGIBLE_P else 0.0
+            yield WaldTest(value, self.dispersion, error, value / error, p_value, *interval)
 
 
 def _valid_rows(family: Family, target: str, block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -82,14 +136,24 @@ def _valid_rows(family: Family, target: str, block: Block) -> tuple[np.ndarray,
     return block["features"][valid], block[target][valid]
 
 
-def _passes(family: Family, target: str, width: int) -> Fit[Optimum]:
+def _information(family: Family, target: str, coefficients: np.ndarray, block: Block) -> Spread:
+    features, y = _valid_rows(family, target, block)
+    rows = np.column_stack([np.ones(len(y)), features])
+    mean = family.mean(rows @ coefficients)
+    variance = np.maximum(family.variance(mean), 1e-300)
+    information = rows.T * (family.slope(mean) ** 2 / variance) @ rows
+    return information, np.sum((y - mean) ** 2 / variance), np.sum((y - mean) ** 2), y @ y
+
+
+def _passes(family: Family, target: str, width: int) -> Fit[tuple[Optimum, Spread | None]]:
     design = partial(_valid_rows, family, target)
     total, rows = (yield lambda block: (design(block)[1].sum(), len(design(block)[1]))) or (0.0, 0)
     with np.errstate(divide="ignore"):
         start = np.concatenate([[family.link(np.float64(total / max(rows, 1)))], np.zeros(width)])
     if not np.isfinite(start[0]):
-        return Optimum(start, 0.0, rows, is_unique=False)
-    return (yield from Objective(design, family.loss).minimise(start, tolerance=1e-8))
+        return Optimum(start, 0.0, rows, is_unique=False), None
+    optimum = yield from Objective(design, family.loss).minimise(start, tolerance=1e-8)
+    return optimum, (yield partial(_information, family, target, optimum.coefficients)) if optimum.is_unique else None
 
 
 def fit_glms(df: DataFrame, key: str, features: Sequence[str], targets: Mapping[str, str]) -> dict[str, GlmFit]:
@@ -100,11 +164,19 @@ def fit_glms(df: DataFrame, key: str, features: Sequence[str], targets: Mapping[
     with Blocks.of(rows.withColumn("features", scaler.array("features"))) as blocks:
         optima = fit_together(blocks, {name: _passes(FAMILIES[name], targets[name], len(features)) for name in targets})
 
-    def in_original_units(optimum: Optimum) -> GlmFit:
-        if not optimum.is_unique:
-            return GlmFit(optimum.row_count)
-        weights = optimum.model.weights / scaler.divisors
-        model = LinearModel(optimum.model.intercept - float(weights @ scaler.offsets), weights)
-        return GlmFit(optimum.row_count, model, max(2 * optimum.loss, 0.0))
+    to_original_units = np.diag(np.append(1, 1 / scaler.divisors))
+    to_original_units[0, 1:] = -scaler.offsets / scaler.divisors
 
-    return {name: in_original_units(optimum) for name, optimum in optima.items()}
+    def conclude(family: Family, optimum: Optimum, spread: Spread | None) -> GlmFit:
+        if spread is None:
+            return GlmFit(optimum.row_count)
+        model = LinearModel.from_coefficients(to_original_units @ optimum.coefficients)
+        fit = GlmFit(optimum.row_count, model, max(2 * optimum.loss, 0.0))
+        information, pearson, squared_errors, squares = spread
+        if squared_errors <= _PERFECT_FIT * squares or optimum.row_count <= len(information):
+            return fit
+        dispersion = pearson / (optimum.row_count - len(information)) if family.is_dispersed else 1.0
+        covariance = dispersion * to_original_units @ np.linalg.inv(information) @ to_original_units.T
+        return replace(fit, dispersion=dispersion, covariance=covariance)
+
+    return {name: conclude(FAMILIES[name], *found) for name, found in optima.items()}

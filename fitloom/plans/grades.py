@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.scalars import is_finite
+from fitloom.operators.features.chain import Chain, LeastSquares, Powers
 from fitloom.operators.features.polynomial import powers
 from fitloom.operators.frames.sets import stack
 from fitloom.operators.linalg.factor import factorize
-from fitloom.operators.linear.glm import FAMILIES, fit_glms
+from fitloom.operators.linear.glm import FAMILIES, GlmFit, WaldTest, fit_glms
 from fitloom.operators.linear.least_squares import fit_line, lasso, line_report, polynomial_fits, ridge
 from fitloom.operators.linear.logistic import fit_strengths, score_strengths
 from fitloom.operators.validation import metrics
@@ -75,6 +77,17 @@ def grade_polynomial_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, "degree int, coefficients array<double>, grade_at_6 double, rmse double, r2 double")
 
 
+@job
+def grade_curve_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit cubic features and a regression as one model, store it, and predict every record's grade from its hours."""
+    expand = partial(Powers.fit, column=HOURS, degree=3)
+    regress = partial(LeastSquares.fit, target=GRADE, regressors=list(powers(HOURS, 3)))
+    model = Chain.fit(_graded(spark, data_dir), expand, regress)
+    model.save(spark, Outputs(spark, output_dir).path("model.json"))
+    scored = model.transform(read_table(spark, data_dir, "study_records"))
+    return scored.select("record_id", GRADE, "predicted", F.lit(model.stages[-1].r2).cast("double").alias("r2"))
+
+
 @job
 def grade_ridge_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tame a polynomial of 49 powers with a ridge and with a lasso penalty, and compare training and test errors."""
@@ -99,17 +112,33 @@ def grade_ridge_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _family_fits(spark: SparkSession, data_dir: str) -> dict[str, GlmFit]:
+    targets = {family: "passed" if family == "binomial" else GRADE for family in FAMILIES}
+    return fit_glms(read_table(spark, data_dir, "study_records"), "record_id", [HOURS], targets)
+
+
 @job
 def grade_glm_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generalised linear models on hours in six families: of passing for the binomial, of the grade for the others."""
-    targets = {family: "passed" if family == "binomial" else GRADE for family in FAMILIES}
     rows = [
         (family, fit.row_count, fit.model and fit.model.intercept, fit.model and fit.model.weights[0], fit.deviance)
-        for family, fit in fit_glms(read_table(spark, data_dir, "study_records"), "record_id", [HOURS], targets).items()
+        for family, fit in _family_fits(spark, data_dir).items()
     ]
     return local_table(spark, rows, "family string, row_count bigint, intercept double, slope double, deviance double")
 
 
+@job
+def grade_glm_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the coefficients of the six generalised linear models: standard errors, p-values and 95% intervals."""
+    rows = [
+        (family, term, *test)
+        for family, fit in _family_fits(spark, data_dir).items()
+        for term, test in zip(("intercept", "slope"), fit.tests(), strict=False)
+    ]
+    figures = ", ".join(f"{name} double" for name in WaldTest._fields)
+    return local_table(spark, rows, f"family string, term string, {figures}")
+
+
 @job
 def pass_logistic_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Logistic regression of passing on hours at four strengths of penalty, with odds ratio, accuracy and AUC."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.functions import arrays, matrices
 from fitloom.functions.base import indexes
@@ -13,6 +14,7 @@ from fitloom.plans.digits import SIDE, valid_images
 from fitloom.sources.tables import read_table
 
 EMBEDDING_SIZE = 64
+DIM_PIXEL = 2
 
 
 @job
@@ -33,6 +35,22 @@ def image_matrix_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def image_pixel_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick pixels of every digit image by lists of positions and by a mask, and combine it with fixed matrices."""
+    peaks = F.transform("matrix", lambda row: arrays.position_of_max(row))
+    sevens = matrices.full(SIDE, SIDE, 7)
+    filled = matrices.combine("matrix", sevens, lambda pixel, seven: F.when(pixel > DIM_PIXEL, seven).otherwise(0))
+    return valid_images(spark, data_dir).withColumn("matrix", matrices.reshape("pixels", SIDE, SIDE)).select(
+        "image_id",
+        peaks.alias("peak_columns"),
+        matrices.pick("matrix", range(SIDE - 1, -1, -1), peaks).alias("picked"),
+        matrices.entries_where("matrix", lambda pixel: pixel > DIM_PIXEL).alias("bright"),
+        filled.alias("filled"),
+        matrices.combine("matrix", matrices.identity(SIDE), lambda pixel, one: pixel + one).alias("plus_identity"),
+    )
+
+
 @job
 def embedding_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multiply the matrix of all `embeddings` by its transpose, and form the outer product of its column sums."""

@@ -11,7 +11,7 @@ from fitloom.functions import scalars
 from fitloom.functions.parsing import parse_date
 from fitloom.operators.frames import missing, sets
 from fitloom.operators.frames.grouping import aggregate_groupings, pivot_table
-from fitloom.operators.frames.joins import merge, side_by_side
+from fitloom.operators.frames.joins import drop_matching, keep_matching, merge, side_by_side
 from fitloom.operators.frames.ordering import cumulative_sums
 from fitloom.operators.frames.rows import duplicate_flags
 from fitloom.operators.stats.charts import bar_shares
@@ -87,6 +87,18 @@ def roster_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def roster_semi_anti(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each term's records into those of students who attend the other term too, and those of the others."""
+    rosters = _rosters(spark, data_dir, "record_id", "term", "student_id", "first_name", "last_name", "test_grade")
+    parts = [
+        join(own, other, ["student_id"]).select("record_id", F.lit(kind).alias("join_kind"), *own.columns[1:])
+        for own, other in (rosters, rosters[::-1])
+        for kind, join in {"semi": keep_matching, "anti": drop_matching}.items()
+    ]
+    return sets.stack(*parts)
+
+
 @job
 def roster_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the spring and autumn grades side by side, aligned by row position."""
