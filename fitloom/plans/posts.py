@@ -13,17 +13,13 @@ from fitloom.functions.text import mentioned
 from fitloom.operators.frames.rows import latest_per_key, top_per_group, top_rows
 from fitloom.plans.catalog import job
 from fitloom.sources.outputs import Outputs
-from fitloom.sources.stores import KeyedTable
+from fitloom.sources.stores import ChangeLogTable
 from fitloom.sources.tables import read_table
 
 SEARCH_TERMS = ("quolvex 7", "quolvex7", "camera")
 PRODUCT_TAG, FEATURE_TAG = "quolvex7", "camera"
 SECOND_WEEK = "2024-03-08"
 
-# Post ids rise with time, so a batch of fetches falls into few runs of ids and rewrites few buckets of the store.
-_ID_RUN_BITS = 24
-_STORE_BUCKETS = 64
-
 _latest_fetches = partial(latest_per_key, key=["post_id"], recency=["fetched_at"])
 
 
@@ -52,10 +48,7 @@ def flatten_posts(posts: DataFrame) -> DataFrame:
 def posts_flatten_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten a batch of fetched posts into the stored table `posts`, where an older fetch never replaces a newer."""
     batch = flatten_posts(read_table(spark, data_dir, "posts"))
-    locality = F.shiftright("post_id", _ID_RUN_BITS)
-    table = KeyedTable(
-        spark, Outputs(spark, output_dir).path("posts"), batch.schema, _latest_fetches, locality, _STORE_BUCKETS
-    )
+    table = ChangeLogTable(spark, Outputs(spark, output_dir).path("posts"), batch.schema, _latest_fetches)
     table.upsert(batch)
     return table.read()
 
@@ -78,12 +71,17 @@ def author_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest.select("author_id", "recency_rank", "post_id", "created_at", "text")
 
 
+def _tag_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post's `tags`: its hashtags without nulls, or an empty list."""
+    return current_posts(spark, data_dir).withColumn("tags", F.coalesce(F.array_compact("hashtags"), F.array()))
+
+
 @job
 def hashtag_list_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index, slice, search, edit, sort and compare every post's list of hashtags."""
     tags = F.col("tags")
     watched = F.lit([FEATURE_TAG, PRODUCT_TAG])
-    return current_posts(spark, data_dir).withColumn("tags", F.coalesce(F.array_compact("hashtags"), F.array())).select(
+    return _tag_lists(spark, data_dir).select(
         "post_id",
         F.size(tags).alias("tag_count"),
         arrays.at(tags, -2).alias("second_last"),
@@ -98,6 +96,23 @@ def hashtag_list_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def hashtag_collection_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edit every post's hashtags as a list, as a set and as a dictionary: set, delete, pop, repeat and default."""
+    extra_tags = [FEATURE_TAG, "screen"]
+    return _tag_lists(spark, data_dir).select(
+        "post_id",
+        arrays.set_at("tags", 2, "new").alias("replaced"),
+        arrays.delete_at("tags", 5).alias("deleted"),
+        arrays.at("tags", -1).alias("popped"),
+        arrays.delete_at("tags").alias("remaining"),
+        F.concat(arrays.repeated("tags", 4), F.lit(extra_tags)).alias("repeated"),
+        F.sort_array(arrays.set_discard(arrays.set_add("tags", "new", *extra_tags), PRODUCT_TAG)).alias("tag_set"),
+        maps.put_if_absent(maps.from_keys("tags", 10), FEATURE_TAG, 0).alias("defaults"),
+        F.repeat(F.lit("#"), F.size("tags")).alias("bar"),
+    )
+
+
 @job
 def author_hashtag_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's hashtag counts of the first week, updated by those since, as a dictionary."""

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from fitloom.runtime import local_table, materialize
 from fitloom.sources import filesystem
 
+_COMPACTED = "-compacted"
+
 
 @dataclass(frozen=True, eq=False)
 class _Store:
@@ -56,6 +58,35 @@ class AppendOnlyTable(_Store):
         batch.write.save(target, "parquet" if target else "noop", "append")
 
 
+@dataclass(frozen=True, eq=False)
+class ChangeLogTable(_Store):
+    """A table with one current row per key, for loads whose keys are scattered over the whole table.
+
+    A load writes only its own rows. Reading applies `combine`, which reduces any rows to the current ones, to the last
+    compacted state and the loads since then.
+    """
+
+    combine: Callable[[DataFrame], DataFrame]
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        loads = self._loads()[len(self.superseded()) :]
+        return self.combine(self._read(loads)) if len(loads) > 1 else self._read(loads)
+
+    def upsert(self, batch: DataFrame) -> None:
+        """Merge a batch into the table."""
+        self.combine(batch).write.parquet(self._new_load(None))
+
+    def compact(self) -> None:
+        """Write the current rows once, so that readers no longer have to combine the loads so far."""
+        self.read().write.parquet(self._new_load(None) + _COMPACTED)
+
+    def superseded(self) -> list[str]:
+        """The folders before the last compaction, for a retention job to clear once no reader needs them."""
+        loads = self._loads()
+        return loads[: max((place for place, load in enumerate(loads) if load.endswith(_COMPACTED)), default=0)]
+
+
 @dataclass(frozen=True, eq=False)
 class KeyedTable(_Store):
     """A table with one current row per key; `combine` reduces stored and new rows to the current ones.

@@ -14,20 +14,20 @@ from fitloom.plans.files import CAR_SCHEMA, convert_car_folder, infer_folder_sch
 from fitloom.runtime import local_table, scratch_folder
 from fitloom.sources import text_files
 from fitloom.sources.delimited import read_delimited, validate_records
-from fitloom.sources.stores import KeyedTable
+from fitloom.sources.stores import ChangeLogTable, KeyedTable
 
-NUMBERS = "4,108,93,3.85,2.32,18.61,1,1,4,1"
+NUMBERS = "5,131,87,3.47,2.05,19.34,0,1,6,2"
 
 # Made-up car records; several are broken on purpose. Each stands beside the start of its expected result.
 CAR_LINES = {
-    f'" Vela, ""GT"" ", +22.8 ,{NUMBERS}': ("ok", ' Vela, "GT" ', 22.8),
+    f'" Vela, ""GT"" ", +27.6 ,{NUMBERS}': ("ok", ' Vela, "GT" ', 27.6),
     f'"","",{NUMBERS}': ("ok", None, None),
     f"#back\\slash\ttab,12345678901.5,{NUMBERS}": ("ok", "#back\\slash\ttab", 12345678901.5),
     f"Tiny,0.0001,{NUMBERS}": ("ok", "Tiny", 0.0001),
-    f'"Open,22.8,{NUMBERS}': ("rejected", None, None),
+    f'"Open,27.6,{NUMBERS}': ("rejected", None, None),
     f"Wordy,many,{NUMBERS}": ("rejected", None, None),
-    f"Long,22.8,{NUMBERS},9": ("rejected", None, None),
-    f"Big,22.8,3000000000,{NUMBERS[2:]}": ("rejected", None, None),
+    f"Long,27.6,{NUMBERS},9": ("rejected", None, None),
+    f"Big,27.6,3000000000,{NUMBERS[2:]}": ("rejected", None, None),
 }
 
 
@@ -120,6 +120,18 @@ def test_upserts_rewrite_only_touched_buckets_and_survive_a_failed_load(spark, t
     assert [path.rpartition("/")[2] for path in table.superseded()] == ["bucket=1"]
 
 
+def test_a_change_log_writes_only_each_load_and_compacts_on_request(spark, tmp_path):
+    schema = "key int, version int"
+    table = ChangeLogTable(spark, str(tmp_path), schema, partial(latest_per_key, key=["key"], recency=["version"]))
+    table.upsert(local_table(spark, [(key, 5) for key in range(100)], schema))
+    table.upsert(local_table(spark, [(0, 4), (1, 6), (1, 7)], schema))
+    assert [len(pd.read_parquet(load)) for load in sorted(tmp_path.iterdir())] == [100, 2]
+    table.compact()
+    table.upsert(local_table(spark, [(2, 9)], schema))
+    assert [row.version for row in sorted(table.read().collect())] == [5, 7, 9] + [5] * 97
+    assert len(table.superseded()) == 2
+
+
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
