@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import Any, TypeVar
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from fitloom.runtime import materialize, task_count
+from fitloom.runtime import materialize
 
 K, T = TypeVar("K"), TypeVar("T")
 
@@ -33,6 +33,7 @@ Fit = Generator[Callable[[Block], Any], Any, T]
 
 BLOCK_ROWS = 32_768
 BLOCKS_PER_TASK = 8
+SMALL_TASKS = 8
 FAN_IN = 32
 
 _PARTIALS = "part int, payload binary"
@@ -140,13 +141,15 @@ def _merge_in_tree(partials: DataFrame, tasks: int, merge: Callable[[T, T], T],
     return reduce(merge, (unpack(row.payload) for row in rows)) if rows else None
 
 
-def reduce_rows(df: DataFrame, step: Callable[[Block], T], merge: Callable[[T, T], T] = add) -> T | None:
+def reduce_rows(
+    df: DataFrame, step: Callable[[Block], T], merge: Callable[[T, T], T] = add, fan_in: int = FAN_IN
+) -> T | None:
     """Merge `step` of all rows in a single pass, without moving them; None if there are no rows."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _fold((step(to_block(batch)) for batch in batches if batch.num_rows), merge)
 
-    return _merge_in_tree(df.mapInArrow(summarise, _PARTIALS), df.rdd.getNumPartitions(), merge, FAN_IN)
+    return _merge_in_tree(df.mapInArrow(summarise, _PARTIALS), df.rdd.getNumPartitions(), merge, fan_in)
 
 
 @dataclass
@@ -170,9 +173,13 @@ class Blocks:
         block_rows: int = BLOCK_ROWS,
         convert: Callable[[pa.Table], Block] = to_block,
     ) -> Blocks:
-        """Pack a DataFrame that has a unique `id` column. A task is only worth starting for `min_rows` rows."""
+        """Pack a DataFrame that has a unique `id` column. A task is only worth starting for `min_rows` rows.
+
+        The number of tasks follows from the number of rows alone, so a seeded fit is the same on every cluster.
+        """
         row_count = df.count()
-        tasks = max(task_count(df.sparkSession, row_count, min_rows, block_rows * BLOCKS_PER_TASK), 2)
+        shares = row_count / min_rows
+        tasks = math.ceil(max(2, min(shares, SMALL_TASKS), math.sqrt(shares), row_count / block_rows / BLOCKS_PER_TASK))
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if received := [batch for batch in batches if batch.num_rows]:
@@ -200,11 +207,14 @@ class Blocks:
         partials = self.frame.mapInArrow(lambda batches: _fold(map(step, _unpack_all(batches)), merge), _PARTIALS)
         return _merge_in_tree(partials, self.tasks, merge, fan_in)
 
-    def update(self, change: Callable[[Block], Block]) -> None:
-        """Replace every block by `change` of it. The result is checkpointed, so lineage does not grow."""
+    def mapped(self, change: Callable[[Block], Block]) -> Blocks:
+        """New blocks, each `change` of an old one. They are checkpointed, so lineage does not grow."""
         changed = self.frame.mapInArrow(lambda batches: map(_packed, map(change, _unpack_all(batches))), _PARTIALS)
-        previous = self.frame
-        self.frame = materialize(changed).persist()
+        return replace(self, frame=materialize(changed).persist())
+
+    def update(self, change: Callable[[Block], Block]) -> None:
+        """Replace every block by `change` of it."""
+        previous, self.frame = self.frame, self.mapped(change).frame
         previous.unpersist()
 
     def to_rows(self, produce: Callable[[Block], Iterable[Mapping[str, Any]]], schema: str) -> DataFrame:

@@ -6,8 +6,6 @@ The DataFrame form has a unique `id`, the row's `columns` (numbers from 0) and t
 
 from __future__ import annotations
 
-import itertools
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 from fitloom.operators.linalg.blocks import Block, Blocks, to_numpy
 
 _NARROW = 32
+_STACK_VALUES = 1 << 17
 
 
 def sparse_rows(entries: DataFrame, key: str, column: str, value: str) -> DataFrame:
@@ -68,15 +67,19 @@ def times(block: Block, dense: np.ndarray) -> np.ndarray:
     count = len(block["offsets"]) - 1
     columns = block["columns"]
     values = block["values"].astype(dense.dtype)
-    product = np.zeros((count, dense.shape[1]), dense.dtype)
+    dense, product = np.ascontiguousarray(dense), np.zeros((count, dense.shape[1]), dense.dtype)
     if dense.shape[1] <= _NARROW:
         rows = row_numbers(block)
         for position, factors in enumerate(dense.T):
             product[:, position] = np.bincount(rows, values * factors[columns], count)
-    else:
-        for row, (start, end) in enumerate(itertools.pairwise(block["offsets"].tolist())):
-            if start < end:
-                np.dot(values[start:end], dense.take(columns[start:end], axis=0), out=product[row])
+        return product
+    # Rows with equally many entries are multiplied together, as a stack of small matrix products.
+    lengths = np.diff(block["offsets"])
+    for length in np.unique(lengths[lengths > 0]):
+        alike = np.flatnonzero(lengths == length)
+        for rows in np.array_split(alike, min(1 + len(alike) * length * dense.shape[1] // _STACK_VALUES, len(alike))):
+            entries = block["offsets"][rows, None] + np.arange(length)
+            product[rows] = (values[entries][:, None] @ dense.take(columns[entries], axis=0))[:, 0]
     return product
 
 

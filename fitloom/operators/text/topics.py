@@ -1,46 +1,62 @@
-"""Topic models. Both return a topic-by-column matrix for `TermMatrix.heaviest_terms`."""
+"""Topic models. Both return a weight per term and topic, for `TermMatrix.heaviest_terms`."""
 
 from __future__ import annotations
 
 from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fitloom.operators.linalg.blocks import Block
+from fitloom.operators.linalg.factors import Factors, leading_axes
+from fitloom.operators.linalg.hashing import uniform_rows
 from fitloom.operators.linalg.sparse import sparse_blocks, times, transposed_times
-from fitloom.operators.linalg.svd import truncated_svd
 from fitloom.operators.text.vocabulary import TermMatrix
-from fitloom.runtime import materialize, task_count
 
-MAX_TERMS = 1 << 18
+
+def digamma(values: np.ndarray) -> np.ndarray:
+    """The derivative of the log gamma function: six steps of its recurrence, then its asymptotic series."""
+    large = values + 6
+    inverse = 1 / large**2
+    series = np.log(large) - 0.5 / large - inverse * (1 / 12 - inverse * (1 / 120 - inverse / 252))
+    return series - sum(1 / (values + step) for step in range(6))
+
+
+def _topic_counts(totals: np.ndarray, block: Block, terms: np.ndarray) -> tuple[np.ndarray, float]:
+    """Settle each document's mix of topics, and return how often each topic is expected to have made each term."""
+    starts, lengths, prior = block["offsets"][:-1], np.diff(block["offsets"]), 1 / len(totals)
+    likelihoods = np.exp(digamma(terms) - digamma(totals)).T.take(block["columns"], axis=1)
+    mixes = np.ones((len(totals), len(starts)))
+    for _ in range(30):
+        shares = np.exp(digamma(mixes)).repeat(lengths, axis=1) * likelihoods
+        shares *= block["values"] / shares.sum(axis=0)
+        previous, mixes = mixes, prior + np.add.reduceat(shares, starts, axis=1)
+        if np.abs(mixes - previous).max() < 1e-3:
+            break
+    return np.transpose([np.bincount(block["columns"], share, len(terms)) for share in shares]), 0.0
 
 
 def dirichlet_topics(
-    matrix: TermMatrix, topics: int, updates: int = 40, batch_rows: int = 2_500, passes: int = 6, seed: int = 0
-) -> np.ndarray:
-    """Term probabilities by online latent Dirichlet allocation on counts, with both priors 1 / topics.
+    matrix: TermMatrix, topics: int, tolerance: float = 1e-3, max_passes: int = 100, seed: int = 0
+) -> Factors:
+    """Term probabilities by latent Dirichlet allocation on counts, with both priors 1 / topics (Blei et al., 2003).
 
-    Each update learns from a fresh random batch, sized so that the updates together make at least `passes` passes.
+    Every pass of the variational method reads all documents. It ends when less than `tolerance` of the words move.
     """
-    if not matrix.row_count:
-        return np.zeros((topics, 0))
-    spark = matrix.rows.sparkSession
-    # JSON is the one way to build a sparse ML vector from arrays without leaving the JVM.
-    sparse = F.struct(
-        F.lit(0).alias("type"), F.lit(matrix.width).alias("size"), F.col("columns").alias("indices"), "values"
-    )
-    vector = F.from_json(F.to_json(F.struct(sparse.alias("features"))), StructType().add("features", VectorUDT()))
-    dealt = matrix.rows.repartition(task_count(spark, matrix.row_count, 250, 250_000), "id").sortWithinPartitions("id")
-
-    lda = LDA(k=topics, maxIter=updates, seed=seed, docConcentration=[1 / topics], topicConcentration=1 / topics)
-    lda.setOptimizeDocConcentration(False).setLearningOffset(1.0)
-    lda.setSubsamplingRate(min(max(batch_rows / matrix.row_count, passes / updates), 1.0))
-    counts = lda.fit(materialize(dealt.select(vector["features"].alias("features")))).topicsMatrix().toArray().T
-    return (counts / counts.sum(axis=1, keepdims=True)).round(12)
+
+    def with_prior(swept: np.ndarray) -> np.ndarray:
+        return swept[:, topics:] + 1 / topics
+
+    with sparse_blocks(matrix.rows, min_rows=250) as blocks:
+        terms = Factors.start(blocks, matrix.width, topics, lambda numbers: 1 + uniform_rows(numbers, topics, seed) / 4)
+        totals = terms.total(partial(np.sum, axis=0))
+        for _ in range(max_passes if matrix.width else 0):
+            swept, _ = terms.sweep(partial(_topic_counts, totals))
+            terms = swept.map(with_prior)
+            totals = terms.total(partial(np.sum, axis=0))
+            moved = swept.total(lambda rows: np.abs(with_prior(rows) - rows[:, :topics]).sum()) / 2
+            if moved < tolerance * totals.sum():
+                break
+    return terms.map(lambda rows: (rows / totals).round(12))
 
 
 def _descend(factor: np.ndarray, pull: np.ndarray, curvature: np.ndarray, sweeps: int = 12) -> np.ndarray:
@@ -53,36 +69,44 @@ def _descend(factor: np.ndarray, pull: np.ndarray, curvature: np.ndarray, sweeps
     return factor
 
 
-def _fit_documents(terms: np.ndarray, l1: float, l2: float, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Solve for the block's document weights W, and return only X'W, W'W and W's column sums."""
+def _fit_documents(curvature: np.ndarray, l1: float, block: Block, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Solve for the block's document weights W, and return only X'W, and W'W above W's column sums."""
     pull = times(block, terms) - l1
-    documents = _descend(np.zeros_like(pull), pull, terms.T @ terms + l2 * np.eye(terms.shape[1]))
-    return transposed_times(block, documents, len(terms)), documents.T @ documents, documents.sum(axis=0)
+    documents = _descend(np.zeros_like(pull), pull, curvature)
+    return transposed_times(block, documents, len(terms)), np.vstack([documents.T @ documents, documents.sum(axis=0)])
+
+
+def _fit_terms(curvature: np.ndarray, l1: float, swept: np.ndarray) -> np.ndarray:
+    """Each term's weights before and after solving for them."""
+    terms, pull = np.hsplit(swept, 2)
+    return np.hstack([terms, _descend(terms.copy(), pull - l1, curvature)])
 
 
 def nonnegative_topics(
     matrix: TermMatrix, topics: int, l1: float, l2: float, tolerance: float = 1e-4, max_passes: int = 200
-) -> np.ndarray:
+) -> Factors:
     """Factor X into non-negative W and H, minimising |X - WH|^2 / 2 + l1 * (their sum) + l2 / 2 * (their squares).
 
     Document weights are solved afresh within each pass and never stored. H starts from the larger part of each leading
-    singular vector (Boutsidis and Gallopoulos, 2008), so no seed is involved.
+    singular vector (Boutsidis and Gallopoulos, 2008).
     """
-    terms = np.zeros((matrix.width, topics))
+    ridge = l2 * np.eye(topics)
     with sparse_blocks(matrix.rows, min_rows=500) as blocks:
-        svd = truncated_svd(blocks, matrix.width, topics, tolerance=0.02)
-        larger_side = np.where((svd.axes * np.abs(svd.axes)).sum(axis=0) < 0, -1, 1)
-        terms[:, : len(larger_side)] = np.maximum(svd.axes * larger_side, 0) * np.sqrt(svd.singular_values)
-        for _ in range(max_passes if blocks.row_count else 0):
-            pull, overlap, sums = blocks.reduce(partial(_fit_documents, terms, l1, l2))
-            updated = _descend(terms.copy(), pull - l1, overlap + l2 * np.eye(topics))
-            updated *= _balance(
-                l1 * sums, l2 * np.diag(overlap), l1 * updated.sum(axis=0), l2 * (updated**2).sum(axis=0)
-            )
-            change, terms = np.linalg.norm(updated - terms), updated
-            if change <= tolerance * np.linalg.norm(terms):
+        singular_values, axes = leading_axes(blocks, matrix.width, topics, tolerance=1e-3)
+        larger_side = np.where(axes.total(lambda rows: (rows * np.abs(rows)).sum(axis=0)) < 0, -1, 1)
+        spreading = (larger_side * np.sqrt(singular_values))[:, None] * np.eye(len(larger_side), topics)
+        terms = axes.map(lambda rows: np.maximum(rows @ spreading, 0))
+        for _ in range(max_passes if matrix.width else 0):
+            swept, overall = terms.sweep(partial(_fit_documents, terms.total(lambda rows: rows.T @ rows) + ridge, l1))
+            both = swept.map(partial(_fit_terms, overall[:-1] + ridge, l1))
+            products, sums = both.total(lambda rows: (rows.T @ rows, rows[:, topics:].sum(axis=0)))
+            squares = np.diag(products)[topics:]
+            scale = _balance(l1 * overall[-1], l2 * np.diag(overall), l1 * sums, l2 * squares)
+            terms = both.map(lambda rows, scale=scale: rows[:, topics:] * scale)
+            difference = np.vstack([-np.eye(topics), np.diag(scale)])
+            if np.trace(difference.T @ products @ difference) <= tolerance**2 * (squares @ scale**2):
                 break
-    return terms.T
+    return terms
 
 
 def _balance(w_sum: np.ndarray, w_squares: np.ndarray, h_sum: np.ndarray, h_squares: np.ndarray) -> np.ndarray:

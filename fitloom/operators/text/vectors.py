@@ -1,14 +1,11 @@
-"""Word vectors: training them, and asking them for analogies and outsiders."""
+"""Asking word vectors for analogies and outsiders."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,49 +13,7 @@ from fitloom.functions import arrays
 from fitloom.functions.base import let
 from fitloom.operators.frames.joins import lookup
 from fitloom.operators.frames.rows import top_per_group
-from fitloom.operators.text.counts import term_counts
-from fitloom.operators.text.lexicon import replace_tokens
 from fitloom.operators.text.similarity import COSINE_DECIMALS
-from fitloom.operators.text.vocabulary import bounded_columns
-from fitloom.runtime import local_table, materialize, task_count
-
-MAX_WORDS = 400_000
-
-# A small corpus is gone over several times, until training has seen about this many words.
-TRAINING_WORDS = 1_000_000
-MAX_PASSES = 5
-
-
-def train_word_vectors(
-    sentences: DataFrame, size: int, window: int, max_words: int = MAX_WORDS, seed: int = 0
-) -> DataFrame:
-    """Skip-gram vectors for every word in rows of (id, words), as (word, word_count, vector).
-
-    Spark's Word2Vec sends the whole model to every task. Beyond `max_words`, the rarest words therefore share vectors.
-    """
-    spark = sentences.sparkSession
-    sentences = materialize(sentences.select("id", "words").dropna())
-    counts = materialize(term_counts(sentences, [], "words"))
-    distinct, total = counts.agg(F.count("*"), F.sum("term_count")).first()
-    if not distinct:
-        return local_table(spark, [], "word string, word_count bigint, vector array<float>")
-
-    vocabulary = counts.withColumn("unit", F.col("term"))
-    if distinct > max_words:
-        numbered, _, _ = bounded_columns(counts, "term_count", max_words)
-        vocabulary = numbered.withColumn("unit", F.col("column").cast("string"))
-        units = replace_tokens(sentences, "id", "words", vocabulary.withColumnRenamed("term", "word"), "unit")
-        sentences = units.select("id", F.col("replaced").alias("words"))
-
-    trainer = Word2Vec(inputCol="words", vectorSize=size, windowSize=window, minCount=1, stepSize=0.05, seed=seed)
-    trainer.setNumPartitions(max(task_count(spark, total, 100_000, 50_000_000), 2))
-    trainer.setMaxIter(min(math.ceil(TRAINING_WORDS / total), MAX_PASSES))
-    trained = trainer.fit(sentences).getVectors().withColumnRenamed("word", "unit")
-    return vocabulary.join(trained, "unit").select(
-        F.col("term").alias("word"),
-        F.col("term_count").alias("word_count"),
-        vector_to_array("vector", "float32").alias("vector"),
-    )
 
 
 def unit_vectors(lexicon: DataFrame, size: int) -> DataFrame:

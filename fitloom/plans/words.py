@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions import text
 from fitloom.operators.text import vectors, weighting
+from fitloom.operators.text.skip_gram import train_word_vectors
 from fitloom.operators.text.vectors import Analogy
 from fitloom.plans.catalog import job
 from fitloom.plans.messages import read_messages
@@ -41,7 +42,7 @@ def word_vector_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train skip-gram vectors for every word of the forum messages, with each line as a sentence."""
     lines = read_messages(spark, data_dir).select("message_id", F.posexplode(text.lines("raw_text")))
     sentences = lines.select(F.struct("message_id", "pos").alias("id"), text.words("col").alias("words"))
-    trained = vectors.train_word_vectors(sentences, size=100, window=3)
+    trained = train_word_vectors(sentences, size=100, window=3)
     lemmas = read_table(spark, data_dir, "lexicon").select("word", "lemma")
     return trained.join(lemmas, "word", "left").select("word", "word_count", "lemma", "vector")
 
