@@ -18,24 +18,30 @@ from fitloom.runtime import local_table, materialize
 # The closed word classes of English, by tag.
 FUNCTION_WORDS = {
     "CC": "and but nor or",
+    "CD": "one two three four five six seven eight nine ten",
     "DT": "a all an any both each every no some that the these this those",
-    "IN": "about after against at because before between by for from if in into of on over than through under with",
-    "MD": "can could may might must shall should will would",
+    "IN": (
+        "about after against although at because before between by for from if in into near of on over than through "
+        "under while with"
+    ),
+    "MD": "can could may might must shall should will would ca wo sha 'll 'd",
     "PRP": "he him i it me she them they us we you",
     "PRP$": "her his its my our their your",
-    "RB": "also never not so too very",
+    "RB": "also never not n't quite so too very",
     "TO": "to",
     "VB": "be",
     "VBD": "did had was were",
     "VBG": "being",
     "VBN": "been",
-    "VBP": "am are do have",
-    "VBZ": "does has is",
+    "VBP": "am are do have 'm 're 've",
+    "VBZ": "does has is 's",
     "WDT": "which",
     "WP": "what who whom",
     "WRB": "how when where why",
 }
-PARTICIPLE_AUXILIARIES = "am are be been being had has have is was were".split()
+PARTICIPLE_AUXILIARIES = "am are be been being had has have is was were 'm 're 's 've".split()
+# After these words, 's is a verb. After any other, it is taken for a possessive.
+BEFORE_CONTRACTED_VERB = "he she it that there here what who where how".split()
 
 _ENDING_LETTERS = 3
 _MIN_ENDING_WORDS = 5
@@ -57,6 +63,10 @@ def _lexicon_tag() -> Column:
     )
 
 
+def _word() -> Column:
+    return F.translate(F.lower("token"), "’", "'")
+
+
 def _ending() -> Column:
     return F.right("word", F.lit(_ENDING_LETTERS)).alias("ending")
 
@@ -75,9 +85,10 @@ def _dictionaries(lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
 def tag_tokens(df: DataFrame, key: str, text_column: str, lexicon: DataFrame) -> DataFrame:
     """(key, sentence_no, token_no, token, tag) for every token."""
     sentences = df.select(key, F.posexplode(text.sentences(text_column)).alias("sentence_no", "sentence"))
-    tokens = sentences.select(key, "sentence_no", F.posexplode(text.tokens("sentence")).alias("token_no", "token"))
+    numbered = F.posexplode(text.treebank_tokens("sentence")).alias("token_no", "token")
+    tokens = sentences.select(key, "sentence_no", numbered)
     known, usual = _dictionaries(lexicon)
-    words = lookup(tokens.withColumn("word", F.lower("token")), known, ["word"])
+    words = lookup(tokens.withColumn("word", _word()), known, ["word"])
     looked_up = lookup(words.select("*", _ending()), usual, ["ending"])
 
     token, is_unknown = F.col("token"), F.col("known").isNull()
@@ -86,7 +97,7 @@ def tag_tokens(df: DataFrame, key: str, text_column: str, lexicon: DataFrame) ->
         F.when(token.isin(".", "!", "?"), ".")
         .when(token == ",", ",")
         .when(token.isin(":", ";"), ":")
-        .when(~matches(token, text.WORD), "SYM")
+        .when(is_unknown & ~matches(token, text.WORD), "SYM")
         .when(matches(token, r"\p{N}+"), "CD")
         .when(token.rlike(r"^\p{Lu}\p{Ll}") & could_be_name, "NNP")
         .otherwise(F.coalesce("known", "usual", F.when(token.rlike(r"\p{IsLatin}"), "NN").otherwise("FW")))
@@ -100,6 +111,7 @@ def tag_tokens(df: DataFrame, key: str, text_column: str, lexicon: DataFrame) ->
         F.when(previous["tag"].isin("DT", "PRP$") & (previous["word"] != "that") & (tag == "VBP"), "NN")
         .when((previous["tag"].isin("TO", "MD") | previous["word"].isin("do", "does", "did")) & (tag == "VBP"), "VB")
         .when(previous["word"].isin(PARTICIPLE_AUXILIARIES) & (tag == "VBD"), "VBN")
+        .when((F.col("word") == "'s") & ~F.lag("word").over(in_sentence).isin(BEFORE_CONTRACTED_VERB), "POS")
         .otherwise(tag)
     )
     return looked_up.withColumn("tag", by_itself).select(
@@ -122,14 +134,14 @@ def with_entities(tagged: DataFrame, key: str) -> DataFrame:
 def triples(tagged: DataFrame, key: str) -> DataFrame:
     """One row per sentence with the `subject`, `predicate` and `object` of its first clause; null for a missing part.
 
-    The subject is the first noun or pronoun outside a prepositional phrase. The predicate is the last verb of the verb
-    group that follows, so "did not change" gives "change" and sets `negated`. The object is the first noun or pronoun
-    before the clause ends, or else the first adjective.
+    The subject is the first noun or pronoun outside a prepositional phrase that is no possessor. The predicate is the
+    last verb of the verb group that follows, so "didn't change" gives "change" and sets `negated`. The object is the
+    first noun or pronoun before the clause ends, or else the first adjective.
     """
     sentence = Window.partitionBy(key, "sentence_no")
     place = F.col("token_no")
     tag = F.col("tag")
-    is_nominal = tag.startswith("NN") | (tag == "PRP")
+    is_nominal = (tag.startswith("NN") | (tag == "PRP")) & ~F.col("is_owner")
     is_verb = tag.startswith("VB")
 
     def first_place(condition: Column) -> Column:
@@ -138,11 +150,12 @@ def triples(tagged: DataFrame, key: str) -> DataFrame:
     def before(end: str) -> Column:
         return F.col(end).isNull() | (place < F.col(end))
 
-    is_preposition = tag.isin("IN", "TO") & ~F.lower("token").isin("because", "if")
+    is_preposition = tag.isin("IN", "TO") & ~F.lower("token").isin("because", "if", "although", "while")
     opens_phrase = F.last(F.when(is_preposition, True).when(is_nominal | (tag == ","), False), ignorenulls=True)
     in_phrase = opens_phrase.over(sentence.orderBy(place).rowsBetween(Window.unboundedPreceding, -1))
     marked = (
-        tagged.withColumn("in_phrase", F.coalesce(in_phrase, F.lit(False)))
+        tagged.withColumn("is_owner", F.lead(tag == "POS", 1, False).over(sentence.orderBy(place)))
+        .withColumn("in_phrase", F.coalesce(in_phrase, F.lit(False)))
         .withColumn("subject_at", first_place(is_nominal & ~F.col("in_phrase")))
         .withColumn("group_start", first_place(is_verb & (place > F.col("subject_at"))))
         .withColumn("group_end", first_place((place > F.col("group_start")) & ~is_verb & ~tag.isin("RB", "TO")))
@@ -160,5 +173,5 @@ def triples(tagged: DataFrame, key: str) -> DataFrame:
         first_token(place == F.col("subject_at")).alias("subject"),
         F.max_by("token", F.when(in_group & is_verb, place)).alias("predicate"),
         F.coalesce(*[first_token(in_complement & kind) for kind in (is_nominal, tag.startswith("JJ"))]).alias("object"),
-        (F.count_if(in_group & F.lower("token").isin("not", "never")) > 0).alias("negated"),
+        (F.count_if(in_group & _word().isin("not", "n't", "never")) > 0).alias("negated"),
     )

@@ -9,12 +9,14 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from fitloom.functions import text
+from fitloom.operators.linalg import factors
 from fitloom.operators.text import counts, grammar, lexicon, vectors
 from fitloom.operators.text.latent import latent_space
 from fitloom.operators.text.sentiment import score_sentiment
 from fitloom.operators.text.similarity import cosine_pairs
-from fitloom.operators.text.topics import nonnegative_topics
-from fitloom.operators.text.vocabulary import TermMatrix, bounded_columns, encode_sequences, word_ids
+from fitloom.operators.text.skip_gram import train_word_vectors
+from fitloom.operators.text.topics import digamma, dirichlet_topics, nonnegative_topics
+from fitloom.operators.text.vocabulary import TermMatrix, encode_sequences, word_ids
 from fitloom.plans.reviews import review_stems
 from fitloom.runtime import local_table
 from tests.support import frame, write_table
@@ -89,6 +91,9 @@ def test_triples(spark, dictionary):
         "The old grey heron quietly waits by the pond.": ("heron", "waits", "pond", False),
         "The potter did not fire the hot kiln": ("potter", "fire", "kiln", True),
         "In the kiln, the glaze of the potter is hot and the loom is old.": ("glaze", "is", "hot", False),
+        "The kiln isn't hot.": ("kiln", "is", "hot", True),
+        "We can’t fire the potter's kiln": ("We", "fire", "kiln", True),
+        "It's old.": ("It", "'s", "old", False),
         "They work.": ("They", "work", None, False),
         "Hot!": (None, None, None, False),
     }
@@ -128,18 +133,30 @@ def test_no_similar_pair_is_missed(spark, threshold):
     assert_allclose(frame(cosine_pairs(bags(spark, matrix), threshold, tile_rows=8), "id_a", "id_b"), expected)
 
 
-def test_rare_terms_share_columns_instead_of_being_dropped(spark):
-    terms = local_table(spark, [(f"t{i:02d}", i) for i in range(20)], "term string, uses int")
-    table, own, width = bounded_columns(terms, "uses", max_own=8)
-    assigned = frame(table, "term").column.tolist()
-    assert (own, width, set(assigned[:12]), assigned[12:]) == (8, 10, {8, 9}, list(range(8)))
+def dense(weights):
+    return np.vstack(frame(weights.to_rows(), "column").factors)
 
-    matrix = TermMatrix.of(bags(spark, np.array([[1, 2, 3, 4, 5, 6], [1, 1, 1, 1, 0, 0]])), max_terms=4, tfidf=False)
-    assert min(matrix.rows.collect()) == (0, [0, 1, 2, 3, 4], [1, 2, 3, 4, 11])
 
+def keep_factors_as_tables(monkeypatch, panel_values):
+    monkeypatch.setattr(factors, "MAX_SENT_VALUES", 0)
+    monkeypatch.setattr(factors, "PANEL_VALUES", panel_values)
+
+
+def test_every_word_has_its_own_vector_however_large_the_vocabulary(spark, monkeypatch):
     sentences = texts(spark, "a b c a b d", "e a f", "", None).select("id", text.words("text").alias("words"))
-    trained = frame(vectors.train_word_vectors(sentences, size=4, window=2, max_words=2), "word")
-    assert (trained.word_count.tolist(), trained.vector.map(tuple).nunique()) == ([3, 2, 1, 1, 1, 1], 3)
+    sent = frame(train_word_vectors(sentences, size=4, window=2, passes=2), "word")
+    assert (sent.word_count.tolist(), sent.vector.map(tuple).nunique()) == ([3, 2, 1, 1, 1, 1], 6)
+    keep_factors_as_tables(monkeypatch, panel_values=16)
+    as_table = frame(train_word_vectors(sentences, size=4, window=2, passes=2), "word")
+    assert_allclose(np.vstack(as_table.vector), np.vstack(sent.vector), rtol=1e-5)
+
+
+def test_a_single_dirichlet_topic_counts_every_word_of_every_document(spark):
+    counted = np.vstack([np.eye(60, dtype=int), np.tile(np.arange(60) < 2, (3_000, 1))])
+    found = dense(dirichlet_topics(TermMatrix.of(bags(spark, counted), tfidf=False), topics=1))
+    assert_allclose(found[:, 0], (counted.sum(axis=0) + 1) / (counted.sum() + 60), atol=1e-11)
+    slopes = [(math.lgamma(x + 1e-5) - math.lgamma(x - 1e-5)) / 2e-5 for x in (0.3, 1, 40)]
+    assert_allclose(digamma(np.array([0.3, 1, 40])), slopes, atol=1e-7)
 
 
 @pytest.fixture(scope="module")
@@ -147,7 +164,7 @@ def themed(spark):
     """A TF-IDF matrix of three themes, as a term matrix and as a dense one."""
     rng = np.random.default_rng(0)
     counted = rng.poisson(0.05 + np.kron(np.eye(3), np.ones((40, 30))) * rng.random(90))
-    matrix = TermMatrix.of(bags(spark, counted), max_terms=100, tfidf=True)
+    matrix = TermMatrix.of(bags(spark, counted), tfidf=True)
     weights = np.zeros((120, matrix.width))
     for key, columns, values in matrix.rows.collect():
         weights[key, columns] = values
@@ -156,7 +173,7 @@ def themed(spark):
 
 def test_nonnegative_topics_are_a_local_minimum(themed):
     matrix, weights = themed
-    topics = nonnegative_topics(matrix, 3, l1=0.05, l2=0.05)
+    topics = dense(nonnegative_topics(matrix, 3, l1=0.05, l2=0.05)).T
     documents = np.zeros((120, 3))
     for _ in range(2_000):
         documents = np.maximum(
@@ -167,16 +184,29 @@ def test_nonnegative_topics_are_a_local_minimum(themed):
     assert sorted(topics.argmax(axis=1) // 30) == [0, 1, 2]
 
 
-@pytest.mark.parametrize("rank", [30, 200])
-def test_latent_axes_keep_nearly_as_much_as_the_exact_ones(themed, rank):
+def test_topics_are_the_same_when_the_term_weights_are_a_table(themed, monkeypatch):
+    def both_models():
+        fits = nonnegative_topics(themed[0], 3, 0.05, 0.05, max_passes=2), dirichlet_topics(themed[0], 3, max_passes=2)
+        return np.hstack(list(map(dense, fits)))
+
+    sent = both_models()
+    keep_factors_as_tables(monkeypatch, panel_values=200)
+    assert_allclose(both_models(), sent, atol=1e-4)
+
+
+@pytest.mark.parametrize(("rank", "as_table"), [(30, False), (200, False), (200, True)])
+def test_latent_axes_keep_nearly_as_much_as_the_exact_ones(themed, monkeypatch, rank, as_table):
     matrix, weights = themed
+    if as_table:
+        keep_factors_as_tables(monkeypatch, panel_values=3_000)
     with latent_space(matrix, rank) as space:
-        assert_allclose(np.linalg.norm(np.vstack(frame(space.points(), "id").features), axis=1), 1, rtol=1e-5)
+        points, found = np.vstack(frame(space.points(), "id").features), dense(space.axes)
+    assert_allclose(points * np.linalg.norm(weights @ found, axis=1, keepdims=True), weights @ found, atol=1e-5)
     exact = np.linalg.svd(weights)[2][:rank].T
-    kept, best = (100 * (weights @ axes).var(axis=0).sum() / weights.var(axis=0).sum() for axes in (space.axes, exact))
-    assert_allclose(space.axes.T @ space.axes, np.eye(min(rank, matrix.width)), atol=1e-4)
+    kept, best = (100 * (weights @ axes).var(axis=0).sum() / weights.var(axis=0).sum() for axes in (found, exact))
+    assert_allclose(found.T @ found, np.eye(min(rank, matrix.width)), atol=1e-4)
     assert space.explained_pct == pytest.approx(kept, abs=0.01)
-    assert kept >= 0.9 * best
+    assert kept >= best - 1
 
 
 def test_unusable_vectors_answer_nothing(spark):

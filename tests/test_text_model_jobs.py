@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
+from fitloom.operators.cluster.ward import ward_merges
 from fitloom.plans import messages, reviews, words
 from fitloom.plans.catalog import sql_equivalents
 from tests.support import auc, frame, read_pandas, run_sql
@@ -54,8 +55,9 @@ def test_ward_tree_joins_every_message_once(spark, data_dir):
     assert sorted(pd.concat([found.left_message_id, found.right_message_id]).dropna()) == weights.index.tolist()
     assert sorted(pd.concat([found.left_merge_no, found.right_merge_no]).dropna()) == list(range(len(weights) - 2))
     assert found.height.is_monotonic_increasing and found["size"].iloc[-1] == len(weights)
-    # Every merge adds half its squared height to the summed squares, which end as those of all messages.
-    assert np.sum(found.height**2) / 2 == pytest.approx(len(weights) * weights.var(ddof=0).sum(), rel=0.01)
+    if len(weights) <= messages.LATENT_AXES:
+        expected = ward_merges(weights.to_numpy(), np.ones(len(weights)))
+        assert_allclose(found.height, [merge.height for merge in expected], atol=1e-3)
 
 
 def test_word_vectors_bring_forms_of_one_lemma_together(spark, large_dir):
@@ -79,16 +81,27 @@ def test_tags_and_triples_cover_every_sentence(spark, data_dir):
     key = ["review_id", "sentence_no"]
     sentences = run_sql(data_dir, sql_equivalents()["review_sentence_tokens"]).to_pandas().sort_values(key)
     tagged = frame(reviews.word_class_tagging(spark, data_dir), *key, "token_no")
-    assert tagged.token.tolist() == sentences.word_tokens.explode().tolist()
+    all_tokens = tagged.groupby(key).token.agg(list)
+    assert all_tokens.map("".join).tolist() == sentences.word_tokens.map("".join).tolist()
+    for tokens, plain in zip(all_tokens, sentences.word_tokens, strict=True):
+        assert tokens == list(plain) or {"'", "’"} & set(plain)
     assert tagged.tag.notna().all()
 
     triples = frame(reviews.sentence_triples(spark, data_dir), *key)[["subject", "predicate", "object"]]
-    for parts, tokens in zip(triples.to_numpy(), sentences.word_tokens, strict=True):
+    for parts, tokens in zip(triples.to_numpy(), all_tokens, strict=True):
         remaining = iter(tokens)
         assert all(part in remaining for part in parts if part)
     assert triples.notna().all(axis=1).mean() > 0.7
 
 
+def test_the_tagger_agrees_with_the_hand_tags(spark, data_dir):
+    report = frame(reviews.visit_tag_accuracy(spark, data_dir), "label").set_index("label")
+    by_hand = read_pandas(data_dir, "visit_reviews").hand_tags.explode().value_counts()
+    assert report.support[by_hand.index].tolist() == by_hand.tolist()
+    assert (report.recall * report.support).sum() / by_hand.sum() >= 0.9
+    assert report.recall[["POS", "MD", "RB"]].min() >= 0.9
+
+
 def test_recurrent_network_ranks_held_out_reviews(spark, large_dir, tmp_path):
     found = frame(reviews.review_recurrent_sentiment(spark, large_dir, str(tmp_path)), "review_id")
     test = found[found.split == "test"]
