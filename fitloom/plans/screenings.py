@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.scalars import all_finite, sigmoid
+from fitloom.functions.scalars import all_finite, finite, row_sum, sigmoid
 from fitloom.operators.features.scaling import standardize
+from fitloom.operators.frames.columns import columns_at, map_columns
 from fitloom.operators.frames.grouping import to_long
 from fitloom.operators.frames.sets import stack
 from fitloom.operators.linalg.blocks import numpy_udf
@@ -66,6 +67,15 @@ def patient_columns(split: bool = False) -> list[Column]:
     return [patient_id, ex.split_name(), outcome] if split else [patient_id, outcome]
 
 
+@job
+def screening_column_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick the eight features by position, add one to each of their values, and total every row."""
+    chosen = columns_at(read_table(spark, data_dir, "screenings"), slice(0, 1 + len(FEATURES)))
+    names = chosen.columns[1:]
+    mapped = map_columns(chosen, lambda value: finite(value.cast("double")) + 1, names)
+    return mapped.withColumns({"value_count": F.size(F.array_compact(F.array(*names))), "row_total": row_sum(*names)})
+
+
 @job
 def screening_split_folds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hold out exactly 30% of the patients at random, and deal the others into plain and into stratified folds."""
@@ -206,7 +216,7 @@ def screening_mlp(spark: SparkSession, data_dir: str, output_dir: str | None = N
     split = screening_examples(spark, data_dir).withColumn("fold", F.when(F.col("id") % 4 == 0, ex.TEST).otherwise(0))
     examples = standardize(split, len(FEATURES), ex.is_training())
     network = Network.of(perceptron_layers([len(FEATURES), 8, 8, 8, 1]), LOGISTIC)
-    network = network.fit(examples, Schedule(steps=400, max_passes=30))
+    network = network.fit(examples, Schedule(passes=15))
 
     scored = examples.select(*patient_columns(split=True), network.activations()[0].alias("probability"))
     result = materialize(scored.withColumn("predicted", metrics.predicted_class()))
