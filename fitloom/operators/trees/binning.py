@@ -1,10 +1,11 @@
-"""Candidate thresholds for trees. Each feature value is replaced by the number of its bin, which fits one byte."""
+"""Candidate thresholds for trees. Each feature value is replaced by the number of its bin, in two bytes."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from fitloom.operators.linalg.blocks import Block, Blocks
 from fitloom.operators.validation.examples import EXAMPLE_COLUMNS, TEST, fitting_rows
 
-NO_CUT = 255
+NO_CUT = (1 << 16) - 1
 """A cut above every bin: all rows go left."""
 
 _SUMMARY_POINTS = 4_096
@@ -39,26 +40,34 @@ class Bins:
     def encode(self, features: np.ndarray) -> np.ndarray:
         """The codes of a feature matrix."""
         codes = [np.searchsorted(edges, values) for edges, values in zip(self.thresholds, features.T, strict=True)]
-        return np.column_stack(codes).astype(np.uint8)
+        return np.column_stack(codes).astype(np.uint16)
+
+    def values_of(self, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """The threshold that each cut of a feature stands for; NaN for `NO_CUT`."""
+        starts = np.cumsum([0, *map(len, self.thresholds)])
+        return np.concatenate([*self.thresholds, [np.nan]])[np.where(cuts == NO_CUT, -1, starts[features] + cuts)]
 
 
 def _condense(values: np.ndarray, weights: np.ndarray, size: int) -> _Summary:
-    """At most `size` of the values, each with the weight of everything since the one before."""
+    """At most `size` of the values, each with the weight of everything since the one before.
+
+    The lowest value always stays apart, however rare it is, because it may be a mark for missing values.
+    """
     distinct, inverse = np.unique(values, return_inverse=True)
     running = np.cumsum(np.bincount(inverse, weights))
     if len(distinct) > size:
-        kept = np.unique(np.searchsorted(running, running[-1] * (np.arange(1, size + 1) / size)))
+        kept = np.union1d([0, 1], np.searchsorted(running, running[-1] * (np.arange(1, size - 1) / (size - 2))))
         distinct, running = distinct[kept], running[kept]
     return distinct, np.diff(running, prepend=0)
 
 
-def _summarise(block: Block) -> list[_Summary]:
+def _summarise(points: int, block: Block) -> list[_Summary]:
     training = block["features"][fitting_rows(block, TEST)]
-    return [_condense(values, np.ones(len(values)), _SUMMARY_POINTS) for values in training.T]
+    return [_condense(values, np.ones(len(values)), points) for values in training.T]
 
 
-def _merge(left: list[_Summary], right: list[_Summary]) -> list[_Summary]:
-    return [_condense(*np.hstack(pair), _SUMMARY_POINTS) for pair in zip(left, right, strict=True)]
+def _merge(points: int, left: list[_Summary], right: list[_Summary]) -> list[_Summary]:
+    return [_condense(*np.hstack(pair), points) for pair in zip(left, right, strict=True)]
 
 
 def _thresholds(summary: _Summary, max_bins: int) -> np.ndarray:
@@ -68,11 +77,16 @@ def _thresholds(summary: _Summary, max_bins: int) -> np.ndarray:
 
 @contextmanager
 def binned(examples: DataFrame, max_bins: int, min_rows: int = 2_000) -> Iterator[tuple[Blocks, Bins]]:
-    """The examples as blocks with `codes` in place of `features`, binned at the quantiles of all training rows."""
+    """The examples as blocks with `codes` in place of `features`.
+
+    Each distinct value of the training rows gets a bin. A feature with more than `max_bins` is cut at its quantiles.
+    """
     if max_bins > NO_CUT:
         raise ValueError(f"At most {NO_CUT} bins are possible.")
     with Blocks.of(examples.select(*EXAMPLE_COLUMNS), min_rows) as blocks:
-        bins = Bins([_thresholds(summary, max_bins) for summary in blocks.reduce(_summarise, _merge) or []])
+        points = max(max_bins, _SUMMARY_POINTS)
+        summaries = blocks.reduce(partial(_summarise, points), partial(_merge, points))
+        bins = Bins([_thresholds(summary, max_bins) for summary in summaries or []])
 
         def encode(block: Block) -> Block:
             return {name: block[name] for name in ("id", "label", "fold")} | {"codes": bins.encode(block["features"])}

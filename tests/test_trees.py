@@ -10,7 +10,9 @@ from fitloom.operators.trees.adaboost import AdaBoost
 from fitloom.operators.trees.boosting import GradientBoosting
 from fitloom.operators.trees.forest import Forest, forest_scores
 from fitloom.operators.trees.single import DecisionTree
+from fitloom.operators.trees.stored import StoredForest
 from fitloom.operators.validation.examples import TEST
+from fitloom.runtime import local_table
 from tests.support import examples_of, frame, logistic
 
 
@@ -140,12 +142,31 @@ def test_gradient_boosting_equals_growing_tree_after_tree(spark, data, max_grid)
     for _ in range(12):
         p = logistic(margins)
         margins += 0.1 * tree(np.ones(360, bool), p - labels, p * (1 - p), 2)
-    model = GradientBoosting(rounds=12, depth=2, overlap=False, max_grid=max_grid).fit(examples_of(spark, *data))[TEST]
+    model = GradientBoosting(rounds=12, depth=2, max_grid=max_grid).fit(examples_of(spark, *data))[TEST]
     assert_allclose(model.probability(features), logistic(margins), atol=1e-4)
 
 
-def test_overlapping_trees_fit_about_as_well(spark, data):
-    def loss(learner):
-        return -np.log(1 - np.abs(data[1] - learner.fit(examples_of(spark, *data))[TEST].probability(data[0]))).mean()
+def test_a_rare_mark_for_missing_values_can_be_split_off(spark):
+    features = np.random.default_rng(0).normal(50, 10, (6_000, 2))
+    features[:30, 0] = -999
+    model = GradientBoosting(rounds=40).fit(examples_of(spark, features, features[:, 0] < 0))[TEST]
+    assert (model.probability(features) > 0.5).tolist() == (features[:, 0] < 0).tolist()
 
-    assert loss(GradientBoosting(rounds=30, max_grid=0)) <= 1.02 * loss(GradientBoosting(rounds=30, overlap=False))
+
+def test_an_unpruned_tree_has_every_threshold_and_any_depth(spark):
+    features, labels = np.arange(300.0)[:, None], np.arange(300) % 2
+    examples = examples_of(spark, features, labels)
+    tree = StoredForest.fit(Forest.single_tree(), examples)
+    assert tree.nodes.agg({"depth": "max"}).first()[0] == 299
+    assert frame(tree.with_probability(examples, "features"), "id").probability.tolist() == labels.tolist()
+
+
+def test_a_stored_forest_scores_another_table_as_the_grown_one_does(spark, folded, tmp_path):
+    StoredForest.fit(FORESTS["random"], folded, local_rows=60).save(str(tmp_path / "forest"))
+    loaded, new_rows = StoredForest.load(spark, str(tmp_path / "forest")), folded.filter(folded.fold == TEST)
+    expected = frame(FORESTS["random"].held_out_scores(folded, [TEST]), "id").probability.tolist()
+    for portion_nodes in (150, 10_000):
+        scored = loaded.with_probability(new_rows.select("id", "features"), "features", portion_nodes)
+        assert frame(scored, "id").probability.tolist() == expected
+    incomplete = local_table(spark, [([1, None, 2, 0],), ([1, np.nan, 2, 0],), (None,)], "features array<double>")
+    assert [row.probability for row in loaded.with_probability(incomplete, "features").collect()] == [None] * 3
