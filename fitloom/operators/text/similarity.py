@@ -31,9 +31,11 @@ from fitloom.runtime import materialize, task_count
 COSINE_DECIMALS = 9
 TILE_ROWS = 1_024
 
+_BANDS = 8
 _BUCKETS = 256
 _STEPS = np.linspace(0, 1, 256, dtype=np.float32) ** 2
 _STRIP_ROWS = 128
+_SPREAD_VALUES = 1 << 20
 _SINGLE_PRECISION_SLACK = 1e-4
 _PAIRS = "id_a bigint, id_b bigint"
 _SIDES = ("_a", "_b")
@@ -84,14 +86,25 @@ def _sketches(hashes: pa.Array, masses: pa.Array) -> pa.Array:
     return pa.array([sketch.tobytes() for sketch in steps], pa.binary())
 
 
-def _in_tiles(postings: DataFrame, tile_rows: int) -> DataFrame:
-    """Give each posting its term's `tile`. A crowded term is cut into parts, with a tile for every two of them."""
-    parts = F.ceil(F.count("*") / tile_rows).cast("int").alias("parts")
-    crowded = materialize(postings.groupBy("hash").agg(parts).filter(F.col("parts") > 1))
-    cut = lookup(postings, crowded, ["hash"]).fillna({"parts": 1})
-    own = F.pmod(F.xxhash64("id"), "parts")
-    tile = F.xxhash64("hash", F.least(own, "other"), F.greatest(own, "other")).alias("tile")
-    return cut.withColumn("other", F.explode(indexes(F.col("parts")))).select(tile, "id", "ahead", "sketch")
+def _in_tiles(postings: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """Give each posting its term's `tile`.
+
+    A crowded term is cut into bands by `ahead`, and these into parts. Two parts get a tile only if their longest
+    remainders can reach the threshold together, and a posting joins only the tiles in which it can.
+    """
+    banded = postings.withColumn("band", F.floor(F.col("ahead") * _BANDS))
+    bands = banded.groupBy("hash", "band").agg(F.count("*").alias("rows"), F.max("ahead").alias("top"))
+    cut = F.struct("band", F.struct(F.ceil(F.col("rows") / tile_rows).cast("int").alias("parts"), "top"))
+    cuts = F.map_from_entries(F.collect_list(cut))
+    terms = bands.groupBy("hash").agg(F.sum("rows").alias("rows"), cuts.alias("cuts"))
+    placed = lookup(banded, materialize(terms.filter(F.col("rows") > tile_rows)), ["hash"], frequency="rows")
+
+    own = F.array("band", F.pmod(F.xxhash64("id"), F.col("cuts")[F.col("band")]["parts"]))
+    met = placed.select("hash", "id", "ahead", "sketch", own.alias("own"), F.explode_outer("cuts").alias("band", "cut"))
+    can_reach = F.col("ahead") * F.coalesce("cut.top", F.lit(1.0)) >= threshold**2
+    parts = met.filter(can_reach).withColumn("part", F.explode(indexes(F.coalesce("cut.parts", F.lit(1)))))
+    pair = F.when(F.col("band").isNotNull(), F.sort_array(F.array("own", F.array("band", "part"))))
+    return parts.select(F.xxhash64("hash", pair).alias("tile"), "id", "ahead", "sketch")
 
 
 def _candidates(postings: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
@@ -113,7 +126,7 @@ def _candidates(postings: DataFrame, threshold: float, tile_rows: int) -> DataFr
     # Most tiles are tiny, so a call takes a whole lot of them.
     count = postings.count()
     tasks = task_count(postings.sparkSession, count, tile_rows, 500 * tile_rows)
-    lots = _in_tiles(postings, tile_rows).withColumn("lot", F.pmod("tile", F.lit(count // tile_rows + 1)))
+    lots = _in_tiles(postings, threshold, tile_rows).withColumn("lot", F.pmod("tile", F.lit(count // tile_rows + 1)))
     return lots.repartition(tasks, "lot").groupBy("lot").applyInArrow(sift, _PAIRS).distinct()
 
 
@@ -150,19 +163,27 @@ def _with_cosine(pairs: DataFrame, documents: DataFrame, tile_pairs: int) -> Dat
 
 
 def _cosines(pairs: Block, bags: pa.Table) -> np.ndarray:
-    """Spread each first document over the tile's vocabulary, and read its partners' terms off that."""
+    """Spread some first documents at a time over the tile's vocabulary, and read their partners' terms off that."""
     terms = pc.list_flatten(bags["term"]).combine_chunks().dictionary_encode()
-    ends = np.cumsum(to_numpy(pc.list_value_length(bags["term"])))[:-1]
-    columns = np.split(to_numpy(terms.indices).astype(np.intp), ends)
-    counts = np.split(to_numpy(pc.list_flatten(bags["term_count"])).astype(np.float64), ends)
+    columns, counts = to_numpy(terms.indices), to_numpy(pc.list_flatten(bags["term_count"])).astype(np.float64)
+    sizes, width = to_numpy(pc.list_value_length(bags["term"])), len(terms.dictionary)
+    starts = np.cumsum(sizes) - sizes
     firsts, seconds = (np.searchsorted(to_numpy(bags["id"]), pairs[f"id{side}"]) for side in _SIDES)
 
-    spread, products = np.zeros(len(terms.dictionary)), []
-    for first, partners in itertools.groupby(zip(firsts, seconds, strict=True), key=lambda pair: pair[0]):
-        spread[columns[first]] = counts[first]
-        products += [spread[columns[second]] @ counts[second] for _, second in partners]
-        spread[columns[first]] = 0
-    squares = np.array([row @ row for row in counts])
+    def entries(rows: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows' cells in the given slots, their counts, and where each row begins among them."""
+        begins = np.cumsum(sizes[rows]) - sizes[rows]
+        places = np.arange(sizes[rows].sum()) + (starts[rows] - begins).repeat(sizes[rows])
+        return slots.repeat(sizes[rows]) * width + columns[places], counts[places], begins
+
+    work = np.cumsum(sizes[seconds] + width * (np.diff(firsts, prepend=-1) > 0)) // _SPREAD_VALUES
+    products = np.zeros(len(firsts))
+    for chunk in np.split(np.arange(len(firsts)), np.flatnonzero(np.diff(work)) + 1):
+        spread_rows, slots = np.unique(firsts[chunk], return_inverse=True)
+        spread = np.bincount(*entries(spread_rows, np.arange(len(spread_rows)))[:2], len(spread_rows) * width)
+        cells, values, begins = entries(seconds[chunk], slots)
+        products[chunk] = np.add.reduceat(spread[cells] * values, begins)
+    squares = np.add.reduceat(counts**2, starts)
     return products / np.sqrt(squares[firsts] * squares[seconds])
 
 
