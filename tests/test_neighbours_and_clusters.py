@@ -7,7 +7,8 @@ import pytest
 from numpy.testing import assert_allclose
 
 from fitloom.operators.cluster.kmeans import fit_kmeans
-from fitloom.operators.cluster.ward import WardModel, ward_merges, ward_tree
+from fitloom.operators.cluster.ward import WardModel, ward_merges
+from fitloom.operators.cluster.ward_tree import ward_tree
 from fitloom.operators.linalg.blocks import Blocks
 from fitloom.operators.neighbours.cells import CentreCells
 from fitloom.operators.neighbours.search import Exclude, nearest_neighbours
@@ -42,9 +43,9 @@ def test_exact_search(spark, features, exclude):
     assert found.neighbour_id.tolist() == true_neighbours(features, excluded, 4).tolist()
 
 
-@pytest.mark.parametrize("sample_values", [200, 10_000], ids=["random pivots", "planned centres"])
-def test_approximate_search(spark, features, monkeypatch, sample_values):
-    monkeypatch.setattr("fitloom.operators.neighbours.cells.MAX_SAMPLE_VALUES", sample_values)
+@pytest.mark.parametrize("sent_pivots", [10, 1_000], ids=["two levels", "one level"])
+def test_approximate_search(spark, features, monkeypatch, sent_pivots):
+    monkeypatch.setattr("fitloom.operators.neighbours.search.MAX_SENT_PIVOTS", sent_pivots)
     points = examples_of(spark, features)
     found = frame(nearest_neighbours(points, points, 4, Exclude.SELF, exact=False, cell_points=10), "id", "rank")
     assert np.mean(found.neighbour_id == true_neighbours(features, np.eye(450, dtype=bool), 4)) >= 0.98
@@ -95,11 +96,17 @@ def test_cophenetic_correlation_counts_every_pair_of_points(spark):
     assert model.cophenetic_correlation() == pytest.approx(expected)
 
 
-def test_ward_tree_over_several_levels_recovers_separate_groups(spark):
+def test_ward_tree_with_many_copies_recovers_separate_groups(spark):
     rng = np.random.default_rng(0)
     points = np.vstack([rng.normal(0, 1, (90, 2)), rng.normal(30, 1, (60, 2)), np.full((100, 2), 200)])
-    tree = frame(ward_tree(examples_of(spark, points), max_group=24), "merge_no")
+    tree = frame(ward_tree(examples_of(spark, points), block_rows=100), "merge_no")
     assert sorted([*tree.left_id.dropna(), *tree.right_id.dropna()]) == list(range(250))
     assert (tree[["left_merge_no", "right_merge_no"]].fillna(-1).max(axis=1) < tree.merge_no).all()
     assert tree["size"].tolist()[-2:] == [150, 250]
     assert np.sum(tree.height < 1e-4) == 99
+
+
+def test_ward_tree_of_many_unclustered_points_is_exact(spark):
+    points = np.random.default_rng(0).normal(size=(2_100, 6))
+    tree = frame(ward_tree(examples_of(spark, points), top_clusters=200), "merge_no")
+    assert_allclose(tree[["height", "size"]], [merge[2:] for merge in ward_merges(points, np.ones(len(points)))])
