@@ -42,9 +42,9 @@ class Decontaminator:
     """The settings of a search.
 
     A document leaks an item if a stretch of it, at most twice the item's length, has `paraphrase_ratio` of the item's
-    words in order; or `answered_ratio` of them and the answer nearby; or `quoted_words` of them in a row. Only stretches
-    around a passage with at least `min_cosine` are examined. The space has up to `rank` axes, fitted on the items and on
-    at most `sample_documents` documents; term weights come from all documents, and all are searched.
+    words in order; or `answered_ratio` of them and the answer nearby; or `quoted_words` of them in a row. Stretches
+    are examined around each passage with at least `min_cosine`. The space has up to `rank` axes, fitted on the items
+    and on at most `sample_documents` documents; term weights come from all documents, and all are searched.
     """
 
     rank: int = 128

@@ -3,7 +3,7 @@
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end mark per document. A state emits
 a *symbol*, and the symbol emits the token. Each frequent token is a symbol of its own. A rarer token belongs to the
 symbol of its ending, within which its probability is proportional to its count plus one. So what goes out to the tasks
-has a fixed size, while every token of the corpus has its own probability, from a table of counts that stays distributed.
+has a fixed size, while every token of the corpus has its own probability, from a distributed table of counts.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from fitloom.llm.markov import Counts, HiddenMarkov
 from fitloom.llm.runs import offsets_of, to_lists
 from fitloom.llm.texts import blank_separated, chunks, hash_strings, to_binaries
 from fitloom.operators.frames.joins import lookup
-from fitloom.operators.linalg.blocks import Block, reduce_rows, to_numpy
+from fitloom.operators.linalg.blocks import Block, reduce_rows
 from fitloom.runtime import materialize, spread
 
 MAX_FREQUENT_BYTES = 64

@@ -87,7 +87,8 @@ class LatentSpace:
                 squares = ((terms[:, :, None] == terms[:, None, :]).sum(axis=2) * weights**2).sum(axis=1)
                 weights /= np.sqrt(squares).clip(1e-30)[:, None]
                 widths = np.full(len(terms), 2 * STRIDE)
-                yield pa.record_batch([to_lists(part.ravel(), widths) for part in (terms, weights)], ["terms", "weights"])
+                lists = [to_lists(part.ravel(), widths) for part in (terms, weights)]
+                yield pa.record_batch(lists, ["terms", "weights"])
 
         tasks = task_count(corpus.sparkSession, examples.count(), 100, 10_000)
         matrix = materialize(examples.repartition(tasks).mapInArrow(cut, "terms array<bigint>, weights array<double>"))

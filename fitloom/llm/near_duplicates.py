@@ -167,7 +167,7 @@ def _links_in_tiles(rows: pa.Table, test: SimilarityTest) -> Iterator[tuple[int,
 
 
 def _pairs_by_distance(tiles: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row pairs within tiles in bounded steps, the closest first: few steps connect a group, and the rest is skipped."""
+    """Row pairs within tiles in bounded steps, closest first: few steps connect a group, and the rest is skipped."""
     starts, sizes = runs_of(changes(tiles))
     rows = np.arange(len(tiles))
     rows_after, done = np.repeat(starts + sizes, sizes) - rows - 1, 0

@@ -128,11 +128,11 @@ class SecretScanner:
         is nothing to tell false alarms by, and every candidate counts as a secret.
         """
         if len(dictionary) > MAX_DICTIONARY_WORDS:
-            raise ValueError(f"The dictionary is part of the query plan, so it has {MAX_DICTIONARY_WORDS} words at most.")
+            raise ValueError(f"The dictionary is part of the query plan; {MAX_DICTIONARY_WORDS} words are the limit.")
         names = ["candidate", "before", "after", "path", "is_secret"]
         sample = bounded_sample(findings.select(names).dropna(subset=["candidate", "is_secret"]), max_rows, *names)
         vector = array_to_vector(_vector(F.struct(*names), F.col("path"), dictionary))
-        examples = materialize(sample.select(vector.alias("features"), F.col("is_secret").cast("double").alias("label")))
+        examples = materialize(sample.select(vector, F.col("is_secret").cast("double")).toDF("features", "label"))
         if examples.isEmpty():
             return cls(dictionary, [(0, 1.0, 0, 0)], [0], 1)
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=0).fit(examples)

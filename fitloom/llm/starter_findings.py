@@ -30,7 +30,7 @@ _ASSIGNMENTS = ('{} = "|"', "{} = '|'", "{}=|", "{} = |", "{}: |", '"{}": "|",')
 _SETTINGS_PATHS = (".env", "config/production.yaml", "app/settings.py", "deploy/run.sh")
 _SAMPLE_PATHS = ("tests/test_login.py", "docs/setup.md", "README.md", "package-lock.json")
 _OTHER_PATHS = ("src/client.js", "crawl/news", "forum", "web", None)
-_PLACEHOLDERS = ("YOUR_API_KEY_HERE", "changeme", "<your-token>", "${SECRET_KEY}", "example-key-0000", "x" * 32, "0" * 40)
+_PLACEHOLDERS = [*"YOUR_API_KEY_HERE changeme <your-token> ${SECRET_KEY} example-key-0000".split(), "x" * 32, "0" * 40]
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
 

@@ -32,7 +32,8 @@ def edited(original, edits, seed):
 
 def documents_of(spark, rows, schema=DOCUMENTS, clashing=()):
     """A table of the rows in three partitions, with further columns of the given names that must not matter."""
-    return local_table(spark, rows, schema).selectExpr("*", *[f"'other' AS `{name}`" for name in clashing]).repartition(3)
+    further = [f"'other' AS `{name}`" for name in clashing]
+    return local_table(spark, rows, schema).selectExpr("*", *further).repartition(3)
 
 
 def sorted_rows(rows):

@@ -41,7 +41,7 @@ def test_randomised_svd_finds_the_leading_axes(spark):
 def test_paraphrases_are_recalled_in_blocks_and_clean_documents_are_left(spark):
     items = [words(15 + number % 45, number) for number in range(300)]
     changed = [edited(item, len(item) // 4, number) for number, item in enumerate(items)]
-    rows = [(number, f"{prose(number, -number)} {text} {prose(40, 1_000 + number)}") for number, text in enumerate(changed)]
+    rows = [(n, f"{prose(n, 3_000 + n)} {text} {prose(40, 1_000 + n)}") for n, text in enumerate(changed)]
     rows += [(1_000 + number, prose(300, 2_000 + number)) for number in range(200)]
     rows += [(2_000 + number, " ".join(random.Random(0).sample(item, 40))) for number, item in enumerate(items[30:40])]
     benchmark = local_table(spark, [(number, " ".join(item), None) for number, item in enumerate(items)], ITEMS)
@@ -81,6 +81,7 @@ def test_job_flags_the_documents_that_share_thirteen_words_with_an_item(spark, d
         return {tuple(tokens[at : at + 13]) for at in range(len(tokens) - 12)}
 
     known = set().union(*map(runs, read_pandas(data_dir, "benchmark").text))
-    expected = [not known.isdisjoint(runs(text)) for text in read_pandas(data_dir, "documents").sort_values("doc_id").text]
+    texts = read_pandas(data_dir, "documents").sort_values("doc_id").text
+    expected = [not known.isdisjoint(runs(text)) for text in texts]
     assert any(expected)
     assert frame(contaminated_documents(spark, data_dir), "doc_id").contaminated.tolist() == expected

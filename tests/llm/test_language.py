@@ -30,7 +30,7 @@ def model(spark):
 def test_both_scripts_of_a_language_are_recognised_and_an_unknown_language_is_rejected(spark, model):
     found = classify(spark, model, [prose(120, 1_000, kind) for kind in ("aa", "cc", "bb", "dd")] + ["ελληνικά " * 9])
     assert model.languages == ["first", "second"]
-    assert [(row.lang_pred, row.score > 0.85) for row in found[:3]] == [("first", True), ("first", True), ("second", True)]
+    assert [row.lang_pred for row in found if row.score > 0.85] == ["first", "first", "second"]
     assert [row.rejected for row in found] == [False, False, False, True, True]
     assert {row.lang_pred for row in found} <= set(model.languages)
 

@@ -64,7 +64,8 @@ def test_awkward_rows_get_the_exact_likelihood(spark, frequent):
         base = np.log10((seen + 1) / (counts.total() + len(counts) + 1)).sum()
         score = log_forward(model.chain, symbols) + np.log10((seen + 1) / masses[symbols]).sum()
         expected.append((doc_id, len(tokens), np.count_nonzero(seen), base, score))
-    found, expected = (np.array(sorted(side, key=lambda row: (row[0] or -1, row[1])), float) for side in (found, expected))
+    in_order = (sorted(side, key=lambda row: (row[0] or -1, row[1])) for side in (found, expected))
+    found, expected = (np.array(side, float) for side in in_order)
     np.testing.assert_allclose(found, expected, rtol=1e-9)
     assert model.history == sorted(model.history)
     np.testing.assert_allclose(model.chain.emissions.sum(axis=0), 1)

@@ -84,7 +84,7 @@ def test_awkward_rows(spark, model, library):
 
 def test_decoding_odd_ids(spark, model, library):
     word = library.encode("word")
-    rows = [(0, None), (1, []), (2, [1, *word, 2]), (3, [*word, 0, None, -1, 10**6]), (4, [library.piece_to_id("<0xFF>")])]
+    rows = enumerate([None, [], [1, *word, 2], [*word, 0, None, -1, 10**6], [library.piece_to_id("<0xFF>")]])
     decoded = local_table(spark, rows, "id int, ids array<int>").select("id", model.decode("ids")).collect()
     assert [text for _, text in sorted(decoded)] == [None, "", "word", "word" + " ⁇ " * 4, "�"]
 

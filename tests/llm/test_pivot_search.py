@@ -54,7 +54,8 @@ def test_bounds_hold_and_spare_most_of_the_work_on_clustered_vectors():
 def test_quantising_floors_and_refuses_what_is_not_finite(spark):
     vectors = [[0.5, -0.0001, 0.0], [], None, [1.0, None], [math.nan], [-math.inf], [1e30]]
     table = spark.createDataFrame(list(enumerate(vectors)), "id int, vector array<float>")
-    assert [row[1] for row in sorted(table.select("id", quantize("vector", 1024)).collect())] == [[512, -1, 0], [], *[None] * 5]
+    found = sorted(table.select("id", quantize("vector", 1024)).collect())
+    assert [vector for _, vector in found] == [[512, -1, 0], [], *[None] * 5]
 
 
 def test_job_matches_its_sql(spark, data_dir):

@@ -60,7 +60,8 @@ def awkward_rows():
     texts += [edited(original, 3, seed) for seed in range(30)] + [" ".join(original)] * 10
     ids = random.Random(0).sample(range(-(10**12), 10**12), len(texts))
     twice, nameless = prose(40, 50), prose(40, 51)
-    odd_ids = [(7, twice), (7, twice), (7, f"{twice} more"), (8, twice), (None, nameless), (None, passage), (9, nameless)]
+    odd_ids = [(7, twice), (7, twice), (7, f"{twice} more"), (8, twice)]
+    odd_ids += [(None, nameless), (None, passage), (9, nameless)]
     return [*zip(ids, texts, strict=True), *odd_ids]
 
 

@@ -32,7 +32,8 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, token_type, block
     for name, tokens in files.items():
         (tmp_path / name).write_bytes(np.array(tokens, token_type).tobytes() + b"\1")
     listed = list_files(spark, str(tmp_path))
-    odd = listed.union(listed).union(local_table(spark, [(None, 4), ("file:/nowhere", None)], "path string, length bigint"))
+    with_nulls = local_table(spark, [(None, 4), ("file:/nowhere", None)], "path string, length bigint")
+    odd = listed.union(listed).union(with_nulls)
     counts = count_tokens(odd.selectExpr("*", "0 AS block", "0 AS start"), END, token_type, block_tokens).collect()
     expected = [row for name, tokens in files.items() for row in brute_force(name, tokens)]
     assert sorted_rows((row.path.rpartition("/")[2], *row[1:]) for row in counts) == sorted_rows(expected)

@@ -28,7 +28,8 @@ def test_files_follow_the_format_and_the_dictionary_pays(spark, tmp_path):
         assert (magic, 8 + size + sum(record.length for record in own)) == (0x184D2A5D, len(content))
         for record in own:
             packed = content[record.offset : record.offset + record.length]
-            plain, frame = zstandard.ZstdDecompressor(dictionary).decompress(packed), zstandard.get_frame_parameters(packed)
+            plain = zstandard.ZstdDecompressor(dictionary).decompress(packed)
+            frame = zstandard.get_frame_parameters(packed)
             assert frame.has_checksum and frame.content_size == len(plain) and frame.dict_id == dictionary.dict_id() > 0
             assert plain.startswith(b"WARC/1.1\r\n") and plain.endswith(b"\r\n\r\n")
             assert b"WARC-Date: 2024-05-06T00:00:00Z\r\n" in plain
