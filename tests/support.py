@@ -1,10 +1,12 @@
 """Reading tables without Spark, and comparing results."""
 
+import json
 import math
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,6 +31,21 @@ def write_table(data_dir, name, schema, rows, part=None):
     return str(data_dir)
 
 
+def write_columns(data_dir, name, sample_dir, columns):
+    """Write a table with the schema of its namesake in `sample_dir`, from some of its columns. The others are null."""
+    rows = [dict(zip(columns, values, strict=True)) for values in zip(*columns.values(), strict=True)]
+    schema = pa.schema([field.with_nullable(True) for field in pq.read_schema(f"{sample_dir}/{name}.parquet")])
+    pq.write_table(pa.Table.from_pylist(rows, schema), f"{data_dir}/{name}.parquet")
+
+
+def read_report(folder, name):
+    """A job's report as a pandas table, or its figures as a dictionary."""
+    if Path(folder, f"{name}.json").exists():
+        return json.loads(Path(folder, f"{name}.json").read_text())
+    lines = (line for part in Path(folder, name).glob("part-*") for line in part.read_text().splitlines())
+    return pd.DataFrame(map(json.loads, lines))
+
+
 def run_sql(data_dir, sql):
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):

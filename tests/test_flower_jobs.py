@@ -10,7 +10,7 @@ from numpy.testing import assert_allclose
 
 from fitloom.operators.cluster.ward import cut_tree, ward_merges
 from fitloom.plans import flower_clusters, flowers, species
-from tests.support import frame, logistic, pairwise_squares, read_pandas, standardized, with_ones
+from tests.support import frame, logistic, pairwise_squares, read_pandas, read_report, standardized, with_ones
 
 MEASURES, PETALS = list(flowers.MEASURES), list(flowers.PETALS)
 
@@ -182,7 +182,7 @@ def assert_named_after_majority(data_dir, found):
         assert set(found.matched_species[found.cluster == cluster]) == {commonest(names)[0]}
 
 
-def test_kmeans_is_as_good_as_many_restarts(spark, data_dir, points):
+def test_kmeans_is_as_good_as_many_restarts(spark, data_dir, points, tmp_path):
     def lloyd(seed):
         centres = np.random.default_rng(seed).choice(points, 3, replace=False)
         for _ in range(30):
@@ -190,12 +190,17 @@ def test_kmeans_is_as_good_as_many_restarts(spark, data_dir, points):
             centres = pd.DataFrame(points).groupby(clusters).mean().to_numpy()
         return squared_error(points, clusters)
 
-    found = frame(flower_clusters.flower_kmeans(spark, data_dir), "flower_id")
+    found = frame(flower_clusters.flower_kmeans(spark, data_dir, str(tmp_path)), "flower_id")
     distances = np.sqrt(pairwise_squares(points, pd.DataFrame(points).groupby(found.cluster).mean().to_numpy()))
     assert_allclose(found.distance, distances[np.arange(len(points)), found.cluster])
     assert np.mean(distances.argmin(axis=1) == found.cluster) >= 0.999
     assert np.sum(found.distance**2) <= 1.001 * min(map(lloyd, range(20)))
     assert_named_after_majority(data_dir, found)
+    centres = read_report(tmp_path, "centres")
+    assert_allclose(centres["standardized"], pd.DataFrame(points).groupby(found.cluster).mean())
+    labelled = found.merge(read_pandas(data_dir, "flowers")).dropna(subset="species")
+    accuracy = np.mean(labelled.matched_species == labelled.species)
+    assert read_report(tmp_path, "accuracy").accuracy[0] == pytest.approx(accuracy)
 
 
 def test_elbow(spark, data_dir, points):

@@ -8,7 +8,17 @@ from numpy.testing import assert_allclose
 
 from fitloom.plans import screening_ensembles as ensembles
 from fitloom.plans import screenings, streams
-from tests.support import auc, fit_logistic, frame, logistic, pairwise_squares, read_pandas, standardized, with_ones
+from tests.support import (
+    auc,
+    fit_logistic,
+    frame,
+    logistic,
+    pairwise_squares,
+    read_pandas,
+    read_report,
+    standardized,
+    with_ones,
+)
 
 FEATURES = list(screenings.FEATURES)
 
@@ -28,6 +38,13 @@ def held_out_auc(rows, score):
     return auc(rows.outcome, rows[score])
 
 
+def assert_reported_accuracy(folder, rows, scores):
+    """The report has each model's accuracy on these test rows, and a cross-validated one that is not far from it."""
+    report = read_report(folder, "accuracy").set_index("model")
+    assert report.test_accuracy.to_dict() == pytest.approx(scores.gt(0.5).eq(rows.outcome, axis=0).mean().to_dict())
+    assert_allclose(report.cv_mean, report.test_accuracy, atol=0.08)
+
+
 def test_split_and_folds(spark, data_dir, labelled):
     found = frame(screenings.screening_split_folds(spark, data_dir), "shuffle_index")
     test_rows = math.ceil(3 * len(labelled) / 10)
@@ -41,10 +58,10 @@ def test_split_and_folds(spark, data_dir, labelled):
     assert_allclose(training.stratified_fold, training.groupby("outcome").cumcount() % 5)
 
 
-def test_cross_validation(spark, data_dir, complete):
+def test_cross_validation(spark, data_dir, complete, tmp_path):
     is_test, labels = (complete.patient_id % 10 < 3).to_numpy(), complete.outcome.to_numpy()
     folds = np.where(is_test, -1, complete.groupby([is_test, labels]).cumcount() % 5)
-    found = frame(screenings.screening_cross_validation(spark, data_dir), "fold")
+    found = frame(screenings.screening_cross_validation(spark, data_dir, str(tmp_path)), "fold")
     assert found.fold.tolist() == [-1, 0, 1, 2, 3, 4]
     for row in found.itertuples(index=False):
         fitting, held = ~is_test & (folds != row.fold), folds == row.fold
@@ -55,6 +72,9 @@ def test_cross_validation(spark, data_dir, complete):
         ) / np.sum(labels[held] + (p[held] > 0.5))
         sizes = np.bincount(labels[fitting].astype(int))
         assert_allclose(row[1:], [*sizes, right[fitting].mean(), right[held].mean(), f1, auc(labels[held], p[held])])
+    summary = read_report(tmp_path, "fold_summary")
+    in_folds = found[found.fold >= 0][summary.measure]
+    assert_allclose(summary[["mean", "deviation"]].T, [in_folds.mean(), in_folds.std(ddof=0)])
 
 
 def test_optimal_cutoff(spark, data_dir, complete):
@@ -135,7 +155,6 @@ def test_perceptron(spark, data_dir, complete):
     [
         (screenings.screening_mlp, 0.75),
         (ensembles.screening_gradient_boosting, 0.67),
-        (ensembles.stacked_ensemble, 0.75),
     ],
 )
 def test_probabilities_rank_held_out_patients(spark, data_dir, job, least_auc):
@@ -161,11 +180,13 @@ def test_early_stopping(spark, data_dir):
     assert found.test_accuracy[best] >= 0.7
 
 
-def test_ensembles_beat_a_single_tree(spark, data_dir, complete):
-    found = frame(ensembles.bagged_tree_ensembles(spark, data_dir), "model", "patient_id")
+def test_ensembles_beat_a_single_tree(spark, data_dir, complete, tmp_path):
+    found = frame(ensembles.bagged_tree_ensembles(spark, data_dir, str(tmp_path)), "model", "patient_id")
     assert found.patient_id.tolist() == complete.patient_id[complete.patient_id % 10 < 2].tolist() * 4
     areas = {model: held_out_auc(rows, "probability") for model, rows in found.groupby("model")}
     assert areas.pop("tree") < 0.75 <= min(areas.values())
+    scores = found.pivot(index="patient_id", columns="model", values="probability")
+    assert_reported_accuracy(tmp_path, found.groupby("patient_id").first(), scores)
 
 
 def test_feature_importance(spark, data_dir):
@@ -181,12 +202,34 @@ def test_benchmark(spark, data_dir, complete):
     assert found.cv_mean.max() >= 0.8
 
 
-def test_voting(spark, data_dir):
-    found = frame(ensembles.voting_ensemble(spark, data_dir), "patient_id")
+def test_voting(spark, data_dir, tmp_path):
+    found = frame(ensembles.voting_ensemble(spark, data_dir, str(tmp_path)), "patient_id")
     bases = found[["p_logistic", "p_forest", "p_boosting"]]
     assert_allclose(found.p_soft, bases.mean(axis=1))
     assert (found.hard_vote == ((bases > 0.5).sum(axis=1) >= 2)).all()
     assert min(held_out_auc(found, name) for name in [*bases, "p_soft"]) >= 0.75
+    assert_reported_accuracy(tmp_path, found, found[[*bases, "hard_vote", "soft_vote"]])
+
+
+def test_stacking(spark, data_dir, tmp_path):
+    found = frame(ensembles.stacked_ensemble(spark, data_dir, str(tmp_path)), "patient_id")
+    assert held_out_auc(found, "probability") >= 0.75
+    assert (found.predicted == (found.probability > 0.5)).all()
+    assert_reported_accuracy(tmp_path, found, found.filter(regex="^p_").assign(meta_model=found.probability))
+
+
+def test_stored_models_score_every_screening_they_were_not_fitted_on(spark, data_dir, complete, tmp_path):
+    found = frame(ensembles.screening_saved_forest(spark, data_dir, str(tmp_path)), "model", "patient_id")
+    everyone = read_pandas(data_dir, "screenings").sort_values("patient_id")
+    new = everyone[~everyone.patient_id.isin(complete.patient_id[complete.patient_id % 10 >= 2])]
+    assert found.patient_id.tolist() == new.patient_id.tolist() * 2
+    assert found.predicted.notna().tolist() == np.isfinite(new[FEATURES]).all(axis=1).tolist() * 2
+    areas = {model: held_out_auc(rows, "probability") for model, rows in found.dropna().groupby("model")}
+    assert areas["tree"] >= 0.58 and areas["random_forest"] >= 0.75
+
+    other_table = spark.createDataFrame(new[["patient_id", *FEATURES]])
+    again = frame(ensembles.score_screenings(other_table, str(tmp_path / "random_forest")), "patient_id")
+    assert_allclose(again.probability, found.probability[found.model == "random_forest"], rtol=0)
 
 
 @pytest.mark.parametrize(

@@ -4,13 +4,12 @@ import math
 from datetime import datetime
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from fitloom.operators.features.chain import Chain
 from fitloom.plans.catalog import all_jobs
 from fitloom.runtime import local_table
+from tests.support import read_report, write_columns
 
 MORNING, NOON = datetime(2024, 3, 1, 9), datetime(2024, 3, 1, 12)
 
@@ -20,10 +19,7 @@ def run(spark, tiny_dir, tmp_path):
     """Run a job on one table, given as some of its columns. The others are null. Rows come back sorted."""
 
     def run_job(name, table, *arguments, **columns):
-        rows = [dict(zip(columns, values, strict=True)) for values in zip(*columns.values(), strict=True)]
-        schema = pq.read_schema(f"{tiny_dir}/{table}.parquet")
-        lenient = pa.schema([field.with_nullable(True) for field in schema])
-        pq.write_table(pa.Table.from_pylist(rows, lenient), tmp_path / f"{table}.parquet")
+        write_columns(tmp_path, table, tiny_dir, columns)
         return sorted(map(tuple, all_jobs()[name](spark, str(tmp_path), *arguments).collect()), key=repr)
 
     return run_job
@@ -96,3 +92,23 @@ def test_glm_inference_on_two_groups(run):
 
     perfect = {"hours_studied": [0, 0, 1, 1], "test_grade": [5, 5, 9, 9], "passed": [0, 0, 1, 1]}
     assert run("grade_glm_inference", "study_records", record_id=range(4), **perfect) == []
+
+
+def test_reports_of_scaling_sets_sales_and_labels(run, tmp_path):
+    out = str(tmp_path / "out")
+    run("flower_scaling", "flowers", out, flower_id=[1, 2], petal_length=[2, 6], petal_width=[1, 1])
+    scaling = read_report(out, "scaling")
+    stages = {"before": [4, 2, 2, 6], "standardized": [0, 1, -1, 1], "min_max": [0.5, 0.5, 0, 1]}
+    assert {stage: [values[0] for values in scaling[stage].values()] for stage in stages} == stages
+
+    rosters = {"record_id": range(3), "student_id": [1, 1, 2], "term": ["spring", "autumn", "autumn"]}
+    run("roster_set_operations", "study_records", out, **rosters)
+    relations = read_report(out, "set_relations").iloc[0]
+    assert relations[["is_disjoint", "is_subset", "is_superset"]].tolist() == [False, True, False]
+
+    sales = {"series_id": [1] * 3, "sales_month": ["2020-01", "2020-02", "later"], "units": [1, 0, 1]}
+    run("sales_series_prepare", "monthly_sales", out, reported_at=[NOON] * 3, **sales)
+    assert read_report(out, "validation") == {"used": 1, "invalid_month": 1, "replaced_or_not_positive": 1}
+
+    run("screening_split_folds", "screenings", out, patient_id=range(10), outcome=[1] * 10)
+    assert read_report(out, "classes_by_split").set_index("split").row_count.to_dict() == {"train": 7, "test": 3}
