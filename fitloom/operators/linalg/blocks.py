@@ -92,6 +92,8 @@ def meet_in_tiles(
 
     The number of tasks is explicit because the work is heavy for its bytes, which is all that Spark would go by.
     """
+    if left.select(*tile).dtypes != right.select(*tile).dtypes:
+        raise TypeError("Tile keys of different types would be hashed to different tasks.")
     # Fresh column identities let both sides stem from the same table.
     right = right.select(*[F.col(name).alias(name) for name in right.columns])
     left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in (left, right))
