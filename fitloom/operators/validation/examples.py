@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.base import ColumnLike, column
+from fitloom.functions.scalars import ladder
 from fitloom.operators.frames.ordering import with_position
 from fitloom.operators.frames.rows import shuffled
 from fitloom.operators.linalg.blocks import Block
-from fitloom.runtime import materialize
+from fitloom.runtime import collect_bounded
 
 TEST = -1
 FOLDS = 5
+MAX_CLASSES = 1_000
 EVERY_HOLDOUT = (*range(FOLDS), TEST)
 EXAMPLE_COLUMNS = ("id", "features", "label", "fold")
 
@@ -80,10 +82,12 @@ def with_folds(
     examples: DataFrame, folds: int = FOLDS, stratified: bool = True, order: Sequence[ColumnLike] = ("id",)
 ) -> DataFrame:
     """Deal the training rows out to the folds in turn; if `stratified`, class by class, which keeps class shares."""
-    by = ["_is_training", "label"] if stratified else ["_is_training"]
-    numbered = with_position(examples.withColumn("_is_training", is_training()), order, by, name="_turn")
-    fold = F.when(is_training(), F.col("_turn") % folds).otherwise(TEST).cast("int")
-    return materialize(numbered.withColumn("fold", fold).select(*examples.columns))
+    deck = F.when(is_training(), F.struct("label") if stratified else F.struct(F.lit(0)))
+    numbered = with_position(examples.withColumn("_deck", deck), ["_deck", *order], name="_turn")
+    firsts = numbered.groupBy("_deck").agg(F.min("_turn"))
+    first = ladder("_turn", {turn: turn for _, turn in collect_bounded(firsts, MAX_CLASSES, "classes")}, below=0)
+    fold = F.when(is_training(), (F.col("_turn") - first) % folds).otherwise(TEST).cast("int")
+    return numbered.withColumn("fold", fold).select(*examples.columns)
 
 
 def with_random_split(df: DataFrame, key: str, test_share: float, seed: int) -> DataFrame:

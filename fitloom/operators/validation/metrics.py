@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from fitloom.functions.base import ColumnLike, column
 from fitloom.functions.scalars import safe_divide
 from fitloom.operators.frames.ordering import with_running_sums
-from fitloom.runtime import materialize
+from fitloom.runtime import collect_bounded, local_table
+
+MAX_CONFUSION_CELLS = 1 << 20
 
 _CLASS_SCORES = ("precision", "recall", "f1")
 
@@ -83,7 +85,9 @@ def classification_reports(
     df: DataFrame, actual: ColumnLike, predicted: ColumnLike, by: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
     """Accuracy, confusion matrix and class report by name, from a single pass over the rows."""
-    confusion = materialize(confusion_matrix(df, actual, predicted, by))
+    counts = confusion_matrix(df, actual, predicted, by)
+    cells = collect_bounded(counts, MAX_CONFUSION_CELLS, "pairs of classes")
+    confusion = local_table(df.sparkSession, cells, counts.schema).coalesce(1)
     return {
         "accuracy": accuracy(confusion, by), "confusion_matrix": confusion, "class_report": class_report(confusion, by)
     }
