@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fitloom.functions.parsing import parse_month
+from fitloom.functions.scalars import safe_log
 
 PERIOD = 12
 
@@ -32,7 +33,7 @@ def monthly_values(reports: DataFrame) -> DataFrame:
 
 def log_values(monthly: DataFrame) -> DataFrame:
     """The months with positive units, and their `log_units`."""
-    return monthly.filter(F.col("units") > 0).withColumn("log_units", F.log("units"))
+    return monthly.filter(F.col("units") > 0).withColumn("log_units", safe_log("units"))
 
 
 def with_steps(logs: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from fitloom.functions import scalars
 from fitloom.functions.parsing import parse_date
 from fitloom.operators.frames import missing, sets
+from fitloom.operators.frames.columns import cast_columns, clean_names
 from fitloom.operators.frames.grouping import aggregate_groupings, pivot_table
 from fitloom.operators.frames.joins import drop_matching, keep_matching, merge, side_by_side
-from fitloom.operators.frames.ordering import cumulative_sums
-from fitloom.operators.frames.rows import duplicate_flags
+from fitloom.operators.frames.ordering import cumulative_sums, with_difference, with_rolling_mean
+from fitloom.operators.frames.rows import drop_duplicates, duplicate_flags
 from fitloom.operators.stats.charts import bar_shares
 from fitloom.plans.catalog import job
 from fitloom.runtime import materialize
@@ -176,6 +177,20 @@ def study_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_state.select("record_id", "hours_total", "grade_total", "state_grade_total")
 
 
+@job
+def state_grade_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the records, then follow each state's grades by test date: the latest change and the mean of twenty.
+
+    Of records that differ only in their id, the first counts. Those without a state, a grade or a valid date do not.
+    """
+    records = drop_duplicates(clean_names(_records(spark, data_dir)), "record_id")
+    dated = records.select("record_id", "home_state", parse_date("tested_on").alias("test_date"), "test_grade")
+    usable = missing.drop_incomplete(cast_columns(dated, {"test_grade": "bigint"}))
+    in_time = {"order": ["test_date", "record_id"], "by": ["home_state"]}
+    changing = with_difference(usable, "test_grade", "grade_change", **in_time)
+    return with_rolling_mean(changing, "test_grade", "recent_mean", 20, **in_time)
+
+
 @job
 def state_share_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per state and term, with the shares and offsets that bar and pie charts need."""

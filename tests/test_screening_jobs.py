@@ -202,6 +202,12 @@ def test_benchmark(spark, data_dir, complete):
     assert found.cv_mean.max() >= 0.8
 
 
+def test_a_fitted_pipeline_is_cross_validated_like_any_model(spark, data_dir, complete):
+    found = frame(ensembles.screening_interaction_check(spark, data_dir), "model")
+    assert found.test_count.tolist() == [np.sum(complete.patient_id % 10 < 3)] * 2
+    assert found[["cv_mean", "test_auc"]].gt(0.75).all(axis=None) and found.test_auc.is_unique
+
+
 def test_voting(spark, data_dir, tmp_path):
     found = frame(ensembles.voting_ensemble(spark, data_dir, str(tmp_path)), "patient_id")
     bases = found[["p_logistic", "p_forest", "p_boosting"]]

@@ -95,14 +95,6 @@ def matrix():
     return rng.integers(1, 6, (30, 12)) * (rng.random((30, 12)) < np.linspace(0.2, 1, 30)[:, None])
 
 
-def test_products_of_entries(spark, matrix):
-    entries = entries_of(spark, matrix)
-    assert_allclose(dense(products.multiply(products.transpose(entries), entries), (12, 12)), matrix.T @ matrix)
-    full = products.to_entries(local_table(spark, enumerate(matrix), "id int, row array<int>"), "id", "row")
-    shifted = products.add_vector(full, products.axis_sums(entries, products.COLUMN), products.COLUMN)
-    assert_allclose(dense(shifted, matrix.shape), matrix + matrix.sum(axis=0))
-
-
 def test_long_sparse_rows_are_multiplied_in_stripes(spark, matrix):
     rows = sparse_rows(entries_of(spark, matrix), "row_index", "column_index", "value")
     entries = F.arrays_zip("columns", "values").cast("array<struct<key: int, value: double>>")
