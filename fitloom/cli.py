@@ -39,9 +39,9 @@ def run_job(spark: SparkSession, job: Job, input_dir: str, output_dir: str) -> D
     return job(spark, input_dir, output_dir) if has_outputs else job(spark, input_dir)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Parse the arguments, run the job and write its result."""
-    jobs = all_jobs() | {job.__name__: job for job in FOLDER_JOBS}
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    """Parse the arguments, run one of the jobs, by default the ready-made ones, and write its result."""
+    jobs = jobs or all_jobs() | {job.__name__: job for job in FOLDER_JOBS}
     options = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("fitloom").setLevel(logging.INFO)
