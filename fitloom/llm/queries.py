@@ -17,7 +17,9 @@ from fitloom.llm.pieces import PieceModel, encode_documents
 from fitloom.llm.pivot_search import PivotIndex, quantize
 from fitloom.llm.repeats import remove_repeats
 from fitloom.llm.starter_findings import starter_scanner
+from fitloom.llm.token_counts import count_tokens
 from fitloom.runtime import scratch_folder, spread
+from fitloom.sources.filesystem import list_files
 from fitloom.sources.tables import read_table
 
 
@@ -57,6 +59,11 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Decontaminator().report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def token_file_counts(spark: SparkSession, folder: str, separator: int = 50_256) -> DataFrame:
+    """The place and length of every document in a folder of flat files of 16-bit token ids."""
+    return count_tokens(list_files(spark, folder), separator)
+
+
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the largest inner product after quantising to 1/1024."""
     embeddings = read_table(spark, data_dir, "embeddings")

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from fitloom.llm.queries import token_file_counts
 from fitloom.llm.token_counts import count_tokens
 from fitloom.runtime import local_table
 from fitloom.sources.filesystem import list_files
@@ -41,4 +42,4 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, token_type, block
 
 def test_no_files(spark, tmp_path):
     (tmp_path / "empty").touch()
-    assert count_tokens(list_files(spark, str(tmp_path)), END).count() == 0
+    assert token_file_counts(spark, str(tmp_path)).count() == 0
