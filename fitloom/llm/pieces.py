@@ -6,7 +6,6 @@ into pieces is the streaming search of `viterbi`, and gives the same ids as that
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 from array import array
@@ -16,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.base import ColumnLike
@@ -26,7 +25,7 @@ from fitloom.llm.viterbi import StreamingViterbi, Vocabulary
 from fitloom.runtime import spread
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 19
 MAX_CACHED_LENGTH = 64
 
 # From the SentencePiece model format: the sign for a blank, the text of an unknown id, and protobuf field numbers.
@@ -37,8 +36,8 @@ _UNIGRAM, _BPE = 1, 2
 _USER_DEFINED, _UNUSED = 4, 5
 
 # Ways to cut a text into words, finest first. Where no piece reaches across such a cut, all paths meet there.
-# The first cuts before blanks, around line ends, and between a letter and a full stop or comma.
-_WORD_PATTERNS = (r"(?:▁+|[^\n])[^▁\n.,]*(?:(?<![A-Za-z])[.,][^▁\n.,]*)*|\n", r"▁*[^▁]+|▁+", r"(?s).+")
+# The first cuts before blanks, around line ends, and between a Latin letter and a punctuation mark from ! to /.
+_WORD_PATTERNS = (r"(?:▁++|.)[^▁\n!-/]*+(?:(?<![A-Za-zÀ-ÿ])[!-/][^▁\n!-/]*+)*+|\n", r"▁*[^▁]+|▁+", r"(?s).+")
 
 
 class PieceModel:
@@ -67,13 +66,15 @@ class PieceModel:
         They need not: a model may normalise text, and it reads a literal ▁ as a blank. An empty text has no ids, and
         both fields of a null text are null. Invalid UTF-8 is read as replacement characters.
         """
+        # A Python worker keeps a broadcast value from task to task, and with it what its codec has worked out.
+        worker = SparkSession.active().sparkContext.broadcast({})
 
         def encode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = functools.cache(lambda: Codec(self))
             for texts in (batch[rows] for batch in batches for rows in chunk_slices(batch)):
-                encoded = [None if one is None else codec().encode(one) for one in texts.to_pylist()]
+                codec = worker.value.get("codec") or worker.value.setdefault("codec", Codec(self))
+                encoded = [None if one is None else codec.encode(one) for one in texts.to_pylist()]
                 ids = pa.array(encoded, pa.list_(pa.int32()))
-                is_same = pc.equal(codec().decode(ids), texts.cast(pa.string()))
+                is_same = pc.equal(codec.decode(ids), texts.cast(pa.string()))
                 yield pa.StructArray.from_arrays([ids, is_same], ["ids", "round_trip"])
 
         encoder = F.arrow_udf(encode_all, "ids array<int>, round_trip boolean")

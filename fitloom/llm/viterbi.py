@@ -10,11 +10,38 @@ from __future__ import annotations
 import functools
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any, NamedTuple
 
 UNKNOWN_PENALTY = 10.0
 """How far below the rarest piece SentencePiece scores a character that is no piece."""
 
+MAX_REMEMBERED = 1 << 20
+
+
+class _Memo(dict):
+    """A dictionary that computes a value when it is first asked for."""
+
+    def __init__(self, compute: Callable[[str], Any]) -> None:
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, key: str) -> Any:
+        value = self[key] = self._compute(key)
+        return value
+
+
+class _Window(NamedTuple):
+    """What matters of the text so far: its longest end that begins some piece.
+
+    `endings` has the pieces that end here, longest first, each with minus its length and the pieces it may follow. The
+    last character is always among them, as an unknown one if it is no piece. `after` gives the next window.
+    """
+
+    length: int
+    endings: tuple[tuple[str, int, _Memo], ...]
+    after: _Memo
+
 
 class Vocabulary:
     """The pieces that text can be cut into, and which paths through them count.
@@ -32,19 +59,33 @@ class Vocabulary:
         self.unknown_score = min(self.scores.values()) - UNKNOWN_PENALTY
         self.longest = max(map(len, ids))
         self._beginnings = {piece[:length] for piece in ids for length in range(1, len(piece) + 1)}
-        self.read = functools.lru_cache(1 << 17)(self._read)
-        self.may_follow = functools.lru_cache(1 << 18)(self._may_follow)
+        self._forget()
+
+    def _forget(self) -> None:
+        """Windows and pairs of pieces are worked out on demand, and dropped when they have become too many."""
+        self._remembered, self._windows = 0, _Memo(self._window)
+        self._predecessors = _Memo(lambda right: _Memo(functools.partial(self._may_follow, right=right)))
+        self.start = self._windows[""]
+
+    def _remember(self) -> None:
+        self._remembered += 1
+        if self._remembered > MAX_REMEMBERED:
+            self._forget()
+
+    def _window(self, recent: str) -> _Window:
+        ends = [recent[skip:] for skip in range(len(recent))]
+        endings = tuple((end, -len(end), self._predecessors[end]) for end in ends if len(end) == 1 or end in self.ids)
 
-    def _read(self, recent: str) -> tuple[str, tuple[str, ...]]:
-        """The longest end of `recent` that begins some piece, and the pieces that end it, longest first.
+        def after(character: str) -> _Window:
+            self._remember()
+            longer = (end + character for end in ends)
+            return self._windows[next(filter(self._beginnings.__contains__, longer), character)]
 
-        The last character is always offered, as an unknown one if it is no piece.
-        """
-        ends = [recent[skip:] for skip in range(len(recent)) if recent[skip:] in self._beginnings]
-        return (ends[0] if ends else ""), (*(end for end in ends if len(end) > 1 and end in self.ids), recent[-1])
+        return _Window(len(recent), endings, _Memo(after))
 
     def _may_follow(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces, the best and leftmost pair first, ends in just these two."""
+        self._remember()
         parts, score = list(left + right), self.scores.get
         ranks = [score(first + second, -math.inf) for first, second in itertools.pairwise(parts)]
         while ranks and (best := max(ranks)) > -math.inf:
@@ -71,7 +112,7 @@ class StreamingViterbi:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
-        self._last, self._totals, self._open = [""], [0.0], ""
+        self._last, self._totals, self._window = [""], [0.0], vocabulary.start
 
     @property
     def pending(self) -> int:
@@ -79,12 +120,12 @@ class StreamingViterbi:
         return len(self._last) - 1
 
     def feed(self, text: str) -> list[int]:
-        """Read more text and return the ids that have become certain. Paths are compared once per window's length."""
-        ids, window = [], self._vocabulary.longest
+        """Read more text and return the ids that have become certain. Paths are compared every `longest` steps."""
+        ids, longest = [], self._vocabulary.longest
         extend = self._extend_by_merges if self._vocabulary.is_bpe else self._extend_by_scores
-        for start in range(0, len(text), window):
-            extend(text[start : start + window])
-            if self.pending >= window:
+        for start in range(0, len(text), longest):
+            extend(text[start : start + longest])
+            if len(self._last) > longest:
                 ids += self._commit(self._meeting_point())
         return ids
 
@@ -93,35 +134,39 @@ class StreamingViterbi:
         return self._commit(self.pending)
 
     def _extend_by_merges(self, text: str) -> None:
-        last, read, may_follow = self._last, self._vocabulary.read, self._vocabulary.may_follow
+        last, window = self._last, self._window
         for character in text:
-            self._open, pieces = read(self._open + character)
-            for piece in pieces:
-                if len(piece) == 1 or may_follow(last[-len(piece)], piece):
+            window = window.after[character]
+            for piece, back, may_follow in window.endings:
+                if back == -1 or may_follow[last[back]]:
                     last.append(piece)
                     break
+        self._window = window
 
     def _extend_by_scores(self, text: str) -> None:
         totals, scores, unknown = self._totals, self._vocabulary.scores, self._vocabulary.unknown_score
         for character in text:
-            self._open, pieces = self._vocabulary.read(self._open + character)
-            options = [totals[-len(piece)] + scores.get(piece, unknown) for piece in pieces]
+            self._window = self._window.after[character]
+            options = [totals[back] + scores.get(piece, unknown) for piece, back, _ in self._window.endings]
             totals.append(max(options))
-            self._last.append(pieces[options.index(totals[-1])])
+            self._last.append(self._window.endings[options.index(totals[-1])][0])
 
     def _meeting_point(self) -> int:
         """The latest boundary on all surviving paths: those from which an unfinished piece may still continue."""
-        heads = set(range(self.pending - len(self._open), self.pending + 1))
+        heads = set(range(self.pending - self._window.length, self.pending + 1))
         while len(heads) > 1:
             heads.remove(latest := max(heads))
             heads.add(latest - len(self._last[latest]))
         return heads.pop()
 
     def _commit(self, boundary: int) -> list[int]:
-        backwards, at, known = [], boundary, self._vocabulary.ids
+        backwards, at, last, known = [], boundary, self._last, self._vocabulary.ids
         while at > 0:
-            piece = self._last[at]
-            backwards += [known[piece]] if piece in known else reversed(self._vocabulary.spell(piece))
+            piece = last[at]
             at -= len(piece)
-        del self._last[:boundary], self._totals[:boundary]
+            if piece in known:
+                backwards.append(known[piece])
+            else:
+                backwards += reversed(self._vocabulary.spell(piece))
+        del last[:boundary], self._totals[:boundary]
         return backwards[::-1]
