@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitloom.functions.base import ColumnLike
 from fitloom.functions.text import mentioned
 from fitloom.operators.text.sentiment import score_sentiment
 from fitloom.runtime import materialize
@@ -22,12 +23,12 @@ _SESSIONS = "author_id bigint, session_start timestamp_ntz, last_post_at timesta
 _SCORES = "post_id bigint, fetched_at timestamp_ntz, polarity_score double, sentiment string"
 
 
-def _period(time: str, length: timedelta) -> Column:
+def _period(time: ColumnLike, length: timedelta) -> Column:
     """The number of the period of that length which holds a time, whatever the session's time zone."""
     return F.floor(F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'0001-01-01'"), time) / length.total_seconds())
 
 
-def _week(time: str) -> Column:
+def _week(time: ColumnLike) -> Column:
     return _period(time, timedelta(weeks=1))
 
 
@@ -103,7 +104,8 @@ def track_sessions(posts: DataFrame, gap: timedelta, folder: str, lateness: str
         table.upsert(periods.select(*single.columns), number)
 
     store_batches(fresh, store, folder)
-    return join_sessions(table.read(), gap)
+    stored, may_continue = table.read(), _week(F.col("session_start") - gap) != _week(F.col("last_post_at") + gap)
+    return stored.filter(~may_continue).union(join_sessions(stored.filter(may_continue), gap))
 
 
 def score_arrivals(posts: DataFrame, lexicon: DataFrame, folder: str, lateness: str | None = None) -> DataFrame:
