@@ -12,7 +12,7 @@ from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.llm.secrets import CONTEXT_CHARS, SecretScanner, common_words
+from fitloom.llm.secret_scan import CONTEXT_CHARS, SecretScanner, common_words
 from fitloom.runtime import local_table
 
 # Words of which programs build their names.
