@@ -99,7 +99,7 @@ def test_cophenetic_correlation_counts_every_pair_of_points(spark):
 def test_ward_tree_with_many_copies_recovers_separate_groups(spark):
     rng = np.random.default_rng(0)
     points = np.vstack([rng.normal(0, 1, (90, 2)), rng.normal(30, 1, (60, 2)), np.full((100, 2), 200)])
-    tree = frame(ward_tree(examples_of(spark, points), block_rows=100), "merge_no")
+    tree = frame(ward_tree(examples_of(spark, points), block_rows=100, top_clusters=20), "merge_no")
     assert sorted([*tree.left_id.dropna(), *tree.right_id.dropna()]) == list(range(250))
     assert (tree[["left_merge_no", "right_merge_no"]].fillna(-1).max(axis=1) < tree.merge_no).all()
     assert tree["size"].tolist()[-2:] == [150, 250]
@@ -108,5 +108,5 @@ def test_ward_tree_with_many_copies_recovers_separate_groups(spark):
 
 def test_ward_tree_of_many_unclustered_points_is_exact(spark):
     points = np.random.default_rng(0).normal(size=(2_100, 6))
-    tree = frame(ward_tree(examples_of(spark, points), top_clusters=200), "merge_no")
+    tree = frame(ward_tree(examples_of(spark, points)), "merge_no")
     assert_allclose(tree[["height", "size"]], [merge[2:] for merge in ward_merges(points, np.ones(len(points)))])
