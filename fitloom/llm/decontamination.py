@@ -23,10 +23,10 @@ from fitloom.functions.randomness import random_index
 from fitloom.llm.latent import STRIDE, LatentSpace, Passages, split_words
 from fitloom.llm.runs import changes
 from fitloom.llm.sampling import bounded_sample
-from fitloom.llm.texts import ROW_BYTES, chunks
+from fitloom.llm.texts import ROW_BYTES, chunks, for_tasks
 from fitloom.operators.frames.joins import lookup
 from fitloom.operators.linalg.blocks import batch_writer
-from fitloom.runtime import local_table, materialize, spread
+from fitloom.runtime import local_table, materialize
 
 BLOCK_BYTES = 512 << 10
 CLOSING_WORDS = 3
@@ -73,7 +73,7 @@ class Decontaminator:
         found = [local_table(documents.sparkSession, [], CANDIDATES)]
         for number in range(blocks):
             block = items.filter(random_index(blocks, 0, "item_id", "text") == number).distinct().toArrow()
-            found += self._search(spread(texts), sample, block.sort_by([(name, "ascending") for name in items.columns]))
+            found += self._search(for_tasks(texts), sample, block.sort_by([(name, "ascending") for name in items.columns]))
 
         pairs = reduce(DataFrame.union, found).groupBy("doc_id", "item_id")
         best = pairs.agg(*[F.max(name).alias(name) for name in found[0].columns[2:]])

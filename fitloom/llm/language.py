@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from fitloom.functions.base import ColumnLike
 from fitloom.functions.randomness import uniform
 from fitloom.llm.runs import changes, offsets_of, run_numbers, runs_of, to_lists
-from fitloom.llm.texts import Strings, chunk_slices, chunks, folded_characters
+from fitloom.llm.texts import Strings, chunk_slices, chunks, folded_characters, for_tasks
 from fitloom.operators.linalg.blocks import to_numpy
-from fitloom.runtime import collect_bounded, concurrently, local_table, spread
+from fitloom.runtime import collect_bounded, concurrently, local_table
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -109,7 +109,7 @@ class LanguageIdentifier:
         if min(orders) < 2:
             raise ValueError("N-grams need at least two characters.")
         rows = documents.select(F.make_valid_utf8("text").alias("text"), F.col("lang").cast("string"))
-        labelled = spread(rows.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")))
+        labelled = for_tasks(rows.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")))
         idf, sample = concurrently(
             documents.sparkSession,
             [lambda: _inverse_frequencies(labelled, orders), lambda: _sample(labelled, sample_per_language)],

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.markov import Counts, HiddenMarkov
 from fitloom.llm.runs import offsets_of, to_lists
-from fitloom.llm.texts import blank_separated, chunks, hash_strings, to_binaries
+from fitloom.llm.texts import blank_separated, chunks, for_tasks, hash_strings, to_binaries
 from fitloom.operators.frames.joins import salted_join
 from fitloom.operators.linalg.blocks import Block, reduce_rows
-from fitloom.runtime import materialize, spread
+from fitloom.runtime import materialize
 
 MAX_FREQUENT_BYTES = 64
 """A longer token is never a symbol of its own, which bounds the size of the list that every task receives."""
@@ -79,7 +79,7 @@ class LanguageModel:
         """
         if frequent + endings > 1 << 16:
             raise ValueError("Symbols have to fit in 16 bits.")
-        texts = spread(documents.select("text"))
+        texts = for_tasks(documents.select("text"))
         counted = texts.mapInArrow(_count_tokens, "token string, count bigint")
         vocabulary = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")))
         alphabet = Alphabet(_most_frequent(vocabulary, frequent), endings)
@@ -102,7 +102,7 @@ class LanguageModel:
         for comparison. `n_known` counts the tokens seen in training. A null or empty text is just its end mark.
         """
         schema = "doc_id bigint, n_tokens bigint, known bigint, log_counts double, log_chain double, rare string"
-        texts = spread(documents.select(F.col("doc_id").cast("bigint"), "text"))
+        texts = for_tasks(documents.select(F.col("doc_id").cast("bigint"), "text"))
         read = texts.mapInArrow(partial(_read, self.alphabet, self.masses, self.chain), schema)
         read = materialize(read.withColumn("row", F.monotonically_increasing_id()))
 

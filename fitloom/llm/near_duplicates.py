@@ -24,10 +24,10 @@ from fitloom.functions.randomness import random_index
 from fitloom.llm.components import connected_components
 from fitloom.llm.minhash import ShingleSets, SimilarityTest
 from fitloom.llm.runs import changes, ranges, runs_of, to_lists, whole_groups
-from fitloom.llm.texts import chunks, flat_bytes, to_binaries
+from fitloom.llm.texts import chunks, flat_bytes, for_tasks, to_binaries
 from fitloom.operators.frames.joins import lookup
 from fitloom.operators.linalg.blocks import to_numpy
-from fitloom.runtime import materialize, spread, task_count
+from fitloom.runtime import materialize, task_count
 
 TILE_ROWS = 256
 TILE_BYTES = 2 << 20
@@ -47,7 +47,7 @@ def near_duplicate_groups(
     test = test or SimilarityTest()
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     schema = "doc_id bigint, n_shingles bigint, n_bytes bigint, digest binary, keys array<bigint>"
-    sketches = materialize(spread(texts).mapInArrow(partial(_sketch, test), schema))
+    sketches = materialize(for_tasks(texts).mapInArrow(partial(_sketch, test), schema))
 
     linkable = sketches.filter(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     classed = lookup(linkable, _shared(linkable, "digest", "original"), ["digest"], frequency="size")

@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.base import ColumnLike
 from fitloom.llm.runs import changes, from_lists, offsets_of
-from fitloom.llm.texts import chunk_slices, flat_bytes
+from fitloom.llm.texts import chunk_slices, flat_bytes, for_tasks
 from fitloom.llm.viterbi import StreamingViterbi, Vocabulary
-from fitloom.runtime import spread
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 CACHED_WORDS = 1 << 19
@@ -95,7 +94,7 @@ class PieceModel:
 
 def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
     """(doc_id, ids, n_tokens, round_trip) for every row of (doc_id, text), repeated or not; null for a null text."""
-    encoded = spread(documents.select("doc_id", "text")).select("doc_id", model.encode("text").alias("encoded"))
+    encoded = for_tasks(documents.select("doc_id", "text")).select("doc_id", model.encode("text").alias("encoded"))
     n_tokens = F.array_size("encoded.ids").cast("bigint")
     return encoded.select("doc_id", "encoded.ids", n_tokens.alias("n_tokens"), "encoded.round_trip")
 

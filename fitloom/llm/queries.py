@@ -17,8 +17,9 @@ from fitloom.llm.pieces import PieceModel, encode_documents
 from fitloom.llm.pivot_search import PivotIndex, quantize
 from fitloom.llm.repeats import remove_repeats
 from fitloom.llm.starter_findings import starter_scanner
+from fitloom.llm.texts import for_tasks
 from fitloom.llm.token_counts import count_tokens
-from fitloom.runtime import scratch_folder, spread
+from fitloom.runtime import scratch_folder
 from fitloom.sources.filesystem import list_files
 from fitloom.sources.tables import read_table
 
@@ -43,7 +44,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document from its text, after learning from three quarters of them."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     model = LanguageIdentifier.fit(documents.filter(~_is_held_out(4)))
-    predicted = spread(documents).select("doc_id", model.classify("text").alias("found"))
+    predicted = for_tasks(documents).select("doc_id", model.classify("text").alias("found"))
     return predicted.select("doc_id", _is_held_out(4).alias("held_out"), "found.*").drop("n_grams")
 
 

@@ -7,15 +7,31 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from fitloom.llm.runs import mix, offsets_of, ranges, slices_by_weight
+from fitloom.runtime import spread
 
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 4_000_000
 ROW_BYTES = 64
 """What a row weighs in a chunk besides its text, which bounds the number of rows too."""
 
 Strings = pa.Array | pa.ChunkedArray
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def for_tasks(texts: DataFrame) -> DataFrame:
+    """Ready a table of texts for Python tasks: shared among all cores, and handed over in small batches.
+
+    Spark's default batch of 64 MB is held several times over on either side, outside the heap. The session's limit is
+    therefore lowered, unless it has been set already.
+    """
+    if texts.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        texts.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    return spread(texts)
+
 
 def chunk_slices(texts: Strings, limit: int = CHUNK_BYTES) -> list[slice]:
     """Cut a column into slices of about `limit` bytes. A longer text stays whole."""
@@ -23,8 +39,12 @@ def chunk_slices(texts: Strings, limit: int = CHUNK_BYTES) -> list[slice]:
 
 
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of a task in non-empty chunks with about `limit` bytes in their column `text`."""
-    return (batch[rows] for batch in batches for rows in chunk_slices(batch["text"], limit))
+    """The rows of a task in non-empty chunks with about `limit` bytes in their column `text`.
+
+    At the end, Arrow gives back the memory that it has pooled, which the idle worker would otherwise keep.
+    """
+    yield from (batch[rows] for batch in batches for rows in chunk_slices(batch["text"], limit))
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: Strings) -> tuple[np.ndarray, np.ndarray]:

@@ -26,9 +26,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fitloom.llm.sampling import bounded_sample
-from fitloom.llm.texts import CHUNK_BYTES, chunk_slices
+from fitloom.llm.texts import CHUNK_BYTES, chunk_slices, for_tasks
 from fitloom.operators.frames.joins import lookup
-from fitloom.runtime import materialize, spread, task_count
+from fitloom.runtime import materialize, task_count
 from fitloom.sources import filesystem
 
 # Fixed by the WARC 1.1 standard and by its extension for Zstandard.
@@ -94,7 +94,7 @@ def write_warc(
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """(page_id, url, payload, original), where only a revisit has an original. Payloads meet by their SHA-256."""
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    rows = spread(pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload")))
+    rows = for_tasks(pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload")))
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     page = F.struct("page_id", "url")
     large = rows.filter(F.octet_length("payload") >= min_revisit_bytes).select("content", page.alias("page"))
