@@ -1,6 +1,7 @@
 """Validation, resampling and ensembles on the screenings: exact where they can be, else by held-out quality."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from numpy.testing import assert_allclose
 
 from fitloom.plans import screening_ensembles as ensembles
 from fitloom.plans import screenings, streams
+from fitloom.runtime import concurrently
 from tests.support import (
     auc,
     fit_logistic,
@@ -195,8 +197,16 @@ def test_feature_importance(spark, data_dir):
     assert found.importance.is_monotonic_decreasing and found.importance.sum() == pytest.approx(1)
 
 
-def test_benchmark(spark, data_dir, complete):
-    found = frame(ensembles.classifier_benchmark(spark, data_dir), "model")
+@pytest.fixture(scope="module")
+def boosted(spark, data_dir, tmp_path_factory):
+    """The benchmark, the vote and its output folder. Both mostly wait for short boosting passes, so they overlap."""
+    folder = tmp_path_factory.mktemp("voting")
+    jobs = (ensembles.classifier_benchmark, partial(ensembles.voting_ensemble, output_dir=str(folder)))
+    return *concurrently(spark, [partial(job, spark, data_dir) for job in jobs]), folder
+
+
+def test_benchmark(boosted, complete):
+    found = frame(boosted[0], "model")
     assert found.test_count.tolist() == [np.sum(complete.patient_id % 10 < 3)] * 8
     assert found.cv_mean.between(0.68, 0.92).all() and found.test_accuracy.between(0.68, 0.92).all()
     assert found.cv_mean.max() >= 0.8
@@ -208,13 +218,13 @@ def test_a_fitted_pipeline_is_cross_validated_like_any_model(spark, data_dir, co
     assert found[["cv_mean", "test_auc"]].gt(0.75).all(axis=None) and found.test_auc.is_unique
 
 
-def test_voting(spark, data_dir, tmp_path):
-    found = frame(ensembles.voting_ensemble(spark, data_dir, str(tmp_path)), "patient_id")
+def test_voting(boosted):
+    found, folder = frame(boosted[1], "patient_id"), boosted[2]
     bases = found[["p_logistic", "p_forest", "p_boosting"]]
     assert_allclose(found.p_soft, bases.mean(axis=1))
     assert (found.hard_vote == ((bases > 0.5).sum(axis=1) >= 2)).all()
     assert min(held_out_auc(found, name) for name in [*bases, "p_soft"]) >= 0.75
-    assert_reported_accuracy(tmp_path, found, found[[*bases, "hard_vote", "soft_vote"]])
+    assert_reported_accuracy(folder, found, found[[*bases, "hard_vote", "soft_vote"]])
 
 
 def test_stacking(spark, data_dir, tmp_path):
