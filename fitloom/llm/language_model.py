@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.markov import Counts, HiddenMarkov
 from fitloom.llm.runs import offsets_of, to_lists
-from fitloom.llm.texts import blank_separated, chunks, for_tasks, hash_strings, to_binaries
+from fitloom.llm.texts import blank_separated, chunks, flat_bytes, for_tasks, hash_strings, to_binaries
 from fitloom.operators.frames.joins import salted_join
 from fitloom.operators.linalg.blocks import Block, reduce_rows
 from fitloom.runtime import materialize
@@ -31,6 +31,7 @@ MAX_FREQUENT_BYTES = 64
 
 _CHUNK_BYTES = 4 << 20
 _COUNTED_TOKENS = 1 << 20
+_SLICE_VALUES = 512
 
 
 @dataclass(frozen=True)
@@ -74,8 +75,8 @@ class LanguageModel:
     ) -> LanguageModel:
         """Train on every whole `text`; null counts as empty, and repeated rows count each time.
 
-        In each round, every task sums the expected counts of its documents, and the sums are merged in a tree. Without
-        any row, the model gives all endings the same probability.
+        In each round, every task sums the expected counts of its documents, and these are added up. Without any
+        row, the model gives all endings the same probability.
         """
         if frequent + endings > 1 << 16:
             raise ValueError("Symbols have to fit in 16 bits.")
@@ -157,9 +158,27 @@ def _encode(alphabet: Alphabet, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield pa.record_batch({"symbols": to_binaries(alphabet.symbols(tokens), lengths)})
 
 
-def _expect(chain: HiddenMarkov, block: Block) -> Counts:
-    lengths = np.array([len(sequence) // 2 for sequence in block["symbols"]])
-    return chain.expected_counts(np.frombuffer(b"".join(block["symbols"]), np.uint16), lengths)
+def _expected_counts(sequences: DataFrame, chain: HiddenMarkov) -> Counts:
+    """One pass. Each task lays its counts out as one vector, whose slices are summed by different tasks."""
+    shapes = [chain.start.shape, chain.transitions.shape, chain.emissions.shape, ()]
+    bounds, schema = offsets_of(list(map(math.prod, shapes))), "first bigint, sums binary"
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(bounds[-1])
+        for data, offsets in (flat_bytes(batch["symbols"]) for batch in batches):
+            sums += np.concatenate(chain.expected_counts(data.view(np.uint16), np.diff(offsets) // 2), axis=None)
+        if sums.any():
+            firsts = np.arange(0, len(sums), _SLICE_VALUES)
+            yield pa.record_batch({"first": firsts, "sums": to_binaries(sums, np.diff(firsts, append=len(sums)))})
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (np.frombuffer(part.as_buffer()) for batch in batches for part in batch["sums"])
+        yield pa.record_batch({"first": [key[0].as_py()], "sums": [sum(parts).tobytes()]})
+
+    totals = np.zeros(bounds[-1])
+    for first, sums in sequences.mapInArrow(expect, schema).groupBy("first").applyInArrow(add_up, schema).collect():
+        totals[first : first + _SLICE_VALUES] = np.frombuffer(sums)
+    return tuple(map(np.reshape, np.split(totals, bounds[1:-1]), shapes))
 
 
 def _baum_welch(sequences: DataFrame, shares: np.ndarray, states: int, rounds: int) -> tuple[HiddenMarkov, list[float]]:
@@ -175,7 +194,7 @@ def _baum_welch(sequences: DataFrame, shares: np.ndarray, states: int, rounds: i
     chain, history = normalised(np.ones(states), 1 + 100 * states * np.eye(states), shares[:, None] * noise), []
     prior = (np.ones(states), np.ones((states, states)), np.outer(len(shares) * shares, np.ones(states)) / states)
     for _ in range(rounds):
-        *counts, likelihood = reduce_rows(sequences, partial(_expect, chain), fan_in=8) or (0, 0, 0, 0.0)
+        *counts, likelihood = _expected_counts(sequences, chain)
         chain = normalised(*map(np.add, counts, prior))
         history.append(float(likelihood))
     return chain, history

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fitloom.llm.language_model import LanguageModel
 from fitloom.llm.markov import HiddenMarkov
@@ -71,6 +72,13 @@ def test_awkward_rows_get_the_exact_likelihood(spark, frequent):
     np.testing.assert_allclose(model.chain.emissions.sum(axis=0), 1)
 
 
+def test_counts_from_many_partitions_train_the_same_model_as_those_from_one(spark):
+    documents = documents_of(spark, [(seed, prose(100, seed, "aa" if seed % 2 else "bb")) for seed in range(60)])
+    one, many = (LanguageModel.fit(documents.repartition(40, key), 2, rounds=2) for key in (F.lit(0), "doc_id"))
+    np.testing.assert_allclose(one.chain.emissions, many.chain.emissions, rtol=1e-3)
+    np.testing.assert_allclose(one.chain.transitions, many.chain.transitions, rtol=1e-3)
+
+
 def test_empty_tables(spark):
     model = LanguageModel.fit(documents_of(spark, []), rounds=1, endings=10)
     assert model.score(documents_of(spark, [])).count() == 0
