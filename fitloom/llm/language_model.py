@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from fitloom.llm.markov import Counts, HiddenMarkov
 from fitloom.llm.runs import offsets_of, to_lists
 from fitloom.llm.texts import blank_separated, chunks, flat_bytes, for_tasks, hash_strings, to_binaries
-from fitloom.operators.frames.joins import salted_join
 from fitloom.operators.linalg.blocks import Block, reduce_rows
 from fitloom.runtime import materialize
 
@@ -110,8 +109,8 @@ class LanguageModel:
         mentions = read.filter(F.col("rare") != "").select("row", F.explode(F.split("rare", " ")).alias("token"))
         # The list of rare tokens has no place for the empty end mark, so a line feed stands for it there.
         counts = self.vocabulary.replace("", "\n", "token")
-        mention_counts = counts.select("token", "count", F.lit(1))
-        rare = salted_join(mentions, counts, ["token"], key_counts=mention_counts).groupBy("row")
+        # The hot tokens of the training texts never reach this join. Adaptive execution splits any others.
+        rare = mentions.join(counts.hint("shuffle_hash"), "token").groupBy("row")
         sums = rare.agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
 
         log_counts = F.col("log_counts") + F.zeroifnull("rare_logs")
@@ -194,7 +193,7 @@ def _baum_welch(sequences: DataFrame, shares: np.ndarray, states: int, rounds: i
     chain, history = normalised(np.ones(states), 1 + 100 * states * np.eye(states), shares[:, None] * noise), []
     prior = (np.ones(states), np.ones((states, states)), np.outer(len(shares) * shares, np.ones(states)) / states)
     for _ in range(rounds):
-        *counts, likelihood = _expected_counts(sequences, chain)
+        *counts, likelihood = _expected_counts(sequences, chain.in_single_precision())
         chain = normalised(*map(np.add, counts, prior))
         history.append(float(likelihood))
     return chain, history

@@ -10,7 +10,7 @@ import numpy as np
 
 from fitloom.llm.runs import offsets_of, ranges, run_numbers, slices_by_weight
 
-SYMBOLS_AT_ONCE = 1 << 18
+SYMBOLS_AT_ONCE = 1 << 20
 
 Counts = tuple[np.ndarray, np.ndarray, np.ndarray, float]
 """Expected numbers of starts, transitions and emissions, and the log10 likelihood. Those of two corpora add up."""
@@ -43,6 +43,10 @@ class HiddenMarkov:
     transitions: np.ndarray
     emissions: np.ndarray
 
+    def in_single_precision(self) -> HiddenMarkov:
+        """The model for faster recursions. As every step is scaled, their errors do not build up along a sequence."""
+        return HiddenMarkov(*(table.astype(np.float32) for table in vars(self).values()))
+
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact likelihood of each non-empty sequence, summed over all paths of states."""
         totals = np.zeros(len(lengths))
@@ -52,7 +56,7 @@ class HiddenMarkov:
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> Counts:
         """The expectation step of Baum-Welch on whole, non-empty sequences."""
-        starts, moves, emitted = map(np.zeros_like, (self.start, self.transitions, self.emissions))
+        starts, moves, emitted = (np.zeros(table.shape) for table in vars(self).values())
         likelihood, backwards = 0.0, np.ascontiguousarray(self.transitions.T)
         for batch in _Lockstep.batches(symbols, lengths):
             beliefs, scales = self._forward(batch)
