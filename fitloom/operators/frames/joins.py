@@ -27,7 +27,7 @@ def lookup(
     how: str = "left",
     null_safe: bool = False,
     frequency: str | None = None,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Join a table with few rows per key, such as a dictionary or an aggregate, onto `rows`.
 
@@ -36,7 +36,7 @@ def lookup(
     If its column `frequency` tells how many of the rows have each key, finding the hot keys needs no pass over them.
     """
     size = table.agg(F.sum(sum(map(_bytes, table.schema)))).first()[0] or 0
-    if size <= broadcast_bytes:
+    if size <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes):
         return _join(rows, F.broadcast(table), on, how, null_safe)
     key_counts = table.select(*on, frequency, F.lit(1)) if frequency else None
     return salted_join(rows, table, on, how, null_safe, key_counts=key_counts)
