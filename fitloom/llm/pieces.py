@@ -7,7 +7,6 @@ into pieces is the streaming search of `viterbi`, and gives the same ids as that
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Iterator
 
@@ -19,13 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.base import ColumnLike
-from fitloom.llm.runs import changes, from_lists, offsets_of
-from fitloom.llm.texts import chunk_slices, flat_bytes, for_tasks
+from fitloom.llm.runs import changes, from_lists, offsets_of, run_numbers
+from fitloom.llm.texts import chunk_slices, flat_bytes, for_tasks, overlapping, to_binaries
 from fitloom.llm.viterbi import StreamingViterbi, Vocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-CACHED_WORDS = 1 << 19
-MAX_CACHED_LENGTH = 64
+WORD_MEMORY_BYTES = 24 << 20
 
 # From the SentencePiece model format: the sign for a blank, the text of an unknown id, and protobuf field numbers.
 BLANK, UNKNOWN_TEXT = "▁", " ⁇ "
@@ -34,9 +32,7 @@ _PIECE_TYPE, _MODEL_TYPE, _DUMMY_PREFIX = 3, 3, 3
 _UNIGRAM, _BPE = 1, 2
 _USER_DEFINED, _UNUSED = 4, 5
 
-# Ways to cut a text into words, finest first. Where no piece reaches across such a cut, all paths meet there.
-# The first cuts before blanks, around line ends, and between a Latin letter and a punctuation mark from ! to /.
-_WORD_PATTERNS = (r"(?:▁++|.)[^▁\n!-/]*+(?:(?<![A-Za-zÀ-ÿ])[!-/][^▁\n!-/]*+)*+|\n", r"▁*[^▁]+|▁+", r"(?s).+")
+_CHUNK_BYTES = 2 << 20
 
 
 class PieceModel:
@@ -69,12 +65,12 @@ class PieceModel:
         worker = SparkSession.active().sparkContext.broadcast({})
 
         def encode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in (batch[rows] for batch in batches for rows in chunk_slices(batch)):
+            for texts in (batch[rows] for batch in batches for rows in chunk_slices(batch, _CHUNK_BYTES)):
                 codec = worker.value.get("codec") or worker.value.setdefault("codec", Codec(self))
-                encoded = [None if one is None else codec.encode(one) for one in texts.to_pylist()]
-                ids = pa.array(encoded, pa.list_(pa.int32()))
+                ids = codec.encode(texts)
                 is_same = pc.equal(codec.decode(ids), texts.cast(pa.string()))
                 yield pa.StructArray.from_arrays([ids, is_same], ["ids", "round_trip"])
+                pa.default_memory_pool().release_unused()
 
         encoder = F.arrow_udf(encode_all, "ids array<int>, round_trip boolean")
         return encoder(F.make_valid_utf8(text))
@@ -100,7 +96,7 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
 
 
 class Codec:
-    """A model's tables within one task, with a bounded memory of the words it has encoded."""
+    """A model's tables within one process, with a bounded memory of the words it has encoded."""
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
@@ -118,17 +114,51 @@ class Codec:
                 ids[piece], surfaces[number] = number, piece.replace(BLANK, " ").encode()
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self.vocabulary = Vocabulary(ids, processor.get_score(numbers), model.is_bpe, unknown, byte_ids)
-        patterns = map(re.compile, _WORD_PATTERNS)
-        self._words = next(words for words in patterns if all(len(words.findall(piece)) == 1 for piece in ids))
-        self._known = _WordMemory(self.vocabulary)
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of one text. In a model without byte pieces, a run of unknown characters gets one id."""
-        words = self._words.findall(self._processor.normalize(text))
-        ids = np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.int32)
-        if self.vocabulary.byte_ids:
-            return ids
-        return ids[(ids != self.vocabulary.unknown_id) | changes(ids)]
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
+
+        # Two neighbouring bytes are joined if some piece has them, or if the second continues a character.
+        data, offsets = flat_bytes(pa.array(list(ids)))
+        self._is_joined = np.arange(1 << 16) & 0xC0 == 0x80
+        self._is_joined[np.delete(overlapping(data, ">u2")[:-1], offsets[1:] - 1)] = True
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of a column of texts. In a model without byte pieces, a run of unknown characters gets one id.
+
+        All paths meet wherever two bytes are not joined. The words between such places are searched once each.
+        """
+        data, offsets = flat_bytes(pa.array(map(self._processor.normalize, texts.fill_null("").to_pylist())))
+        ends_word = ~self._is_joined[overlapping(data, ">u2")[:-1]]
+        ends_word[offsets[offsets > 0] - 1] = True
+        ends = np.flatnonzero(ends_word) + 1
+        words = to_binaries(data, np.diff(ends, prepend=0)).dictionary_encode()
+        packed, bounds = flat_bytes(self._search(words.dictionary).take(words.indices))
+        ids, bounds = packed.view(np.int32), bounds[np.searchsorted(ends, offsets, "right")] // 4
+        if not self.vocabulary.byte_ids:
+            counts = (ids != self.vocabulary.unknown_id) | changes(ids, run_numbers(np.diff(bounds)))
+            ids, bounds = ids[counts], offsets_of(counts)[bounds]
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids, mask=texts.is_null())
+
+    def _search(self, words: pa.Array) -> pa.Array:
+        """The packed ids of some distinct words.
+
+        New ones are searched in sorted order, in which each mostly retraces the one before. When the memory is full,
+        it starts afresh with the words at hand.
+        """
+        wanted = pc.index_in(self._known["word"], words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = np.flatnonzero(places < 0)
+        new = new[pc.sort_indices(words.take(new)).to_numpy()]
+        places[new] = len(self._known) + np.arange(len(new))
+
+        def search(word: bytes) -> bytes:
+            stream = StreamingViterbi(self.vocabulary)
+            return array("i", stream.feed(word.decode()) + stream.finish()).tobytes()
+
+        added = pa.table([words.take(new), list(map(search, words.take(new).to_pylist()))], schema=self._known.schema)
+        known = pa.concat_tables([self._known, added]).combine_chunks()
+        self._known = known if known.nbytes <= WORD_MEMORY_BYTES else known.take(places)
+        return known["ids"].take(places)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The texts of a column of id lists."""
@@ -140,23 +170,6 @@ class Codec:
         return pa.array(texts[: len(lists)], pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
 
-class _WordMemory(dict):
-    """The ids of words as packed integers, searched for on first use. It starts afresh when it is full."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        super().__init__()
-        self._vocabulary = vocabulary
-
-    def __missing__(self, word: str) -> bytes:
-        search = StreamingViterbi(self._vocabulary)
-        ids = array("i", search.feed(word) + search.finish()).tobytes()
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        if len(word) <= MAX_CACHED_LENGTH:
-            self[word] = ids
-        return ids
-
-
 def _protobuf_fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """Number and value of each field of a protobuf message: a whole number, or the bytes of anything else."""
     at = 0

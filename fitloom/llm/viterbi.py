@@ -131,7 +131,7 @@ class StreamingViterbi:
 
     def finish(self) -> list[int]:
         """End the text and return its remaining ids."""
-        return self._commit(self.pending)
+        return self._commit(len(self._last) - 1)
 
     def _extend_by_merges(self, text: str) -> None:
         last, window = self._last, self._window

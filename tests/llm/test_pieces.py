@@ -43,7 +43,7 @@ def altered_model(folder, fields):
 @settings(max_examples=500, deadline=None, database=None)
 @given(text=TEXTS)
 def test_ids_and_decoded_texts_equal_those_of_the_library(codec, library, text):
-    ids = codec.encode(text).tolist()
+    ids = codec.encode(pa.array([text]))[0].as_py()
     assert ids == library.encode(text)
     assert codec.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [library.decode(ids)]
 
@@ -64,7 +64,7 @@ def test_a_unigram_model_takes_the_path_with_the_best_score(tmp_path):
     codec, library = Codec(unigram), sentencepiece.SentencePieceProcessor(model_proto=unigram.proto)
     assert not unigram.is_bpe
     for text in ["".join(PARTS), *(prose(20, seed, "bb").replace(" ", "", seed) for seed in range(20))]:
-        ids = codec.encode(text).tolist()
+        ids = codec.encode(pa.array([text]))[0].as_py()
         assert library.decode(ids) == text
         assert sum(library.get_score(ids)) == sum(library.get_score(library.encode(text)))
 
