@@ -61,6 +61,13 @@ def test_default_is_five_words_at_four_fifths(spark, rows):
     assert sorted_rows(near_duplicate_groups(documents_of(spark, rows)).collect()) == brute_force(rows, 5, 80)
 
 
+def test_the_groups_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("fitloom.operators.frames.joins.BROADCAST_BYTES", -1)
+    rows = awkward_rows()[30:70] + awkward_rows()[-6:]
+    groups = near_duplicate_groups(documents_of(spark, rows), SimilarityTest(0.85, 3), tile_rows=6)
+    assert sorted_rows(groups.collect()) == brute_force(rows, 3, 85)
+
+
 def test_job_matches_brute_force(spark, data_dir):
     rows = read_pandas(data_dir, "documents")[["doc_id", "text"]].values.tolist()
     assert sorted_rows(near_duplicate_components(spark, data_dir).collect()) == brute_force(rows, 3, 85)

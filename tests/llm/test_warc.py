@@ -37,7 +37,9 @@ def test_files_follow_the_format_and_the_dictionary_pays(spark, tmp_path):
     assert with_dictionary < without / 2
 
 
-def test_awkward_rows_come_back_exactly(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
+def test_awkward_rows_come_back_exactly(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("fitloom.operators.frames.joins.BROADCAST_BYTES", broadcast_bytes)
     # The third page and its url are made up to look like WARC headers.
     tricky, long_page = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", prose(400_000, 0)
     rows = [(1, None, None), (2, "", ""), (3, "a\r\nWARC-Type: x", tricky), (4, "u", long_page), (-5, "u", long_page)]
