@@ -35,7 +35,7 @@ from fitloom.operators.linalg.blocks import to_numpy
 
 HOME_BYTES = 8 << 20
 SHARD_BYTES = 256 << 10
-ROUTE_LOAD = 1 << 16
+ROUTE_LOAD = 1 << 12
 """At most so many occurrences of anchors share a route."""
 
 _ANCHORS = "part int, keys array<int>, numbers array<int>, counts array<int>, home int"
