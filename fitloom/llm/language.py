@@ -131,10 +131,14 @@ class LanguageIdentifier:
     def _least_cosines(self, labelled: DataFrame, deviations: float) -> np.ndarray:
         """The limits by language and length, from rightly classified texts; interpolated where there are none."""
         predicted = labelled.select("lang", self.classify("text").alias("found")).select("lang", "found.*")
-        right = predicted.filter((F.col("lang") == F.col("lang_pred")) & (F.col("n_grams") > 0))
-        mean, (low, high) = F.avg("score"), LIMIT_SHARES
-        limit = F.greatest(low * mean, F.least(high * mean, mean - deviations * F.stddev_pop("score")))
-        limits = sorted(right.groupBy("lang", F.floor(F.log2("n_grams"))).agg(limit).collect())
+        # A filter on the prediction would be pushed below it, and classify every text a second time.
+        right = F.when((F.col("lang") == F.col("lang_pred")) & (F.col("n_grams") > 0), F.col("score"))
+        spreads = predicted.groupBy("lang", F.floor(F.log2("n_grams"))).agg(F.avg(right), F.stddev_pop(right))
+        limits = sorted(
+            (lang, length, np.clip(mean - deviations * deviation, *np.multiply(mean, LIMIT_SHARES)))
+            for lang, length, mean, deviation in spreads.collect()
+            if mean is not None
+        )
         least = np.zeros((len(self.languages), _LENGTH_CLASSES))
         for row, language in zip(least, self.languages, strict=True):
             if known := [(length, cosine) for lang, length, cosine in limits if lang == language]:
