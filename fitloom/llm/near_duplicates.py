@@ -136,9 +136,11 @@ def _remaining_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
 
 def _link(texts: DataFrame, places: DataFrame, test: SimilarityTest) -> DataFrame:
     """Bring the texts to their tiles, and find links between rows of a tile that differ in side and in component."""
-    places = materialize(places.select("doc_id", "tile", "side", "component_id", "bands", "n_bytes"))
-    tasks = task_count(texts.sparkSession, places.agg(F.sum("n_bytes")).first()[0] or 0, 1 << 18, 32 << 20)
-    tiles = lookup(texts, places, ["doc_id"], "inner").repartition(tasks, "tile")
+    places = places.select("doc_id", "tile", "side", "component_id", "bands", "n_bytes")
+    tasks = task_count(texts.sparkSession, places.agg(F.sum("n_bytes")).first()[0] or 0, 1 << 18, 4 * TILE_BYTES)
+    # Tiles differ widely in size, so ranges of them load the tasks more evenly than their hashes would.
+    places = materialize(places.repartitionByRange(tasks, "tile").withColumn("task", F.spark_partition_id()))
+    tiles = lookup(texts, places, ["doc_id"], "inner").repartitionById(max(places.rdd.getNumPartitions(), 1), "task")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(chunks(batches), "tile"):
