@@ -48,7 +48,7 @@ class Decontaminator:
     """
 
     rank: int = 128
-    sample_documents: int = 32
+    sample_documents: int = 1_000
     min_cosine: float = 0.5
     paraphrase_ratio: float = 0.7
     answered_ratio: float = 0.5
@@ -69,11 +69,12 @@ class Decontaminator:
         size = items.agg(F.sum(F.octet_length(F.concat_ws("", "text", "answer")) + ROW_BYTES)).first()[0] or 0
         blocks = math.ceil(size / self.block_bytes)
 
-        sample = bounded_sample(texts, self.sample_documents, "doc_id").select("text")
+        sample = materialize(bounded_sample(texts, self.sample_documents, "doc_id").select("text"))
         found = [local_table(documents.sparkSession, [], CANDIDATES)]
         for number in range(blocks):
             block = items.filter(random_index(blocks, 0, "item_id", "text") == number).distinct().toArrow()
-            found += self._search(for_tasks(texts), sample, block.sort_by([(name, "ascending") for name in items.columns]))
+            ordered = block.sort_by([(name, "ascending") for name in items.columns])
+            found += self._search(for_tasks(texts), sample, ordered)
 
         pairs = reduce(DataFrame.union, found).groupBy("doc_id", "item_id")
         best = pairs.agg(*[F.max(name).alias(name) for name in found[0].columns[2:]])
@@ -98,7 +99,7 @@ class Decontaminator:
         if not len(own_words):
             return []
         vocabulary = pa.concat_arrays([own_words, answer_words]).unique()
-        examples = materialize(sample.union(texts.sparkSession.createDataFrame(block.select(["text"]))))
+        examples = [sample, texts.sparkSession.createDataFrame(block.select(["text"]))]
         index = _ItemIndex(LatentSpace.fit(vocabulary, texts, examples, self.rank), block, self.min_cosine)
         write, names = batch_writer(CANDIDATES), [field.split()[0] for field in CANDIDATES.split(",")]
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fitloom.llm.runs import changes, offsets_of, ranges, run_numbers, to_lists
 from fitloom.llm.texts import Strings, chunks, folded_characters, to_binaries
 from fitloom.operators.linalg.blocks import Block, reduce_rows, to_numpy
-from fitloom.runtime import materialize, task_count
+from fitloom.runtime import concurrently, materialize
 
 STRIDE = 16
 """A passage has two strides of words, and a new one begins after every stride."""
@@ -76,23 +76,14 @@ class LatentSpace:
     other_weight: float
 
     @classmethod
-    def fit(cls, vocabulary: pa.Array, corpus: DataFrame, examples: DataFrame, rank: int) -> LatentSpace:
-        """Weigh terms by their frequency in every `text` of `corpus`, and factorise the passages of `examples`."""
-        idf = _inverse_frequencies(corpus, vocabulary)
-
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for found in (Passages.of(chunk["text"], vocabulary) for chunk in chunks(batches, 1 << 18)):
-                terms = np.hstack([found.strides[found.firsts], found.strides[found.firsts + 1]])
-                weights = idf[terms]
-                squares = ((terms[:, :, None] == terms[:, None, :]).sum(axis=2) * weights**2).sum(axis=1)
-                weights /= np.sqrt(squares).clip(1e-30)[:, None]
-                widths = np.full(len(terms), 2 * STRIDE)
-                lists = [to_lists(part.ravel(), widths) for part in (terms, weights)]
-                yield pa.record_batch(lists, ["terms", "weights"])
+    def fit(cls, vocabulary: pa.Array, corpus: DataFrame, examples: Sequence[DataFrame], rank: int) -> LatentSpace:
+        """Weigh terms by their frequency in every `text` of `corpus`, and factorise the passages of the `examples`.
 
-        tasks = task_count(corpus.sparkSession, examples.count(), 100, 10_000)
-        matrix = materialize(examples.repartition(tasks).mapInArrow(cut, "terms array<bigint>, weights array<double>"))
-        _, axes = randomised_svd(matrix, len(idf), rank)
+        Each table of examples counts equally, so that a few queries are not drowned by many documents.
+        """
+        idf = _inverse_frequencies(corpus, vocabulary)
+        parts = concurrently(corpus.sparkSession, [partial(_matrix, texts, vocabulary, idf) for texts in examples])
+        _, axes = randomised_svd(reduce(DataFrame.union, parts), len(idf), rank)
         directions = axes / np.linalg.norm(axes, axis=1, keepdims=True).clip(1e-30)
         return cls(vocabulary, (idf[:, None] * directions).astype(np.float32), float(np.median(idf[:-2])))
 
@@ -125,6 +116,24 @@ def _inverse_frequencies(corpus: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     return np.append(np.log((frequencies[size] + 2) / (frequencies[:size] + 1)), [0, 0])
 
 
+def _matrix(texts: DataFrame, vocabulary: pa.Array, idf: np.ndarray) -> DataFrame:
+    """One TF-IDF row per passage. All rows are equally long, and their squares add up to 1."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in (Passages.of(chunk["text"], vocabulary) for chunk in chunks(batches)):
+            for firsts in np.array_split(found.firsts, 1 + len(found.firsts) // 2_048):
+                terms = np.hstack([found.strides[firsts], found.strides[firsts + 1]])
+                squares = ((terms[:, :, None] == terms[:, None, :]).sum(axis=2) * idf[terms] ** 2).sum(axis=1)
+                weights = idf[terms] / np.sqrt(squares).clip(1e-30)[:, None]
+                lists = [to_lists(part.ravel(), np.full(len(terms), 2 * STRIDE)) for part in (terms, weights)]
+                yield pa.record_batch(lists, ["terms", "weights"])
+
+    dealt = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism)
+    rows = materialize(dealt.mapInArrow(cut, "terms array<bigint>, weights array<double>"))
+    scale = max(rows.count(), 1) ** -0.5
+    return rows.withColumn("weights", F.transform("weights", lambda weight: weight * scale))
+
+
 def randomised_svd(matrix: DataFrame, columns: int, rank: int, passes: int = 3) -> tuple[np.ndarray, np.ndarray]:
     """Up to `rank` leading singular values and right singular vectors (Halko, Martinsson and Tropp 2011).
 
@@ -134,7 +143,7 @@ def randomised_svd(matrix: DataFrame, columns: int, rank: int, passes: int = 3)
     image = np.random.default_rng(0).standard_normal((columns, min(rank + OVERSAMPLING, columns)))
     for _ in range(passes):
         basis = np.linalg.qr(image)[0].astype(np.float32)
-        image = reduce_rows(matrix, partial(_gram_product, basis)).astype(float)
+        image = reduce_rows(matrix, partial(_gram_product, basis), fan_in=16).astype(float)
     squares, turns = np.linalg.eigh(basis.T @ image)
     leading = np.flatnonzero(squares > 1e-6 * squares[-1])[::-1][:rank]
     return np.sqrt(squares[leading]), basis @ turns[:, leading]
