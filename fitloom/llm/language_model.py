@@ -91,7 +91,9 @@ class LanguageModel:
         tallies = reduce_rows(vocabulary.withColumn("token", F.col("token").cast("binary")), tally)
         counts, distinct = np.zeros((2, len(alphabet))) if tallies is None else tallies
         masses = counts + distinct + (np.arange(len(alphabet)) >= len(alphabet.frequent))
-        sequences = materialize(texts.mapInArrow(partial(_encode, alphabet), "symbols binary"))
+        # A batch takes as many steps as its longest sequence, so the long ones are brought together.
+        encoded = texts.mapInArrow(partial(_encode, alphabet), "symbols binary")
+        sequences = materialize(encoded.sortWithinPartitions(F.octet_length("symbols")))
         chain, history = _baum_welch(sequences, masses / masses.sum(), states, rounds)
         return cls(vocabulary, int(counts.sum()), int(distinct.sum()), alphabet, masses, chain, history)
 
