@@ -14,6 +14,9 @@ JOBS = (
     queries.near_duplicate_components,
     queries.encoded_documents,
     queries.language_model_scores,
+    queries.resampled_documents,
+    queries.url_verdicts,
+    queries.embedding_codes,
 )
 
 if __name__ == "__main__":

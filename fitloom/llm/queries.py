@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,20 +10,35 @@ from pyspark.sql import functions as F
 
 from fitloom.llm import warc
 from fitloom.llm.decontamination import Decontaminator
+from fitloom.llm.importance import ImportanceModel
 from fitloom.llm.language import LanguageIdentifier
 from fitloom.llm.language_model import LanguageModel
 from fitloom.llm.minhash import SimilarityTest
 from fitloom.llm.near_duplicates import near_duplicate_groups
 from fitloom.llm.pieces import PieceModel, encode_documents
 from fitloom.llm.pivot_search import PivotIndex, quantize
+from fitloom.llm.product_codes import compress
 from fitloom.llm.repeats import remove_repeats
 from fitloom.llm.starter_findings import starter_scanner
 from fitloom.llm.texts import for_tasks
 from fitloom.llm.token_counts import count_tokens
-from fitloom.runtime import scratch_folder
-from fitloom.sources.filesystem import list_files
+from fitloom.llm.url_filter import Rule, UrlFilter
+from fitloom.llm.urls import host_of
+from fitloom.operators.frames.joins import lookup
+from fitloom.runtime import materialize, scratch_folder
+from fitloom.sources.filesystem import exists, list_files
 from fitloom.sources.tables import read_table
 
+SITE_RULES = (
+    Rule("allow", "org"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+# Words in a host name that advertise content which no training corpus should have.
+ABUSIVE_HOST = r"(?:^|[.-])(?:ads|adult|bets|casino|pills|spam)[.-]"
+
 
 def sql_equivalent(name: str) -> str:
     """A DuckDB query that computes the exactly defined columns of the job with this name."""
@@ -100,3 +116,35 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
     held_out = _is_held_out(7).alias("held_out")
     return model.score(documents).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark, and draw a twentieth of those of 20 words or more."""
+    documents = read_table(spark, data_dir, "documents")
+    drawn = ImportanceModel.fit(documents, read_table(spark, data_dir, "benchmark")).resample(documents)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the site rules and, where none fits, by the URLs in the table `block_list`.
+
+    Without that table, the list is the crawl's own pages on hosts whose name advertises abuse.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    if exists(spark, f"{data_dir}/block_list.parquet"):
+        block_list = read_table(spark, data_dir, "block_list")
+    else:
+        block_list = pages.filter(host_of("url").rlike(ABUSIVE_HOST))
+    return UrlFilter.of(block_list, SITE_RULES).judge(pages)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to eight bytes, and show what that loses, for the row and for its whole label."""
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, quantizer, _ = compress(embeddings, "vec_id", "embedding")
+    total = F.when(F.count("error") == F.count("*"), F.try_sum("error"))
+    by_label = materialize(coded.groupBy("label").agg(total.alias("label_error"), F.count("*").alias("rows")))
+    digest = hashlib.sha256(",".join(map(str, quantizer.codebooks.ravel().tolist())).encode()).hexdigest()
+    return lookup(coded, by_label, ["label"], null_safe=True, frequency="rows").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
