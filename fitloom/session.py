@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A batch for a Python task is held several times over outside the heap, so long texts need small ones.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Keeps the keys that a stream has seen on disk instead of in the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (

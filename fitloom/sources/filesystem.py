@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.runtime import scratch_folder
+
 
 def _locate(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
@@ -40,6 +42,24 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+class ScratchFolder:
+    """A new folder inside the shared one. It names itself, so `discard` can only remove what this run has made."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._path = qualified(spark, scratch_folder(spark, purpose))
+        make_folder(spark, self._path)
+
+    @property
+    def path(self) -> str:
+        """Where the folder is."""
+        return self._path
+
+    def discard(self, spark: SparkSession) -> None:
+        """Remove the folder with all that was written to it."""
+        file_system, hadoop_path = _locate(spark, self._path)
+        file_system.delete(hadoop_path, True)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below `folder` that match a glob pattern."""
     file_system, hadoop_path = _locate(spark, f"{_literal(folder)}/{pattern}")
