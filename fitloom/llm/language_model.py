@@ -1,9 +1,9 @@
 """Scoring documents with a hidden Markov language model that is trained on the corpus by Baum-Welch.
 
-Tokens are the words between ASCII white space, with A to Z in lower case, and one end mark per document. A state emits
-a *symbol*, and the symbol emits the token. Each frequent token is a symbol of its own. A rarer token belongs to the
-symbol of its ending, within which its probability is proportional to its count plus one. So what goes out to the tasks
-has a fixed size, while every token of the corpus has its own probability, from a distributed table of counts.
+Tokens are the words between ASCII white space, with A to Z in lower case, and one end mark per document. Every training
+token has its own row of emissions, so these are a distributed table, cut into shards. In a round of training, each
+shard sends every block of the corpus the rows that it uses, the block runs the forward-backward recursions, and its
+expected counts go back to the shards. Only the small tables of starts and transitions ever reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,203 +18,222 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.markov import Counts, HiddenMarkov
-from fitloom.llm.runs import offsets_of, to_lists
-from fitloom.llm.texts import blank_separated, chunks, flat_bytes, for_tasks, hash_strings, to_binaries
-from fitloom.operators.linalg.blocks import Block, reduce_rows
-from fitloom.runtime import materialize
+from fitloom.functions.base import indexes
+from fitloom.llm.markov import HiddenMarkov
+from fitloom.llm.runs import from_lists, offsets_of, to_lists
+from fitloom.llm.spool import Spool
+from fitloom.llm.texts import Strings, flat_bytes, hash_strings, to_binaries
+from fitloom.llm.token_blocks import BLOCK_TOKENS, TokenBlocks, join_tokens, split_tokens
+from fitloom.operators.linalg.blocks import batch_writer, meet_in_tiles, pack, unpack
+from fitloom.operators.linalg.hashing import uniform_rows
 
-MAX_FREQUENT_BYTES = 64
-"""A longer token is never a symbol of its own, which bounds the size of the list that every task receives."""
+SHARD_MENTIONS = 1 << 19
+"""A shard serves about so many pairs of a block and one of its distinct tokens."""
 
-_CHUNK_BYTES = 4 << 20
-_COUNTED_TOKENS = 1 << 20
-_SLICE_VALUES = 512
+_TOKENS = "shard int, tokens binary, counts binary, size bigint"
+_ROUND = "shard int, emitted binary, totals array<double>, overall array<double>, senders binary"
+_MESSAGES = "shard int, block int, file string, places array<int>, rows binary"
+_REPLIES = "shard int, block int, file string, counts binary, rows binary"
+_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
-@dataclass(frozen=True)
-class Alphabet:
-    """The `frequent` tokens are the first symbols, and `endings` more stand for the last two bytes of all others."""
+@dataclass(frozen=True, eq=False)
+class Chain:
+    """All of a model but its tokens: starts, transitions, and each state's smoothed `totals` of emissions."""
 
-    frequent: pa.Array
-    endings: int
+    start: np.ndarray
+    transitions: np.ndarray
+    totals: np.ndarray
 
-    def __len__(self) -> int:
-        return len(self.frequent) + self.endings
+    def over(self, emitted: np.ndarray) -> HiddenMarkov:
+        """The model for tokens with these expected counts by state, to which one imagined occurrence is added."""
+        return HiddenMarkov(self.start, self.transitions, (emitted.astype(float) + 1 / len(self.start)) / self.totals)
 
-    def symbols(self, tokens: pa.Array) -> np.ndarray:
-        """The symbol of each token."""
-        found = pc.index_in(tokens, self.frequent)
-        symbols, is_rare = found.fill_null(0).to_numpy().astype(np.uint16), found.is_null()
-        endings = hash_strings(pc.binary_slice(tokens.filter(is_rare).cast(pa.binary()), -2, 1 << 31))
-        symbols[is_rare.to_numpy(zero_copy_only=False)] = len(self.frequent) + endings % np.uint64(self.endings)
-        return symbols
 
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """A fitted model. `vocabulary` has (token, count) of all training tokens, the end mark as the empty string.
+    """A fitted model, whose `panels` hold the tokens of each of its `shards`.
 
-    `masses` sums count + 1 over each symbol's tokens; an ending also has 1 for a token that was never seen. `history`
-    has the log10 likelihood of the training symbols before each round of training.
+    An unseen token is emitted like a token with no counts, so a model with one state is the add-one unigram model.
+    `history` has the log10 likelihood of the training texts before each round.
     """
 
-    vocabulary: DataFrame
+    panels: DataFrame
+    shards: int
+    chain: Chain
     train_tokens: int
     distinct_tokens: int
-    alphabet: Alphabet
-    masses: np.ndarray
-    chain: HiddenMarkov
     history: list[float]
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, states: int = 8, rounds: int = 6, frequent: int = 30_000, endings: int = 1_024
+        cls,
+        documents: DataFrame,
+        states: int = 8,
+        rounds: int = 6,
+        block_tokens: int = BLOCK_TOKENS,
+        shard_mentions: int = SHARD_MENTIONS,
     ) -> LanguageModel:
-        """Train on every whole `text`; null counts as empty, and repeated rows count each time.
+        """Train on every whole `text`; null counts as empty, repeated rows count each time, other columns are ignored.
 
-        In each round, every task sums the expected counts of its documents, and these are added up. Without any
-        row, the model gives all endings the same probability.
+        The states start out slow to change and different at random, so that they soon settle on kinds of text. The
+        two sizes only bound the tasks. Without any row, every token is unseen and has probability 1.
         """
-        if frequent + endings > 1 << 16:
-            raise ValueError("Symbols have to fit in 16 bits.")
-        texts = for_tasks(documents.select("text"))
-        counted = texts.mapInArrow(_count_tokens, "token string, count bigint")
-        vocabulary = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")))
-        alphabet = Alphabet(_most_frequent(vocabulary, frequent), endings)
-
-        def tally(block: Block) -> np.ndarray:
-            symbols = alphabet.symbols(pa.array(block["token"], pa.binary()).view(pa.string()))
-            return np.array([np.bincount(symbols, weights, len(alphabet)) for weights in (block["count"], None)])
-
-        tallies = reduce_rows(vocabulary.withColumn("token", F.col("token").cast("binary")), tally)
-        counts, distinct = np.zeros((2, len(alphabet))) if tallies is None else tallies
-        masses = counts + distinct + (np.arange(len(alphabet)) >= len(alphabet.frequent))
-        # A batch takes as many steps as its longest sequence, so the long ones are brought together.
-        encoded = texts.mapInArrow(partial(_encode, alphabet), "symbols binary")
-        sequences = materialize(encoded.sortWithinPartitions(F.octet_length("symbols")))
-        chain, history = _baum_welch(sequences, masses / masses.sum(), states, rounds)
-        return cls(vocabulary, int(counts.sum()), int(distinct.sum()), alphabet, masses, chain, history)
-
-    def score(self, documents: DataFrame) -> DataFrame:
+        # A round's shuffles are of no use once its table is written. A session of its own can drop them at once.
+        session = documents.sparkSession.newSession()
+        session.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
+        texts = documents.select(F.lit(0).cast("bigint").alias("doc_id"), "text")
+        blocks = TokenBlocks.of(texts, block_tokens, session)
+        shards = max(math.ceil(blocks.mentions / shard_mentions), 1)
+        vocabulary = table = blocks.spool.table(_first_table(blocks, shards, states))
+        distinct = vocabulary.agg(F.zeroifnull(F.sum("size"))).first()[0]
+
+        def chain_of(starts: np.ndarray, moves: np.ndarray, counted: DataFrame) -> Chain:
+            totals = _sum_of(counted, "totals", states) + (distinct + 1) / states
+            return Chain(starts / starts.sum(), moves / moves.sum(axis=1, keepdims=True), totals)
+
+        chain, history, spools = chain_of(np.ones(states), 1 + 100 * states * np.eye(states), table), [], []
+        for _ in range(rounds):
+            spools.append(Spool(session, "emissions"))
+            table = spools[-1].table(_next_table(blocks, shards, table, chain))
+            if len(spools) > 1:
+                spools.pop(0).discard(session)
+            overall = _sum_of(table, "overall", 1 + states + states**2)
+            chain = chain_of(1 + overall[1 : 1 + states], 1 + overall[1 + states :].reshape(states, states), table)
+            history.append(float(overall[0]))
+
+        sides = vocabulary.select("shard", "tokens", "counts"), table.select("shard", "emitted").hint("merge")
+        tokens, emitted = (side.repartition(shards, "shard") for side in sides)
+        named = tokens.join(emitted, "shard")
+        panels = Spool(session, "language-model").table(named, documents.sparkSession)
+        for spool in (blocks.spool, *spools):
+            spool.discard(session)
+        return cls(panels, shards, chain, blocks.tokens, distinct, history)
+
+    def vocabulary(self) -> DataFrame:
+        """(token, count, emissions) of every training token, with the end mark as the empty string."""
+        schema, chain = "token binary, count bigint, emissions array<double>", self.chain
+        write = batch_writer(schema)
+
+        def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                emissions = chain.over(_rows(batch["emitted"], len(chain.start))).emissions
+                tokens, counts = split_tokens(batch["tokens"])[0], _counts(batch["counts"])
+                yield write({"token": tokens, "count": counts, "emissions": emissions})
+
+        return self.panels.mapInArrow(unfold, schema).withColumn("token", F.col("token").cast("string"))
+
+    def score(
+        self, documents: DataFrame, block_tokens: int = BLOCK_TOKENS, shard_mentions: int = SHARD_MENTIONS
+    ) -> DataFrame:
         """(doc_id, n_tokens, n_known, base_score, score) for every row of (doc_id, text), whatever its id.
 
-        `score` is the model's log10 probability of the whole text, and `base_score` that of an add-one unigram model
-        for comparison. `n_known` counts the tokens seen in training. A null or empty text is just its end mark.
+        `score` is the model's log10 probability of the whole text, however long, and `base_score` that of an add-one
+        unigram model for comparison. `n_known` counts the tokens seen in training. A null or empty text is just its end
+        mark. Other columns are ignored, and an empty table stays empty.
         """
-        schema = "doc_id bigint, n_tokens bigint, known bigint, log_counts double, log_chain double, rare string"
-        texts = for_tasks(documents.select(F.col("doc_id").cast("bigint"), "text"))
-        read = texts.mapInArrow(partial(_read, self.alphabet, self.masses, self.chain), schema)
-        read = materialize(read.withColumn("row", F.monotonically_increasing_id()))
-
-        mentions = read.filter(F.col("rare") != "").select("row", F.explode(F.split("rare", " ")).alias("token"))
-        # The list of rare tokens has no place for the empty end mark, so a line feed stands for it there.
-        counts = self.vocabulary.replace("", "\n", "token")
-        # The hot tokens of the training texts never reach this join. Adaptive execution splits any others.
-        rare = mentions.join(counts.hint("shuffle_hash"), "token").groupBy("row")
-        sums = rare.agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
-
-        log_counts = F.col("log_counts") + F.zeroifnull("rare_logs")
+        texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+        blocks = TokenBlocks.of(texts, block_tokens, documents.sparkSession)
+        spool, chain, states = blocks.spool, self.chain, len(self.chain.start)
         log_total = math.log10(self.train_tokens + self.distinct_tokens + 1)
-        return read.join(sums, "row", "left").select(
-            "doc_id",
-            "n_tokens",
-            (F.col("known") + F.zeroifnull("rare_known")).alias("n_known"),
-            (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            (log_counts + F.col("log_chain")).alias("score"),
-        )
-
-
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Token counts of a task, combined over as many chunks as a bounded table allows."""
-
-    def combined(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-        sums = pa.concat_tables(tables).group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        return sums.rename_columns(["token", "count"]).to_batches(1 << 16)
-
-    held: list[pa.Table] = []
-    for chunk in chunks(batches, _CHUNK_BYTES):
-        if sum(map(len, held)) >= _COUNTED_TOKENS:
-            yield from combined(held)
-            held = []
-        held.append(pa.Table.from_struct_array(blank_separated(chunk["text"])[0].value_counts()))
-    yield from combined(held) if held else ()
-
-
-def _most_frequent(vocabulary: DataFrame, size: int) -> pa.Array:
-    """The `size` most frequent short tokens. A histogram of the counts first tells which ones need not be sorted."""
-    short = vocabulary.filter(F.octet_length("token") <= MAX_FREQUENT_BYTES)
-    level, lowest, seen = F.floor(8 * F.log2("count")), 0, 0
-    for found, tokens in sorted(short.groupBy(level).count().collect(), reverse=True):
-        if seen < size:
-            lowest, seen = found, seen + tokens
-    top = short.filter(level >= lowest).orderBy(F.desc("count"), "token").limit(size)
-    return top.toArrow()["token"].cast(pa.string()).combine_chunks()
-
-
-def _encode(alphabet: Alphabet, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, _CHUNK_BYTES):
-        tokens, lengths = blank_separated(chunk["text"])
-        yield pa.record_batch({"symbols": to_binaries(alphabet.symbols(tokens), lengths)})
-
-
-def _expected_counts(sequences: DataFrame, chain: HiddenMarkov) -> Counts:
-    """One pass. Each task lays its counts out as one vector, whose slices are summed by different tasks."""
-    shapes = [chain.start.shape, chain.transitions.shape, chain.emissions.shape, ()]
-    bounds, schema = offsets_of(list(map(math.prod, shapes))), "first bigint, sums binary"
-
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(bounds[-1])
-        for data, offsets in (flat_bytes(batch["symbols"]) for batch in batches):
-            sums += np.concatenate(chain.expected_counts(data.view(np.uint16), np.diff(offsets) // 2), axis=None)
-        if sums.any():
-            firsts = np.arange(0, len(sums), _SLICE_VALUES)
-            yield pa.record_batch({"first": firsts, "sums": to_binaries(sums, np.diff(firsts, append=len(sums)))})
-
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (np.frombuffer(part.as_buffer()) for batch in batches for part in batch["sums"])
-        yield pa.record_batch({"first": [key[0].as_py()], "sums": [sum(parts).tobytes()]})
-
-    totals = np.zeros(bounds[-1])
-    for first, sums in sequences.mapInArrow(expect, schema).groupBy("first").applyInArrow(add_up, schema).collect():
-        totals[first : first + _SLICE_VALUES] = np.frombuffer(sums)
-    return tuple(map(np.reshape, np.split(totals, bounds[1:-1]), shapes))
-
-
-def _baum_welch(sequences: DataFrame, shares: np.ndarray, states: int, rounds: int) -> tuple[HiddenMarkov, list[float]]:
-    """Train from states that are slow to change and differ at random, so that they soon settle on kinds of text.
-
-    Every state also gets one imagined token per symbol, spread by the symbols' `shares` of the corpus.
-    """
 
-    def normalised(starts: np.ndarray, moves: np.ndarray, emitted: np.ndarray) -> HiddenMarkov:
-        return HiddenMarkov(starts / starts.sum(), moves / moves.sum(axis=1)[:, None], emitted / emitted.sum(axis=0))
-
-    noise = np.random.default_rng(0).lognormal(size=(len(shares), states))
-    chain, history = normalised(np.ones(states), 1 + 100 * states * np.eye(states), shares[:, None] * noise), []
-    prior = (np.ones(states), np.ones((states, states)), np.outer(len(shares) * shares, np.ones(states)) / states)
-    for _ in range(rounds):
-        *counts, likelihood = _expected_counts(sequences, chain.in_single_precision())
-        chain = normalised(*map(np.add, counts, prior))
-        history.append(float(likelihood))
-    return chain, history
-
-
-def _read(
-    alphabet: Alphabet, masses: np.ndarray, chain: HiddenMarkov, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """All of a document's score that needs no counts of rare tokens, and those tokens between blanks."""
-    for chunk in chunks(batches, _CHUNK_BYTES):
-        tokens, lengths = blank_separated(chunk["text"])
-        symbols, starts = alphabet.symbols(tokens), offsets_of(lengths)[:-1]
-        is_frequent, log_masses = symbols < len(alphabet.frequent), np.log10(masses)[symbols]
-        known, rare = np.add.reduceat(is_frequent, starts, dtype=np.int64), tokens.filter(~is_frequent)
-        columns = {
-            "doc_id": chunk["doc_id"],
-            "n_tokens": lengths,
-            "known": known,
-            "log_counts": np.add.reduceat(log_masses * is_frequent, starts),
-            "log_chain": chain.log10_likelihoods(symbols, lengths) - np.add.reduceat(log_masses, starts),
-            "rare": pc.binary_join(to_lists(pc.if_else(pc.equal(rare, ""), "\n", rare), lengths - known), " "),
-        }
-        yield pa.record_batch(columns)
+        def reply(panel: pa.Table, asked: pa.Table) -> pa.Table:
+            known, (tokens, sizes) = split_tokens(panel["tokens"])[0], split_tokens(asked["tokens"])
+            places = pc.index_in(tokens, known).fill_null(len(known)).to_numpy()
+            counts = np.append(_counts(panel["counts"]), 0)[places]
+            rows = np.pad(_rows(panel["emitted"], states), ((0, 1), (0, 0)))[places]
+            replies = asked.select(["shard", "block", "file"]).append_column("counts", to_binaries(counts, sizes))
+            return replies.append_column("rows", to_binaries(rows.ravel(), sizes * states))
+
+        def read(replies: pa.Table) -> pa.Table:
+            replies = replies.sort_by("shard")
+            doc_ids, lengths, numbers = spool.get(replies["file"][0].as_py())
+            counts, starts = _counts(replies["counts"]), offsets_of(lengths)[:-1]
+            columns = {
+                "doc_id": doc_ids,
+                "n_tokens": lengths,
+                "n_known": np.add.reduceat((counts > 0).take(numbers), starts, dtype=np.int64),
+                "base_score": np.add.reduceat((np.log10(counts + 1) - log_total).take(numbers), starts),
+                "score": chain.over(_rows(replies["rows"], states)).log10_likelihoods(numbers, lengths),
+            }
+            return pa.table(columns)
+
+        # A corpus much larger than the training texts would crowd the shards, so each is then copied to several tasks.
+        copies = max(blocks.mentions // (self.shards * shard_mentions), 1)
+        panels = self.panels.withColumn("copy", F.explode(indexes(copies)))
+        requests = blocks.requests(self.shards).drop("counts").withColumn("copy", F.col("block") % copies)
+        replies = meet_in_tiles(panels, requests, ["shard", "copy"], self.shards * copies, reply, _REPLIES)
+        return blocks.in_tasks(replies).groupBy("block").applyInArrow(read, _SCORES)
+
+
+def _rows(values: Strings, states: int) -> np.ndarray:
+    return flat_bytes(values)[0].view(np.float32).reshape(-1, states)
+
+
+def _counts(values: Strings) -> np.ndarray:
+    return flat_bytes(values)[0].view(np.int64)
+
+
+def _sum_of(table: DataFrame, name: str, size: int) -> np.ndarray:
+    sums = np.zeros(size)
+    for place, total in table.select(F.posexplode(name)).groupBy("pos").sum("col").collect():
+        sums[place] = total
+    return sums
+
+
+def _round_row(shard: pa.Scalar, emitted: np.ndarray, overall: np.ndarray, senders: pa.Table) -> dict[str, list]:
+    """A shard's row of _ROUND. `senders` lists the blocks that use the shard, and the places of their tokens in it."""
+    stored = emitted.astype(np.float32, order="C")
+    totals = stored.sum(axis=0, dtype=float)
+    row = {"emitted": stored.tobytes(), "totals": totals, "overall": overall, "senders": pack(senders)}
+    return {name: [value] for name, value in {"shard": shard.as_py(), **row}.items()}
+
+
+def _first_table(blocks: TokenBlocks, shards: int, states: int) -> DataFrame:
+    """Per shard, its tokens with their counts, and these counts dealt out to the states by a hash of the token."""
+    schema = _TOKENS + _ROUND.removeprefix("shard int")
+    write = batch_writer(schema)
+
+    def number(asked: pa.Table) -> pa.Table:
+        mentioned, sizes = split_tokens(asked["tokens"])
+        encoded = mentioned.dictionary_encode()
+        tokens, places = encoded.dictionary, encoded.indices
+        counts = np.bincount(places, from_lists(asked["counts"])[0]).astype(np.int64)
+        shares = np.exp(4 * uniform_rows(hash_strings(tokens), states))
+        emitted = counts[:, None] * shares / shares.sum(axis=1, keepdims=True)
+        senders = asked.select(["shard", "block", "file"]).append_column("places", to_lists(places, sizes))
+        named = {"tokens": join_tokens(tokens, [len(tokens)]), "counts": [counts.tobytes()], "size": [len(tokens)]}
+        return pa.table(write(named | _round_row(asked["shard"][0], emitted, np.zeros(0), senders)))
+
+    return blocks.requests(shards).repartitionById(shards, "shard").groupBy("shard").applyInArrow(number, schema)
+
+
+def _next_table(blocks: TokenBlocks, shards: int, table: DataFrame, chain: Chain) -> DataFrame:
+    """One round of Baum-Welch. A block's likelihood, starts and moves travel as `overall` with its first message."""
+    spool, states, write = blocks.spool, len(chain.start), batch_writer(_ROUND)
+
+    def supply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for panel in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            senders = unpack(panel["senders"][0])
+            places, sizes = from_lists(senders["places"])
+            rows = _rows(panel["emitted"], states).take(places, axis=0)
+            yield from senders.append_column("rows", to_binaries(rows.ravel(), sizes * states)).to_batches()
+
+    def expect(messages: pa.Table) -> pa.Table:
+        messages = messages.sort_by("shard")
+        _, lengths, numbers = spool.get(messages["file"][0].as_py())
+        model = chain.over(_rows(messages["rows"], states)).in_single_precision()
+        starts, moves, emitted, likelihood = model.expected_counts(numbers, lengths)
+        sums = to_binaries(emitted.astype(np.float32).ravel(), from_lists(messages["places"])[1] * states)
+        overall = [np.concatenate([likelihood, starts, moves], axis=None), *[None] * (len(messages) - 1)]
+        return messages.drop_columns("rows").append_column("rows", sums).append_column("overall", pa.array(overall))
+
+    def add_up(key: tuple[pa.Scalar, ...], messages: pa.Table) -> pa.Table:
+        places = from_lists(messages["places"])[0].astype(np.intp)
+        emitted = np.transpose([np.bincount(places, sums) for sums in _rows(messages["rows"], states).T])
+        overall = from_lists(messages["overall"])[0].reshape(-1, 1 + states + states**2).sum(axis=0)
+        return pa.table(write(_round_row(key[0], emitted, overall, messages.drop_columns(["rows", "overall"]))))
+
+    supplied = blocks.in_tasks(table.select("emitted", "senders").mapInArrow(supply, _MESSAGES))
+    counted = supplied.groupBy("block").applyInArrow(expect, f"{_MESSAGES}, overall array<double>")
+    return counted.repartitionById(shards, "shard").groupBy("shard").applyInArrow(add_up, _ROUND)

@@ -1,4 +1,9 @@
-"""The recursions of a hidden Markov model, run for many sequences of symbols side by side."""
+"""The recursions of a hidden Markov model, run for many sequences of symbols side by side.
+
+A very long sequence would be left to run alone, so it is cut into pieces that run side by side too. That loses nothing:
+each piece's effect on the states is a small matrix, and products of these tell every piece exactly what all earlier
+and all later symbols say about the states at its ends.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from fitloom.llm.runs import offsets_of, ranges, run_numbers, slices_by_weight
+from fitloom.llm.runs import changes, offsets_of, ranges, run_numbers, slices_by_weight
 
 SYMBOLS_AT_ONCE = 1 << 20
+LONGEST_UNCUT = 8_192
 
 Counts = tuple[np.ndarray, np.ndarray, np.ndarray, float]
 """Expected numbers of starts, transitions and emissions, and the log10 likelihood. Those of two corpora add up."""
@@ -18,8 +24,13 @@ Counts = tuple[np.ndarray, np.ndarray, np.ndarray, float]
 
 @dataclass(frozen=True)
 class _Lockstep:
-    """Sequences by falling length, stored step by step: all first symbols, then all second ones, and so on."""
+    """Sequences by falling length, stored step by step: all first symbols, then all second ones, and so on.
+
+    `members` are the sequences in that order, and `lasts` the places of their last symbols.
+    """
 
+    members: np.ndarray
+    lasts: np.ndarray
     rows: np.ndarray
     symbols: np.ndarray
     steps: list[tuple[int, int]]
@@ -30,9 +41,20 @@ class _Lockstep:
         for part in slices_by_weight(lengths[order], SYMBOLS_AT_ONCE):
             members = order[part]
             alive = len(members) - np.cumsum(np.bincount(lengths[members]))[:-1]
-            rows = members[ranges(0, alive)]
-            steps = list(itertools.pairwise(offsets_of(alive).tolist()))
-            yield cls(rows, symbols[starts[rows] + run_numbers(alive)].astype(np.int64), steps)
+            rows, bounds = members[ranges(0, alive)], offsets_of(alive)
+            lasts = bounds[lengths[members] - 1] + np.arange(len(members))
+            in_steps = symbols[starts[rows] + run_numbers(alive)].astype(np.int64)
+            yield cls(members, lasts, rows, in_steps, list(itertools.pairwise(bounds.tolist())))
+
+
+@dataclass(frozen=True)
+class _Pieces:
+    """Per piece: its sequence and length, the chances of its first state, and how each next state fits the rest."""
+
+    owners: np.ndarray
+    lengths: np.ndarray
+    entries: np.ndarray
+    exits: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -47,37 +69,75 @@ class HiddenMarkov:
         """The model for faster recursions. As every step is scaled, their errors do not build up along a sequence."""
         return HiddenMarkov(*(table.astype(np.float32) for table in vars(self).values()))
 
-    def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray, uncut: int = LONGEST_UNCUT) -> np.ndarray:
         """The exact likelihood of each non-empty sequence, summed over all paths of states."""
-        totals = np.zeros(len(lengths))
-        for batch in _Lockstep.batches(symbols, lengths):
-            totals += np.bincount(batch.rows, np.log10(self._forward(batch)[1]), len(lengths))
+        totals, pieces = np.zeros(len(lengths)), self._cut(symbols, lengths, uncut)
+        for batch in _Lockstep.batches(symbols, pieces.lengths):
+            scales = self._forward(batch, pieces.entries)[1]
+            totals += np.bincount(pieces.owners[batch.rows], np.log10(scales), len(lengths))
         return totals
 
-    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> Counts:
+    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray, uncut: int = LONGEST_UNCUT) -> Counts:
         """The expectation step of Baum-Welch on whole, non-empty sequences."""
-        starts, moves, emitted = (np.zeros(table.shape) for table in vars(self).values())
+        starts, moves, emitted = (np.zeros(table.shape, order="F") for table in vars(self).values())
         likelihood, backwards = 0.0, np.ascontiguousarray(self.transitions.T)
-        for batch in _Lockstep.batches(symbols, lengths):
-            beliefs, scales = self._forward(batch)
+        pieces = self._cut(symbols, lengths, uncut)
+        is_first = changes(pieces.owners)
+        for batch in _Lockstep.batches(symbols, pieces.lengths):
+            beliefs, scales = self._forward(batch, pieces.entries)
+            goes_on = ~np.roll(is_first, -1)[batch.members]
+            lasts, exits = batch.lasts[goes_on], pieces.exits[batch.members[goes_on]]
+            surprise = exits / (beliefs[lasts].dot(self.transitions) * exits).sum(axis=1, keepdims=True)
+            moves += beliefs[lasts].T.dot(surprise)
+            beliefs[lasts] *= surprise.dot(backwards)
             # Going back turns each belief, given the symbols so far, into the belief given the whole sequence.
             for (start, end), (earlier, _) in itertools.pairwise(reversed(batch.steps)):
                 before = beliefs[earlier : earlier + end - start]
                 surprise = beliefs[start:end] / before.dot(self.transitions)
                 moves += before.T.dot(surprise)
                 before *= surprise.dot(backwards)
-            starts += beliefs[: batch.steps[0][1]].sum(axis=0)
-            emitted += np.transpose([np.bincount(batch.symbols, state, len(emitted)) for state in beliefs.T])
+            starts += beliefs[: len(batch.members)][is_first[batch.members]].sum(axis=0)
+            for total, state in zip(emitted.T, beliefs.T, strict=True):
+                total += np.bincount(batch.symbols, state, len(emitted))
             likelihood += np.log10(scales).sum()
         return starts, moves * self.transitions, emitted, likelihood
 
-    def _forward(self, batch: _Lockstep) -> tuple[np.ndarray, np.ndarray]:
+    def _forward(self, batch: _Lockstep, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The scaled forward recursion: state probabilities after each symbol, and that symbol's probability."""
         beliefs, scales = self.emissions.take(batch.symbols, axis=0), np.empty(len(batch.symbols))
-        expected, summing = self.start[None, :], np.ones_like(self.transitions)
+        expected, summing = entries[batch.members], np.ones_like(self.transitions)
         for start, end in batch.steps:
             now = beliefs[start:end]
             now *= expected[: end - start]
             now /= (sums := now.dot(summing))
             scales[start:end], expected = sums[:, 0], now.dot(self.transitions)
         return beliefs, scales
+
+    def _cut(self, symbols: np.ndarray, lengths: np.ndarray, uncut: int) -> _Pieces:
+        """Cut each sequence of more than `uncut` symbols into about as many pieces as these are long."""
+        counts = np.where(lengths > uncut, np.ceil(np.sqrt(lengths)), 1).astype(np.int64)
+        owners = run_numbers(counts)
+        sizes, is_cut = (lengths[owners] + ranges(0, counts)) // counts[owners], counts[owners] > 1
+        entries = np.tile(self.start, (len(owners), 1))
+        exits = np.ones_like(entries)
+        found = self._transfers(symbols[np.repeat(counts > 1, lengths)], sizes[is_cut])
+        transfers = dict(zip(np.flatnonzero(is_cut), found, strict=True))
+        later_pieces = np.flatnonzero(~changes(owners))
+        for piece in later_pieces:
+            entries[piece] = (reached := entries[piece - 1] @ transfers[piece - 1]) / reached.sum()
+        for piece in later_pieces[::-1]:
+            exits[piece - 1] = (fit := transfers[piece] @ exits[piece]) / fit.sum()
+        return _Pieces(owners, sizes, entries, exits)
+
+    def _transfers(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Per sequence, up to a factor: the chance of its symbols and of the state after them, by its first state."""
+        states = len(self.start)
+        transfers = np.zeros((len(lengths), states, states))
+        for batch in _Lockstep.batches(symbols, lengths):
+            products = np.tile(np.eye(states, dtype=self.start.dtype), (len(batch.members), 1, 1))
+            for start, end in batch.steps:
+                now = products[: end - start] * self.emissions.take(batch.symbols[start:end], axis=0)[:, None]
+                now /= now.sum(axis=(1, 2), keepdims=True)
+                products[: end - start] = now.reshape(-1, states).dot(self.transitions).reshape(now.shape)
+            transfers[batch.members] = products
+        return transfers

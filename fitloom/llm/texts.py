@@ -25,8 +25,8 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 def for_tasks(texts: DataFrame) -> DataFrame:
     """Ready a table of texts for Python tasks: shared among all cores, and handed over in small batches.
 
-    Spark's default batch of 64 MB is held several times over on either side, outside the heap. The session's limit is
-    therefore lowered, unless it has been set already.
+    Spark's default batch of 64 MB is held several times over on either side, outside the heap. `build_session` sets a
+    lower limit. Spark has none per query, so a session made elsewhere gets that limit here, unless it has its own.
     """
     if texts.sparkSession.conf.get(_BATCH_SETTING, None) is None:
         texts.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)

@@ -4,7 +4,6 @@ import math
 import re
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,7 +25,8 @@ def log_forward(chain, symbols):
     return np.logaddexp.reduce(logs) / math.log(10)
 
 
-def test_recursions_equal_sums_over_all_paths():
+@pytest.mark.parametrize("uncut", [1, 4, 100])
+def test_recursions_equal_sums_over_all_paths(uncut):
     draw = np.random.default_rng(0).dirichlet
     chain = HiddenMarkov(draw(np.ones(3)), draw(np.ones(3), 3), draw(np.ones(4), 3).T)
     sequences = [[2], [0, 1, 1, 3, 2], [3, 3], [1, 0, 2, 2, 0]]
@@ -41,48 +41,72 @@ def test_recursions_equal_sums_over_all_paths():
             np.add.at(moves, (path[:-1], path[1:]), share)
             np.add.at(emitted, (symbols, path), share)
 
-    flat = np.concatenate(sequences), np.array(list(map(len, sequences)))
+    flat = np.concatenate(sequences), np.array(list(map(len, sequences))), uncut
     np.testing.assert_allclose(chain.log10_likelihoods(*flat), likelihoods)
     for found, expected in zip(chain.expected_counts(*flat), (starts, moves, emitted, sum(likelihoods)), strict=True):
         np.testing.assert_allclose(found, expected)
 
 
-@pytest.mark.parametrize("frequent", [1, 40])
-def test_awkward_rows_get_the_exact_likelihood(spark, frequent):
+def whole_model(model):
+    """The number of each training token, and the chain over these with the unseen token last."""
+    table = model.vocabulary().toArrow().sort_by("token").to_pydict()
+    unseen = model.chain.over(np.zeros((1, len(model.chain.start)))).emissions
+    chain = HiddenMarkov(model.chain.start, model.chain.transitions, np.vstack([table["emissions"], unseen]))
+    return {token: number for number, token in enumerate(table["token"])}, chain
+
+
+@pytest.mark.parametrize(("rare_words", "shard_mentions"), [(70_000, 20_000), (0, 700)])
+def test_awkward_rows_get_the_exact_likelihood(spark, rare_words, shard_mentions):
     training = [(seed, prose(200, seed, "aa" if seed % 2 else "cc")) for seed in range(20)]
     training += [(None, None), (30, ""), (31, "KA ka\tÉ é\xa0x\r\n"), (31, "KA ka\tÉ é\xa0x\r\n"), (32, "ka " * 90)]
+    training += [(33, " ".join(f"w{number}" for number in range(rare_words)))]
     rows = [*training, (40, "never seen ka"), (40, " "), (41, prose(20_000, 99))]
-    model = LanguageModel.fit(documents_of(spark, training), states=3, rounds=3, frequent=frequent, endings=7)
-    found = model.score(documents_of(spark, rows, clashing=["row", "token", "score"])).collect()
+    sizes = {"block_tokens": 2_000, "shard_mentions": shard_mentions}
+    model = LanguageModel.fit(documents_of(spark, training, clashing=["block", "shard"]), states=3, rounds=3, **sizes)
+    found = model.score(documents_of(spark, rows, clashing=["row", "token", "score"]), **sizes).collect()
 
     counts = collections.Counter(token for _, text in training for token in tokens_of(text))
-    masses = (np.arange(frequent + 7) >= frequent).astype(float)
-    np.add.at(masses, model.alphabet.symbols(pa.array(list(counts))), np.array(list(counts.values())) + 1)
+    numbers, chain = whole_model(model)
+    assert numbers.keys() == counts.keys()
     expected = []
     for doc_id, text in rows:
         tokens = tokens_of(text)
-        seen, symbols = np.array([counts[token] for token in tokens]), model.alphabet.symbols(pa.array(tokens))
+        seen = np.array([counts[token] for token in tokens])
         base = np.log10((seen + 1) / (counts.total() + len(counts) + 1)).sum()
-        score = log_forward(model.chain, symbols) + np.log10((seen + 1) / masses[symbols]).sum()
+        score = log_forward(chain, [numbers.get(token, -1) for token in tokens])
         expected.append((doc_id, len(tokens), np.count_nonzero(seen), base, score))
     in_order = (sorted(side, key=lambda row: (row[0] or -1, row[1])) for side in (found, expected))
     found, expected = (np.array(side, float) for side in in_order)
     np.testing.assert_allclose(found, expected, rtol=1e-9)
     assert model.history == sorted(model.history)
-    np.testing.assert_allclose(model.chain.emissions.sum(axis=0), 1)
+    np.testing.assert_allclose(chain.emissions.sum(axis=0), 1)
+
+
+def test_a_round_across_blocks_and_shards_is_one_step_of_baum_welch(spark):
+    rows = [(seed, prose(60, seed, "aa" if seed % 2 else "bb")) for seed in range(30)]
+    (numbers, before), (_, after) = (
+        whole_model(LanguageModel.fit(documents_of(spark, rows), 2, rounds, block_tokens=300, shard_mentions=400))
+        for rounds in (0, 1)
+    )
+    sequences = [[numbers[token] for token in tokens_of(text)] for _, text in rows]
+    starts, moves, emitted, _ = before.expected_counts(np.concatenate(sequences), np.full(len(rows), 61))
+    np.testing.assert_allclose(after.start, (starts + 1) / (starts + 1).sum(), rtol=1e-4)
+    np.testing.assert_allclose(after.transitions, (moves + 1) / (moves + 1).sum(axis=1)[:, None], rtol=1e-4)
+    np.testing.assert_allclose(after.emissions, (emitted + 0.5) / (emitted + 0.5).sum(axis=0), rtol=1e-4)
 
 
 def test_counts_from_many_partitions_train_the_same_model_as_those_from_one(spark):
     documents = documents_of(spark, [(seed, prose(100, seed, "aa" if seed % 2 else "bb")) for seed in range(60)])
-    one, many = (LanguageModel.fit(documents.repartition(40, key), 2, rounds=2) for key in (F.lit(0), "doc_id"))
-    np.testing.assert_allclose(one.chain.emissions, many.chain.emissions, rtol=1e-3)
-    np.testing.assert_allclose(one.chain.transitions, many.chain.transitions, rtol=1e-3)
+    layouts = (documents.repartition(40, key) for key in (F.lit(0), "doc_id"))
+    one, many = (whole_model(LanguageModel.fit(layout, 2, rounds=2))[1] for layout in layouts)
+    np.testing.assert_allclose(one.emissions, many.emissions, rtol=1e-3)
+    np.testing.assert_allclose(one.transitions, many.transitions, rtol=1e-3)
 
 
 def test_empty_tables(spark):
-    model = LanguageModel.fit(documents_of(spark, []), rounds=1, endings=10)
+    model = LanguageModel.fit(documents_of(spark, []), rounds=1)
     assert model.score(documents_of(spark, [])).count() == 0
-    assert tuple(model.score(documents_of(spark, [(1, "a b")])).first()) == pytest.approx((1, 3, 0, 0, -3))
+    assert tuple(model.score(documents_of(spark, [(1, "a b")])).first()) == pytest.approx((1, 3, 0, 0, 0))
 
 
 def test_job_matches_its_sql_and_beats_the_unigram_model_on_held_out_text(spark, data_dir):
