@@ -1,40 +1,46 @@
 """Finding benchmark items in a corpus, quoted or paraphrased, by latent semantic retrieval.
 
-Documents and items are cut into short passages and embedded in a latent space. Every passage of every document is
-compared with the items' passages by cosine. Around each close passage, the document's words are then aligned with the
-item's: by longest common subsequence, which tolerates changed, added and dropped words, and by a search for the item's
-answer. The documents stay where they are; the benchmark comes to them in blocks of bounded size.
+Documents and items are cut into short passages and embedded in one latent space. Every passage of every document is
+compared by cosine with the passages of the items; a short item is looked for in passages about as short as itself.
+Around each close passage, the document's words are then aligned with the item's: by longest common subsequence, which
+tolerates changed, added and dropped words, and by a search for the item's answer.
+
+The documents stay where they are, and are embedded once. The embedded items lie in the shared folder as blocks of
+bounded size, which each task reads in turn, so the size of the benchmark changes neither verdicts nor passes.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.randomness import random_index
-from fitloom.llm.latent import STRIDE, LatentSpace, Passages, split_words
+from fitloom.llm.latent import LatentSpace, Passages, Vocabulary, Words, fitting_strides
 from fitloom.llm.runs import changes
 from fitloom.llm.sampling import bounded_sample
-from fitloom.llm.texts import ROW_BYTES, chunks, for_tasks
+from fitloom.llm.spool import Spool
+from fitloom.llm.texts import chunks, for_tasks
 from fitloom.operators.frames.joins import lookup
 from fitloom.operators.linalg.blocks import batch_writer
-from fitloom.runtime import local_table, materialize
+from fitloom.runtime import collect_bounded, local_table, materialize
 
 BLOCK_BYTES = 512 << 10
+MAX_BLOCKS = 1_000_000
 CLOSING_WORDS = 3
-"""An item without an answer is taken as a text to complete, whose last words are its answer."""
+"""An item without an answer is taken as a text to complete, whose last words are its answer, unless it is so short
+that these would be more than a quarter of it."""
 
 CANDIDATES = "doc_id bigint, item_id bigint, cosine double, lcs_ratio double, longest_run int, answer_found boolean"
 
-_QUERIES_AT_ONCE = 512
+_COSINES_AT_ONCE = 1 << 22
+_HELD_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -60,24 +66,20 @@ class Decontaminator:
 
         `answer` may name a column of the benchmark. Words are runs of letters and digits, in any case. Null texts and
         texts without words match nothing, and rows with the same id, null included, count as one with the best figures
-        of each. Other columns are ignored.
+        of each. Texts of any length are searched whole. Other columns are ignored, and an empty table matches nothing.
         """
         texts = documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
         answers = F.make_valid_utf8(F.col(answer).cast("string") if answer else F.lit(""))
         items = benchmark.select(F.col("item_id").cast("bigint"), F.make_valid_utf8("text"), answers)
-        items = items.toDF("item_id", "text", "answer").dropna(subset="text")
-        size = items.agg(F.sum(F.octet_length(F.concat_ws("", "text", "answer")) + ROW_BYTES)).first()[0] or 0
-        blocks = math.ceil(size / self.block_bytes)
-
-        sample = materialize(bounded_sample(texts, self.sample_documents, "doc_id").select("text"))
-        found = [local_table(documents.sparkSession, [], CANDIDATES)]
-        for number in range(blocks):
-            block = items.filter(random_index(blocks, 0, "item_id", "text") == number).distinct().toArrow()
-            ordered = block.sort_by([(name, "ascending") for name in items.columns])
-            found += self._search(for_tasks(texts), sample, ordered)
-
-        pairs = reduce(DataFrame.union, found).groupBy("doc_id", "item_id")
-        best = pairs.agg(*[F.max(name).alias(name) for name in found[0].columns[2:]])
+        items = materialize(items.toDF("item_id", "text", "answer").dropna(subset="text").distinct())
+        vocabulary = Vocabulary(items)
+        found = local_table(documents.sparkSession, [], CANDIDATES)
+        if vocabulary.size:
+            sample = materialize(bounded_sample(texts, self.sample_documents, "doc_id").select("text"))
+            space = LatentSpace.fit(vocabulary, for_tasks(texts), [sample, items.select("text")], self.rank)
+            found = self._search(for_tasks(texts), items, space)
+
+        best = found.groupBy("doc_id", "item_id").agg(*[F.max(name).alias(name) for name in found.columns[2:]])
         needed = F.when(F.col("answer_found"), self.answered_ratio).otherwise(self.paraphrase_ratio)
         return best.withColumn("is_leak", (F.col("lcs_ratio") >= needed) | (F.col("longest_run") >= self.quoted_words))
 
@@ -93,58 +95,90 @@ class Decontaminator:
             F.zeroifnull("ratio").alias("lcs_ratio"),
         )
 
-    def _search(self, texts: DataFrame, sample: DataFrame, block: pa.Table) -> list[DataFrame]:
-        """The candidates for one block of items, unless it has no word at all."""
-        own_words, answer_words = (split_words(block[name])[0] for name in ("text", "answer"))
-        if not len(own_words):
-            return []
-        vocabulary = pa.concat_arrays([own_words, answer_words]).unique()
-        examples = [sample, texts.sparkSession.createDataFrame(block.select(["text"]))]
-        index = _ItemIndex(LatentSpace.fit(vocabulary, texts, examples, self.rank), block, self.min_cosine)
+    def _search(self, texts: DataFrame, items: DataFrame, space: LatentSpace) -> DataFrame:
+        """CANDIDATES from one pass over the texts. A task keeps the first few blocks and reads the others again."""
+        spool = Spool(texts.sparkSession, "benchmark")
         write, names = batch_writer(CANDIDATES), [field.split()[0] for field in CANDIDATES.split(",")]
 
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in filter(None, (list(index.examine(chunk)) for chunk in chunks(batches, 1 << 19))):
-                yield write(dict(zip(names, zip(*rows, strict=True), strict=True)))
+        def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches, self.block_bytes):
+                block = _ItemBlock.content(space, chunk)
+                strides = pa.array([list(block["queries"])], pa.list_(pa.int64()))
+                yield pa.record_batch({"file": [spool.put(block)], "size": [chunk.nbytes], "strides": strides})
 
-        return [texts.mapInArrow(search, CANDIDATES)]
+        size = items.agg(F.sum(F.octet_length("text"))).first()[0]
+        gathered = items.coalesce(1 + size // self.block_bytes)
+        stored = materialize(gathered.mapInArrow(store, "file string, size bigint, strides array<bigint>"))
+        files, sizes, strides = zip(*collect_bounded(stored, MAX_BLOCKS, "blocks of items"), strict=True)
+        held_files = files[: np.cumsum(sizes).searchsorted(_HELD_BYTES)]
 
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = {file: spool.get(file) for file in held_files}
+            for chunk in chunks(batches, 1 << 19):
+                words, doc_ids = Words.of(chunk["text"]), chunk["doc_id"].to_pylist()
+                embedded = {stride: space.embed(words, stride) for stride in set().union(*strides)}
+                for block in (_ItemBlock(**(held.get(file) or spool.get(file))) for file in files):
+                    if rows := list(block.examine(doc_ids, words, embedded, self.min_cosine)):
+                        yield write(dict(zip(names, zip(*rows, strict=True), strict=True)))
 
-class _ItemIndex:
-    """A block of items with their passages in the latent space."""
+        return texts.mapInArrow(search, CANDIDATES)
 
-    def __init__(self, space: LatentSpace, block: pa.Table, min_cosine: float) -> None:
-        self.space, self.min_cosine, self.item_ids = space, min_cosine, block["item_id"].to_pylist()
-        self.items, self.answers = (Passages.of(block[name], space.vocabulary) for name in ("text", "answer"))
-        self.queries = space.embed(self.items)
 
-    def examine(self, chunk: pa.RecordBatch) -> Iterator[tuple]:
+@dataclass(frozen=True)
+class _ItemBlock:
+    """Some items: their words followed by those of their answers, and per stride their passages' items and points."""
+
+    item_ids: list[int | None]
+    word_fields: Mapping[str, Any]
+    queries: Mapping[int, tuple[np.ndarray, np.ndarray]]
+
+    @staticmethod
+    def content(space: LatentSpace, items: pa.RecordBatch) -> dict[str, Any]:
+        """The fields for a chunk of (item_id, text, answer), as plain containers."""
+        words, queries = Words.of(items["text"]), {}
+        lengths = np.diff(words.offsets)
+        strides = fitting_strides(lengths)
+        for stride in np.unique(strides[lengths > 0]).tolist():
+            passages, points = space.embed(words, stride)
+            fits = strides[passages.rows] == stride
+            queries[stride] = passages.rows[fits], points[fits]
+        with_answers = Words.of(pa.concat_arrays([items["text"], items["answer"]]))
+        return {"item_ids": items["item_id"].to_pylist(), "word_fields": vars(with_answers), "queries": queries}
+
+    def examine(
+        self, doc_ids: list, texts: Words, embedded: Mapping[int, tuple[Passages, np.ndarray]], min_cosine: float
+    ) -> Iterator[tuple]:
         """A row of CANDIDATES for each run of neighbouring passages that are close to one item."""
-        passages, doc_ids = Passages.of(chunk["text"], self.space.vocabulary), chunk["doc_id"].to_pylist()
-        items, found, cosines = self._retrieve(passages)
-        opens = changes(items, passages.rows[found])
-        opens[1:] |= np.diff(found) > 2
-        for first, end in itertools.pairwise([*np.flatnonzero(opens), len(found)]):
-            row, item = passages.rows[found[first]], items[first]
-            words = self.items.words_of(item).tolist()
-            answer = self.answers.words_of(item).tolist() or words[-CLOSING_WORDS:]
-            reach = len(words) + len(answer)
-            low, high = passages.starts[found[first]] - reach, passages.starts[found[end - 1]] + 2 * STRIDE + reach
-            region = passages.words_of(row)[max(low, 0) : high].tolist()
-            figures = local_subsequence(words, region) / len(words), longest_common_run(words, region)
-            has_answer = longest_common_run(answer, region) == len(answer)
-            yield doc_ids[row], self.item_ids[item], float(cosines[first:end].max()), *figures, has_answer
-
-    def _retrieve(self, passages: Passages) -> tuple[np.ndarray, ...]:
-        """Item, passage and cosine of all close pairs, in that order."""
-        points, hits = self.space.embed(passages), []
-        for first in range(0, len(self.queries), _QUERIES_AT_ONCE):
-            cosines = points @ self.queries[first : first + _QUERIES_AT_ONCE].T
-            found, queries = np.divmod(np.flatnonzero(cosines >= self.min_cosine), cosines.shape[1])
-            hits.append((self.items.rows[first + queries], found, cosines[found, queries]))
-        items, found, cosines = map(np.concatenate, zip(*hits, strict=True))
-        order = np.lexsort((found, items))
-        return items[order], found[order], cosines[order]
+        own = Words(**self.word_fields)
+        as_own = pc.index_in(texts.spellings, own.spellings).fill_null(-1).to_numpy()
+        for stride, queries in self.queries.items():
+            passages, points = embedded[stride]
+            items, found, cosines = _retrieve(points, *queries, min_cosine)
+            opens = changes(items, passages.rows[found])
+            opens[1:] |= np.diff(found) > 2
+            for first, end in itertools.pairwise([*np.flatnonzero(opens), len(found)]):
+                row, item = passages.rows[found[first]], items[first]
+                words, answer = own[item].tolist(), own[len(self.item_ids) + item].tolist()
+                if not answer and len(words) >= 4 * CLOSING_WORDS:
+                    answer = words[-CLOSING_WORDS:]
+                reach = len(words) + len(answer)
+                low, high = passages.starts[found[first]] - reach, passages.starts[found[end - 1]] + 2 * stride + reach
+                region = as_own[texts[row][max(low, 0) : high]].tolist()
+                figures = local_subsequence(words, region) / len(words), longest_common_run(words, region)
+                has_answer = longest_common_run(answer, region) == len(answer) > 0
+                yield doc_ids[row], self.item_ids[item], float(cosines[first:end].max()), *figures, has_answer
+
+
+def _retrieve(points: np.ndarray, owners: np.ndarray, queries: np.ndarray, min_cosine: float) -> list[np.ndarray]:
+    """Item, passage and cosine of all close pairs, in that order."""
+    hits, step = [], 1 + _COSINES_AT_ONCE // (1 + len(points))
+    for first in range(0, len(queries), step):
+        cosines = points @ queries[first : first + step].T
+        found, close = np.divmod(np.flatnonzero(cosines >= min_cosine), cosines.shape[1])
+        hits.append((owners[first + close], found, cosines[found, close]))
+    items, found, cosines = map(np.concatenate, zip(*hits, strict=True))
+    order = np.lexsort((found, items))
+    return [items[order], found[order], cosines[order]]
 
 
 def _places(words: Sequence[int]) -> dict[int, int]:

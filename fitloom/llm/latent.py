@@ -8,59 +8,93 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.runs import changes, offsets_of, ranges, run_numbers, to_lists
-from fitloom.llm.texts import Strings, chunks, folded_characters, to_binaries
+from fitloom.llm.texts import Strings, chunks, folded_characters, hash_strings, to_binaries
 from fitloom.operators.linalg.blocks import Block, reduce_rows, to_numpy
-from fitloom.runtime import concurrently, materialize
+from fitloom.runtime import concurrently, materialize, spread
 
 STRIDE = 16
-"""A passage has two strides of words, and a new one begins after every stride."""
+"""A passage has two strides of words, and a new one begins after every stride. Short texts call for shorter ones."""
 
 OVERSAMPLING = 8
+SLOTS, COLUMNS = 1 << 20, 1 << 16
 
 
-def split_words(texts: Strings) -> tuple[pa.Array, np.ndarray]:
-    """The runs of letters and digits in lower case, as UTF-32, and their number per text."""
-    codes, offsets = folded_characters(texts, np.strings.isalnum)
-    inside = codes != 0
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    return to_binaries(codes[inside], edges[1::2] - edges[::2]), np.diff(np.searchsorted(edges[::2], offsets))
+@dataclass(frozen=True)
+class Words:
+    """The runs of letters and digits of some texts, in lower case, as `numbers` of their distinct `spellings`."""
+
+    numbers: np.ndarray
+    offsets: np.ndarray
+    spellings: pa.Array
+
+    @classmethod
+    def of(cls, texts: Strings) -> Words:
+        """Split a chunk of texts."""
+        codes, offsets = folded_characters(texts, np.strings.isalnum)
+        inside = codes != 0
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        encoded = to_binaries(codes[inside], edges[1::2] - edges[::2]).dictionary_encode()
+        return cls(encoded.indices.to_numpy(), np.searchsorted(edges[::2], offsets), encoded.dictionary)
+
+    def __getitem__(self, row: int) -> np.ndarray:
+        return self.numbers[self.offsets[row] : self.offsets[row + 1]]
+
+    def slots(self) -> np.ndarray:
+        """The hash slot of each spelling."""
+        return (hash_strings(self.spellings) % np.uint64(SLOTS)).astype(np.int32)
+
+
+class Vocabulary:
+    """The hash slots that the words of a table fill. Slots fall into COLUMNS *terms*, which bounds the latent space.
+
+    Every word of the table has a term, at every size. Words that share one only look a little more alike in the search.
+    """
+
+    def __init__(self, texts: DataFrame) -> None:
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch({"slot": Words.of(chunk["text"]).slots()}) for chunk in chunks(batches))
+
+        self.slots = np.sort(to_numpy(texts.select("text").mapInArrow(find, "slot int").distinct().toArrow()["slot"]))
+        self.slot_terms = np.unique(self.slots % COLUMNS, return_inverse=True)[1].astype(np.int32)
+        self.size = int(self.slot_terms.max(initial=-1)) + 1
+
+    def terms(self, words: Words) -> np.ndarray:
+        """The term of each word; `size` stands for any word outside the vocabulary."""
+        slots = words.slots()
+        places = self.slots.searchsorted(slots).clip(max=len(self.slots) - 1)
+        return np.where(self.slots[places] == slots, self.slot_terms[places], self.size).take(words.numbers)
 
 
 @dataclass(frozen=True)
 class Passages:
-    """Some texts as numbers of `terms`, cut into overlapping passages that cover every word.
+    """Some texts' terms, cut into overlapping passages that cover every word.
 
-    With V terms in the vocabulary, V stands for any other word and V + 1 fills a text's last strides. Passage i is
-    made of `strides` number `firsts[i]` and the next, and starts at word `starts[i]` of text `rows[i]`.
+    Passage i is made of `strides` number `firsts[i]` and the next, and starts at word `starts[i]` of text `rows[i]`.
     """
 
-    terms: np.ndarray
-    offsets: np.ndarray
     strides: np.ndarray
     firsts: np.ndarray
     rows: np.ndarray
     starts: np.ndarray
 
     @classmethod
-    def of(cls, texts: Strings, vocabulary: pa.Array) -> Passages:
-        """Cut a chunk of texts. A text without words has no passage."""
-        words, lengths = split_words(texts)
-        terms = pc.index_in(words, vocabulary).fill_null(len(vocabulary)).to_numpy()
-        counts = np.where(lengths > 0, np.maximum((lengths - 1) // STRIDE, 1), 0)
+    def of(cls, words: Words, vocabulary: Vocabulary, stride: int = STRIDE) -> Passages:
+        """A text without words has no passage. The term after all others fills a text's last strides."""
+        lengths = np.diff(words.offsets)
+        counts = np.where(lengths > 0, np.maximum((lengths - 1) // stride, 1), 0)
         bounds = offsets_of(counts + 1)
-        strides = np.full((bounds[-1], STRIDE), len(vocabulary) + 1)
-        strides.ravel()[ranges(bounds[:-1] * STRIDE, lengths)] = terms
-        places = ranges(bounds[:-1], counts), run_numbers(counts), STRIDE * ranges(0, counts)
-        return cls(terms, offsets_of(lengths), strides, *places)
+        strides = np.full((bounds[-1], stride), vocabulary.size + 1)
+        strides.ravel()[ranges(bounds[:-1] * stride, lengths)] = vocabulary.terms(words)
+        return cls(strides, ranges(bounds[:-1], counts), run_numbers(counts), stride * ranges(0, counts))
+
 
-    def words_of(self, row: int) -> np.ndarray:
-        """The terms of one text."""
-        return self.terms[self.offsets[row] : self.offsets[row + 1]]
+def fitting_strides(lengths: np.ndarray) -> np.ndarray:
+    """For texts with so many words, the stride whose passages are about as long: a power of two up to STRIDE."""
+    return 1 << np.log2((lengths / 1.5).clip(1, STRIDE)).astype(int)
 
 
 @dataclass(frozen=True)
@@ -71,12 +105,12 @@ class LatentSpace:
     word outside the vocabulary has no direction, but lengthens its passage as an unrelated term of `other_weight` does.
     """
 
-    vocabulary: pa.Array
+    vocabulary: Vocabulary
     vectors: np.ndarray
     other_weight: float
 
     @classmethod
-    def fit(cls, vocabulary: pa.Array, corpus: DataFrame, examples: Sequence[DataFrame], rank: int) -> LatentSpace:
+    def fit(cls, vocabulary: Vocabulary, corpus: DataFrame, examples: Sequence[DataFrame], rank: int) -> LatentSpace:
         """Weigh terms by their frequency in every `text` of `corpus`, and factorise the passages of the `examples`.
 
         Each table of examples counts equally, so that a few queries are not drowned by many documents.
@@ -87,25 +121,26 @@ class LatentSpace:
         directions = axes / np.linalg.norm(axes, axis=1, keepdims=True).clip(1e-30)
         return cls(vocabulary, (idf[:, None] * directions).astype(np.float32), float(np.median(idf[:-2])))
 
-    def embed(self, passages: Passages) -> np.ndarray:
-        """One row per passage, such that the products of rows are cosines."""
+    def embed(self, words: Words, stride: int) -> tuple[Passages, np.ndarray]:
+        """The passages of that stride, and a row for each, such that the products of rows are cosines."""
+        passages = Passages.of(words, self.vocabulary, stride)
         sums = sum(self.vectors.take(terms, axis=0) for terms in passages.strides.T)
-        others = np.count_nonzero(passages.strides == len(self.vocabulary), axis=1)
+        others = np.count_nonzero(passages.strides == self.vocabulary.size, axis=1)
         points, others = (values[passages.firsts] + values[passages.firsts + 1] for values in (sums, others))
         lengths = np.sqrt(np.einsum("ij,ij->i", points, points) + others * self.other_weight**2)
-        return points / lengths.clip(1e-30).astype(np.float32)[:, None]
+        return passages, points / lengths.clip(1e-30).astype(np.float32)[:, None]
 
 
-def _inverse_frequencies(corpus: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """A positive IDF for each term, then 0 for other words and for filling. Documents are counted as term V."""
-    size = len(vocabulary)
+def _inverse_frequencies(corpus: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """A positive IDF for each term, then 0 for other words and for filling. Documents are counted as one more term."""
+    size = vocabulary.size
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(size + 1, np.int64)
         for chunk in chunks(batches):
-            words, lengths = split_words(chunk["text"])
-            terms = pc.index_in(words, vocabulary).fill_null(size).to_numpy()
-            mentions = np.sort((run_numbers(lengths) << 32 | terms)[terms < size])
+            words = Words.of(chunk["text"])
+            terms = vocabulary.terms(words)
+            mentions = np.sort((run_numbers(np.diff(words.offsets)) << 32 | terms)[terms < size])
             found += np.bincount(mentions[changes(mentions)] & 0xFFFFFFFF, minlength=size + 1)
             found[size] += len(chunk)
         yield pa.record_batch({"term": np.flatnonzero(found), "documents": found[found > 0]})
@@ -116,11 +151,11 @@ def _inverse_frequencies(corpus: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     return np.append(np.log((frequencies[size] + 2) / (frequencies[:size] + 1)), [0, 0])
 
 
-def _matrix(texts: DataFrame, vocabulary: pa.Array, idf: np.ndarray) -> DataFrame:
+def _matrix(texts: DataFrame, vocabulary: Vocabulary, idf: np.ndarray) -> DataFrame:
     """One TF-IDF row per passage. All rows are equally long, and their squares add up to 1."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in (Passages.of(chunk["text"], vocabulary) for chunk in chunks(batches)):
+        for found in (Passages.of(Words.of(chunk["text"]), vocabulary) for chunk in chunks(batches)):
             for firsts in np.array_split(found.firsts, 1 + len(found.firsts) // 2_048):
                 terms = np.hstack([found.strides[firsts], found.strides[firsts + 1]])
                 squares = ((terms[:, :, None] == terms[:, None, :]).sum(axis=2) * idf[terms] ** 2).sum(axis=1)
@@ -128,8 +163,7 @@ def _matrix(texts: DataFrame, vocabulary: pa.Array, idf: np.ndarray) -> DataFram
                 lists = [to_lists(part.ravel(), np.full(len(terms), 2 * STRIDE)) for part in (terms, weights)]
                 yield pa.record_batch(lists, ["terms", "weights"])
 
-    dealt = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism)
-    rows = materialize(dealt.mapInArrow(cut, "terms array<bigint>, weights array<double>"))
+    rows = materialize(spread(texts).mapInArrow(cut, "terms array<bigint>, weights array<double>"))
     scale = max(rows.count(), 1) ** -0.5
     return rows.withColumn("weights", F.transform("weights", lambda weight: weight * scale))
 

@@ -1,3 +1,4 @@
+import itertools
 import random
 import re
 
@@ -5,11 +6,16 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fitloom.llm.decontamination import Decontaminator, longest_common_run, longest_common_subsequence
+from fitloom.llm.decontamination import (
+    Decontaminator,
+    local_subsequence,
+    longest_common_run,
+    longest_common_subsequence,
+)
 from fitloom.llm.latent import randomised_svd
 from fitloom.llm.queries import contaminated_documents
 from fitloom.runtime import local_table
-from tests.llm.support import documents_of, edited, prose, words
+from tests.llm.support import documents_of, edited, prose, sorted_rows, words
 from tests.support import frame, read_pandas
 
 ITEMS = "item_id bigint, text string, solution string"
@@ -51,6 +57,41 @@ def test_paraphrases_are_recalled_in_blocks_and_clean_documents_are_left(spark):
     assert len(leaks) >= 0.9 * len(items)
 
 
+def test_many_blocks_give_the_same_verdicts_from_as_many_passes_as_one(spark):
+    items = [words(8 + number, number) for number in range(40)]
+    rows = [(n, f"{prose(30, 100 + n)} {edited(item, len(item) * n // 90, n)}") for n, item in enumerate(items)]
+    benchmark = local_table(spark, [(number, " ".join(item), None) for number, item in enumerate(items)], ITEMS)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    documents, outcomes = documents_of(spark, rows).mapInArrow(counting, "doc_id bigint, text string"), []
+    for block_bytes in (1 << 20, 1_500):
+        rows_read.value = 0
+        matches = Decontaminator(block_bytes=block_bytes).matches(documents, benchmark).drop("cosine").collect()
+        outcomes.append((sorted_rows(matches), rows_read.value))
+    assert outcomes[0] == outcomes[1]
+    assert {match.is_leak for match in matches} == {False, True}
+
+
+def test_short_items_are_found_as_by_aligning_all_pairs(spark):
+    items = [words(length, 10 * number + length, "bb") for length in (4, 6, 9) for number in range(30)]
+    quotes = [edited(item, number % 2, number).split() for number, item in enumerate(items)]
+    texts = [words(n, 1_000 + n, "bb") + quote + words(50, 2_000 + n, "bb") for n, quote in enumerate(quotes)]
+    pairs = itertools.product(enumerate(texts), enumerate(items))
+    expected = {(i, j) for (i, text), (j, item) in pairs if local_subsequence(item, text) >= 0.7 * len(item)}
+    benchmark = local_table(spark, [(number, " ".join(item), None) for number, item in enumerate(items)], ITEMS)
+    matches = Decontaminator().matches(documents_of(spark, enumerate(map(" ".join, texts))), benchmark)
+    found = set(map(tuple, matches.filter("is_leak").select("doc_id", "item_id").collect()))
+    assert found <= expected
+    for first in (0, 30, 60):
+        alike = {pair for pair in expected if first <= pair[1] < first + 30}
+        assert len(found & alike) >= 0.9 * len(alike) >= 27
+
+
 def test_answers_quotes_and_awkward_rows(spark):
     question, long_item = words(40, 1, "bb"), words(300, 2, "cc")
     loose = " ".join(word if place % 5 < 3 else "reworded" for place, word in enumerate(question))
