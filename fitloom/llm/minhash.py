@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import bisect
+import hashlib
 import itertools
 import math
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from fitloom.llm.runs import changes, mix, offsets_of, ranges, run_numbers
+from fitloom.llm.runs import changes, mix, offsets_of, ranges, run_numbers, to_lists
 from fitloom.llm.texts import Strings, blank_separated, hash_strings
 
 MAX_BANDS = 48
@@ -18,39 +21,53 @@ MAX_BANDS = 48
 
 @dataclass(frozen=True)
 class ShingleSets:
-    """The distinct shingles of some texts as sorted 64-bit hashes; those of text i lie between two `offsets`."""
+    """The shingles of some texts.
 
-    hashes: np.ndarray
+    The distinct ones of text i are the sorted `numbers` between two `offsets`. Two shingles of these texts have the
+    same number exactly if they have the same words. The `hashes`, between two `hash_offsets` each, are the same in
+    every task but may collide, so they only serve to propose pairs.
+    """
+
+    words: pa.ListArray
+    numbers: np.ndarray
     offsets: np.ndarray
+    hashes: np.ndarray
+    hash_offsets: np.ndarray
 
     @classmethod
     def of(cls, texts: Strings, size: int) -> ShingleSets:
         """Runs of `size` words. A text with fewer words is one shingle, and a text without words has none."""
         words, counts = blank_separated(texts)
-        word_hashes, bounds = hash_strings(words), offsets_of(counts)
+        encoded, bounds = words.dictionary_encode(), offsets_of(counts)
+        word_numbers, word_hashes = encoded.indices.to_numpy(), hash_strings(encoded.dictionary)
         shingles = np.where(counts > 1, np.maximum(counts - size, 1), 0)
         firsts, closers = ranges(bounds[:-1], shingles), np.repeat(bounds[1:] - 1, shingles)
-        hashes = np.zeros(len(firsts), np.uint64)
+        numbers, hashes = np.zeros(len(firsts), np.int64), np.zeros(len(firsts), np.uint64)
         for step in range(size):
-            hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + word_hashes[np.minimum(firsts + step, closers)]
-        hashes, rows = mix(hashes), run_numbers(shingles)
-        for start, end in itertools.pairwise(offsets_of(shingles)):
-            hashes[start:end].sort()
-        is_new = changes(hashes, rows)
-        return cls(hashes[is_new], offsets_of(is_new)[offsets_of(shingles)])
+            if (int(numbers.max(initial=0)) + 1) * len(word_hashes) >= 1 << 63:
+                numbers = pa.array(numbers).dictionary_encode().indices.to_numpy().astype(np.int64)
+            following = word_numbers[np.minimum(firsts + step, closers)]
+            numbers = numbers * len(word_hashes) + following
+            hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + word_hashes[following]
+        hash_offsets = offsets_of(shingles)
+        for start, end in itertools.pairwise(hash_offsets):
+            numbers[start:end].sort()
+        is_new = changes(numbers, run_numbers(shingles))
+        offsets = offsets_of(is_new)[hash_offsets]
+        return cls(to_lists(words, counts), numbers[is_new], offsets, mix(hashes), hash_offsets)
 
     def __getitem__(self, row: int) -> np.ndarray:
-        return self.hashes[self.offsets[row] : self.offsets[row + 1]]
+        return self.numbers[self.offsets[row] : self.offsets[row + 1]]
 
-    def digests(self) -> np.ndarray:
-        """128 bits per set, as two columns, that tell equal sets from others."""
-        sums = [np.cumsum(np.append(np.uint64(0), values)) for values in (self.hashes, mix(self.hashes))]
-        return np.column_stack([np.diff(running[self.offsets]) for running in sums])
+    def digests(self) -> list[bytes]:
+        """The SHA-256 of each text's words. Texts that share it are copies, even if somebody made them up to clash."""
+        joined = pc.binary_join(self.words, " ").view(pa.binary())
+        return [hashlib.sha256(words).digest() for words in joined.to_pylist()]
 
     def signatures(self, count: int, seed: int) -> np.ndarray:
         """Per set, the smallest shingle under each of `count` permutations; zeros for an empty set."""
         values, filled = (self.hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1), np.diff(self.offsets) > 0
-        starts, permuted = self.offsets[:-1][filled], np.empty_like(values)
+        starts, permuted = self.hash_offsets[:-1][filled], np.empty_like(values)
         factors = mix(np.arange(count) + (seed << 32)).astype(np.uint32) | np.uint32(1)
         minima = [np.minimum.reduceat(np.multiply(values, factor, out=permuted), starts) for factor in factors]
         signatures = np.zeros((len(filled), count), np.uint32)

@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents, found by MinHash with sequential Bayesian verification.
 
-Documents with equal shingle sets are reduced to one. The others meet by their bands: all band buckets that have the
+Documents with the same words are reduced to one. The others meet by their bands: all band buckets that have the
 same smallest document form a *neighbourhood*, so that near copies, which share many bands, travel only a few times.
 Candidates are tested inside a task, which skips pairs that it has connected already and emits only links.
 
@@ -24,7 +24,7 @@ from fitloom.functions.randomness import random_index
 from fitloom.llm.components import connected_components
 from fitloom.llm.minhash import ShingleSets, SimilarityTest
 from fitloom.llm.runs import changes, ranges, runs_of, to_lists, whole_groups
-from fitloom.llm.texts import chunks, flat_bytes, for_tasks, to_binaries
+from fitloom.llm.texts import chunks, flat_bytes, for_tasks
 from fitloom.operators.frames.joins import lookup
 from fitloom.operators.linalg.blocks import to_numpy
 from fitloom.runtime import materialize, task_count
@@ -42,7 +42,8 @@ def near_duplicate_groups(
     Documents are linked if they pass `test`, by default a similarity of 0.8 on shingles of five words. A component is
     named after its smallest id, and that document is the one kept. Null, empty and blank texts are linked with nothing.
     Rows with the same id are one document, with the links of all their texts. A row with a null id takes no part and is
-    kept, with a null component. Other columns are ignored.
+    kept, with a null component. Texts of any length are compared whole, by their words and not by hashes. Other columns
+    are ignored, and an empty table stays empty.
     """
     test = test or SimilarityTest()
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
@@ -71,7 +72,7 @@ def _sketch(test: SimilarityTest, batches: Iterator[pa.RecordBatch]) -> Iterator
             "doc_id": chunk["doc_id"],
             "n_shingles": np.diff(sets.offsets),
             "n_bytes": np.diff(flat_bytes(chunk["text"])[1]),
-            "digest": to_binaries(sets.digests().ravel(), np.full(len(chunk), 2)),
+            "digest": sets.digests(),
             "keys": to_lists(test.band_keys(sets).ravel(), np.full(len(chunk), test.bands)),
         }
         yield pa.record_batch(columns)

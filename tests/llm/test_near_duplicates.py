@@ -10,6 +10,7 @@ from fitloom.llm.components import connected_components
 from fitloom.llm.minhash import ShingleSets, SimilarityTest, posterior_above
 from fitloom.llm.near_duplicates import near_duplicate_groups
 from fitloom.llm.queries import near_duplicate_components
+from fitloom.llm.texts import hash_strings
 from fitloom.runtime import local_table
 from tests.llm.support import documents_of, edited, prose, sorted_rows, words
 from tests.support import read_pandas
@@ -68,6 +69,22 @@ def test_the_groups_are_the_same_when_nothing_is_small_enough_to_broadcast(spark
     assert sorted_rows(groups.collect()) == brute_force(rows, 3, 85)
 
 
+def test_words_that_were_made_to_share_a_hash_stay_apart(spark):
+    one, other = 'z}"7^j}s!<v8,@:\\', 'y[">`r~j"^v1*89e'
+    assert len(set(hash_strings(pa.array([one, other])))) == 1
+    rows = list(enumerate([one, other, f"{one} a b", f"{other} a b", f"{one} a b {other} a b", one.upper()]))
+    groups = near_duplicate_groups(documents_of(spark, rows), SimilarityTest(0.85, 3)).collect()
+    assert sorted_rows(groups) == brute_force(rows, 3, 85)
+    assert sum(row.kept for row in groups) == 5
+
+
+def test_long_shingles_of_many_words_are_numbered_exactly():
+    texts = [prose(3_000, 5), edited(words(3_000, 5), 40, 0), "ka " * 50]
+    sets, expected = ShingleSets.of(pa.array(texts), 13), [shingles(text, 13) for text in texts]
+    assert [len(sets[row]) for row in range(3)] == list(map(len, expected))
+    assert len(np.intersect1d(sets[0], sets[1])) == len(expected[0] & expected[1])
+
+
 def test_job_matches_brute_force(spark, data_dir):
     rows = read_pandas(data_dir, "documents")[["doc_id", "text"]].values.tolist()
     assert sorted_rows(near_duplicate_components(spark, data_dir).collect()) == brute_force(rows, 3, 85)
