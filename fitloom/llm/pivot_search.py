@@ -5,6 +5,9 @@ vector as their distances to any pivot differ. The largest such difference bound
 q . x = (|q|^2 + |x|^2 - d(q, x)^2) / 2. Candidates are evaluated in the order of that bound, until it falls below the
 k-th best score. How early that happens depends on the data: soon for clustered vectors, hardly ever for vectors that
 are spread evenly over many dimensions. The result is exact either way.
+
+The same holds for whole blocks of rows with similar distances. A query first visits its most promising block, and then
+only those whose bound reaches the k-th score found there. A block that no query visits is not shuffled at all.
 """
 
 from __future__ import annotations
@@ -15,13 +18,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.base import ColumnLike, indexes
 from fitloom.functions.randomness import random_index
 from fitloom.llm.runs import from_lists, to_lists
 from fitloom.llm.sampling import bounded_sample
+from fitloom.operators.frames.joins import lookup
+from fitloom.operators.frames.ordering import with_position
+from fitloom.operators.frames.rows import top_per_group
 from fitloom.operators.linalg.blocks import batch_writer, meet_in_tiles, to_numpy
 from fitloom.runtime import materialize, task_count
 
@@ -67,24 +73,82 @@ class PivotIndex:
         """The k best matches of each query (id, vector) among all rows with another id: query_id, rank, vec_id, score.
 
         Ranks count from 1, and ties go to the smaller id. Queries are cleaned like indexed rows, and those that share
-        an id share a ranking. A pair whose inner product does not fit in a long is left out. Both sides are cut into
-        blocks by a hash that includes the id, so no task grows with the data or with the copies of one vector.
+        an id share a ranking. A pair whose inner product does not fit in a long is left out, and an empty table on
+        either side gives no rows. Blocks are cut by position, so none grows with the copies of one vector.
         """
-        probes = materialize(_with_distances(_usable(queries), self.pivots))
-        query_blocks = max(1, math.ceil(probes.count() / query_rows))
-        row_blocks = task_count(queries.sparkSession, self.size, block_rows / 16, block_rows)
-        left = _in_blocks(probes, "query_block", query_blocks, "row_block", row_blocks)
-        right = _in_blocks(self.table, "row_block", row_blocks, "query_block", query_blocks)
-        write = batch_writer(_MATCHES)
+        blocks, first_matches, later_visits = self.plan(queries, k, block_rows, query_rows)
+        matches = first_matches.union(_visit(later_visits, blocks, k, query_rows))
+        return _best(matches, k).select("query_id", "rank", "vec_id", "score")
+
+    def plan(
+        self, queries: DataFrame, k: int, block_rows: int = BLOCK_ROWS, query_rows: int = QUERY_ROWS
+    ) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The rows with their `block`, the matches from each query's first block, and the visits still to be made."""
+        size = max(math.ceil(self.size / task_count(queries.sparkSession, self.size, block_rows / 16, block_rows)), 1)
+        to_points = F.slice("distances", 2, len(self.pivots))
+        order = [F.array_position(to_points, F.array_min(to_points)), F.array_min(to_points), "id"]
+        blocks = with_position(self.table, order).withColumn("block", F.expr(f"position div {size}"))
+        ends = [F.array(*[end(F.col("distances")[p]) for p in range(len(self.pivots))]) for end in (F.min, F.max)]
+        boxes = materialize(blocks.groupBy("block").agg(*ends).toDF("block", "low", "high"))
+
+        probes = _with_distances(_usable(queries), self.pivots).withColumn("probe", F.monotonically_increasing_id())
+        offers = _screen(materialize(probes.withColumn("needed", F.lit(np.inf))), boxes, query_rows)
+        firsts = top_per_group(offers, ["probe"], [F.desc("promise"), "first"], 1).select(*probes.columns, "first")
+        firsts = materialize(firsts.withColumnRenamed("first", "block"))
+        found = materialize(_best(_visit(firsts, blocks, k, query_rows), k))
+
+        kth = found.filter(F.col("rank") == k).select("query_id", F.col("score").cast("double")).toDF("id", "needed")
+        reaching = _screen(materialize(lookup(firsts, kth, ["id"]).fillna({"needed": -np.inf})), boxes, query_rows)
+        others = materialize(reaching.select(*probes.columns, F.array_remove("open", F.col("block")).alias("open")))
+        return blocks, found.drop("rank"), others.withColumn("block", F.explode("open")).drop("open")
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    return top_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
 
-        def search_tile(own_queries: pa.Table, rows: pa.Table) -> pa.Table:
-            none = write({"query_id": [], "vec_id": [], "score": []})
-            return pa.Table.from_batches([none, *map(write, _search_block(own_queries, rows, k))])
 
-        tile = ["query_block", "row_block"]
-        matches = meet_in_tiles(left, right, tile, query_blocks * row_blocks, search_tile, _MATCHES)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return matches.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
+def _screen(probes: DataFrame, boxes: DataFrame, query_rows: int) -> DataFrame:
+    """Hold queries against the blocks' ranges of pivot distances, a bounded group of blocks at a time.
+
+    Per group, a query gets the `first` block to try with its `promise`, and the `open` ones that may have what it
+    has `needed`.
+    """
+
+    def compare(own: pa.Table, group: pa.Table) -> pa.Table:
+        own, ids = own.slice(0, len(own) if len(group) else 0), to_numpy(group["block"])
+        low, high, distances = (to_numpy(values).T for values in (group["low"], group["high"], own["distances"]))
+        found = {"first": [], "promise": [], "open": []}
+        for some in (slice(start, start + _QUERIES_AT_ONCE) for start in range(0, len(own), _QUERIES_AT_ONCE)):
+            promises = score_bounds(distances[:, some], (low + high) / 2)
+            is_open = block_bounds(distances[:, some], low, high) >= to_numpy(own["needed"][some])[:, None]
+            found["first"].extend(ids[promises.argmax(axis=1)])
+            found["promise"].extend(promises.max(axis=1))
+            found["open"].extend(ids[row] for row in is_open)
+        added = write(found)
+        return pa.table([*own.select(names).columns, *added.columns], [*names, *added.column_names])
+
+    findings, names = "first bigint, promise double, open array<bigint>", probes.columns
+    write = batch_writer(findings)
+    parts, groups = max(math.ceil(probes.count() / query_rows), 1), max(math.ceil(boxes.count() / BLOCK_ROWS), 1)
+    left, right = _in_blocks(probes, "part", parts, "group", groups), _in_blocks(boxes, "group", groups, "part", parts)
+    schema = f"{probes.schema.toNullable().toDDL()}, {findings}"
+    return meet_in_tiles(left, right, ["part", "group"], parts * groups, compare, schema)
+
+
+def _visit(visits: DataFrame, blocks: DataFrame, k: int, query_rows: int) -> DataFrame:
+    """Each query's k best matches in its `block`. A block that many queries visit is copied to several tasks."""
+    write = batch_writer(_MATCHES)
+
+    def search_tile(own_queries: pa.Table, rows: pa.Table) -> pa.Table:
+        none = write({"query_id": [], "vec_id": [], "score": []})
+        return pa.Table.from_batches([none, *map(write, _search_block(own_queries, rows, k))])
+
+    loads = materialize(visits.groupBy("block").agg(F.ceil(F.count("*") / query_rows).cast("int").alias("parts")))
+    left, right = (lookup(side, loads, ["block"], "inner") for side in (visits, blocks))
+    left = left.withColumn("part", random_index(F.col("parts"), 1, "probe").cast("int"))
+    right = right.withColumn("part", F.explode(indexes(F.col("parts"))))
+    tiles = loads.agg(F.sum("parts")).first()[0] or 1
+    return meet_in_tiles(left, right, ["block", "part"], tiles, search_tile, _MATCHES)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -93,7 +157,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _in_blocks(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    placed = rows.withColumn(own, random_index(own_blocks, 1, "id", "vector").cast("int"))
+    placed = rows.withColumn(own, random_index(own_blocks, 1, *rows.columns).cast("int"))
     return placed.withColumn(other, F.explode(indexes(other_blocks)))
 
 
@@ -135,8 +199,19 @@ def score_bounds(query_distances: np.ndarray, row_distances: np.ndarray) -> np.n
     apart = np.zeros((query_distances.shape[1], row_distances.shape[1]))
     for of_queries, of_rows in zip(query_distances, row_distances, strict=True):
         np.maximum(apart, np.abs(of_queries[:, None] - of_rows), out=apart)
-    squares = query_distances[0][:, None] ** 2 + row_distances[0] ** 2
-    return (squares * (1 + 1e-9) - apart**2) / 2
+    return _largest_products(query_distances[0], row_distances[0], apart)
+
+
+def block_bounds(query_distances: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Like `score_bounds`, for blocks of rows whose distances all lie between `low` and `high`."""
+    apart = np.zeros((query_distances.shape[1], low.shape[1]))
+    for of_queries, nearest, farthest in zip(query_distances[:, :, None], low, high, strict=True):
+        np.maximum(apart, np.maximum(nearest - of_queries, of_queries - farthest), out=apart)
+    return _largest_products(query_distances[0], high[0], apart)
+
+
+def _largest_products(query_lengths: np.ndarray, row_lengths: np.ndarray, apart: np.ndarray) -> np.ndarray:
+    return ((query_lengths[:, None] ** 2 + row_lengths**2) * (1 + 1e-9) - apart**2) / 2
 
 
 def _search_block(queries: pa.Table, rows: pa.Table, k: int) -> Iterator[dict[str, np.ndarray]]:

@@ -51,6 +51,19 @@ def test_bounds_hold_and_spare_most_of_the_work_on_clustered_vectors():
     assert evaluated < 0.1 * products.size
 
 
+def test_most_blocks_of_clustered_vectors_are_never_visited(spark):
+    draw = np.random.default_rng(1)
+    points = draw.choice([-300, 300], (20, 32))[np.arange(3_000) % 20] + draw.integers(-20, 20, (3_000, 32))
+    index = PivotIndex.build(local_table(spark, enumerate(points), VECTORS))
+    queries = index.table.filter("id < 40")
+    blocks, _, later_visits = index.plan(queries, 10, block_rows=75)
+    assert later_visits.count() < 0.1 * 40 * blocks.select("block").distinct().count()
+    products = points[:40] @ points.T
+    np.fill_diagonal(products, -(10**9))
+    found = sorted(index.search(queries, 10, block_rows=75).collect())
+    assert [row.vec_id for row in found] == np.argsort(-products, kind="stable")[:, :10].ravel().tolist()
+
+
 def test_quantising_floors_and_refuses_what_is_not_finite(spark):
     vectors = [[0.5, -0.0001, 0.0], [], None, [1.0, None], [math.nan], [-math.inf], [1e30]]
     table = spark.createDataFrame(list(enumerate(vectors)), "id int, vector array<float>")
