@@ -8,6 +8,7 @@ JOBS = (
     queries.document_languages,
     queries.secret_findings,
     queries.contaminated_documents,
+    queries.document_token_counts,
     queries.token_file_counts,
     queries.top_inner_products,
     queries.repeated_passages,

@@ -22,11 +22,13 @@ from fitloom.llm.repeats import remove_repeats
 from fitloom.llm.starter_findings import starter_scanner
 from fitloom.llm.texts import for_tasks
 from fitloom.llm.token_counts import count_tokens
+from fitloom.llm.token_files import END_OF_DOCUMENT, read_ranks, write_token_files
 from fitloom.llm.url_filter import Rule, UrlFilter
 from fitloom.llm.urls import host_of
 from fitloom.operators.frames.joins import lookup
 from fitloom.runtime import materialize, scratch_folder
 from fitloom.sources.filesystem import exists, list_files
+from fitloom.sources.outputs import Outputs
 from fitloom.sources.tables import read_table
 
 SITE_RULES = (
@@ -76,11 +78,25 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Decontaminator().report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
-def token_file_counts(spark: SparkSession, folder: str, separator: int = 50_256) -> DataFrame:
+def token_file_counts(spark: SparkSession, folder: str, separator: int = END_OF_DOCUMENT) -> DataFrame:
     """The place and length of every document in a folder of flat files of 16-bit token ids."""
     return count_tokens(list_files(spark, folder), separator)
 
 
+def document_token_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, ranks_path: str | None = None
+) -> DataFrame:
+    """Export all documents as flat token files, index these by a separator scan, and count each document's tokens.
+
+    The files go to the output `tokens`, and the table `index` says where in them each document lies.
+    """
+    outputs = Outputs(spark, output_dir)
+    documents = read_table(spark, data_dir, "documents")
+    places = write_token_files(documents, outputs.path("tokens"), read_ranks(ranks_path))
+    outputs.tables(index=places.join(token_file_counts(spark, outputs.path("tokens")), ["path", "document_no"]))
+    return spark.read.parquet(outputs.path("index")).select("doc_id", "n_tokens", "terminated")
+
+
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the largest inner product after quantising to 1/1024."""
     embeddings = read_table(spark, data_dir, "embeddings")

@@ -1,13 +1,16 @@
 import numpy as np
 import pytest
 
-from fitloom.llm.queries import token_file_counts
+from fitloom.llm.queries import document_token_counts, token_file_counts
 from fitloom.llm.token_counts import count_tokens
+from fitloom.llm.token_files import load_encoding, read_ranks
 from fitloom.runtime import local_table
 from fitloom.sources.filesystem import list_files
 from tests.llm.support import sorted_rows
+from tests.support import read_pandas, write_table
 
 END = 257
+ODD_ROWS = [(1, None), (2, ""), (3, "<|endoftext|> é😀"), (3, "<|endoftext|> é😀"), (None, "word " * 100_000)]
 
 
 def brute_force(name, tokens):
@@ -43,3 +46,24 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, token_type, block
 def test_no_files(spark, tmp_path):
     (tmp_path / "empty").touch()
     assert token_file_counts(spark, str(tmp_path)).count() == 0
+
+
+def check_export(spark, folder, rows, output):
+    encoding = load_encoding(read_ranks())
+    expected = [(doc_id, len(encoding.encode_ordinary(text or "")), True) for doc_id, text in rows]
+    assert sorted_rows(document_token_counts(spark, folder, str(output)).collect()) == sorted_rows(expected)
+    texts = []
+    for row in spark.read.parquet(str(output / "index")).collect():
+        tokens = np.fromfile(row.path.removeprefix("file:"), "<u2", row.n_tokens, offset=2 * row.start)
+        texts.append((row.doc_id, encoding.decode(tokens.tolist())))
+    assert sorted_rows(texts) == sorted_rows((doc_id, text or "") for doc_id, text in rows)
+
+
+def test_counts_equal_those_of_the_tokenizer_and_the_index_finds_every_text(spark, tiny_dir, tmp_path):
+    check_export(spark, tiny_dir, read_pandas(tiny_dir, "documents")[["doc_id", "text"]].values.tolist(), tmp_path)
+
+
+@pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty table", "odd rows"])
+def test_exporting_awkward_tables(spark, tmp_path, rows):
+    schema = "doc_id bigint, text string, path string"
+    check_export(spark, write_table(tmp_path, "documents", schema, [(*row, "other") for row in rows]), rows, tmp_path)
