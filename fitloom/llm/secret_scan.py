@@ -1,41 +1,63 @@
 """Finding credentials in text, with a random forest that removes the false alarms.
 
-A generous pattern proposes candidates: long strings that mix kinds of characters, and values assigned to a name. Most
-are harmless, such as checksums, identifiers and placeholders. A forest trained on labelled findings tells them apart by
-length, character transitions, dictionary coverage, path and neighbouring words. Candidates, features, the forest's vote
-and the redaction are all built-in column functions, so the texts neither leave the JVM nor move.
+A generous pattern proposes candidates: long strings that mix kinds of characters, values assigned to a name, passwords
+in addresses, and whole private keys. Most are harmless, such as checksums, identifiers and placeholders. A forest
+trained on labelled findings tells them apart by length, character transitions, dictionary coverage, path and
+neighbouring words; which words matter is learnt from the same labels. Candidates, features, the forest's vote and the
+redaction are all built-in column functions, so the texts neither leave the JVM nor move.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.base import ColumnLike, column, let
 from fitloom.llm.sampling import bounded_sample
-from fitloom.runtime import materialize
+from fitloom.operators.frames.rows import top_per_group
+from fitloom.runtime import materialize, scratch_folder
 
 MASK = "[REDACTED]"
 CONTEXT_CHARS = 48
 MAX_DICTIONARY_WORDS = 20_000
+CUES_PER_SIDE = 48
 
 _KEY_CHARACTER = r"[\w+/-]"
-_MIXED_STRING = rf"(?={_KEY_CHARACTER}{{16}})(?={_KEY_CHARACTER}*?(?:\d|[a-z][A-Z])){_KEY_CHARACTER}++={{0,2}}(?!\w)"
-_ASSIGNED_VALUE = r"""(?<=[=:] ?["']?)[^\s"'`,;:=@/()\[\]]{8,}+"""
-CANDIDATE = rf"(?<!{_KEY_CHARACTER})(?=\S{{8}})(?:{_MIXED_STRING}|{_ASSIGNED_VALUE})"
-
-# Words that hint at a credential, at a look-alike, at a stand-in, and at the kind of file.
-_CREDENTIAL_WORDS = "key|token|secret|passw|pwd|auth|bearer|credential"
-_HARMLESS_WORDS = r"commit|revision|checksum|digest|hash|sha\d|md5|etag|uuid|integrity|version|(?<![a-z])id\b"
-_PLACEHOLDER_WORDS = r"example|sample|dummy|placeholder|your|changeme|redacted|xxxx|\*\*\*|\$\{"
-_SETTINGS_PATHS = r"\.env|conf|settings|secret|credential|deploy|prod"
-_SAMPLE_PATHS = r"test|example|sample|fixture|docs?/|readme|lock|\.sum"
+_QUOTES = "\"'`"
+_MIXED_STRING = (
+    rf"(?<!{_KEY_CHARACTER})(?={_KEY_CHARACTER}{{16}})(?={_KEY_CHARACTER}*?(?:\d|[a-z][A-Z]))"
+    rf"{_KEY_CHARACTER}++={{0,2}}(?!\w)"
+)
+
+# A match may begin with a lead that is no part of the candidate: a key's header, a user name, or blanks and a quote.
+_KEY_LEAD = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,20}-----\s*+"
+_USER_LEAD = r"//[^\s/:]*+:"
+_VALUE_LEAD = r"[=>]?+\h*+"
+_LEAD = rf"^(?:{_KEY_LEAD}|{_USER_LEAD}|{_VALUE_LEAD}[{_QUOTES}]?)"
+
+# A value is taken whole, whatever characters it has, if its name could be that of a credential. After other names it
+# ends early, so that a harmless command or address cannot hide a credential inside it.
+_AFTER_CREDENTIAL_NAME = rf"(?<=(?i:pass|pwd|secret|token|key|credential)[\w-]{{0,24}}[{_QUOTES}\]]{{0,2}}\h{{0,64}}.)"
+_WHOLE_VALUE = "|".join(rf"{quote}(?:[^{quote}\\\n]|\\.){{4,}}+(?={quote})" for quote in _QUOTES)
+_WHOLE_VALUE += rf"|[{_QUOTES}]?+[^\s{_QUOTES}]{{4}}(?:\S*[^\s,;{_QUOTES}])?"
+_OTHER_VALUE = (
+    rf"[{_QUOTES}](?:(?!://)[^\s={_QUOTES}]){{8,}}+={{0,2}}(?=[{_QUOTES}])"
+    rf"|[{_QUOTES}]?+(?:{_MIXED_STRING}|[^\s{_QUOTES},;:=@/()\[\]]{{8,}}+(?!://))"
+)
+CANDIDATE = (
+    rf"(?<=[=:])(?:{_USER_LEAD}[^\s/]+(?=@)"
+    rf"|{_AFTER_CREDENTIAL_NAME}{_VALUE_LEAD}(?:{_WHOLE_VALUE})|{_VALUE_LEAD}(?:{_OTHER_VALUE}))"
+    rf"|{_KEY_LEAD}(?:(?:\s*+(?:[^\s-]++|-(?!----)))++(?=\s*+-----END)|(?:(?:\R\h*+)?+[\w+/=\\]++)++)"
+    rf"|{_MIXED_STRING}"
+)
+
+Cues = Mapping[str, Sequence[str]]
+"""The words that speak for a secret or against one in some place, under names like `path_for` and `name_against`."""
 
 Node = tuple[int, float, int, int]
 """Feature, threshold, and the nodes for values up to and above it. A leaf has its vote as threshold, and is both."""
@@ -51,8 +73,8 @@ def common_words(documents: DataFrame, size: int = 2_000) -> list[str]:
 def find_candidates(documents: DataFrame, path: str = "path") -> DataFrame:
     """(doc_id, path, start, candidate, before, after) of all candidates. Add `is_secret` to get labelled findings.
 
-    `start` counts characters from 0. The context on either side ends at the next candidate. Null and empty texts have
-    no candidate, repeated rows are reported once, and columns other than doc_id, text and `path` are ignored.
+    `start` counts characters from 0. Texts of any length are read whole. Null and empty texts have no candidate,
+    repeated rows are reported once, an empty table stays empty, and columns but doc_id, text and `path` are ignored.
     """
     rows = documents.select("doc_id", F.col(path).alias("path"), "text").filter(F.col("text").rlike(CANDIDATE))
     found = rows.select("doc_id", "path", F.xxhash64("text").alias("version"), F.posexplode(_candidates("text")))
@@ -65,55 +87,95 @@ def find_candidates(documents: DataFrame, path: str = "path") -> DataFrame:
 def _candidates(text: ColumnLike) -> Column:
     """An array with each candidate of a text, its context, and the whole gap that leads up to it."""
 
-    def describe(gaps: Column, candidate: Column, place: Column) -> Column:
-        before, after = F.right(gaps[place], F.lit(CONTEXT_CHARS)), F.left(gaps[place + 1], F.lit(CONTEXT_CHARS))
-        fields = {"candidate": candidate, "before": before, "after": after, "gap": gaps[place]}
+    def describe(gaps: Column, matches: Column, place: Column) -> Column:
+        lead = F.regexp_extract(matches[place], _LEAD, 0)
+        gap = F.concat(gaps[place], lead)
+        # A long name can be a match of its own, and any number of blanks may follow it.
+        earlier = F.concat_ws("", F.get(matches, place - 1), F.regexp_replace(gap, r"\h{2,}", " "))
+        fields = {
+            "candidate": F.substr(matches[place], F.length(lead) + 1),
+            "before": F.right(earlier, F.lit(CONTEXT_CHARS)),
+            "after": F.left(gaps[place + 1], F.lit(CONTEXT_CHARS)),
+            "gap": gap,
+        }
         return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-    found = F.regexp_extract_all(text, F.lit(CANDIDATE), 0)
-    return let(F.split(text, CANDIDATE), lambda gaps: F.transform(found, lambda one, at: describe(gaps, one, at)))
+    cut = F.array(F.split(text, CANDIDATE), F.regexp_extract_all(text, F.lit(CANDIDATE), 0))
+    return let(cut, lambda both: F.transform(both[1], lambda _, place: describe(both[0], both[1], place)))
 
 
-def features(finding: Column, path: Column, dictionary: Sequence[str]) -> dict[str, Column]:
+def _places(finding: Column, path: Column) -> dict[str, Column]:
+    """The texts in which telling words are looked for, in lower case and with names like apiKey taken apart."""
+    texts = {
+        "value": finding["candidate"],
+        "name": F.regexp_extract(finding["before"], r"(\w[\w-]*)\W*$", 1),
+        "context": F.concat_ws(" ", finding["before"], finding["after"]),
+        "path": path,
+    }
+    apart = {place: F.regexp_replace(text, "(?<=[a-z])(?=[A-Z][a-z])", " ") for place, text in texts.items()}
+    return {place: F.lower(F.coalesce(text, F.lit(""))) for place, text in apart.items()}
+
+
+def learn_cues(findings: DataFrame) -> Cues:
+    """For each place, the words whose findings are secrets significantly more or less often than findings at large."""
+    share = findings.agg(F.avg(F.col("is_secret").cast("int"))).first()[0]
+    if share in (None, 0, 1):
+        return {}
+    texts = _places(F.struct("candidate", "before", "after"), F.col("path"))
+    placed = findings.select("is_secret", *[text.alias(place) for place, text in texts.items()])
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit("[a-z]{2,12}"), 0))
+    mentions = placed.unpivot("is_secret", list(texts), "place", "text").withColumn("word", F.explode(words))
+    surplus = (F.count_if("is_secret") - share * F.count("*")) / F.sqrt(F.count("*") * share * (1 - share))
+    telling = mentions.groupBy("place", "word").agg(surplus.alias("z")).filter(F.abs("z") >= 3.5)
+    sided = telling.withColumn("side", F.concat("place", F.when(F.col("z") > 0, "_for").otherwise("_against")))
+    strongest = top_per_group(sided, ["side"], [-F.abs("z"), "word"], CUES_PER_SIDE)
+    return dict(strongest.groupBy("side").agg(F.sort_array(F.collect_list("word"))).collect())
+
+
+def features(finding: Column, path: Column, dictionary: Sequence[str], cues: Cues) -> dict[str, Column]:
     """What the forest sees of a struct (candidate, before, after) and its path. A null context or path is empty."""
     candidate, length = finding["candidate"], F.greatest(F.length(finding["candidate"]), F.lit(1))
-    before, after, path = (F.lower(F.coalesce(text, F.lit(""))) for text in (finding["before"], finding["after"], path))
+    before, after = (F.coalesce(finding[side], F.lit("")) for side in ("before", "after"))
     parts = F.regexp_extract_all(candidate, F.lit("[A-Z]?[a-z]{2,}|[A-Z]{3,}"), 0)
     known = F.filter(parts, lambda part: F.array_contains(F.split(F.lit(" ".join(dictionary)), " "), F.lower(part)))
-    last_word = F.regexp_extract(before, r"([\w-]+)\W*$", 1)
 
     def share(pattern: str) -> Column:
         return F.regexp_count(candidate, F.lit(pattern)) / length
 
+    def has_cue(text: Column, side: str) -> Column:
+        patterns = [word if len(word) > 3 else f"{word}(?![a-z])" for word in cues.get(side, ())]
+        return text.rlike("|".join(patterns)) if patterns else F.lit(False)
+
+    sides = {f"{place}_{side}": text for place, text in _places(finding, path).items() for side in ("for", "against")}
     return {
         "length": length,
         "digits": share(r"\d"),
         "hexadecimal": share("[0-9a-fA-F]"),
         "separators": share("[-_/.]"),
+        "symbols": share(r"[^\w\s/.-]"),
         "case_transitions": share("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
         "digit_transitions": share(r"\d(?=[A-Za-z])|[A-Za-z](?=\d)"),
         "repeated_characters": share(r"(.)(?=\1)"),
         "dictionary_coverage": F.length(F.array_join(known, "")) / length,
-        "placeholder": F.lower(candidate).rlike(_PLACEHOLDER_WORDS),
-        "settings_path": path.rlike(_SETTINGS_PATHS),
-        "sample_path": path.rlike(_SAMPLE_PATHS),
-        "assigned": before.rlike("[=:] ?[\"']?$"),
-        "credential_before": last_word.rlike(_CREDENTIAL_WORDS),
-        "credential_nearby": F.concat_ws(" ", before, after).rlike(_CREDENTIAL_WORDS),
-        "harmless_before": last_word.rlike(_HARMLESS_WORDS),
-        "in_address": before.rlike(r"://[^\s/:]+:$") & after.startswith("@"),
+        "is_expression": candidate.rlike(r"^(?:[\w.]+[(\[].*[)\]]|\$?[{<].*[>}]|\$[A-Z_]+)$"),
+        "assigned": before.rlike(rf"[=:]>?\h*[{_QUOTES}]?$"),
+        "quoted": before.rlike(f"[{_QUOTES}]$"),
+        "in_address": before.rlike(r"://[^\s/:]*:$") & after.startswith("@"),
+        **{side: has_cue(text, side) for side, text in sides.items()},
     }
 
 
-def _vector(finding: Column, path: Column, dictionary: Sequence[str]) -> Column:
-    return F.array(*[value.cast("double") for value in features(finding, path, dictionary).values()])
+def feature_vector(finding: Column, path: Column, dictionary: Sequence[str], cues: Cues) -> Column:
+    """The `features` as one array."""
+    return F.array(*[value.cast("double") for value in features(finding, path, dictionary, cues).values()])
 
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A fitted forest, whose trees start at the `roots` among its `nodes`. A majority of them makes a secret."""
+    """A fitted forest, whose trees start at the `roots` of its `nodes`. A majority makes a secret; a tie does not."""
 
     dictionary: Sequence[str]
+    cues: Cues
     nodes: Sequence[Node]
     roots: Sequence[int]
     depth: int
@@ -130,15 +192,17 @@ class SecretScanner:
         if len(dictionary) > MAX_DICTIONARY_WORDS:
             raise ValueError(f"The dictionary is part of the query plan; {MAX_DICTIONARY_WORDS} words are the limit.")
         names = ["candidate", "before", "after", "path", "is_secret"]
-        sample = bounded_sample(findings.select(names).dropna(subset=["candidate", "is_secret"]), max_rows, *names)
-        vector = array_to_vector(_vector(F.struct(*names), F.col("path"), dictionary))
+        labelled = findings.select(names).dropna(subset=["candidate", "is_secret"])
+        sample = materialize(bounded_sample(labelled, max_rows, *names))
+        if sample.isEmpty():
+            return cls(dictionary, {}, [(0, 1.0, 0, 0)], [0], 1)
+        cues = learn_cues(sample)
+        vector = array_to_vector(feature_vector(F.struct(*names), F.col("path"), dictionary, cues))
         examples = materialize(sample.select(vector, F.col("is_secret").cast("double")).toDF("features", "label"))
-        if examples.isEmpty():
-            return cls(dictionary, [(0, 1.0, 0, 0)], [0], 1)
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=0).fit(examples)
-        lines = iter(re.findall(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", forest.toDebugString))
-        nodes: list[Node] = []
-        return cls(dictionary, nodes, [_read_tree(lines, nodes) for _ in range(trees)], depth)
+        # Several features decide only a rare kind of finding, and would seldom be among the usual few that are tried.
+        learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=0)
+        forest = learner.setFeatureSubsetStrategy("0.5").fit(examples)
+        return cls(dictionary, cues, *read_trees(findings.sparkSession, forest), depth)
 
     def probability(self, finding: Column, path: Column) -> Column:
         """The share of the trees that take a struct (candidate, before, after) for a secret."""
@@ -156,7 +220,7 @@ class SecretScanner:
         def votes(values: Column) -> Column:
             return F.aggregate(F.lit(list(self.roots)), F.lit(0.0), lambda total, root: total + vote(values, root))
 
-        return let(_vector(finding, path, self.dictionary), votes) / len(self.roots)
+        return let(feature_vector(finding, path, self.dictionary, self.cues), votes) / len(self.roots)
 
     def scan(self, documents: DataFrame, path: str = "path") -> DataFrame:
         """The rows of `find_candidates`, each with its `probability` and the verdict `is_secret`."""
@@ -175,10 +239,17 @@ class SecretScanner:
         return F.when(column(text).rlike(CANDIDATE), F.array_join(pieces, "")).otherwise(column(text))
 
 
-def _read_tree(lines: Iterator[tuple[str, str, str]], nodes: list[Node]) -> int:
-    """Append the tree that the next lines describe, parents before children, and return the number of its root."""
-    (feature, threshold, vote), number = next(lines), len(nodes)
-    nodes.append((0, float(vote or 0), number, number))
-    if not vote:
-        nodes[number] = (int(feature), float(threshold), _read_tree(lines, nodes), _read_tree(lines, nodes))
-    return number
+def read_trees(spark: SparkSession, forest: RandomForestClassificationModel) -> tuple[list[Node], list[int]]:
+    """The nodes and roots of a fitted forest, from the table of nodes that Spark saves it as."""
+    folder = scratch_folder(spark, "forest")
+    forest.save(folder)
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").orderBy("treeID", "id").collect()
+    numbers = {(node.treeID, node.id): number for number, node in enumerate(saved)}
+    nodes = []
+    for number, node in enumerate(saved):
+        if node.leftChild < 0:
+            nodes.append((0, node.prediction, number, number))
+        else:
+            children = (numbers[node.treeID, child] for child in (node.leftChild, node.rightChild))
+            nodes.append((node.split.featureIndex, node.split.leftCategoriesOrThreshold[0], *children))
+    return nodes, [number for (_, node_id), number in numbers.items() if node_id == 0]

@@ -12,7 +12,7 @@ from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.llm.secret_scan import CONTEXT_CHARS, SecretScanner, common_words
+from fitloom.llm.secret_scan import CONTEXT_CHARS, MASK, SecretScanner, common_words
 from fitloom.runtime import local_table
 
 # Words of which programs build their names.
@@ -23,14 +23,17 @@ CODE_WORDS = (
 
 # What values are called, where they stand, and in which files.
 _SECRET_NAMES = "token api_key apiKey secret client_secret access_token auth_token SECRET_KEY credential".split()
-_PASSWORD_NAMES = "password passwd pwd DB_PASSWORD admin_password".split()
+_PASSWORD_NAMES = "password passwd pwd DB_PASSWORD admin_password passphrase smtp_pass secret".split()
 _DIGEST_NAMES = "commit revision checksum digest hash sha1 sha256 md5 etag integrity id request_id uuid".split()
 _OTHER_NAMES = "name class type title href module version label status host Note".split()
-_ASSIGNMENTS = ('{} = "|"', "{} = '|'", "{}=|", "{} = |", "{}: |", '"{}": "|",')
+_QUOTED_ASSIGNMENTS = ('{} = "|"', "{} = '|'", '"{}": "|",')
+_ASSIGNMENTS = (*_QUOTED_ASSIGNMENTS, "{}=|", "{} = |", "{}: |")
 _SETTINGS_PATHS = (".env", "config/production.yaml", "app/settings.py", "deploy/run.sh")
 _SAMPLE_PATHS = ("tests/test_login.py", "docs/setup.md", "README.md", "package-lock.json")
 _OTHER_PATHS = ("src/client.js", "crawl/news", "forum", "web", None)
 _PLACEHOLDERS = [*"YOUR_API_KEY_HERE changeme <your-token> ${SECRET_KEY} example-key-0000".split(), "x" * 32, "0" * 40]
+_PLACEHOLDERS += ["********", "{{ vault_value }}", "$API_TOKEN", "dummy", "placeholder", "REPLACE_ME", MASK]
+_REMARKS = ("required", "string", "null", "None", "true", "false", "optional", "Enter your password", "Invalid token")
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
 
@@ -63,14 +66,20 @@ class _Draws:
         self.choice = self._random.choice
 
     def prose(self) -> str:
-        return " ".join(self._random.choices(self._words, k=self.choice((0, 2, 8, 8))))
+        """Some words or, now and then, a setting that has nothing to do with the value beside it."""
+        words = " ".join(self._random.choices(self._words, k=self.choice((0, 2, 8, 8))))
+        setting = self._assigned(_SECRET_NAMES + _PASSWORD_NAMES).replace("|", self.choice(_PLACEHOLDERS)) + ";"
+        return self.choice((words, words, words, setting))
 
     def secret(self) -> tuple[str, str]:
         options = (
             (self._key(), self._assigned(_SECRET_NAMES)),
             (self._digest(), self._assigned(_SECRET_NAMES)),
             (self._key(), self.choice(("Authorization: Bearer |", "|"))),
-            (self._password(), self.choice((self._assigned(_PASSWORD_NAMES), "postgres://admin:|@db.invalid"))),
+            (self._password(), "{}://{}:|@{}.invalid".format(*self._random.choices(self._words, k=3))),
+            (self._password(), self._assigned(_PASSWORD_NAMES)),
+            (self._passphrase(), self.choice(_QUOTED_ASSIGNMENTS).format(self.choice(_PASSWORD_NAMES))),
+            self.choice((self._key_block(), (self._passphrase().replace(" ", ""), self._assigned(_PASSWORD_NAMES)))),
         )
         return self.choice(options)
 
@@ -83,9 +92,13 @@ class _Draws:
             (self.choice((identifier, self._digest())), named),
             (self._key(), self._assigned(_DIGEST_NAMES)),
             (self._string(string.digits, 10, 13, 16, 19), anywhere),
-            (self._name(), self.choice((anywhere, anywhere, f"{self.choice(_SECRET_NAMES)} = |()"))),
+            (self._name(), anywhere),
+            (self._expression(), f"{self.choice(_SECRET_NAMES + _PASSWORD_NAMES)} = |"),
             (self.choice(self._words) + self.choice(self._words), self._assigned(_OTHER_NAMES)),
-            (self.choice(_PLACEHOLDERS), self._assigned(_SECRET_NAMES + _PASSWORD_NAMES)),
+            (self._string(string.ascii_lowercase, 8, 9, 10, 12, 15), self._assigned(self._words)),
+            (self.choice(_REMARKS), self._assigned(_SECRET_NAMES + _PASSWORD_NAMES)),
+            (self.choice(_PLACEHOLDERS), self._assigned(_SECRET_NAMES)),
+            (self.choice(_PLACEHOLDERS), self._assigned(_PASSWORD_NAMES)),
         )
         return self.choice(options)
 
@@ -103,8 +116,26 @@ class _Draws:
         return self.choice(("", "", "sk_", "pat-")) + self._string(alphabet, 20, 24, 32, 40, 64)
 
     def _password(self) -> str:
-        chosen = self.choice(self._words).title() + self._string(string.digits, 4) + self.choice("!#$%")
-        return self.choice((chosen, self._string(_ALPHANUMERIC + "!#$%", 8, 10, 12, 16)))
+        word, number = self.choice(self._words).title(), self._string(string.digits, 1, 2, 4)
+        alphabet = _ALPHANUMERIC + self.choice(("", "!#$%", "!#$%&()*+,-.:;<=>?@[]^_{}~"))
+        chosen = self.choice((word, word.lower())) + number + self._string("!#$%@", 0, 1, 1)
+        return self.choice((chosen, self._string(alphabet, 8, 10, 12, 16), self._string(alphabet, 12, 14, 20)))
+
+    def _passphrase(self) -> str:
+        """Plain words, which need not be among the common ones."""
+        words = [self._string(string.ascii_lowercase, 3, 4, 5, 6, 7) for _ in range(self.choice((2, 3, 4)))]
+        return self.choice(("", "", " ", "-")).join(words)
+
+    def _key_block(self) -> tuple[str, str]:
+        body = self._string(_ALPHANUMERIC + "+/", 70, 150, 400, 1_600)
+        kind = self.choice(("", "RSA ", "EC ", "OPENSSH "))
+        lines = "\n".join(body[start : start + 64] for start in range(0, len(body), 64))
+        return lines, f"-----BEGIN {kind}PRIVATE KEY-----\n|\n-----END {kind}PRIVATE KEY-----"
+
+    def _expression(self) -> str:
+        """Code that fetches a credential instead of stating it."""
+        name = self.choice("._").join(self._random.choices(CODE_WORDS, k=self.choice((2, 3))))
+        return name + self.choice(("", "()", "(name)", '["API_KEY"]', '("DB_PASS")'))
 
     def _name(self) -> str:
         parts = [self.choice(self.choice((self._words, CODE_WORDS))) for _ in range(self.choice((3, 4, 5)))]
