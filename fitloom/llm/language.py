@@ -151,6 +151,7 @@ class LanguageIdentifier:
         `n_grams` counts the distinct n-grams, which is the length that rejection goes by.
         A null text, or one without a letter, is `und` with score 0 and rejected. A model that has learnt no language
         calls every text `und`, but has no ground to reject those with letters. Ties go to the first language by name.
+        No other column of the table has any effect, whatever its name.
         """
 
         def predict(texts: pa.Array) -> pa.Array:

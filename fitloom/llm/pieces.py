@@ -89,7 +89,10 @@ class PieceModel:
 
 
 def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
-    """(doc_id, ids, n_tokens, round_trip) for every row of (doc_id, text), repeated or not; null for a null text."""
+    """(doc_id, ids, n_tokens, round_trip) for every row of (doc_id, text), repeated or not; null for a null text.
+
+    Texts of any length are encoded whole. Other columns are ignored, and an empty table stays empty.
+    """
     encoded = for_tasks(documents.select("doc_id", "text")).select("doc_id", model.encode("text").alias("encoded"))
     n_tokens = F.array_size("encoded.ids").cast("bigint")
     return encoded.select("doc_id", "encoded.ids", n_tokens.alias("n_tokens"), "encoded.round_trip")

@@ -55,6 +55,7 @@ def remove_repeats(
     to `end`, in UTF-8 bytes) and the `kept` bytes, in which a character may have been cut. Strings are judged on the
     input and never cross documents. A null text is empty. Rows with the same id remove nothing from each other, and a
     row with a null id neither loses nor removes anything. Other columns are ignored.
+    Texts of any length are read whole, and an empty table stays empty.
     """
     if length < 2:
         raise ValueError("A repeat has at least two bytes.")

@@ -62,6 +62,7 @@ def write_warc(
     The payload is the html in UTF-8, empty for null. Of equal payloads with at least `min_revisit_bytes`, the page with
     the largest id is a `response` and the others `revisit` it. The id is kept in the header `WARC-Page-ID`; a null id
     ranks lowest. A null url becomes `about:blank`, and repeated rows give repeated records. Other columns are ignored.
+    A page of any length is one record.
 
     The dictionary is trained on at most `sample_records` records. Each task writes one file, which appears only when
     it is complete, and a retried task replaces its own. An empty table gives no file. `folder` must hold no archives.
