@@ -47,10 +47,10 @@ def tokens(text: ColumnLike) -> Column:
     return _find_all(text, f"{WORD}|{SYMBOL}")
 
 
-def treebank_tokens(text: ColumnLike) -> Column:
+def treebank_tokens(text: ColumnLike, clitics: str = "n['’]t|['’](?:s|m|d|re|ve|ll)") -> Column:
     """Like `tokens`, but English contractions come apart as their words do: "is" and "n't", "it" and "'s"."""
-    clitic = rf"(?i:n['’]t|['’](?:s|m|d|re|ve|ll))(?![{WORD_CHARACTERS}])"
-    return _find_all(text, rf"(?<=\p{{L}}){clitic}|{WORD}?(?={clitic})|{WORD}|{SYMBOL}")
+    clitic = rf"(?i:{clitics})(?![{WORD_CHARACTERS}])"
+    return _find_all(text, rf"(?<=[{WORD_CHARACTERS}]){clitic}|{WORD}?(?={clitic})|{WORD}|{SYMBOL}")
 
 
 def wordpunct_tokens(text: ColumnLike) -> Column:
