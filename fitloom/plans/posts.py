@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from fitloom.functions import arrays, maps
 from fitloom.functions.scalars import safe_divide
-from fitloom.functions.text import mentioned
+from fitloom.functions.text import mentioned, terms
 from fitloom.operators.frames.rows import latest_per_key, top_per_group, top_rows
+from fitloom.operators.linalg.matmul import matmul
 from fitloom.plans.catalog import job
+from fitloom.runtime import materialize, spread
 from fitloom.sources.outputs import Outputs
 from fitloom.sources.stores import ChangeLogTable
 from fitloom.sources.tables import read_table
@@ -136,3 +138,12 @@ def author_hashtag_maps(spark: SparkSession, data_dir: str) -> DataFrame:
         maps.get(updated, FEATURE_TAG, default=0).alias("camera_uses"),
         maps.equal("old", "new").alias("unchanged"),
     )
+
+
+@job
+def hashtag_term_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each hashtag's users write about: the matrix of hashtags by authors times that of authors by terms."""
+    posts = spread(materialize(current_posts(spark, data_dir).select("author_id", "hashtags", "text")))
+    tagged = posts.select(F.explode("hashtags"), "author_id", F.lit(1))
+    written = posts.select("author_id", F.explode(terms("text")), F.lit(1))
+    return matmul(tagged, written).toDF("hashtag", "term", "weight")
