@@ -21,17 +21,24 @@ def digamma(values: np.ndarray) -> np.ndarray:
     return series - sum(1 / (values + step) for step in range(6))
 
 
-def _topic_counts(totals: np.ndarray, block: Block, terms: np.ndarray) -> tuple[np.ndarray, float]:
-    """Settle each document's mix of topics, and return how often each topic is expected to have made each term."""
-    starts, lengths, prior = block["offsets"][:-1], np.diff(block["offsets"]), 1 / len(totals)
-    likelihoods = np.exp(digamma(terms) - digamma(totals)).T.take(block["columns"], axis=1)
-    mixes = np.ones((len(totals), len(starts)))
-    for _ in range(30):
+def settle_mixes(
+    likelihoods: np.ndarray, block: Block, steps: int = 30, tolerance: float = 1e-3
+) -> tuple[np.ndarray, np.ndarray]:
+    """By topic: each document's Dirichlet weight, and each entry's expected count, given the entries' likelihoods."""
+    starts, lengths, prior = block["offsets"][:-1], np.diff(block["offsets"]), 1 / len(likelihoods)
+    mixes = np.ones((len(likelihoods), len(starts)))
+    for _ in range(steps):
         shares = np.exp(digamma(mixes)).repeat(lengths, axis=1) * likelihoods
         shares *= block["values"] / shares.sum(axis=0)
         previous, mixes = mixes, prior + np.add.reduceat(shares, starts, axis=1)
-        if np.abs(mixes - previous).max() < 1e-3:
+        if np.abs(mixes - previous).max() < tolerance:
             break
+    return mixes, shares
+
+
+def _topic_counts(totals: np.ndarray, block: Block, terms: np.ndarray) -> tuple[np.ndarray, float]:
+    """Settle each document's mix of topics, and return how often each topic is expected to have made each term."""
+    _, shares = settle_mixes(np.exp(digamma(terms) - digamma(totals)).T.take(block["columns"], axis=1), block)
     return np.transpose([np.bincount(block["columns"], share, len(terms)) for share in shares]), 0.0
 
 
