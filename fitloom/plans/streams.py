@@ -10,10 +10,11 @@ from fitloom.plans.catalog import job
 from fitloom.plans.screenings import FEATURES, screening_examples
 from fitloom.sources.outputs import Outputs
 from fitloom.sources.tables import read_table, stream_table
-from fitloom.streaming import posts
+from fitloom.streaming import closing, posts
 from fitloom.streaming.scoring import Scorer, score_stream
 
 KEYWORDS = ("quolvex", "camera", "screen")
+LATENESS = "2 days"
 POST_SCHEMA = "post_id bigint, author_id bigint, created_at timestamp_ntz, fetched_at timestamp_ntz, text string"
 SCREENING_SCHEMA = (
     "patient_id bigint, preg_count int, glucose_concentration int, blood_pressure int, skin_thickness int, "
@@ -39,6 +40,20 @@ def stream_author_sessions(spark: SparkSession, data_dir: str, output_dir: str |
     return posts.track_sessions(_arriving_posts(spark, data_dir), timedelta(minutes=30), folder)
 
 
+@job
+def stream_closed_keyword_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each one-hour window's final keyword counts two days after its end, and forget the window."""
+    posts_so_far, folder = _arriving_posts(spark, data_dir), Outputs(spark, output_dir).path("closed_keyword_windows")
+    return closing.closed_keyword_windows(posts_so_far, KEYWORDS, "1 hour", "30 minutes", LATENESS, folder)
+
+
+@job
+def stream_closed_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each author's session once, when no post that is up to two days late could extend it any more."""
+    folder = Outputs(spark, output_dir).path("closed_sessions")
+    return closing.closed_sessions(_arriving_posts(spark, data_dir), "30 minutes", LATENESS, folder)
+
+
 @job
 def stream_post_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass each post on exactly once, however often and however late it is fetched."""

@@ -21,6 +21,7 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Iterative fits run hundreds of short queries. These settings trim what each costs beyond its actual work:
     # recompiling generated code, rendering plans for listeners, and recording every expression's call site.
     "spark.sql.codegen.cache.maxEntries": "2000",

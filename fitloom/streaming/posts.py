@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.base import ColumnLike
+from fitloom.functions.base import ColumnLike, column
 from fitloom.functions.text import mentioned
 from fitloom.operators.text.sentiment import score_sentiment
 from fitloom.runtime import materialize
@@ -25,7 +25,8 @@ _SCORES = "post_id bigint, fetched_at timestamp_ntz, polarity_score double, sent
 
 def _period(time: ColumnLike, length: timedelta) -> Column:
     """The number of the period of that length which holds a time, whatever the session's time zone."""
-    return F.floor(F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'0001-01-01'"), time) / length.total_seconds())
+    elapsed = column(time) - F.expr("TIMESTAMP_NTZ'0001-01-01'")
+    return F.floor(elapsed.cast("bigint") / length.total_seconds())
 
 
 def _week(time: ColumnLike) -> Column:

@@ -2,13 +2,31 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from fitloom.functions.base import ColumnLike, column
 from fitloom.sources import filesystem
 
+_PROGRESS = "batch_no bigint, watermark string, input_rows bigint, late_rows bigint, state_rows bigint"
+_REPORT_SECONDS = 5
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01'"
+
+
+def as_instant(time: ColumnLike) -> Column:
+    """A time without a zone, read as UTC. A cast would go by the session's zone, whose clocks may skip an hour."""
+    return F.timestamp_seconds((column(time) - F.expr(_EPOCH)).cast("decimal(20, 6)"))
+
+
+def without_zone(instant: ColumnLike) -> Column:
+    """The inverse of `as_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
+
 
 def _catch_up(stream: DataFrame, writer: DataStreamWriter, folder: str) -> None:
     """Process everything that has arrived, with progress and state kept in `folder`/checkpoint."""
@@ -16,7 +34,31 @@ def _catch_up(stream: DataFrame, writer: DataStreamWriter, folder: str) -> None:
     if filesystem.exists(spark, f"{folder}/table") and not filesystem.exists(spark, checkpoint):
         # Batches would be numbered from 0 again, and the table would skip them as replays.
         raise RuntimeError(f"{folder} has a table but no checkpoint. Restore that, or start over in a new folder.")
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    filesystem.make_folder(spark, f"{folder}/progress")
+    # Spark remembers only the latest batches, so a long run is asked for them as it goes.
+    has_ended, reported = False, -1
+    while not has_ended:
+        has_ended = query.awaitTermination(_REPORT_SECONDS)
+        for batch in query.recentProgress:
+            if batch.batchId > reported and "addBatch" in batch.durationMs:
+                filesystem.write_text(spark, f"{folder}/progress/{batch.batchId}.json", json.dumps(_figures(batch)))
+                reported = batch.batchId
+
+
+def _figures(batch: StreamingQueryProgress) -> dict[str, int | str | None]:
+    return {
+        "batch_no": batch.batchId,
+        "watermark": batch.eventTime.get("watermark"),
+        "input_rows": batch.numInputRows,
+        "late_rows": sum(state.numRowsDroppedByWatermark for state in batch.stateOperators),
+        "state_rows": sum(state.numRowsTotal for state in batch.stateOperators),
+    }
+
+
+def progress(spark: SparkSession, folder: str) -> DataFrame:
+    """For every batch of a stream so far: the rows that it read, dropped as too late, and left in the state."""
+    return spark.read.schema(_PROGRESS).json(f"{folder}/progress")
 
 
 def store_batches(stream: DataFrame, store: Callable[[DataFrame, int], None], folder: str) -> None:
@@ -38,6 +80,6 @@ def first_arrivals(stream: DataFrame, key: list[str], event_time: str, lateness:
     """
     if lateness is None:
         return stream.dropDuplicates(key)
-    timed = stream.withColumn("_event_time", stream[event_time].cast("timestamp"))
+    timed = stream.withColumn("_event_time", as_instant(event_time))
     timed = timed.withWatermark("_event_time", lateness)
     return timed.dropDuplicatesWithinWatermark(key).drop("_event_time")
