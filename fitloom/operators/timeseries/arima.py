@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -87,14 +87,15 @@ def _coefficients(raw: np.ndarray, bound: float) -> np.ndarray:
     return coefficients
 
 
-def _model(order: Order, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def coefficients_of(order: Order, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The autoregressive and moving average coefficients and the mean that unconstrained numbers stand for."""
     ar, ma, mean = np.split(raw, [order.ar, order.ar + order.ma])
     return _coefficients(ar, _AR_BOUND), -_coefficients(ma, _MA_BOUND), mean.sum(axis=0)
 
 
 def _errors(order: Order, raw: np.ndarray, values: np.ndarray) -> np.ndarray:
     """One-step errors by (time, trial, series), for parameters by (parameter, trial, series) and NaN-padded values."""
-    ar, ma, mean = _model(order, raw)
+    ar, ma, mean = coefficients_of(order, raw)
     deviations = values[:, None] - mean
     errors = deviations.copy()
     for lag, coefficient in enumerate(ar, 1):
@@ -105,23 +106,25 @@ def _errors(order: Order, raw: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(values)[:, None], 0.0, errors)
 
 
-def _minimise(order: Order, raw: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Levenberg-Marquardt steps on each column of `raw`, in place; returns the sums of squared errors."""
-    squares = np.zeros(values.shape[1])
-    damping = np.ones(values.shape[1])
-    nudges = np.hstack([np.zeros((order.size, 1)), _NUDGE * np.eye(order.size)])[:, :, None]
-    active = np.arange(values.shape[1])
+def minimise(errors_of: Callable[[np.ndarray, np.ndarray], np.ndarray], raw: np.ndarray) -> np.ndarray:
+    """Levenberg-Marquardt steps on each column of `raw`, in place; returns the sums of squared errors.
+
+    `errors_of` takes parameters by (parameter, trial, column) and those columns' numbers, to errors by the same axes.
+    """
+    size, count = raw.shape
+    squares, damping, active = np.zeros(count), np.ones(count), np.arange(count)
+    nudges = np.hstack([np.zeros((size, 1)), _NUDGE * np.eye(size)])[:, :, None]
     for _ in range(_MAX_STEPS):
-        errors = _errors(order, raw[:, None, active] + nudges, values[:, active]).transpose(2, 1, 0)
+        errors = errors_of(raw[:, None, active] + nudges, active).transpose(2, 1, 0)
         residuals = errors[:, :1]
         slopes = (errors[:, 1:] - errors[:, :1]) / _NUDGE
         dampings = _DAMPING_FACTORS[:, None] * damping[active]
-        damped = slopes @ slopes.transpose(0, 2, 1) + dampings[:, :, None, None] * np.eye(order.size)
+        damped = slopes @ slopes.transpose(0, 2, 1) + dampings[:, :, None, None] * np.eye(size)
         steps = np.linalg.solve(damped, -(slopes * residuals).sum(axis=2, keepdims=True))[..., 0]
         trials = raw[:, None, active] + np.clip(steps, -1, 1).transpose(2, 0, 1)
 
         before = (residuals[:, 0] ** 2).sum(axis=1)
-        after = (_errors(order, trials, values[:, active]) ** 2).sum(axis=0)
+        after = (errors_of(trials, active) ** 2).sum(axis=0)
         best, columns = after.argmin(axis=0), np.arange(len(active))
         gain = before - after[best, columns]
         raw[:, active] = np.where(gain > 0, trials[:, best, columns], raw[:, active])
@@ -144,9 +147,10 @@ def _fit_side_by_side(order: Order, series: Sequence[np.ndarray]) -> Iterator[Ar
     # The likelihood has several peaks: start from white noise and from a persistent series, and keep the better end.
     starts = np.zeros((order.size, 2, len(series)))
     starts[:1, 1] = 1.5
-    squares = _minimise(order, starts.reshape(order.size, -1), np.tile(table, 2)).reshape(2, -1)
+    both, flat = np.tile(table, 2), starts.reshape(order.size, -1)
+    squares = minimise(lambda trials, active: _errors(order, trials, both[:, active]), flat).reshape(2, -1)
     raw = starts[:, squares.argmin(axis=0), np.arange(len(series))]
-    ar, ma, mean = _model(order, raw)
+    ar, ma, mean = coefficients_of(order, raw)
     errors = _errors(order, raw[:, None], table)[:, 0]
     for i, values in enumerate(series):
         yield ArimaFit(
@@ -154,13 +158,18 @@ def _fit_side_by_side(order: Order, series: Sequence[np.ndarray]) -> Iterator[Ar
         )
 
 
+def similar_lengths(lengths: Mapping[int, int]) -> Iterator[list[int]]:
+    """Bounded groups of series that can share a matrix, in which a long one does not pad all the others."""
+    for bits, similar in itertools.groupby(sorted(lengths, key=lengths.get), key=lambda i: lengths[i].bit_length()):
+        while chunk := list(itertools.islice(similar, max(_CHUNK_VALUES >> bits, 1))):
+            yield chunk
+
+
 def fit_all(order: Order, series: Sequence[np.ndarray]) -> list[ArimaFit]:
-    """One fit per series. Series of similar length share a matrix, so a long one does not pad all the others."""
+    """One fit per series."""
     fits = {}
-    by_length = sorted(range(len(series)), key=lambda i: len(series[i]))
-    for bits, similar in itertools.groupby(by_length, key=lambda i: len(series[i]).bit_length()):
-        while chunk := list(itertools.islice(similar, max(_CHUNK_VALUES >> bits, 1))):
-            fits.update(zip(chunk, _fit_side_by_side(order, [series[i] for i in chunk]), strict=True))
+    for chunk in similar_lengths(dict(enumerate(map(len, series)))):
+        fits.update(zip(chunk, _fit_side_by_side(order, [series[i] for i in chunk]), strict=True))
     return [fits[i] for i in range(len(series))]
 
 

@@ -6,7 +6,7 @@ what makes it safe to give a whole series to one window or one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
 import numpy as np
@@ -74,17 +74,24 @@ def _without_noise(value: Column) -> Column:
     return F.when(F.abs(value) < _NEGLIGIBLE, 0.0).otherwise(value)
 
 
+def _months_on(months: pa.ListScalar) -> np.ndarray:
+    numbers = months.values.to_numpy(zero_copy_only=False).astype("datetime64[M]").astype(int)
+    return numbers - numbers[0]
+
+
 def analyse_each(
     logs: DataFrame,
-    analyse: Callable[[Sequence[np.ndarray]], Iterable[list[Mapping[str, Any]]]],
+    analyse: Callable[..., Iterable[list[Mapping[str, Any]]]],
     schema: str,
     min_length: int,
     derived: Mapping[str, Column] | None = None,
+    with_times: bool = False,
 ) -> DataFrame:
     """Run an analysis on every log series of at least `min_length` values, with gaps closed.
 
     `analyse` receives many series at a time, so that it can work on them side by side, and returns a list of rows of
     `schema` for each. The result also has the `series_id` and any `derived` columns, which may use its `months`.
+    With `with_times`, `analyse` also receives each value's months since the first, and so can see the gaps.
     """
     in_order = F.sort_array(F.collect_list(F.struct("month_start", "log_units")))
     spark = logs.sparkSession
@@ -95,7 +102,8 @@ def analyse_each(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = analyse([values.values.to_numpy() for values in batch["values"]])
+            values = [own.values.to_numpy() for own in batch["values"]]
+            found = analyse(values, list(map(_months_on, batch["months"]))) if with_times else analyse(values)
             yield batch.drop_columns("values").append_column("found", pa.array(list(found), findings))
 
     long_enough = series.filter(F.size("values") >= min_length)

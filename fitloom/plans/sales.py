@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.parsing import parse_month
-from fitloom.operators.timeseries import arima, series, stationarity
+from fitloom.operators.timeseries import arima, gaps, series, stationarity
 from fitloom.operators.timeseries.arima import Order
 from fitloom.plans.catalog import job
 from fitloom.runtime import materialize
@@ -73,3 +73,9 @@ def sales_arima_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set every month of every series of four years or more beside its ARIMA(3,0,2) prediction, to see the misses."""
     fitted = arima.in_sample(_log_series(spark, data_dir), Order(3, 0, 2))
     return fitted.select("series_id", "month_start", "log_units", "mean", "ar", "ma", "predicted", "residual")
+
+
+@job
+def sales_gap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each series' missing months and its next twelve, with 95% intervals from an exact-likelihood model."""
+    return gaps.gap_intervals(_log_series(spark, data_dir), Order(3, 0, 2), ahead=12)
