@@ -41,21 +41,25 @@ class BoostedStumps:
 
 @dataclass(frozen=True)
 class AdaBoost(ModelLearner):
-    """Boosting ends early when a tree is no better than chance, or makes no error and so decides alone."""
+    """Boosting ends early when a tree is no better than chance, or makes no error and so decides alone.
+
+    Every threshold is tried, unless `max_bins` asks for that many quantiles of each feature.
+    """
 
     rounds: int = 100
     rate: float = 0.1
+    max_bins: int | None = None
     max_grid: int = MAX_GRID
 
     def fit(self, examples: DataFrame, holdouts: Sequence[int] = (TEST,)) -> dict[int, BoostedStumps]:
-        with weighted_rows(examples, self.max_grid) as (rows, bins):
+        with weighted_rows(examples, self.max_grid, self.max_bins) as (rows, bins):
             return fit_together(rows, {holdout: self._passes(bins, holdout) for holdout in holdouts})
 
     def _passes(self, bins: Bins, holdout: int) -> Fit[BoostedStumps]:
         first_votes = votes = np.zeros((bins.width, bins.count))
         total_weight = 0.0
         for number in range(self.rounds if bins.width else 0):
-            stump, error = _best_stump((yield partial(_class_weights, holdout, votes)))
+            stump, error = _best_stump((yield partial(_class_weights, holdout, votes, bins.sizes)), bins.sizes)
             if number == 0:
                 first_votes = stump
             if error == 0:
@@ -72,26 +76,26 @@ def _summed_votes(votes: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return sum(table[feature_codes] for table, feature_codes in zip(votes, codes.T, strict=True))
 
 
-def _class_weights(holdout: int, votes: np.ndarray, block: Block) -> np.ndarray:
+def _class_weights(holdout: int, votes: np.ndarray, sizes: np.ndarray, block: Block) -> np.ndarray:
     """The current weight of both classes in every bin."""
     is_positive = block["label"] == 1
     agreement = np.where(is_positive, 1, -1) * _summed_votes(votes, block["codes"])
     weights = fitting_rows(block, holdout) * row_weights(block) * np.exp(-agreement / 2)
     by_class = weights * ~is_positive, weights * is_positive
-    return histograms(block["codes"], np.zeros(len(weights), int), 1, by_class, votes.shape[1])
+    return histograms(block["codes"], np.zeros(len(weights), int), 1, by_class, sizes)
 
 
 def _gini_purity(weights: np.ndarray) -> np.ndarray:
     return (weights**2).sum(axis=0) / np.maximum(weights.sum(axis=0), 1e-300)
 
 
-def _best_stump(histogram: np.ndarray) -> tuple[np.ndarray, float]:
+def _best_stump(histogram: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, float]:
     """The best one-split tree as a table of votes of -1 and 1, and its weighted error."""
-    (feature,), (cut,), sides = best_cuts(histogram, _gini_purity)
+    (feature,), (cut,), sides = best_cuts(histogram, sizes, _gini_purity)
     negatives, positives = sides[:, 0]
     error = np.minimum(negatives, positives).sum() / sides.sum() if sides.any() else 0.5
 
-    stump = np.zeros(histogram.shape[2:])
+    stump = np.zeros((len(sizes), sizes.max()))
     left_vote, right_vote = np.where(positives > negatives, 1.0, -1.0)
     stump[feature] = np.where(np.arange(stump.shape[1]) <= cut, left_vote, right_vote)
     return stump, error

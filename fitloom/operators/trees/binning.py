@@ -1,4 +1,4 @@
-"""Candidate thresholds for trees. Each feature value is replaced by the number of its bin, in two bytes."""
+"""Candidate thresholds for trees. Each feature value is replaced by the number of its bin."""
 
 from __future__ import annotations
 
@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame
 from fitloom.operators.linalg.blocks import Block, Blocks
 from fitloom.operators.validation.examples import EXAMPLE_COLUMNS, TEST, fitting_rows
 
-NO_CUT = (1 << 16) - 1
+NO_CUT = (1 << 31) - 1
 """A cut above every bin: all rows go left."""
 
+MAX_VALUES = 1 << 22
+"""Every task receives the thresholds. A feature with more distinct values is refused unless quantiles are asked for."""
+
 _SUMMARY_POINTS = 4_096
 
 _Summary = tuple[np.ndarray, np.ndarray]
@@ -23,70 +26,82 @@ _Summary = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True, eq=False)
 class Bins:
-    """Per feature the ascending thresholds. A value is at most threshold c exactly if its code is at most c."""
+    """Per feature the ascending `tops` of its bins: the thresholds between them, then the largest training value.
+
+    A value is at most threshold c exactly if its code is at most c. NaN has the code after the last bin.
+    """
 
-    thresholds: list[np.ndarray]
+    tops: list[np.ndarray]
 
     @property
     def width(self) -> int:
         """The number of features."""
-        return len(self.thresholds)
+        return len(self.tops)
+
+    @property
+    def sizes(self) -> np.ndarray:
+        """The number of bins of each feature."""
+        return np.array(list(map(len, self.tops)), int)
 
     @property
     def count(self) -> int:
         """The number of bins of the feature that has most."""
-        return max(map(len, self.thresholds), default=0) + 1
+        return int(self.sizes.max(initial=1))
 
     def encode(self, features: np.ndarray) -> np.ndarray:
-        """The codes of a feature matrix."""
-        codes = [np.searchsorted(edges, values) for edges, values in zip(self.thresholds, features.T, strict=True)]
-        return np.column_stack(codes).astype(np.uint16)
+        """The codes of a feature matrix, in as few bytes as hold them."""
+        codes = [
+            np.searchsorted(tops[:-1], values) + np.isnan(values)
+            for tops, values in zip(self.tops, features.T, strict=True)
+        ]
+        return np.column_stack(codes).astype(np.min_scalar_type(self.count))
 
     def values_of(self, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         """The threshold that each cut of a feature stands for; NaN for `NO_CUT`."""
-        starts = np.cumsum([0, *map(len, self.thresholds)])
-        return np.concatenate([*self.thresholds, [np.nan]])[np.where(cuts == NO_CUT, -1, starts[features] + cuts)]
+        starts = np.cumsum([0, *self.sizes])
+        return np.concatenate([*self.tops, [np.nan]])[np.where(cuts == NO_CUT, -1, starts[features] + cuts)]
 
 
-def _condense(values: np.ndarray, weights: np.ndarray, size: int) -> _Summary:
-    """At most `size` of the values, each with the weight of everything since the one before.
+def _condense(values: np.ndarray, weights: np.ndarray, size: int | None) -> _Summary:
+    """The distinct values, or at most `size` of them, each with the weight of everything since the one before.
 
     The lowest value always stays apart, however rare it is, because it may be a mark for missing values.
     """
     distinct, inverse = np.unique(values, return_inverse=True)
     running = np.cumsum(np.bincount(inverse, weights))
-    if len(distinct) > size:
+    if size is None and len(distinct) > MAX_VALUES:
+        raise ValueError(f"A feature has over {MAX_VALUES} distinct values. Set max_bins to cut it at its quantiles.")
+    if size is not None and len(distinct) > size:
         kept = np.union1d([0, 1], np.searchsorted(running, running[-1] * (np.arange(1, size - 1) / (size - 2))))
         distinct, running = distinct[kept], running[kept]
     return distinct, np.diff(running, prepend=0)
 
 
-def _summarise(points: int, block: Block) -> list[_Summary]:
-    training = block["features"][fitting_rows(block, TEST)]
-    return [_condense(values, np.ones(len(values)), points) for values in training.T]
+def _summarise(points: int | None, block: Block) -> list[_Summary]:
+    present = (values[~np.isnan(values)] for values in block["features"][fitting_rows(block, TEST)].T)
+    return [_condense(values, np.ones(len(values)), points) for values in present]
 
 
-def _merge(points: int, left: list[_Summary], right: list[_Summary]) -> list[_Summary]:
+def _merge(points: int | None, left: list[_Summary], right: list[_Summary]) -> list[_Summary]:
     return [_condense(*np.hstack(pair), points) for pair in zip(left, right, strict=True)]
 
 
-def _thresholds(summary: _Summary, max_bins: int) -> np.ndarray:
-    tops = np.searchsorted(summary[0], _condense(*summary, max_bins)[0][:-1])
-    return (summary[0][tops] + summary[0][tops + 1]) / 2
+def _tops(summary: _Summary, max_bins: int | None) -> np.ndarray:
+    values = summary[0]
+    lasts = np.searchsorted(values, _condense(*summary, max_bins)[0][:-1])
+    return np.append((values[lasts] + values[lasts + 1]) / 2, values[-1] if len(values) else 0.0)
 
 
 @contextmanager
-def binned(examples: DataFrame, max_bins: int, min_rows: int = 2_000) -> Iterator[tuple[Blocks, Bins]]:
+def binned(examples: DataFrame, max_bins: int | None = None, min_rows: int = 2_000) -> Iterator[tuple[Blocks, Bins]]:
     """The examples as blocks with `codes` in place of `features`.
 
-    Each distinct value of the training rows gets a bin. A feature with more than `max_bins` is cut at its quantiles.
+    Each distinct value of the training rows gets a bin. With `max_bins`, a feature that has more is cut at quantiles.
     """
-    if max_bins > NO_CUT:
-        raise ValueError(f"At most {NO_CUT} bins are possible.")
     with Blocks.of(examples.select(*EXAMPLE_COLUMNS), min_rows) as blocks:
-        points = max(max_bins, _SUMMARY_POINTS)
+        points = max_bins and max(max_bins, _SUMMARY_POINTS)
         summaries = blocks.reduce(partial(_summarise, points), partial(_merge, points))
-        bins = Bins([_thresholds(summary, max_bins) for summary in summaries or []])
+        bins = Bins([_tops(summary, max_bins) for summary in summaries or []])
 
         def encode(block: Block) -> Block:
             return {name: block[name] for name in ("id", "label", "fold")} | {"codes": bins.encode(block["features"])}

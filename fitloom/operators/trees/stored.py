@@ -15,7 +15,7 @@ from fitloom.functions.base import ColumnLike
 from fitloom.functions.scalars import is_finite
 from fitloom.operators.frames.ordering import with_position
 from fitloom.operators.linalg.blocks import Block, numpy_udf, to_block
-from fitloom.operators.trees.binning import NO_CUT, Bins, binned
+from fitloom.operators.trees.binning import Bins, binned
 from fitloom.operators.trees.forest import Forest
 from fitloom.operators.trees.growth import VOTE_UNIT, Grower, Nodes, left_paths
 from fitloom.operators.trees.planting import LOCAL_ROWS, Stand, plant
@@ -57,7 +57,7 @@ class StoredForest:
     @classmethod
     def fit(cls, forest: Forest, examples: DataFrame, local_rows: int = LOCAL_ROWS) -> StoredForest:
         """Grow the forest on the training rows of the examples."""
-        with binned(examples, NO_CUT) as (blocks, bins):
+        with binned(examples, forest.max_bins) as (blocks, bins):
             grower = Grower(forest.rules(bins.width), bins.width, bins.count, 2, readout_depths=(forest.depth,))
             stand = Stand(grower, TEST, np.arange(forest.trees), np.full(forest.trees, forest.depth))
             grown = plant(blocks, [stand], _Rules(bins), local_rows)
