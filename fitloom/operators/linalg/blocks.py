@@ -232,6 +232,17 @@ def fit_together(blocks: Blocks, fits: Mapping[K, Fit[T]], merge: Callable[[Any,
 
     Five folds or nine values of k then cost as many passes as the slowest of them, not as many as all together.
     """
+    combined, results = in_lockstep(fits), None
+    while True:
+        try:
+            step = combined.send(results)
+        except StopIteration as finished:
+            return finished.value
+        results = blocks.reduce(step, lambda a, b: list(map(merge, a, b)))
+
+
+def in_lockstep(fits: Mapping[K, Fit[T]]) -> Fit[dict[K, T]]:
+    """Several fits as one, whose step is a list of the steps of those that have not finished."""
     models, replies = {}, dict.fromkeys(fits)
     while True:
         steps = {}
@@ -242,9 +253,20 @@ def fit_together(blocks: Blocks, fits: Mapping[K, Fit[T]], merge: Callable[[Any,
                 models[key] = finished.value
         if not steps:
             return {key: models[key] for key in fits}
-        results = blocks.reduce(partial(_run_steps, list(steps.values())), lambda a, b: list(map(merge, a, b)))
+        results = yield partial(_run_steps, list(steps.values()))
         replies = dict(zip(steps, results or [None] * len(steps), strict=True))
 
 
+def on_prepared(fit: Fit[T], prepare: Callable[[Block], Block]) -> Fit[T]:
+    """The same fit on what `prepare` makes of each block, such as some of its rows, or features derived from them."""
+    reply = None
+    while True:
+        try:
+            step = fit.send(reply)
+        except StopIteration as finished:
+            return finished.value
+        reply = yield lambda block, step=step: step(prepare(block))
+
+
 def _run_steps(steps: Sequence[Callable[[Block], T]], block: Block) -> list[T]:
     return [step(block) for step in steps]
