@@ -219,12 +219,19 @@ class Blocks:
         previous, self.frame = self.frame, self.mapped(change).frame
         previous.unpersist()
 
-    def to_rows(self, produce: Callable[[Block], Iterable[Mapping[str, Any]]], schema: str) -> DataFrame:
-        """A DataFrame of the columns that `produce` yields for each block."""
+    def to_rows(
+        self, produce: Callable[[Block], Iterable[Mapping[str, Any]]], schema: str, whole_tasks: bool = False
+    ) -> DataFrame:
+        """A DataFrame of the columns that `produce` yields for each block, or for each task's blocks as one."""
         write = batch_writer(schema)
-        return self.frame.mapInArrow(
-            lambda batches: (write(rows) for block in _unpack_all(batches) for rows in produce(block)), schema
-        )
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = _unpack_all(batches)
+            if whole_tasks and (held := list(blocks)):
+                blocks = [concatenate(held)]
+            return (write(rows) for block in blocks for rows in produce(block))
+
+        return self.frame.mapInArrow(run, schema)
 
 
 def fit_together(blocks: Blocks, fits: Mapping[K, Fit[T]], merge: Callable[[Any, Any], Any] = add) -> dict[K, T]:

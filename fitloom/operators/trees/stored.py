@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import elements
-from fitloom.functions.base import ColumnLike
+from fitloom.functions.base import ColumnLike, indexes
+from fitloom.functions.randomness import random_index
 from fitloom.functions.scalars import is_finite
+from fitloom.operators.frames.joins import lookup
 from fitloom.operators.frames.ordering import with_position
-from fitloom.operators.linalg.blocks import Block, numpy_udf, to_block
+from fitloom.operators.frames.sets import stack
+from fitloom.operators.linalg.blocks import Block, batch_writer, meet_in_tiles, to_block
 from fitloom.operators.trees.binning import Bins, binned
+from fitloom.operators.trees.crowns import Stand
 from fitloom.operators.trees.forest import Forest
 from fitloom.operators.trees.growth import VOTE_UNIT, Grower, Nodes, left_paths
-from fitloom.operators.trees.planting import LOCAL_ROWS, Stand, plant
+from fitloom.operators.trees.planting import LOCAL_ROWS, plant
 from fitloom.operators.validation.examples import TEST
-from fitloom.runtime import materialize
+from fitloom.runtime import collect_bounded, materialize, task_count
 
 PORTION_NODES = 1 << 20
 
+_MAX_PORTIONS = 100_000
+_TILE_ROWS = 1 << 19
 _VISITS_AT_ONCE = 1 << 18
+_FROM_THE_ROOTS = _ARRIVED = -1
+_WALKS = "_row bigint, values array<double>, node_no bigint, votes bigint"
 
 
 @dataclass(frozen=True)
@@ -79,30 +88,54 @@ class StoredForest:
     def with_probability(self, df: DataFrame, features: ColumnLike, portion_nodes: int = PORTION_NODES) -> DataFrame:
         """Add the `probability` of class 1; null if the array `features` has a missing value, or there is no tree.
 
-        Unpruned trees grow with their training rows, so the nodes come to the rows in portions of bounded size. The
-        rows do not move. Between two portions they keep their votes, and their place in a tree that continues.
+        Unpruned trees grow with their training rows, so the nodes stay a table, and meet the rows in tiles of bounded
+        portions. A row visits each portion that has roots, and walks on to other portions only where a tree leads it.
         """
-        count, trees, last_feature = self.nodes.agg(F.count("*"), F.count_distinct("tree"), F.max("feature")).first()
-        values = F.array(*[F.zeroifnull(value.cast("double")) for value in elements(features, 1 + (last_feature or 0))])
-        scored = df.withColumn("_progress", F.lit([0, -1]).cast("array<bigint>"))
-        for first in range(0, count, portion_nodes):
-            portion = self.nodes.filter(F.col("node_no").between(first, first + portion_nodes - 1))
-            nodes = to_block(portion.fillna({"feature": 0, "left_no": -1}).toArrow().sort_by("node_no"))
-            advance = numpy_udf(partial(_advance, nodes), "array<bigint>")
-            scored = (materialize(scored) if first else scored).withColumn("_progress", advance(values, "_progress"))
-        share = F.try_divide(F.col("_progress")[0], F.lit(float(trees * VOTE_UNIT)))
-        return scored.withColumn("probability", F.when(F.forall(features, is_finite), share)).drop("_progress")
-
-
-def _advance(nodes: Block, features: np.ndarray, progress: np.ndarray) -> np.ndarray:
-    """Take rows through a portion of the nodes: from each of its roots, and from where they stopped before."""
+        trees, last_feature = self.nodes.agg(F.count_distinct("tree"), F.max("feature")).first()
+        if not trees:
+            return df.withColumn("probability", F.lit(None).cast("double"))
+        portion = F.expr(f"node_no div {portion_nodes}")
+        nodes = self.nodes.fillna({"feature": 0, "left_no": -1}).withColumn("portion", portion).drop("tree")
+        rooted = collect_bounded(nodes.filter("depth = 0").select("portion").distinct(), _MAX_PORTIONS, "portions")
+
+        numbered = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
+        values = F.array(*[value.cast("double") for value in elements(features, 1 + (last_feature or 0))])
+        firsts = F.explode(F.lit([row.portion for row in rooted]).cast("array<bigint>"))
+        walks = numbered.filter(F.forall(features, is_finite)).select("_row", values, F.lit(_FROM_THE_ROOTS), firsts)
+        walks = walks.toDF("_row", "values", "node_no", "portion")
+        ballots = [numbered.select("_row", F.lit(None).cast("bigint").alias("votes"))]
+        while count := walks.count():
+            ballots.append(materialize(_walk(walks, nodes, count)))
+            walks = ballots[-1].filter(F.col("node_no") != _ARRIVED).drop("votes").withColumn("portion", portion)
+        shares = stack(*ballots).groupBy("_row").agg((F.sum("votes") / float(trees * VOTE_UNIT)).alias("probability"))
+        return numbered.drop("probability").join(shares, "_row").drop("_row")
+
+
+def _walk(walks: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
+    """_WALKS after their `portion`. A portion that many rows come to is copied to several tasks."""
+    tasks, write = task_count(nodes.sparkSession, count, _TILE_ROWS / 64, _TILE_ROWS), batch_writer(_WALKS)
+
+    def advance(rows: pa.Table, portion: pa.Table) -> pa.Table:
+        own = to_block(rows)
+        return pa.table(write(own | _advance(to_block(portion.sort_by("node_no")), own["values"], own["node_no"])))
+
+    parts = F.ceil(F.count("*") / math.ceil(count / tasks)).cast("int")
+    loads = materialize(walks.groupBy("portion").agg(parts.alias("parts")))
+    walks, nodes = (lookup(side, loads, ["portion"], "inner") for side in (walks, nodes))
+    walks = walks.withColumn("part", random_index(F.col("parts"), 0, "_row").cast("int"))
+    nodes = nodes.withColumn("part", F.explode(indexes(F.col("parts"))))
+    return meet_in_tiles(walks, nodes, ["portion", "part"], 2 * tasks, advance, _WALKS)
+
+
+def _advance(nodes: Block, features: np.ndarray, starts: np.ndarray) -> Block:
+    """Take rows through a portion, from their start or from all its roots. Only its last tree can lead out of it."""
     first, count = nodes["node_no"][0], len(nodes["node_no"])
-    votes, stopped = progress[:, 0].copy(), np.full(len(features), -1)
+    votes, stopped = np.zeros(len(features), np.int64), np.full(len(features), _ARRIVED)
     roots = nodes["node_no"][nodes["depth"] == 0]
     for chunk in np.array_split(np.arange(len(features)), 1 + len(features) * len(roots) // _VISITS_AT_ONCE):
-        resumed = chunk[progress[chunk, 1] >= 0]
-        rows = np.concatenate([np.tile(chunk, len(roots)), resumed])
-        at = np.concatenate([roots.repeat(len(chunk)), progress[resumed, 1]]) - first
+        fresh, resumed = chunk[starts[chunk] == _FROM_THE_ROOTS], chunk[starts[chunk] != _FROM_THE_ROOTS]
+        rows = np.concatenate([np.tile(fresh, len(roots)), resumed])
+        at = np.concatenate([roots.repeat(len(fresh)), starts[resumed]]) - first
         while len(rows):
             stopped[rows[at >= count]] = first + at[at >= count]
             rows, at = rows[at < count], at[at < count]
@@ -110,4 +143,4 @@ def _advance(nodes: Block, features: np.ndarray, progress: np.ndarray) -> np.nda
             np.add.at(votes, rows[is_leaf], nodes["vote"][at[is_leaf]])
             rows, at = rows[~is_leaf], at[~is_leaf]
             at = nodes["left_no"][at] - first + (features[rows, nodes["feature"][at]] > nodes["threshold"][at])
-    return np.column_stack([votes, stopped])
+    return {"votes": votes, "node_no": stopped}

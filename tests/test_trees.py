@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
-from fitloom.operators.trees import planting
+from fitloom.operators.trees import binning, planting
 from fitloom.operators.trees.adaboost import AdaBoost
 from fitloom.operators.trees.boosting import GradientBoosting
 from fitloom.operators.trees.forest import Forest, forest_scores
@@ -91,6 +91,41 @@ def test_forests_are_the_same_however_they_are_grown(folded, monkeypatch):
     pd.testing.assert_frame_equal(in_crowns, in_tasks, check_exact=True)
 
 
+@pytest.fixture
+def dealt_units(monkeypatch):
+    """The number of fitting rows that is shuffled to each unit of work."""
+    sizes, to_rows = [], planting.Blocks.to_rows
+
+    def watched(*arguments, **options):
+        rows = to_rows(*arguments, **options)
+        if "unit" in rows.columns:
+            sizes.extend(size for _, size in rows.filter("is_scored = 0").groupBy("unit").count().collect())
+        return rows
+
+    monkeypatch.setattr(planting.Blocks, "to_rows", watched)
+    return sizes
+
+
+def test_no_task_gets_more_than_half_of_a_table_and_trees_share_their_copies(spark, dealt_units, monkeypatch):
+    draw = np.random.default_rng(0)
+    features = draw.integers(0, 40, (6_000, 3))
+    labels, folds = features.sum(axis=1) + draw.normal(0, 15, 6_000) > 60, -(np.arange(6_000) % 5 == 0).astype(int)
+    examples, forest = examples_of(spark, features, labels, folds), Forest(trees=100, max_depth=8)
+    shared = frame(forest.held_out_scores(examples, [TEST]), "id")
+    assert max(dealt_units) <= 3_000
+    assert sum(dealt_units) < 0.15 * 100 * 4_800
+
+    monkeypatch.setattr(planting, "FEW_ROWS", 6_000)
+    assert frame(forest.held_out_scores(examples, [TEST]), "id").equals(shared)
+
+
+def test_shallow_trees_on_a_table_that_is_large_for_its_tasks_shuffle_only_counts(folded, dealt_units):
+    forests = {"shallow": Forest(trees=20, max_depth=3)}
+    from_counts = frame(forest_scores(forests, folded, [TEST], local_rows=1), "id")
+    assert sum(dealt_units) == 0
+    assert from_counts.equals(frame(forest_scores(forests, folded, [TEST]), "id"))
+
+
 @pytest.mark.parametrize("learner", [Forest(trees=5), AdaBoost(rounds=5), GradientBoosting(rounds=5)])
 def test_held_out_labels_do_not_reach_the_model(folded, learner):
     flipped = folded.selectExpr("id", "features", "if(fold <= 0, 1 - label, label) AS label", "fold")
@@ -125,9 +160,9 @@ def test_an_errorless_stump_decides_alone(spark):
     assert model.probability(features).tolist() == model.first_stump(features).tolist() == [0] * 4 + [1] * 6
 
 
-@pytest.mark.parametrize("max_grid", [0, 10_000])
-def test_gradient_boosting_equals_growing_tree_after_tree(spark, data, max_grid):
-    features, labels = data
+@pytest.mark.parametrize(("max_grid", "blur"), [(0, 0), (10_000, 0), (100_000, 1)])
+def test_gradient_boosting_equals_growing_tree_after_tree(spark, data, max_grid, blur):
+    features, labels = data[0] + [blur, 0, 0, 0] * np.random.default_rng(0).random((360, 4)), data[1]
 
     def tree(rows, slopes, curvatures, depth):
         def worth(left):
@@ -142,14 +177,14 @@ def test_gradient_boosting_equals_growing_tree_after_tree(spark, data, max_grid)
     for _ in range(12):
         p = logistic(margins)
         margins += 0.1 * tree(np.ones(360, bool), p - labels, p * (1 - p), 2)
-    model = GradientBoosting(rounds=12, depth=2, max_grid=max_grid).fit(examples_of(spark, *data))[TEST]
+    model = GradientBoosting(rounds=12, depth=2, max_grid=max_grid).fit(examples_of(spark, features, labels))[TEST]
     assert_allclose(model.probability(features), logistic(margins), atol=1e-4)
 
 
 def test_a_rare_mark_for_missing_values_can_be_split_off(spark):
     features = np.random.default_rng(0).normal(50, 10, (6_000, 2))
     features[:30, 0] = -999
-    model = GradientBoosting(rounds=40).fit(examples_of(spark, features, features[:, 0] < 0))[TEST]
+    model = GradientBoosting(rounds=40, max_bins=64).fit(examples_of(spark, features, features[:, 0] < 0))[TEST]
     assert (model.probability(features) > 0.5).tolist() == (features[:, 0] < 0).tolist()
 
 
@@ -161,6 +196,22 @@ def test_an_unpruned_tree_has_every_threshold_and_any_depth(spark):
     assert frame(tree.with_probability(examples, "features"), "id").probability.tolist() == labels.tolist()
 
 
+def test_a_single_tree_goes_on_below_the_levels_that_can_be_numbered(spark):
+    labels = np.arange(70) % 2
+    tree = DecisionTree.fit(examples_of(spark, np.arange(210.0)[:, None], np.tile(labels, 3), [0] * 70 + [TEST] * 140))
+    assert frame(tree.predictions(), "id").predicted[:70].tolist() == labels.tolist()
+    assert tree.importances(1).tolist() == [1]
+    assert "".join(row.line for row in tree.graph_lines(["x"], ["even", "odd"]).collect()).count("->") == 138
+
+
+def test_each_of_150_000_values_is_a_threshold_and_a_limit_is_never_passed_silently(spark, monkeypatch):
+    examples = spark.range(150_000).selectExpr("id", "array(double(id)) features", "int(id > 140001) label", "0 fold")
+    assert DecisionTree.fit(examples).nodes.dropna().first().threshold == 140_001.5
+    monkeypatch.setattr(binning, "MAX_VALUES", 100_000)
+    with pytest.raises(ValueError, match="max_bins"):
+        DecisionTree.fit(examples)
+
+
 def test_a_stored_forest_scores_another_table_as_the_grown_one_does(spark, folded, tmp_path):
     StoredForest.fit(FORESTS["random"], folded, local_rows=60).save(str(tmp_path / "forest"))
     loaded, new_rows = StoredForest.load(spark, str(tmp_path / "forest")), folded.filter(folded.fold == TEST)
