@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
+from fitloom.operators.cluster import ward_tree as ward_rounds
 from fitloom.operators.cluster.kmeans import fit_kmeans
 from fitloom.operators.cluster.ward import WardModel, ward_merges
 from fitloom.operators.cluster.ward_tree import ward_tree
@@ -43,7 +44,7 @@ def test_exact_search(spark, features, exclude):
     assert found.neighbour_id.tolist() == true_neighbours(features, excluded, 4).tolist()
 
 
-@pytest.mark.parametrize("sent_pivots", [10, 1_000], ids=["two levels", "one level"])
+@pytest.mark.parametrize("sent_pivots", [10, 1_000], ids=["pivots in tiles", "pivots sent"])
 def test_approximate_search(spark, features, monkeypatch, sent_pivots):
     monkeypatch.setattr("fitloom.operators.neighbours.search.MAX_SENT_PIVOTS", sent_pivots)
     points = examples_of(spark, features)
@@ -51,6 +52,15 @@ def test_approximate_search(spark, features, monkeypatch, sent_pivots):
     assert np.mean(found.neighbour_id == true_neighbours(features, np.eye(450, dtype=bool), 4)) >= 0.98
 
 
+def test_approximate_neighbours_are_the_same_whether_the_pivots_are_sent_or_not(spark, monkeypatch):
+    points, results = examples_of(spark, np.random.default_rng(1).integers(0, 3, (600, 24))), []
+    for sent_pivots in (0, 1_000):
+        monkeypatch.setattr("fitloom.operators.neighbours.search.MAX_SENT_PIVOTS", sent_pivots)
+        found = nearest_neighbours(points, points, 3, Exclude.SELF, exact=False, cell_points=5, tile_rows=16)
+        results.append(frame(found, "id", "rank"))
+    assert results[0].equals(results[1])
+
+
 def test_voting_with_too_few_or_no_training_rows(spark):
     rows = examples_of(spark, [[0], [1], [5]], labels=[2, 1, 0])
     assert {(row.voted, row.votes) for row in classify_by_neighbours(rows, rows.filter("id < 2")).collect()} == {(1, 1)}
@@ -106,7 +116,14 @@ def test_ward_tree_with_many_copies_recovers_separate_groups(spark):
     assert np.sum(tree.height < 1e-4) == 99
 
 
-def test_ward_tree_of_many_unclustered_points_is_exact(spark):
-    points = np.random.default_rng(0).normal(size=(2_100, 6))
+def test_ward_tree_of_many_unclustered_points_is_exact_although_partners_are_kept(spark, monkeypatch):
+    points, kept, search = np.random.default_rng(0).normal(size=(2_100, 6)), [], ward_rounds._cheapest_partners
+
+    def watched(clusters, *blocks):
+        kept.append(clusters.dropna(subset="partner").count())
+        return search(clusters, *blocks)
+
+    monkeypatch.setattr(ward_rounds, "_cheapest_partners", watched)
     tree = frame(ward_tree(examples_of(spark, points)), "merge_no")
     assert_allclose(tree[["height", "size"]], [merge[2:] for merge in ward_merges(points, np.ones(len(points)))])
+    assert kept[0] == 0 and all(kept[1:])
