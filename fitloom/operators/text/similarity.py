@@ -4,7 +4,8 @@ Three steps each discard only pairs that provably fall short:
 
 1. Equal documents are searched once.
 2. With terms ordered from rare to common, two similar documents share a term while most of both their lengths still
-   lies ahead (Bayardo et al., 2007). Documents meet only on such leading terms, never on the common ones.
+   lies ahead (Bayardo et al., 2007). Documents meet only on such leading terms, never on the common ones. Where
+   too many would meet on one term, the same argument yields the terms that they have to share next.
 3. Hashing terms into buckets and keeping only the buckets' lengths can only raise a cosine. These short sketches are
    compared where the documents meet, so that hardly any pair is emitted that is not part of the answer.
 """
@@ -18,11 +19,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.base import indexes
-from fitloom.operators.frames.joins import lookup, salted_join
+from fitloom.operators.frames.joins import drop_matching, keep_matching, lookup, salted_join
 from fitloom.operators.linalg.blocks import Block, batch_writer, meet_in_tiles, to_block, to_numpy
 from fitloom.operators.linalg.sparse import compress, row_numbers
 from fitloom.operators.text.weighting import document_frequencies, term_rows
@@ -33,6 +34,7 @@ TILE_ROWS = 1_024
 
 _BANDS = 8
 _BUCKETS = 256
+_CROWDED_TILES = 4
 _STEPS = np.linspace(0, 1, 256, dtype=np.float32) ** 2
 _STRIP_ROWS = 128
 _SPREAD_VALUES = 1 << 20
@@ -50,7 +52,7 @@ def cosine_pairs(documents: DataFrame, threshold: float, tile_rows: int = TILE_R
     distinct = documents.join(originals, "id", "left_semi").select("id", "bag")
 
     lenient = threshold - 10.0**-COSINE_DECIMALS
-    candidates = materialize(_candidates(_postings(distinct, lenient), lenient, tile_rows))
+    candidates = materialize(_candidates(postings_of(distinct, lenient, tile_rows), lenient, tile_rows))
     measured = _with_cosine(candidates, documents, tile_pairs=8 * tile_rows)
     similar = measured.filter(F.round("cosine", COSINE_DECIMALS) >= threshold)
     self_pairs = originals.filter(F.col("copies") > 1).select("id", "id", F.lit(1.0))
@@ -58,7 +60,7 @@ def cosine_pairs(documents: DataFrame, threshold: float, tile_rows: int = TILE_R
     return _for_all_copies(materialize(similar.union(self_pairs)), materialize(copies.select("id", "copy")))
 
 
-def _postings(documents: DataFrame, threshold: float) -> DataFrame:
+def postings_of(documents: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     """Each document's leading terms with the share of its squared length from there on (`ahead`), and its sketch."""
     squares = (F.col("term_count") * F.col("term_count")).cast("double")
     rare_first = Window.partitionBy("id").orderBy("documents", "term")
@@ -69,12 +71,40 @@ def _postings(documents: DataFrame, threshold: float) -> DataFrame:
     )
     is_leading = (F.col("ahead") >= threshold**2) & (F.col("documents") > 1)
     gathered = ordered.groupBy("id").agg(
-        F.collect_list(F.when(is_leading, F.struct("hash", "ahead"))).alias("leading"),
+        F.collect_list(F.when(is_leading, F.struct("hash", "ahead", "mass"))).alias("leading"),
         F.collect_list(F.struct("hash", "mass")).alias("cells"),
     )
     sketch = F.arrow_udf(_sketches, "binary")("cells.hash", "cells.mass")
     sketched = materialize(gathered.select("id", "leading", sketch.alias("sketch")))
-    return sketched.select("id", "sketch", F.inline("leading"))
+    postings = sketched.select("id", "sketch", F.inline("leading"))
+    return _split_crowded(postings, ordered.filter(F.col("documents") > 1), threshold, tile_rows)
+
+
+def _split_crowded(postings: DataFrame, shared_terms: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """Replace a crowded term by its pairs with later terms, if that makes fewer rows than copying it to tiles would.
+
+    Two documents that share this term first have nothing else in common before the term that they share second. So this
+    term's mass and all from that second term on still have to reach the threshold. A stand-in after all terms serves
+    the documents that share no second one.
+    """
+    crowded = materialize(postings.groupBy("hash").count().filter(F.col("count") > _CROWDED_TILES * tile_rows))
+    if crowded.isEmpty():
+        return postings.drop("mass")
+
+    def may_be_second(term: Column) -> Column:
+        is_later = (term["ahead"] <= F.col("ahead")) & (term["hash"] != F.col("hash"))
+        return is_later & (term["ahead"] + F.col("mass") >= threshold**2)
+
+    stand_in = F.struct(F.lit(0).cast("bigint").alias("hash"), F.lit(0.0).alias("ahead"))
+    terms = shared_terms.groupBy("id").agg(F.array_append(F.collect_list(F.struct("hash", "ahead")), stand_in))
+    busy = keep_matching(postings, crowded, ["hash"]).join(terms.toDF("id", "seconds").hint("merge"), "id")
+    busy = busy.withColumn("seconds", F.filter("seconds", may_be_second))
+    pays_off = F.avg(F.size("seconds")) < F.count("*") / tile_rows
+    chosen = materialize(busy.groupBy("hash").agg(pays_off.alias("pays_off")).filter("pays_off"))
+
+    pairs = keep_matching(busy, chosen, ["hash"]).withColumn("second", F.explode("seconds"))
+    pairs = pairs.select("id", "sketch", F.xxhash64("hash", "second.hash"), F.col("mass") + F.col("second.ahead"))
+    return materialize(drop_matching(postings, chosen, ["hash"]).select("id", "sketch", "hash", "ahead").union(pairs))
 
 
 def _sketches(hashes: pa.Array, masses: pa.Array) -> pa.Array:
@@ -86,7 +116,7 @@ def _sketches(hashes: pa.Array, masses: pa.Array) -> pa.Array:
     return pa.array([sketch.tobytes() for sketch in steps], pa.binary())
 
 
-def _in_tiles(postings: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+def in_tiles(postings: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     """Give each posting its term's `tile`.
 
     A crowded term is cut into bands by `ahead`, and these into parts. Two parts get a tile only if their longest
@@ -126,7 +156,7 @@ def _candidates(postings: DataFrame, threshold: float, tile_rows: int) -> DataFr
     # Most tiles are tiny, so a call takes a whole lot of them.
     count = postings.count()
     tasks = task_count(postings.sparkSession, count, tile_rows, 500 * tile_rows)
-    lots = _in_tiles(postings, threshold, tile_rows).withColumn("lot", F.pmod("tile", F.lit(count // tile_rows + 1)))
+    lots = in_tiles(postings, threshold, tile_rows).withColumn("lot", F.pmod("tile", F.lit(count // tile_rows + 1)))
     return lots.repartition(tasks, "lot").groupBy("lot").applyInArrow(sift, _PAIRS).distinct()
 
 

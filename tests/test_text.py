@@ -13,7 +13,7 @@ from fitloom.operators.linalg import factors
 from fitloom.operators.text import counts, grammar, lexicon, vectors
 from fitloom.operators.text.latent import latent_space
 from fitloom.operators.text.sentiment import score_sentiment
-from fitloom.operators.text.similarity import cosine_pairs
+from fitloom.operators.text.similarity import cosine_pairs, in_tiles, postings_of
 from fitloom.operators.text.skip_gram import train_word_vectors
 from fitloom.operators.text.topics import digamma, dirichlet_topics, nonnegative_topics
 from fitloom.operators.text.vocabulary import TermMatrix, encode_sequences, word_ids
@@ -133,6 +133,24 @@ def test_no_similar_pair_is_missed(spark, threshold):
     assert_allclose(frame(cosine_pairs(bags(spark, matrix), threshold, tile_rows=8), "id_a", "id_b"), expected)
 
 
+def crowded_corpus(count):
+    """Documents that all start with term 0, and go on with one of many terms that longer documents make commoner."""
+    seconds = count // 4
+    matrix = np.zeros((2 * count + 1, 2 + seconds + count), int)
+    matrix[:count, 0], matrix[np.arange(count), 1 + np.arange(count) % seconds] = 5, 7 + np.arange(count) // seconds
+    matrix[:2, 0] = 90
+    matrix[count:, 1 : 1 + seconds], matrix[count:, 1 + seconds :] = 1, 50 * np.eye(count + 1)
+    return matrix
+
+
+def test_a_crowded_term_costs_a_linear_shuffle_and_loses_no_pair(spark):
+    small, large = (in_tiles(postings_of(bags(spark, crowded_corpus(n)), 0.8, 8), 0.8, 8).count() for n in (60, 240))
+    assert large <= 4.2 * small
+    units = crowded_corpus(60) / np.linalg.norm(crowded_corpus(60), axis=1, keepdims=True)
+    found = frame(cosine_pairs(bags(spark, crowded_corpus(60)), 0.8, tile_rows=8), "id_a", "id_b")
+    assert found[["id_a", "id_b"]].values.tolist() == np.argwhere(np.triu(units @ units.T, 1) >= 0.8).tolist()
+
+
 def dense(weights):
     return np.vstack(frame(weights.to_rows(), "column").factors)
 
