@@ -64,7 +64,8 @@ def with_attributes(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
         **{f"last {count}": F.right(word, F.lit(count)) for count in (1, 2, 3)},
     }
     attributes = F.array(*[F.concat(F.lit(f"{name}: "), value) for name, value in parts.items()])
-    found = lookup(tokens.withColumn("word", F.lower("token")), lexicon.select("word", listed.alias("entry")), ["word"])
+    entries = lexicon.groupBy("word").agg(F.concat_ws(" ", F.sort_array(F.collect_set(listed))).alias("entry"))
+    found = lookup(tokens.withColumn("word", F.lower("token")), entries, ["word"])
     return found.select(*tokens.columns, attributes.alias("attributes"))
 
 

@@ -60,7 +60,7 @@ def test_a_pass_equals_the_perceptron_that_sums_its_weights_after_every_sentence
 
 
 def test_context_decides_with_weights_that_are_sent_or_a_table_or_reloaded(spark, tmp_path, monkeypatch):
-    lexicon = local_table(spark, [("book", "n", "book")], LEXICON)
+    lexicon = local_table(spark, [("book", "n", "book"), ("book", "v", "book")], LEXICON)
     patterns = [("we {} it .", "PRP VBP PRP ."), ("the {} fell !", "DT NN VBD .")]
     pairs = itertools.product(patterns, ["book", "park", "walk", "film", "plan"] * 4)
     rows = [(number, text.format(word).split(), tags.split()) for number, ((text, tags), word) in enumerate(pairs)]
