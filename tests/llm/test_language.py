@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
-from fitloom.llm.language import LanguageIdentifier
+from fitloom.llm.language import FEATURE_BITS, LanguageIdentifier
 from fitloom.llm.queries import document_languages
 from tests.llm.support import documents_of, prose
 from tests.support import frame, read_pandas
@@ -62,6 +62,26 @@ def test_score_is_the_cosine_of_tfidf_vectors_and_ties_go_to_the_first_name(spar
     assert (found.lang_pred, found.score) == ("x", pytest.approx(cosine, rel=1e-5))
 
 
+def test_several_centroids_and_rejection_equal_a_comparison_of_dense_vectors(spark, model):
+    def column(gram):
+        hashed = 0
+        for character in gram.replace(" ", "\0"):
+            hashed = (hashed + ord(character) + 1) * 0x9E3779B1 % 2**32
+        return hashed >> 32 - FEATURE_BITS
+
+    texts = [f"{prose(own, 0, kind)} {prose(60 - own, 0, 'dd')}" for kind in ("aa", "bb", "cc") for own in (3, 30, 59)]
+    found = classify(spark, model, texts)
+    for text, row in zip(texts, found, strict=True):
+        grams = [f" {text} "[at : at + n] for n in (2, 3) for at in range(len(text) + 3 - n)]
+        counts = np.bincount(list(map(column, grams)), minlength=len(model.idf))
+        vector = (counts > 0) * (1 + np.log(counts.clip(1))) * model.idf
+        cosines = model.centroids @ vector / np.linalg.norm(vector)
+        language, length = model.owners[cosines.argmax()], int(np.log2(np.count_nonzero(counts)))
+        is_far = 1 - cosines.max() > model.radii[language, length]
+        assert row[:3] == (model.languages[language], pytest.approx(cosines.max(), rel=1e-4), is_far)
+    assert len(model.centroids) > len(model.languages) and {row.rejected for row in found} == {False, True}
+
+
 def test_a_model_without_training_rows_knows_no_language(spark):
     found = classify(spark, LanguageIdentifier.fit(documents_of(spark, [], LABELLED)), ["word", None])
     assert [(row.lang_pred, row.score, row.rejected) for row in found] == [("und", 0, False), ("und", 0, True)]

@@ -1,3 +1,4 @@
+import itertools
 import os
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from fitloom.llm import viterbi
 from fitloom.llm.pieces import DEFAULT_MODEL, Codec, PieceModel, encode_documents
 from fitloom.llm.queries import encoded_documents
-from fitloom.llm.viterbi import StreamingViterbi
+from fitloom.llm.viterbi import StreamingViterbi, Vocabulary
 from fitloom.runtime import local_table
 from tests.llm.support import documents_of, prose, sorted_rows
 from tests.support import frame, read_pandas
@@ -69,6 +70,19 @@ def test_a_unigram_model_takes_the_path_with_the_best_score(tmp_path):
         assert sum(library.get_score(ids)) == sum(library.get_score(library.encode(text)))
 
 
+@settings(deadline=None, database=None)
+@given(st.text("ab", min_size=1, max_size=12), st.lists(st.integers(-9, -1), min_size=7, max_size=7))
+def test_the_stream_finds_the_best_of_all_segmentations(text, scores):
+    pieces = ["a", "b", "aa", "ab", "ba", "aba", "bbb"]
+    score_of = dict(zip(pieces, scores, strict=True))
+    inner_cuts = (cuts for count in range(len(text)) for cuts in itertools.combinations(range(1, len(text)), count))
+    ways = ([text[start:end] for start, end in itertools.pairwise([0, *cuts, len(text)])] for cuts in inner_cuts)
+    best = max(sum(map(score_of.get, way)) for way in ways if set(way) <= set(pieces))
+    search = StreamingViterbi(Vocabulary({piece: number for number, piece in enumerate(pieces)}, scores, False, -1, {}))
+    found = [pieces[number] for number in search.feed(text) + search.finish()]
+    assert ("".join(found), sum(map(score_of.get, found))) == (text, best)
+
+
 def test_a_model_with_user_defined_pieces_is_refused(tmp_path):
     with pytest.raises(ValueError, match="user-defined"):
         altered_model(tmp_path, b"\x0a\x07\x0a\x03<x>\x18\x04")

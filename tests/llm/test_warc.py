@@ -1,3 +1,5 @@
+import base64
+import hashlib
 import struct
 from datetime import UTC, datetime
 
@@ -8,7 +10,7 @@ from pyspark.errors import PythonException
 from fitloom.llm.queries import archived_pages, sql_equivalent
 from fitloom.llm.warc import capture_index, read_warc, write_warc
 from tests.llm.support import documents_of, prose, sorted_rows
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, read_pandas, run_sql
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -75,5 +77,13 @@ def test_empty_table(spark, tmp_path):
     assert capture_index(read_warc(spark, str(tmp_path))).count() == 0
 
 
-def test_job_matches_its_sql(spark, data_dir):
-    assert_same_table(archived_pages(spark, data_dir).toArrow(), run_sql(data_dir, sql_equivalent("archived_pages")))
+def test_job_matches_its_sql_and_a_comparison_of_all_payloads(spark, data_dir):
+    found = archived_pages(spark, data_dir).toArrow()
+    assert_same_table(found, run_sql(data_dir, sql_equivalent("archived_pages")))
+    payloads = {row.page_id: (row.html or "").encode() for row in read_pandas(data_dir, "pages").itertuples()}
+    for row in found.to_pylist():
+        own = payloads[row["page_id"]]
+        last = max(page_id for page_id, payload in payloads.items() if payload == own)
+        assert (row["payload_bytes"], base64.b32decode(row["payload_digest"])) == (len(own), hashlib.sha1(own).digest())
+        kind = ("response", None) if last == row["page_id"] else ("revisit", last)
+        assert (row["record_type"], row["refers_to"]) == kind
