@@ -7,11 +7,13 @@ k-th best score. How early that happens depends on the data: soon for clustered
 are spread evenly over many dimensions. The result is exact either way.
 
 The same holds for whole blocks of rows with similar distances. A query first visits its most promising block, and then
-only those whose bound reaches the k-th score found there. A block that no query visits is not shuffled at all.
+only those whose bound reaches the k-th score found there. The blocks lie in the shared folder, so a search shuffles
+nothing but its queries and their matches.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,8 +27,8 @@ from fitloom.functions.base import ColumnLike, indexes
 from fitloom.functions.randomness import random_index
 from fitloom.llm.runs import from_lists, to_lists
 from fitloom.llm.sampling import bounded_sample
+from fitloom.llm.spool import Spool
 from fitloom.operators.frames.joins import lookup
-from fitloom.operators.frames.ordering import with_position
 from fitloom.operators.frames.rows import top_per_group
 from fitloom.operators.linalg.blocks import batch_writer, meet_in_tiles, to_numpy
 from fitloom.runtime import materialize, task_count
@@ -34,6 +36,7 @@ from fitloom.runtime import materialize, task_count
 BLOCK_ROWS = 16_384
 QUERY_ROWS = 16_384
 
+_BLOCKS = "block bigint, file string, low array<double>, high array<double>"
 _MATCHES = "query_id bigint, vec_id bigint, score bigint"
 _NO_SCORE = np.iinfo(np.int64).min
 _QUERIES_AT_ONCE = 32
@@ -48,59 +51,87 @@ def quantize(vector: ColumnLike, scale: int) -> Column:
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """`table` has the id, the vector and the distances to the `pivots` of each of its `size` rows."""
+    """`blocks` names each block's file in the `spool`, and the range of its rows' distances to each of the `pivots`."""
 
     pivots: np.ndarray
-    table: DataFrame
-    size: int
+    spool: Spool
+    blocks: DataFrame
 
     @classmethod
-    def build(cls, vectors: DataFrame, pivots: int = 32, sample_rows: int = 2_048) -> PivotIndex:
+    def build(
+        cls, vectors: DataFrame, pivots: int = 32, sample_rows: int = 2_048, block_rows: int = BLOCK_ROWS
+    ) -> PivotIndex:
         """Index every row of (id, vector), where vectors are arrays of whole numbers.
 
         The pivots are rows far from each other, chosen among at most `sample_rows`; they affect speed only. Rows with
         a null id, vector or component take no part, repeated rows count once, and a vector that is shorter than
-        another is continued with zeros. Other columns are ignored.
+        another is continued with zeros. Other columns are ignored. Rows are sorted by their nearest pivot and cut into
+        blocks by position, so no block grows with the copies of one vector.
         """
-        rows = materialize(_usable(vectors))
+        rows, spool, write = materialize(_usable(vectors)), Spool(vectors.sparkSession, "index"), batch_writer(_BLOCKS)
         sample = bounded_sample(rows, sample_rows, "id", "vector").toArrow()
         chosen = _farthest_first(_matrix(sample["vector"]).astype(float), pivots)
-        return cls(chosen, materialize(_with_distances(rows, chosen)), rows.count())
 
-    def search(
-        self, queries: DataFrame, k: int, block_rows: int = BLOCK_ROWS, query_rows: int = QUERY_ROWS
-    ) -> DataFrame:
+        def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (part for batch in batches for part in _even_parts(batch, block_rows)):
+                points = _matrix(block["vector"])
+                distances = _distances(points, chosen)
+                file = spool.put((to_numpy(block["id"]), points, distances))
+                ends = {"low": distances.min(axis=1)[None], "high": distances.max(axis=1)[None]}
+                yield write({"block": block["serial"][:1], "file": [file], **ends})
+
+        to_points = F.slice("distances", 2, len(chosen))
+        place = {"nearest": F.array_position(to_points, F.array_min(to_points)), "gap": F.array_min(to_points)}
+        placed = _with_distances(rows, chosen).withColumns(place).drop("distances")
+        tasks = task_count(vectors.sparkSession, rows.count(), block_rows / 16, 16 * block_rows)
+        ordered = placed.repartitionByRange(tasks, *place, "id").distinct().sortWithinPartitions(*place, "id")
+        numbered = ordered.withColumn("serial", F.monotonically_increasing_id())
+        return cls(chosen, spool, materialize(numbered.mapInArrow(store, _BLOCKS)))
+
+    def search(self, queries: DataFrame, k: int, query_rows: int = QUERY_ROWS) -> DataFrame:
         """The k best matches of each query (id, vector) among all rows with another id: query_id, rank, vec_id, score.
 
         Ranks count from 1, and ties go to the smaller id. Queries are cleaned like indexed rows, and those that share
         an id share a ranking. A pair whose inner product does not fit in a long is left out, and an empty table on
-        either side gives no rows. Blocks are cut by position, so none grows with the copies of one vector.
+        either side gives no rows.
         """
-        blocks, first_matches, later_visits = self.plan(queries, k, block_rows, query_rows)
-        matches = first_matches.union(_visit(later_visits, blocks, k, query_rows))
+        first_matches, later_visits = self.first_visits(queries, k, query_rows)
+        matches = first_matches.union(self._visit(later_visits, k, query_rows))
         return _best(matches, k).select("query_id", "rank", "vec_id", "score")
 
-    def plan(
-        self, queries: DataFrame, k: int, block_rows: int = BLOCK_ROWS, query_rows: int = QUERY_ROWS
-    ) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The rows with their `block`, the matches from each query's first block, and the visits still to be made."""
-        size = max(math.ceil(self.size / task_count(queries.sparkSession, self.size, block_rows / 16, block_rows)), 1)
-        to_points = F.slice("distances", 2, len(self.pivots))
-        order = [F.array_position(to_points, F.array_min(to_points)), F.array_min(to_points), "id"]
-        blocks = with_position(self.table, order).withColumn("block", F.expr(f"position div {size}"))
-        ends = [F.array(*[end(F.col("distances")[p]) for p in range(len(self.pivots))]) for end in (F.min, F.max)]
-        boxes = materialize(blocks.groupBy("block").agg(*ends).toDF("block", "low", "high"))
-
-        probes = _with_distances(_usable(queries), self.pivots).withColumn("probe", F.monotonically_increasing_id())
-        offers = _screen(materialize(probes.withColumn("needed", F.lit(np.inf))), boxes, query_rows)
+    def first_visits(self, queries: DataFrame, k: int, query_rows: int = QUERY_ROWS) -> tuple[DataFrame, DataFrame]:
+        """The matches from each query's most promising block, and the visits to other blocks that remain."""
+        probes = _with_distances(_usable(queries).distinct(), self.pivots)
+        probes = materialize(probes.withColumn("probe", F.monotonically_increasing_id()))
+        offers = _screen(probes.withColumn("needed", F.lit(np.inf)), self.blocks, query_rows)
         firsts = top_per_group(offers, ["probe"], [F.desc("promise"), "first"], 1).select(*probes.columns, "first")
         firsts = materialize(firsts.withColumnRenamed("first", "block"))
-        found = materialize(_best(_visit(firsts, blocks, k, query_rows), k))
+        found = materialize(_best(self._visit(firsts, k, query_rows), k))
 
         kth = found.filter(F.col("rank") == k).select("query_id", F.col("score").cast("double")).toDF("id", "needed")
-        reaching = _screen(materialize(lookup(firsts, kth, ["id"]).fillna({"needed": -np.inf})), boxes, query_rows)
+        bounded = materialize(lookup(firsts, kth, ["id"]).fillna({"needed": -np.inf}))
+        reaching = _screen(bounded, self.blocks, query_rows)
         others = materialize(reaching.select(*probes.columns, F.array_remove("open", F.col("block")).alias("open")))
-        return blocks, found.drop("rank"), others.withColumn("block", F.explode("open")).drop("open")
+        return found.drop("rank"), others.withColumn("block", F.explode("open")).drop("open")
+
+    def _visit(self, visits: DataFrame, k: int, query_rows: int) -> DataFrame:
+        """Each query's k best matches in its `block`. A block that many queries visit is read by several tasks."""
+        spool, write = self.spool, batch_writer(_MATCHES)
+
+        def search_tile(own: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(map(write, _search_block(own, *spool.get(own["file"][0].as_py()), k)))
+
+        loads = visits.groupBy("block").agg(F.ceil(F.count("*") / query_rows).alias("parts"))
+        loads = materialize(loads.join(self.blocks.select("block", "file"), "block"))
+        placed = lookup(visits, loads, ["block"]).withColumn("part", random_index(F.col("parts"), 1, "probe"))
+        tiles = placed.repartition(2 * (loads.agg(F.sum("parts")).first()[0] or 1), "block", "part")
+        return tiles.groupBy("block", "part").applyInArrow(search_tile, _MATCHES)
+
+
+def _even_parts(rows: pa.RecordBatch, most: int) -> list[pa.RecordBatch]:
+    """A small remainder would be a poor block to visit first, since it may not even have k rows."""
+    bounds = np.linspace(0, len(rows), math.ceil(len(rows) / most) + 1).astype(int).tolist()
+    return [rows[start:end] for start, end in itertools.pairwise(bounds)]
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
@@ -153,7 +184,7 @@ def _visit(visits: DataFrame, blocks: DataFrame, k: int, query_rows: int) -> Dat
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    return rows.filter(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())).distinct()
+    return rows.filter(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
 def _in_blocks(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
@@ -182,11 +213,15 @@ def _farthest_first(points: np.ndarray, count: int) -> np.ndarray:
     return np.array(chosen)
 
 
+def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """One row per pivot."""
+    points, centres = _equally_wide(points.astype(float), pivots)
+    return np.array([np.linalg.norm(points - centre, axis=1) for centre in centres])
+
+
 def _with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
     def measure(vectors: pa.Array) -> pa.Array:
-        points, centres = _equally_wide(_matrix(vectors).astype(float), pivots)
-        distances = np.column_stack([np.linalg.norm(points - centre, axis=1) for centre in centres])
-        return to_lists(distances.ravel(), np.full(len(points), len(centres)))
+        return to_lists(_distances(_matrix(vectors), pivots).T.ravel(), np.full(len(vectors), len(pivots)))
 
     return rows.withColumn("distances", F.arrow_udf(measure, "array<double>")("vector"))
 
@@ -214,12 +249,11 @@ def _largest_products(query_lengths: np.ndarray, row_lengths: np.ndarray, apart:
     return ((query_lengths[:, None] ** 2 + row_lengths**2) * (1 + 1e-9) - apart**2) / 2
 
 
-def _search_block(queries: pa.Table, rows: pa.Table, k: int) -> Iterator[dict[str, np.ndarray]]:
-    if not len(queries) or not len(rows):
-        return
-    probes, points = _equally_wide(_matrix(queries["vector"]), _matrix(rows["vector"]))
-    query_ids, row_ids = to_numpy(queries["id"]), to_numpy(rows["id"])
-    of_queries, of_rows = (np.ascontiguousarray(to_numpy(side["distances"]).T) for side in (queries, rows))
+def _search_block(
+    queries: pa.Table, row_ids: np.ndarray, points: np.ndarray, of_rows: np.ndarray, k: int
+) -> Iterator[dict[str, np.ndarray]]:
+    probes, points = _equally_wide(_matrix(queries["vector"]), points)
+    query_ids, of_queries = to_numpy(queries["id"]), np.ascontiguousarray(to_numpy(queries["distances"]).T)
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
         group = slice(first, first + _QUERIES_AT_ONCE)
         bounds = score_bounds(of_queries[:, group], of_rows)

@@ -100,8 +100,8 @@ def document_token_counts(
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the largest inner product after quantising to 1/1024."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    index = PivotIndex.build(embeddings.select("vec_id", quantize("embedding", 1024)).toDF("id", "vector"))
-    return index.search(index.table.filter(F.col("id") % 100 == 0), k=10)
+    vectors = embeddings.select("vec_id", quantize("embedding", 1024)).toDF("id", "vector")
+    return PivotIndex.build(vectors).search(vectors.filter(F.col("id") % 100 == 0), k=10)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

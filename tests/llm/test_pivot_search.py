@@ -26,10 +26,10 @@ def awkward_rows():
     return [*enumerate(vectors, -5), (None, [1, 1, 1]), (0, vectors[5])]
 
 
-@pytest.mark.parametrize("options", [{}, {"block_rows": 300, "query_rows": 400}])
-def test_awkward_rows_match_brute_force(spark, options):
+@pytest.mark.parametrize(("block_rows", "query_rows"), [(16_384, 16_384), (120, 400)])
+def test_awkward_rows_match_brute_force(spark, block_rows, query_rows):
     vectors = documents_of(spark, awkward_rows(), VECTORS, clashing=["distances", "score", "row_block"])
-    found = PivotIndex.build(vectors, pivots=6, sample_rows=50).search(vectors, 4, **options)
+    found = PivotIndex.build(vectors, pivots=6, sample_rows=50, block_rows=block_rows).search(vectors, 4, query_rows)
     assert sorted_rows(found.collect()) == sorted_rows(brute_force(awkward_rows(), 4))
 
 
@@ -54,13 +54,12 @@ def test_bounds_hold_and_spare_most_of_the_work_on_clustered_vectors():
 def test_most_blocks_of_clustered_vectors_are_never_visited(spark):
     draw = np.random.default_rng(1)
     points = draw.choice([-300, 300], (20, 32))[np.arange(3_000) % 20] + draw.integers(-20, 20, (3_000, 32))
-    index = PivotIndex.build(local_table(spark, enumerate(points), VECTORS))
-    queries = index.table.filter("id < 40")
-    blocks, _, later_visits = index.plan(queries, 10, block_rows=75)
-    assert later_visits.count() < 0.1 * 40 * blocks.select("block").distinct().count()
+    vectors = local_table(spark, enumerate(points), VECTORS)
+    index, queries = PivotIndex.build(vectors, block_rows=75), vectors.filter("id < 40")
+    assert index.first_visits(queries, 10)[1].count() < 0.1 * 40 * index.blocks.count()
     products = points[:40] @ points.T
     np.fill_diagonal(products, -(10**9))
-    found = sorted(index.search(queries, 10, block_rows=75).collect())
+    found = sorted(index.search(queries, 10).collect())
     assert [row.vec_id for row in found] == np.argsort(-products, kind="stable")[:, :10].ravel().tolist()
 
 
