@@ -26,9 +26,10 @@ from fitloom.llm.texts import Strings, flat_bytes, hash_strings, to_binaries
 from fitloom.llm.token_blocks import BLOCK_TOKENS, TokenBlocks, join_tokens, split_tokens
 from fitloom.operators.linalg.blocks import batch_writer, meet_in_tiles, pack, unpack
 from fitloom.operators.linalg.hashing import uniform_rows
+from fitloom.runtime import task_count
 
 SHARD_MENTIONS = 1 << 19
-"""A shard serves about so many pairs of a block and one of its distinct tokens."""
+"""A shard serves at most about so many pairs of a block and one of its distinct tokens."""
 
 _TOKENS = "shard int, tokens binary, counts binary, size bigint"
 _ROUND = "shard int, emitted binary, totals array<double>, overall array<double>, senders binary"
@@ -84,20 +85,22 @@ class LanguageModel:
         session.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
         texts = documents.select(F.lit(0).cast("bigint").alias("doc_id"), "text")
         blocks = TokenBlocks.of(texts, block_tokens, session)
-        shards = max(math.ceil(blocks.mentions / shard_mentions), 1)
-        vocabulary = table = blocks.spool.table(_first_table(blocks, shards, states))
+        shards = task_count(session, blocks.mentions, shard_mentions / 8, shard_mentions)
+        latest = Spool(session, "emissions")
+        table = latest.table(_first_table(blocks, shards, states))
+        vocabulary = blocks.spool.table(table.select("shard", "tokens", "counts", "size"))
+        blocks.spellings.discard(session)
         distinct = vocabulary.agg(F.zeroifnull(F.sum("size"))).first()[0]
 
         def chain_of(starts: np.ndarray, moves: np.ndarray, counted: DataFrame) -> Chain:
             totals = _sum_of(counted, "totals", states) + (distinct + 1) / states
             return Chain(starts / starts.sum(), moves / moves.sum(axis=1, keepdims=True), totals)
 
-        chain, history, spools = chain_of(np.ones(states), 1 + 100 * states * np.eye(states), table), [], []
+        chain, history = chain_of(np.ones(states), 1 + 100 * states * np.eye(states), table), []
         for _ in range(rounds):
-            spools.append(Spool(session, "emissions"))
-            table = spools[-1].table(_next_table(blocks, shards, table, chain))
-            if len(spools) > 1:
-                spools.pop(0).discard(session)
+            earlier, latest = latest, Spool(session, "emissions")
+            table = latest.table(_next_table(blocks, shards, table, chain))
+            earlier.discard(session)
             overall = _sum_of(table, "overall", 1 + states + states**2)
             chain = chain_of(1 + overall[1 : 1 + states], 1 + overall[1 + states :].reshape(states, states), table)
             history.append(float(overall[0]))
@@ -106,7 +109,7 @@ class LanguageModel:
         tokens, emitted = (side.repartition(shards, "shard") for side in sides)
         named = tokens.join(emitted, "shard")
         panels = Spool(session, "language-model").table(named, documents.sparkSession)
-        for spool in (blocks.spool, *spools):
+        for spool in (blocks.spool, latest):
             spool.discard(session)
         return cls(panels, shards, chain, blocks.tokens, distinct, history)
 

@@ -31,10 +31,12 @@ REQUESTS = "shard int, block int, file string, tokens binary, counts array<int>"
 class TokenBlocks:
     """`index` numbers the `count` blocks and names their files. `mentions` sums the blocks' distinct tokens.
 
-    A block's `file` holds its documents' ids, their lengths, and all their tokens' numbers.
+    A block's `file` holds its documents' ids, their lengths, and all their tokens' numbers. Its `token_file` has the
+    tokens themselves, and lies apart in `spellings`, because only `requests` needs it.
     """
 
     spool: Spool
+    spellings: Spool
     index: DataFrame
     count: int
     tokens: int
@@ -43,7 +45,7 @@ class TokenBlocks:
     @classmethod
     def of(cls, documents: DataFrame, block_tokens: int, reader: SparkSession) -> TokenBlocks:
         """Cut rows of (doc_id, text) into blocks of whole documents, for use in the session `reader`."""
-        spool = Spool(reader, "token-blocks")
+        spool, spellings = Spool(reader, "token-blocks"), Spool(reader, "token-spellings")
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = []
@@ -53,16 +55,16 @@ class TokenBlocks:
                 doc_ids = pa.concat_arrays([chunk["doc_id"]])
                 held.append((doc_ids, lengths, tokens.view(pa.binary()).dictionary_encode()))
                 if sum(len(encoded) for *_, encoded in held) >= block_tokens:
-                    yield _write_block(spool, *zip(*held, strict=True))
+                    yield _write_block(spool, spellings, held)
                     held = []
             if held:
-                yield _write_block(spool, *zip(*held, strict=True))
+                yield _write_block(spool, spellings, held)
 
         written = for_tasks(documents).mapInArrow(write, "file string, token_file string, size bigint, distinct bigint")
         written = materialize(written.withColumn("serial", F.monotonically_increasing_id()))
         numbered = with_position(written, ["serial"]).withColumn("block", F.col("position").cast("int"))
         totals = written.agg(F.count("*"), F.zeroifnull(F.sum("size")), F.zeroifnull(F.sum("distinct"))).first()
-        return cls(spool, spool.table(numbered.select("block", "file", "token_file"), reader), *totals)
+        return cls(spool, spellings, spool.table(numbered.select("block", "file", "token_file"), reader), *totals)
 
     def in_tasks(self, messages: DataFrame) -> DataFrame:
         """Bring rows to the task of their `block`."""
@@ -70,11 +72,11 @@ class TokenBlocks:
 
     def requests(self, shards: int) -> DataFrame:
         """REQUESTS: for each block and shard, the block's distinct tokens there between blanks, and their counts."""
-        spool = self.spool
+        spellings = self.spellings
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_pylist()):
-                joined, counts = spool.get(row["token_file"])
+                joined, counts = spellings.get(row["token_file"])
                 tokens = split_tokens(joined)[0]
                 homes = ((hash_strings(tokens) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
                 starts, sizes = runs_of(changes(homes))
@@ -85,14 +87,14 @@ class TokenBlocks:
         return self.in_tasks(self.index).mapInArrow(ask, REQUESTS)
 
 
-def _write_block(
-    spool: Spool, doc_ids: tuple[pa.Array, ...], lengths: tuple[np.ndarray, ...], parts: tuple[pa.DictionaryArray, ...]
-) -> pa.RecordBatch:
+def _write_block(spool: Spool, spellings: Spool, held: list[tuple]) -> pa.RecordBatch:
+    """Store some chunks' ids, lengths and encoded tokens as one block, and return its row of the index."""
+    doc_ids, lengths, parts = zip(*held, strict=True)
     encoded = pa.chunked_array(parts).unify_dictionaries().combine_chunks()
     order = np.argsort(hash_strings(encoded.dictionary))
     numbers = np.argsort(order).astype(np.int32).take(encoded.indices.to_numpy())
     tokens, counts = join_tokens(encoded.dictionary.take(order), [len(order)]), np.bincount(numbers).astype(np.int32)
-    files = spool.put((pa.concat_arrays(doc_ids), np.concatenate(lengths), numbers)), spool.put((tokens, counts))
+    files = spool.put((pa.concat_arrays(doc_ids), np.concatenate(lengths), numbers)), spellings.put((tokens, counts))
     row = dict(zip(("file", "token_file", "size", "distinct"), (*files, len(numbers), len(order)), strict=True))
     return pa.RecordBatch.from_pylist([row])
 
