@@ -139,8 +139,8 @@ def _merge_in_tree(partials: DataFrame, tasks: int, merge: Callable[[T, T], T],
         tasks = math.ceil(tasks / fan_in)
         regrouped = partials.repartitionById(tasks, (F.col("part") / fan_in).cast("int")).sortWithinPartitions("part")
         partials = regrouped.mapInArrow(lambda batches: _fold(_unpack_all(batches), merge), _PARTIALS)
-    rows = partials.collect()
-    return reduce(merge, (unpack(row.payload) for row in rows)) if rows else None
+    payloads = partials.toArrow()["payload"]
+    return reduce(merge, map(unpack, payloads)) if len(payloads) else None
 
 
 def reduce_rows(
