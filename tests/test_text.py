@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions import text
 from fitloom.operators.linalg import factors
+from fitloom.operators.linalg.sparse import gram_times, sparse_blocks, times
 from fitloom.operators.text import counts, grammar, lexicon, vectors
 from fitloom.operators.text.latent import latent_space
 from fitloom.operators.text.sentiment import score_sentiment
@@ -227,6 +228,23 @@ def test_latent_axes_keep_nearly_as_much_as_the_exact_ones(themed, monkeypatch,
     assert kept >= best - 1
 
 
+@pytest.mark.parametrize("as_table", [False, True])
+def test_a_sweep_in_strips_equals_the_dense_product_and_holds_one_strip_at_a_time(themed, monkeypatch, as_table):
+    matrix, weights = themed
+    if as_table:
+        keep_factors_as_tables(monkeypatch, panel_values=400)
+    start = np.random.default_rng(0).normal(size=(matrix.width, 11))
+
+    def step(block, rows):
+        assert rows.shape[1] <= 4
+        return gram_times(rows, block), np.sum(times(block, rows) ** 2)
+
+    with sparse_blocks(matrix.rows, block_rows=25) as blocks:
+        swept, squares = factors.Factors.start(blocks, matrix.width, 11, lambda at: start[at]).sweep(step, strips=3)
+    assert_allclose(dense(swept), np.hstack([start, weights.T @ weights @ start]), atol=1e-9)
+    assert squares == pytest.approx(np.sum((weights @ start) ** 2))
+
+
 def test_unusable_vectors_answer_nothing(spark):
     rows = [
         ("a", [1, 0]),
