@@ -16,7 +16,7 @@ from fitloom.operators.features.pca import orient
 from fitloom.operators.frames.joins import lookup
 from fitloom.operators.linalg.blocks import Blocks, numpy_udf
 from fitloom.operators.linalg.factor import factorize
-from fitloom.operators.linalg.sparse import gram_times, sparse_blocks, sparse_entries
+from fitloom.operators.linalg.sparse import gram_times, sparse_blocks, sparse_rows
 from fitloom.runtime import local_table, materialize
 
 MAX_BASIS_VALUES = 1 << 23
@@ -84,13 +84,16 @@ def projection(rank: int) -> Column:
     return F.array(*[F.sum(F.col("value") * factor) for factor in elements("factors", rank)]).cast("array<double>")
 
 
-def singular_vector_table(rows: DataFrame, width: int, rank: int) -> tuple[np.ndarray, DataFrame]:
-    """The largest singular values, and the right singular vectors as (column, factors), for a matrix of any width."""
+def singular_vector_table(entries: DataFrame, width: int, rank: int) -> tuple[np.ndarray, DataFrame]:
+    """The largest singular values, and the right singular vectors as (column, factors), for a matrix of any width.
+
+    Its `entries` of (id, column, value) are gathered into rows only if even a full row is far smaller than the basis.
+    """
     if not _has_small_basis(width, rank):
-        return _svd_by_joins(sparse_entries(rows), rank)
-    with sparse_blocks(rows) as blocks:
+        return _svd_by_joins(entries, rank)
+    with sparse_blocks(sparse_rows(entries, "id", "column", "value")) as blocks:
         svd = truncated_svd(blocks, width, rank)
-    return svd.singular_values, local_table(rows.sparkSession, enumerate(svd.axes), "column int, factors array<double>")
+    return svd.singular_values, local_table(blocks.spark, enumerate(svd.axes), "column int, factors array<double>")
 
 
 def _svd_by_joins(

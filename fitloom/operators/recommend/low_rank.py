@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from fitloom.functions import arrays
 from fitloom.operators.frames.joins import lookup
-from fitloom.operators.linalg.sparse import sparse_entries
 from fitloom.operators.linalg.svd import projection, singular_vector_table
 from fitloom.operators.recommend.matrix import RatingMatrix, with_overall_rmse
+from fitloom.runtime import materialize
 
 
 @dataclass(frozen=True, eq=False)
@@ -28,19 +28,24 @@ class LowRankModel:
 
 
 def low_rank_model(matrix: RatingMatrix, rank: int) -> LowRankModel:
-    """The matrix of at most that rank which is closest to the ratings over all cells, unrated ones included."""
-    singular_values, axes = singular_vector_table(matrix.rows, matrix.item_count, rank)
-    by_user = lookup(sparse_entries(matrix.rows.repartition("id")), axes, ["column"], "inner").groupBy("id")
-    rated = F.collect_list(F.struct("value", "factors"))
-    projected = by_user.agg(projection(len(singular_values)).alias("taste"), rated.alias("rated"))
+    """The matrix of at most that rank which is closest to the ratings over all cells, unrated ones included.
+
+    A user's taste and error are sums that every task adds to, so one user may hold any share of the ratings.
+    """
+    entries = materialize(matrix.entries)
+    singular_values, axes = singular_vector_table(entries, matrix.item_count, rank)
+    rated = lookup(entries, axes, ["column"], "inner")
+    taste = projection(len(singular_values)).alias("taste")
+    tastes = materialize(rated.groupBy("id").agg(taste, F.count("*").alias("rated_count")))
+    by_user = lookup(rated, tastes, ["id"], "inner", frequency="rated_count").groupBy("id")
+    errors = by_user.agg(F.sum((arrays.dot("taste", "factors") - F.col("value")) ** 2).alias("squared_error"))
 
     is_real = singular_values > 1e-6 * singular_values.max(initial=0)
     inverse = np.divide(1, singular_values, out=np.zeros(len(is_real)), where=is_real)
-    errors = F.transform("rated", lambda cell: (arrays.dot("taste", cell["factors"]) - cell["value"]) ** 2)
-    users = projected.select(
+    users = tastes.join(errors, "id").select(
         F.col("id").alias("user_id"),
         F.zip_with("taste", F.lit(inverse), lambda amount, scale: amount * scale).alias("factors"),
-        F.size("rated").cast("bigint").alias("rated_count"),
-        arrays.total(errors).alias("squared_error"),
+        "rated_count",
+        "squared_error",
     )
     return LowRankModel(singular_values, with_overall_rmse(users), matrix.items.join(axes, "column").drop("column"))
