@@ -116,6 +116,20 @@ def test_ward_tree_with_many_copies_recovers_separate_groups(spark):
     assert np.sum(tree.height < 1e-4) == 99
 
 
+def test_ward_tree_around_a_hub_is_exact_and_takes_few_rounds(spark, monkeypatch):
+    """Every point lies on its own axis, so the shortest one is the partner of all, and only one pair is mutual."""
+    points, rounds, search = np.diag(np.linspace(1, 2, 100)), [], ward_rounds._cheapest_partners
+
+    def watched(clusters, *blocks):
+        rounds.append(blocks)
+        return search(clusters, *blocks)
+
+    monkeypatch.setattr(ward_rounds, "_cheapest_partners", watched)
+    tree = frame(ward_tree(examples_of(spark, points), top_clusters=40), "merge_no")
+    assert_allclose(tree[["height", "size"]], [merge[2:] for merge in ward_merges(points, np.ones(len(points)))])
+    assert len(rounds) <= 4
+
+
 def test_ward_tree_of_many_unclustered_points_is_exact_although_partners_are_kept(spark, monkeypatch):
     points, kept, search = np.random.default_rng(0).normal(size=(2_100, 6)), [], ward_rounds._cheapest_partners
 
