@@ -2,6 +2,9 @@
 
 import json
 import math
+import os
+import time
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
@@ -61,6 +64,30 @@ def frame(df, *key):
     return rows
 
 
+def file_sizes(folder):
+    """The size of each file below a folder, apart from those that vanish meanwhile."""
+    sizes = {}
+    for path in (Path(parent, name) for parent, _, names in os.walk(folder) for name in names):
+        with suppress(FileNotFoundError):
+            sizes[path] = path.stat().st_size
+    return sizes
+
+
+def with_bytes_left(spark, action):
+    """An action's result, and the bytes of checkpoints and shuffle files that it leaves in a local session."""
+    local = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    folders = [spark.conf.get("spark.checkpoint.dir"), *local]
+    known = {path for folder in folders for path in file_sizes(folder)}
+    result = action()
+    # Shuffle files are removed in the background.
+    time.sleep(0.5)
+    return result, sum(size for folder in folders for path, size in file_sizes(folder).items() if path not in known)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def is_close(left, right):
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-8, abs_tol=1e-10) or (math.isnan(left) and math.isnan(right))
