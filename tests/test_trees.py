@@ -99,7 +99,7 @@ def dealt_units(monkeypatch):
     def watched(*arguments, **options):
         rows = to_rows(*arguments, **options)
         if "unit" in rows.columns:
-            sizes.extend(size for _, size in rows.filter("is_scored = 0").groupBy("unit").count().collect())
+            sizes.extend(size for _, size in rows.filter("is_scored = 0").groupBy("unit").sum("row_count").collect())
         return rows
 
     monkeypatch.setattr(planting.Blocks, "to_rows", watched)
