@@ -53,16 +53,17 @@ def train_word_vectors(
     with sparse_blocks(rows, min_rows=10_000) as blocks:
         vectors = Factors.start(blocks, width, 2 * size, first_rows)
         for number in range(passes if width else 0):
-            swept, _ = vectors.sweep(partial(_train_on_block, window, rate * (1 - number / passes), (seed, number)))
-            vectors = swept.map(_merge_changes)
+            train = partial(_train_on_block, window, rate * (1 - number / passes), (seed, number))
+            earlier, (vectors, _) = vectors, vectors.sweep(train, _merge_changes)
+            earlier.discard()
         trained = vectors.map(lambda rows: rows[:, :size]).to_rows()
     named = vocabulary.join(trained, "column").select("term", "term_count", F.col("factors").cast("array<float>"))
     return named.toDF("word", "word_count", "vector")
 
 
-def _merge_changes(swept: np.ndarray) -> np.ndarray:
+def _merge_changes(before: np.ndarray, sums: np.ndarray) -> np.ndarray:
     """Small changes add up, as if one block had followed another. Those that each settle a word are averaged."""
-    (before, changes), settled = np.hsplit(swept[:, :-1], 2), swept[:, -1:]
+    changes, settled = sums[:, :-1], sums[:, -1:]
     return before + changes / np.maximum(settled, 1)
 
 
