@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.latent import LatentSpace, Passages, Vocabulary, Words, fitting_strides
 from fitloom.llm.runs import changes
-from fitloom.llm.sampling import bounded_sample
 from fitloom.llm.spool import Spool
 from fitloom.llm.texts import chunks, for_tasks
 from fitloom.operators.frames.joins import lookup
@@ -49,12 +48,11 @@ class Decontaminator:
 
     A document leaks an item if a stretch of it, at most twice the item's length, has `paraphrase_ratio` of the item's
     words in order; or `answered_ratio` of them and the answer nearby; or `quoted_words` of them in a row. Stretches
-    are examined around each passage with at least `min_cosine`. The space has up to `rank` axes, fitted on the items
-    and on at most `sample_documents` documents; term weights come from all documents, and all are searched.
+    are examined around each passage with at least `min_cosine`. The space has up to `rank` axes, fitted on every passage
+    of the items and the documents; term weights come from all documents too, and all are searched.
     """
 
     rank: int = 128
-    sample_documents: int = 1_000
     min_cosine: float = 0.5
     paraphrase_ratio: float = 0.7
     answered_ratio: float = 0.5
@@ -75,8 +73,7 @@ class Decontaminator:
         vocabulary = Vocabulary(items)
         found = local_table(documents.sparkSession, [], CANDIDATES)
         if vocabulary.size:
-            sample = materialize(bounded_sample(texts, self.sample_documents, "doc_id").select("text"))
-            space = LatentSpace.fit(vocabulary, for_tasks(texts), [sample, items.select("text")], self.rank)
+            space = LatentSpace.fit(vocabulary, for_tasks(texts), items.select("text"), self.rank)
             found = self._search(for_tasks(texts), items, space)
 
         best = found.groupBy("doc_id", "item_id").agg(*[F.max(name).alias(name) for name in found.columns[2:]])

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.runs import changes, offsets_of, ranges, run_numbers, to_lists
 from fitloom.llm.texts import Strings, chunks, folded_characters, hash_strings, to_binaries
-from fitloom.operators.linalg.blocks import Block, reduce_rows, to_numpy
-from fitloom.runtime import concurrently, materialize, spread
+from fitloom.operators.linalg.blocks import Block, batch_writer, pack, reduce_rows, to_numpy, unpack
+from fitloom.operators.linalg.sparse import times, transposed_times
+from fitloom.runtime import Interim, materialize, spread
 
 STRIDE = 16
 """A passage has two strides of words, and a new one begins after every stride. Short texts call for shorter ones."""
@@ -22,6 +23,8 @@ STRIDE = 16
 OVERSAMPLING = 8
 SLOTS, COLUMNS = 1 << 20, 1 << 16
 
+_CHUNKS = "payload binary, terms array<bigint>, counts array<bigint>"
+
 
 @dataclass(frozen=True)
 class Words:
@@ -110,14 +113,15 @@ class LatentSpace:
     other_weight: float
 
     @classmethod
-    def fit(cls, vocabulary: Vocabulary, corpus: DataFrame, examples: Sequence[DataFrame], rank: int) -> LatentSpace:
-        """Weigh terms by their frequency in every `text` of `corpus`, and factorise the passages of the `examples`.
+    def fit(cls, vocabulary: Vocabulary, corpus: DataFrame, queries: DataFrame, rank: int) -> LatentSpace:
+        """Weigh terms by their frequency in every `text` of `corpus`, and factorise all passages of both tables.
 
-        Each table of examples counts equally, so that a few queries are not drowned by many documents.
+        The tables count equally, so that a few queries are not drowned by many documents.
         """
-        idf = _inverse_frequencies(corpus, vocabulary)
-        parts = concurrently(corpus.sparkSession, [partial(_matrix, texts, vocabulary, idf) for texts in examples])
-        _, axes = randomised_svd(reduce(DataFrame.union, parts), len(idf), rank)
+        documents = _Corpus.of(corpus, vocabulary)
+        idf = documents.idf
+        _, axes = randomised_svd(_matrix(queries, vocabulary, idf), len(idf), rank, more_rows=documents.gram_times)
+        documents.stored.discard()
         directions = axes / np.linalg.norm(axes, axis=1, keepdims=True).clip(1e-30)
         return cls(vocabulary, (idf[:, None] * directions).astype(np.float32), float(np.median(idf[:-2])))
 
@@ -131,24 +135,78 @@ class LatentSpace:
         return passages, points / lengths.clip(1e-30).astype(np.float32)[:, None]
 
 
-def _inverse_frequencies(corpus: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """A positive IDF for each term, then 0 for other words and for filling. Documents are counted as one more term."""
-    size = vocabulary.size
+@dataclass(frozen=True, eq=False)
+class _Corpus:
+    """The rows of `_matrix` for a large table, `stored` in two bytes per known word. Its texts are read only once.
+
+    `idf` is positive for each term, then 0 for other words and for filling.
+    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(size + 1, np.int64)
-        for chunk in chunks(batches):
-            words = Words.of(chunk["text"])
-            terms = vocabulary.terms(words)
-            mentions = np.sort((run_numbers(np.diff(words.offsets)) << 32 | terms)[terms < size])
-            found += np.bincount(mentions[changes(mentions)] & 0xFFFFFFFF, minlength=size + 1)
-            found[size] += len(chunk)
-        yield pa.record_batch({"term": np.flatnonzero(found), "documents": found[found > 0]})
+    stored: Interim
+    idf: np.ndarray
+    passage_count: int
 
-    counts = corpus.select("text").mapInArrow(count, "term bigint, documents bigint")
-    totals = counts.groupBy("term").agg(F.sum("documents").alias("documents")).toArrow()
-    frequencies = np.bincount(to_numpy(totals["term"]), to_numpy(totals["documents"]), size + 1)
-    return np.append(np.log((frequencies[size] + 2) / (frequencies[:size] + 1)), [0, 0])
+    @classmethod
+    def of(cls, texts: DataFrame, vocabulary: Vocabulary) -> _Corpus:
+        size, write = vocabulary.size, batch_writer(_CHUNKS)
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Documents and passages are counted as two more terms."""
+            for chunk in chunks(batches):
+                found = Passages.of(Words.of(chunk["text"]), vocabulary)
+                owners = run_numbers(np.bincount(found.rows, minlength=len(chunk)) + 1)
+                mentions = np.sort((owners[:, None] << 32 | found.strides)[found.strides < size])
+                counts = np.bincount(mentions[changes(mentions)] & 0xFFFFFFFF, minlength=size + 2)
+                counts[size:] = len(chunk), len(found.firsts)
+                payload = pack((found.strides.astype(np.min_scalar_type(size + 1)), found.firsts.astype(np.int32)))
+                yield write({"payload": [payload], "terms": [np.flatnonzero(counts)], "counts": [counts[counts > 0]]})
+
+        passages = Interim(texts.select("text").mapInArrow(cut, _CHUNKS))
+        by_term = passages.frame.select(F.inline(F.arrays_zip("terms", "counts"))).groupBy("terms")
+        totals = by_term.agg(F.sum("counts").alias("counts")).toArrow()
+        frequencies = np.bincount(to_numpy(totals["terms"]), to_numpy(totals["counts"]), size + 2)
+        idf = np.append(np.log((frequencies[size] + 2) / (frequencies[:size] + 1)), [0, 0])
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for payload in (payload for batch in batches for payload in batch["payload"]):
+                yield pa.record_batch({"payload": [pack(_measured(idf, *unpack(payload)))]})
+
+        stored = Interim(passages.frame.select("payload").mapInArrow(measure, "payload binary"))
+        passages.discard()
+        return cls(stored, idf, int(frequencies[size + 1]))
+
+    def gram_times(self, basis: np.ndarray) -> np.ndarray:
+        """X'X times the basis, for the matrix X of all passages."""
+        if not self.passage_count:
+            return np.zeros(basis.shape)
+        multiply = partial(_strides_product, (self.idf[:, None] * basis).astype(np.float32))
+        product = reduce_rows(self.stored.frame, lambda block: sum(map(multiply, block["payload"])), fan_in=16)
+        return self.idf[:, None] * product / self.passage_count
+
+
+def _measured(idf: np.ndarray, strides: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The strides' known terms, how many each has, and 1 over the squared length of the passage that it begins."""
+    terms = np.sort(np.hstack([strides[firsts], strides[firsts + 1]]).astype(np.int32)).ravel()
+    opens = changes(terms)
+    opens[:: 2 * STRIDE] = True
+    starts = np.flatnonzero(opens)
+    weights = np.diff(starts, append=len(terms)) * idf[terms[starts]]
+    squares = np.bincount(firsts[starts // (2 * STRIDE)], weights**2, len(strides))
+    scales = np.divide(1, squares, out=np.zeros(len(strides)), where=squares > 0).astype(np.float32)
+    is_known = strides < len(idf) - 2
+    return strides[is_known].astype(np.min_scalar_type(COLUMNS - 1)), is_known.sum(axis=1, dtype=np.uint8), scales
+
+
+def _strides_product(vectors: np.ndarray, payload: bytes) -> np.ndarray:
+    """The Gram product of some `_measured` passages. A stride is multiplied once for the two passages that share it."""
+    terms, lengths, scales = unpack(payload)
+    strides = {"offsets": offsets_of(lengths), "columns": terms, "values": np.ones(len(terms), np.float32)}
+    sums = times(strides, vectors)
+    scores = sums[:-1] + sums[1:]
+    scores *= scales[:-1, None]
+    sums[:-1], sums[-1] = scores, 0
+    sums[1:] += scores
+    return transposed_times(strides, sums, len(vectors))
 
 
 def _matrix(texts: DataFrame, vocabulary: Vocabulary, idf: np.ndarray) -> DataFrame:
@@ -168,16 +226,23 @@ def _matrix(texts: DataFrame, vocabulary: Vocabulary, idf: np.ndarray) -> DataFr
     return rows.withColumn("weights", F.transform("weights", lambda weight: weight * scale))
 
 
-def randomised_svd(matrix: DataFrame, columns: int, rank: int, passes: int = 3) -> tuple[np.ndarray, np.ndarray]:
+def randomised_svd(
+    matrix: DataFrame,
+    columns: int,
+    rank: int,
+    passes: int = 3,
+    more_rows: Callable[[np.ndarray], np.ndarray] = np.zeros_like,
+) -> tuple[np.ndarray, np.ndarray]:
     """Up to `rank` leading singular values and right singular vectors (Halko, Martinsson and Tropp 2011).
 
     `matrix` has at least one sparse row of equally long arrays `terms` and `weights`, in which repeated terms add up.
     In each pass, tasks multiply a random basis by their rows and by the transpose, and only the products are summed.
+    `more_rows` gives that sum for further rows of the matrix, which are held in another form.
     """
     image = np.random.default_rng(0).standard_normal((columns, min(rank + OVERSAMPLING, columns)))
     for _ in range(passes):
         basis = np.linalg.qr(image)[0].astype(np.float32)
-        image = reduce_rows(matrix, partial(_gram_product, basis), fan_in=16).astype(float)
+        image = reduce_rows(matrix, partial(_gram_product, basis), fan_in=16).astype(float) + more_rows(basis)
     squares, turns = np.linalg.eigh(basis.T @ image)
     leading = np.flatnonzero(squares > 1e-6 * squares[-1])[::-1][:rank]
     return np.sqrt(squares[leading]), basis @ turns[:, leading]

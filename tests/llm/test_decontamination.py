@@ -3,9 +3,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fitloom.llm import latent
 from fitloom.llm.decontamination import (
     Decontaminator,
     local_subsequence,
@@ -126,3 +128,19 @@ def test_job_flags_the_documents_that_share_thirteen_words_with_an_item(spark, d
     expected = [not known.isdisjoint(runs(text)) for text in texts]
     assert any(expected)
     assert frame(contaminated_documents(spark, data_dir), "doc_id").contaminated.tolist() == expected
+
+
+def test_the_latent_space_is_that_of_every_passage_of_every_document(spark):
+    known, draw = words(60, 0), random.Random(0)
+    rows = [(n, " ".join(draw.choices([*known, "unlisted"], k=n % 70)) or None) for n in range(1_300)]
+    documents, queries = documents_of(spark, rows), documents_of(spark, [(0, " ".join(known))])
+    vocabulary = latent.Vocabulary(queries)
+    space = latent.LatentSpace.fit(vocabulary, documents, queries, rank=30)
+
+    found = latent.Words.of(pa.array([text for _, text in rows]))
+    holders = np.concatenate([np.unique(own) for own in np.split(vocabulary.terms(found), found.offsets[1:-1])])
+    idf = np.append(np.log((len(rows) + 2) / (np.bincount(holders)[: vocabulary.size] + 1)), [0, 0])
+    matrix = latent._matrix(documents, vocabulary, idf).union(latent._matrix(queries, vocabulary, idf))
+    _, axes = randomised_svd(matrix, len(idf), 30)
+    expected = idf[:, None] * axes / np.linalg.norm(axes, axis=1, keepdims=True).clip(1e-30)
+    np.testing.assert_allclose(space.vectors @ space.vectors.T, expected @ expected.T, atol=1e-3)
