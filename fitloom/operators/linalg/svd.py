@@ -57,9 +57,7 @@ def truncated_svd(
         fresh = _orthonormal(fresh, basis)
         if not fresh.size:
             break
-        basis, images = np.hstack([basis, fresh]), np.hstack(
-            [images, blocks.reduce(partial(gram_times, fresh), fan_in=8)]
-        )
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, blocks.wide_sum(partial(gram_times, fresh))])
         values, vectors = np.linalg.eigh(basis.T @ images)
         values = values[::-1][: 3 * step]
         vectors = vectors[:, ::-1][:, : 3 * step]
