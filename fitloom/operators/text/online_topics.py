@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import elements
 from fitloom.operators.frames.rows import top_per_group
-from fitloom.operators.linalg.blocks import Block
+from fitloom.operators.linalg.blocks import Block, concatenate
 from fitloom.operators.linalg.factors import Factors
 from fitloom.operators.linalg.hashing import uniform_rows
 from fitloom.operators.linalg.sparse import row_numbers, row_range, sparse_blocks
@@ -25,6 +25,7 @@ from fitloom.operators.text.topics import digamma, settle_mixes
 from fitloom.operators.text.vocabulary import TermMatrix
 from fitloom.runtime import local_table, materialize
 
+_DOCUMENTS_AT_ONCE = 256
 _TERMS = "term string, weights array<double>"
 _STATE = "topics int, documents bigint"
 _MIXTURES = "id bigint, known_count bigint, topic_shares array<double>, log_likelihood double"
@@ -154,12 +155,20 @@ def _blend(kept: float, swept: np.ndarray) -> np.ndarray:
 
 
 def _mixtures(totals: np.ndarray, block: Block, rows: np.ndarray) -> Block:
-    is_known, owners = rows.any(axis=1), row_numbers(block)
-    rows, counts = np.where(is_known[:, None], rows, 1.0), block["values"] * is_known[block["columns"]]
-    likelihoods = np.exp(digamma(rows) - digamma(totals)).T.take(block["columns"], axis=1)
+    is_known = rows.any(axis=1)
+    rows = np.where(is_known[:, None], rows, 1.0)
+    mix = partial(_mix, is_known, np.exp(digamma(rows) - digamma(totals)).T.copy(), rows / totals)
+    firsts = range(0, len(block["id"]), _DOCUMENTS_AT_ONCE)
+    mixed = [mix(row_range(block, slice(first, first + _DOCUMENTS_AT_ONCE))) for first in firsts]
+    return {"id": block["id"], **concatenate(mixed)}
+
+
+def _mix(is_known: np.ndarray, likelihoods: np.ndarray, probabilities: np.ndarray, block: Block) -> Block:
+    owners, at = row_numbers(block), block["columns"]
+    counts = block["values"] * is_known[at]
     # A fixed number of steps makes a document's shares independent of the others in its block.
-    mixes, _ = settle_mixes(likelihoods, block | {"values": counts}, steps=60, tolerance=0.0)
+    mixes, _ = settle_mixes(likelihoods.take(at, axis=1), block | {"values": counts}, steps=60, tolerance=0.0)
     shares = (mixes / mixes.sum(axis=0)).T
-    logs = np.log((shares[owners] * (rows / totals)[block["columns"]]).sum(axis=1))
+    logs = np.log((shares[owners] * probabilities[at]).sum(axis=1))
     sums = {"known_count": np.bincount(owners, counts), "log_likelihood": np.bincount(owners, counts * logs)}
-    return {"id": block["id"], "topic_shares": shares, **sums}
+    return {"topic_shares": shares, **sums}

@@ -1,5 +1,7 @@
 """Topic models that are continued load by load. The small documents are made up for the tests."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,7 +9,7 @@ from numpy.testing import assert_allclose
 
 from fitloom.functions import text
 from fitloom.operators.linalg import factors
-from fitloom.operators.text.online_topics import LearningRates, OnlineTopics, perplexity
+from fitloom.operators.text.online_topics import LearningRates, OnlineTopics, _mixtures, perplexity
 from fitloom.operators.text.topics import dirichlet_topics
 from fitloom.operators.text.vocabulary import TermMatrix
 from fitloom.plans import messages
@@ -82,3 +84,15 @@ def test_two_loads_predict_held_out_messages_about_as_well_as_one_batch_fit(spar
     terms = whole.vocabulary.join(fitted, "column").select("term", "factors").toDF("term", "weights")
     batch = OnlineTopics(terms, 3, whole.row_count).mixtures(matrix_of(tested)).agg(perplexity()).first()[0]
     assert online < 1.05 * batch
+
+
+def test_mixing_a_large_block_takes_less_memory_than_the_block():
+    draw, count = np.random.default_rng(0), 6_000
+    entries = {"columns": draw.integers(0, 50, 30 * count), "values": np.ones(30 * count)}
+    block, rows = {"id": np.arange(count), "offsets": 30 * np.arange(count + 1), **entries}, 1 + draw.random((50, 3))
+    tracemalloc.start()
+    mixed = _mixtures(rows.sum(axis=0), block, rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < sum(values.nbytes for values in block.values())
+    assert mixed["known_count"].tolist() == [30] * count and mixed["topic_shares"].shape == (count, 3)
