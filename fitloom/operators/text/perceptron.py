@@ -9,6 +9,7 @@ In a block, `columns` lists the attributes of all tokens, and sentence i has the
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ REACH = 2
 WINDOW = 2 * REACH + 1
 UNKNOWN = -1
 
-_SENTENCES_AT_ONCE = 2_048
+_SENTENCES_AT_ONCE = 128
 
 
 class _Sentences(NamedTuple):
@@ -42,7 +43,10 @@ def _in_batches(block: Block, size: int) -> Iterator[_Sentences]:
 
 def _scores(batch: _Sentences, weights: np.ndarray) -> np.ndarray:
     """What all attributes within reach say for each tag of each token."""
-    votes = sum(weights[numbers] for numbers in batch.attributes.T).reshape(len(batch.owners), WINDOW, -1)
+    votes = weights.take(batch.attributes[:, 0], axis=0)
+    for numbers in batch.attributes.T[1:]:
+        votes += weights.take(numbers, axis=0)
+    votes = votes.reshape(len(batch.owners), WINDOW, -1)
     scores = votes[:, REACH].astype(float)
     for apart in range(1, REACH + 1):
         together = (batch.owners[apart:] == batch.owners[:-apart])[:, None]
@@ -52,25 +56,34 @@ def _scores(batch: _Sentences, weights: np.ndarray) -> np.ndarray:
 
 
 def viterbi(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The best tags of non-empty sentences of these lengths, found for all of them side by side."""
+    """The best tags of non-empty sentences of these lengths, found for all of them side by side.
+
+    The tokens are ordered by their place in the sentence, so that each step works on a slice. The way forward keeps
+    only the best totals, and the way back finds the predecessor of just the tag that was chosen.
+    """
     starts = (np.cumsum(lengths) - lengths)[np.argsort(-lengths, kind="stable")]
     longer = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    later_tokens = [starts[:count] + place for place, count in enumerate(longer)][1:]
-    best, came_from = scores.copy(), np.zeros(scores.shape, np.int16)
-    best[starts] += transitions[-1]
-    for at in later_tokens:
-        paths = best[at - 1, :, None] + transitions[:-1]
-        came_from[at] = paths.argmax(axis=1)
-        best[at] += paths.max(axis=1)
-    tags = best.argmax(axis=1)
-    for at in reversed(later_tokens):
-        tags[at - 1] = came_from[at, tags[at]]
+    firsts, places = np.cumsum(longer) - longer, np.arange(len(longer)).repeat(longer)
+    order = starts[np.arange(len(places)) - firsts[places]] + places
+    steps = [
+        (slice(before, before + count), slice(first, first + count))
+        for (before, first), count in zip(itertools.pairwise(firsts.tolist()), longer[1:].tolist(), strict=True)
+    ]
+    best, leaving, arriving = scores.take(order, axis=0), transitions[:-1, None], transitions[:-1].T.copy()
+    best[: len(lengths)] += transitions[-1]
+    by_tag = best.T[:, :, None]
+    for before, at in steps:
+        best[at] += np.maximum.reduce(np.add(by_tag[:, before], leaving, order="C"))
+    chosen, tags = best.argmax(axis=1), np.empty(len(order), np.intp)
+    for before, at in reversed(steps):
+        chosen[before] = (best[before] + arriving.take(chosen[at], axis=0)).argmax(axis=1)
+    tags[order] = chosen
     return tags
 
 
 def decode(transitions: np.ndarray, block: Block, weights: np.ndarray) -> np.ndarray:
     """The number of every token's tag."""
-    batches = _in_batches(block, _SENTENCES_AT_ONCE)
+    batches, weights = _in_batches(block, _SENTENCES_AT_ONCE), np.ascontiguousarray(weights)
     return np.concatenate([viterbi(_scores(batch, weights), batch.lengths, transitions) for batch in batches])
 
 
@@ -97,7 +110,7 @@ def train_pass(
     tags have to win by `margin` per token, which keeps the training going after it has stopped making mistakes.
     """
     own, moves, tag_count = _Averaged(weights), _Averaged(transitions), transitions.shape[1]
-    batches = list(_in_batches(block, batch_sentences))
+    batches, nobody = list(_in_batches(block, batch_sentences)), np.full(REACH, -1)
     for step, number in enumerate(np.random.default_rng(seed).permutation(len(batches))):
         batch, steps_left = batches[number], 1 - step / len(batches)
         gold = block["gold"][batch.tokens]
@@ -105,13 +118,16 @@ def train_pass(
         found = viterbi(handicapped, batch.lengths, moves.current)
         gold = np.where(gold == UNKNOWN, found, gold)
 
-        wrong, slots = np.divmod(np.flatnonzero((found != gold).repeat(WINDOW)), WINDOW)
-        voters = wrong + REACH - slots
-        is_near = np.pad(batch.owners, REACH, constant_values=-1)[voters + REACH] == batch.owners[wrong]
-        firsts = (batch.attributes[voters[is_near]] * WINDOW + slots[is_near, None]) * tag_count
-        own.update(*(firsts + tags[wrong[is_near], None] for tags in (gold, found)), steps_left)
-        opens = np.diff(batch.owners, prepend=-1) > 0
-        pairs = (np.where(opens, tag_count, np.roll(tags, 1)) * tag_count + tags for tags in (gold, found))
-        moves.update(*pairs, steps_left)
+        if (is_wrong := found != gold).any():
+            wrong, slots = np.divmod(np.flatnonzero(is_wrong.repeat(WINDOW)), WINDOW)
+            voters = wrong + REACH - slots
+            is_near = np.concatenate([nobody, batch.owners, nobody])[voters + REACH] == batch.owners[wrong]
+            firsts = (batch.attributes[voters[is_near]] * WINDOW + slots[is_near, None]) * tag_count
+            own.update(*(firsts + tags[wrong[is_near], None] for tags in (gold, found)), steps_left)
+        paths = np.array([gold, found])
+        previous = np.empty_like(paths)
+        previous[:, 1:] = paths[:, :-1]
+        previous[:, batch.lengths.cumsum() - batch.lengths] = tag_count
+        moves.update(*(previous * tag_count + paths), steps_left)
     per_attribute = np.hstack([own.change, own.mean_change, np.ones((len(weights), 1), weights.dtype)])
     return per_attribute, np.array([moves.change, moves.mean_change, np.ones(transitions.shape)])

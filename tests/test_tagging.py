@@ -152,3 +152,18 @@ def test_names_get_their_types(results):
 
 def test_most_sentences_have_a_subject_and_a_predicate(results):
     assert results["statements"][["subject", "predicate"]].notna().all(axis=1).mean() > 0.8
+
+
+def test_sentences_that_are_tagged_right_cause_no_update_of_the_attributes(monkeypatch):
+    gold, updated, update = np.arange(12) % 3, [], perceptron._Averaged.update
+    weights = np.zeros((3, perceptron.WINDOW, 3))
+    weights[:, perceptron.REACH] = 10 * np.eye(3)
+
+    def watched(table, *places):
+        updated.append(table.current.shape)
+        update(table, *places)
+
+    monkeypatch.setattr(perceptron._Averaged, "update", watched)
+    block = {"columns": gold, "gold": gold, "sentences": np.array([0, 5, 6, 12])}
+    changes, moves = perceptron.train_pass(block, weights.reshape(3, -1), np.zeros((4, 3)), margin=2.0, seed=0)
+    assert updated == [(4, 3)] and not changes[:, :-1].any() and not moves[:2].any()
