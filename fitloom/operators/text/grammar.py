@@ -13,7 +13,7 @@ from fitloom.functions import text
 from fitloom.functions.parsing import matches
 from fitloom.operators.frames.joins import lookup
 from fitloom.operators.frames.rows import top_per_group
-from fitloom.runtime import local_table, materialize
+from fitloom.runtime import local_table, materialize, task_count
 
 # The closed word classes of English, by tag.
 FUNCTION_WORDS = {
@@ -43,6 +43,9 @@ PARTICIPLE_AUXILIARIES = "am are be been being had has have is was were 'm 're '
 # After these words, 's is a verb. After any other, it is taken for a possessive.
 BEFORE_CONTRACTED_VERB = "he she it that there here what who where how".split()
 
+TASK_TEXT_BYTES = 4 << 20
+"""A task sorts the tokens of at most about so much text, which take some forty times its room."""
+
 _ENDING_LETTERS = 3
 _MIN_ENDING_WORDS = 5
 
@@ -86,7 +89,9 @@ def tag_tokens(df: DataFrame, key: str, text_column: str, lexicon: DataFrame) ->
     """(key, sentence_no, token_no, token, tag) for every token."""
     sentences = df.select(key, F.posexplode(text.sentences(text_column)).alias("sentence_no", "sentence"))
     numbered = F.posexplode(text.treebank_tokens("sentence")).alias("token_no", "token")
-    tokens = sentences.select(key, "sentence_no", numbered)
+    size = df.agg(F.zeroifnull(F.sum(F.octet_length(text_column)))).first()[0]
+    tasks = task_count(df.sparkSession, size, TASK_TEXT_BYTES / 32, TASK_TEXT_BYTES)
+    tokens = sentences.repartition(tasks, key, "sentence_no").select(key, "sentence_no", numbered)
     known, usual = _dictionaries(lexicon)
     words = lookup(tokens.withColumn("word", _word()), known, ["word"])
     looked_up = lookup(words.select("*", _ending()), usual, ["ending"])
