@@ -48,8 +48,8 @@ class Decontaminator:
 
     A document leaks an item if a stretch of it, at most twice the item's length, has `paraphrase_ratio` of the item's
     words in order; or `answered_ratio` of them and the answer nearby; or `quoted_words` of them in a row. Stretches
-    are examined around each passage with at least `min_cosine`. The space has up to `rank` axes, fitted on every passage
-    of the items and the documents; term weights come from all documents too, and all are searched.
+    are examined around each passage with at least `min_cosine`. The space has up to `rank` axes, fitted on every
+    passage of the items and the documents; term weights come from all documents too, and all are searched.
     """
 
     rank: int = 128
