@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.arrays import position_of_max
 from fitloom.functions.base import any_of
 from fitloom.operators.frames.rows import sample_rows
-from fitloom.operators.linalg.blocks import Block, Blocks, Fit, fit_together, to_numpy
+from fitloom.operators.linalg.blocks import Block, Blocks, Fit, fit_together, in_lockstep, on_prepared, to_numpy
 from fitloom.operators.linear.model import LinearModel, expit
 from fitloom.operators.linear.newton import Design, Objective, labelled_rows, log_loss
 from fitloom.operators.neighbours.cells import squared_distances
@@ -128,9 +128,11 @@ class RadialSvm(ModelLearner):
         drawn = sample_rows(training, "id", self.landmarks, self.seed).select("features").toArrow()
         landmarks = to_numpy(drawn["features"]).reshape(len(drawn), width)
         expand = RadialFeatures.around(landmarks, self.gamma or 1 / max(width, 1))
+        fits = in_lockstep({holdout: self._passes(expand, holdout) for holdout in holdouts})
+        # The radial features are many times as large as the rows, so each pass derives them anew for all its fits.
+        expanded = on_prepared(fits, lambda block: block | {"features": expand(block["features"])})
         with Blocks.of(examples.select(*EXAMPLE_COLUMNS), min_rows=500) as blocks:
-            blocks.update(lambda block: {**block, "features": expand(block["features"])})
-            return fit_together(blocks, {holdout: self._passes(expand, holdout) for holdout in holdouts})
+            return fit_together(blocks, {0: expanded})[0]
 
     def _passes(self, expand: RadialFeatures, holdout: int) -> Fit[RadialSvmModel]:
         def signed(block: Block) -> tuple[np.ndarray, np.ndarray]:
