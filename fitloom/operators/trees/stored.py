@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,23 +18,24 @@ from fitloom.functions.base import ColumnLike, indexes
 from fitloom.functions.randomness import random_index
 from fitloom.functions.scalars import is_finite
 from fitloom.operators.frames.joins import lookup
-from fitloom.operators.frames.ordering import with_position
 from fitloom.operators.frames.sets import stack
-from fitloom.operators.linalg.blocks import Block, batch_writer, meet_in_tiles, to_block
+from fitloom.operators.linalg.blocks import Block, batch_writer, meet_in_tiles, to_block, to_numpy
 from fitloom.operators.trees.binning import Bins, binned
 from fitloom.operators.trees.crowns import Stand
 from fitloom.operators.trees.forest import Forest
-from fitloom.operators.trees.growth import VOTE_UNIT, Grower, Nodes, left_paths
+from fitloom.operators.trees.growth import NUMBERED_DEPTH, VOTE_UNIT, Grower, Nodes, left_paths
 from fitloom.operators.trees.planting import LOCAL_ROWS, plant
 from fitloom.operators.validation.examples import TEST
-from fitloom.runtime import collect_bounded, materialize, task_count
+from fitloom.runtime import Interim, collect_bounded, materialize, task_count
 
-PORTION_NODES = 1 << 20
+PORTION_NODES = 1 << 23
 
 _MAX_PORTIONS = 100_000
+_FEW_NODES, _SLICE_NODES = 1 << 16, 1 << 20
 _TILE_ROWS = 1 << 19
 _VISITS_AT_ONCE = 1 << 18
 _FROM_THE_ROOTS = _ARRIVED = -1
+_PARCELS = "portion bigint, first bigint, last bigint, payload binary"
 _WALKS = "_row bigint, values array<double>, node_no bigint, votes bigint"
 
 
@@ -70,15 +73,12 @@ class StoredForest:
             grower = Grower(forest.rules(bins.width), bins.width, bins.count, 2, readout_depths=(forest.depth,))
             stand = Stand(grower, TEST, np.arange(forest.trees), np.full(forest.trees, forest.depth))
             grown = plant(blocks, [stand], _Rules(bins), local_rows)
-        numbered = with_position(grown, ["tree", "depth", "path"], name="node_no")
-        children = numbered.select("tree", F.col("path").alias("left_path"), F.col("node_no").alias("left_no"))
-        linked = numbered.join(children, ["tree", "left_path"], "left")
         feature = F.when(F.col("threshold").isNotNull(), F.col("feature")).alias("feature")
-        return cls(linked.select("node_no", "tree", "depth", feature, "threshold", "left_no", "vote"))
+        return cls(_linked(grown).select("node_no", "tree", "depth", feature, "threshold", "left_no", "vote"))
 
     def save(self, path: str) -> None:
-        """Write the nodes as Parquet in their order, in place of an earlier model at that path."""
-        self.nodes.orderBy("node_no").write.parquet(path, "overwrite")
+        """Write the nodes as Parquet, in place of an earlier model at that path."""
+        self.nodes.write.parquet(path, "overwrite")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> StoredForest:
@@ -95,8 +95,9 @@ class StoredForest:
         if not trees:
             return df.withColumn("probability", F.lit(None).cast("double"))
         portion = F.expr(f"node_no div {portion_nodes}")
-        nodes = self.nodes.fillna({"feature": 0, "left_no": -1}).withColumn("portion", portion).drop("tree")
+        nodes = self.nodes.withColumn("portion", portion)
         rooted = collect_bounded(nodes.filter("depth = 0").select("portion").distinct(), _MAX_PORTIONS, "portions")
+        parcels = Interim(_in_parcels(nodes))
 
         numbered = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
         values = F.array(*[value.cast("double") for value in elements(features, 1 + (last_feature or 0))])
@@ -105,19 +106,91 @@ class StoredForest:
         walks = walks.toDF("_row", "values", "node_no", "portion")
         ballots = [numbered.select("_row", F.lit(None).cast("bigint").alias("votes"))]
         while count := walks.count():
-            ballots.append(materialize(_walk(walks, nodes, count)))
+            ballots.append(Interim(_walk(walks, parcels.frame, count)).frame)
             walks = ballots[-1].filter(F.col("node_no") != _ARRIVED).drop("votes").withColumn("portion", portion)
+        parcels.discard()
         shares = stack(*ballots).groupBy("_row").agg((F.sum("votes") / float(trees * VOTE_UNIT)).alias("probability"))
         return numbered.drop("probability").join(shares, "_row").drop("_row")
 
 
+def _linked(grown: DataFrame) -> DataFrame:
+    """The nodes in their order, each with its `node_no` and `left_no`.
+
+    Children come in the order of their parents, so before a node's children lie only the roots up to its own and two
+    nodes for every earlier split. Only where paths are hashes, and in no order, do children have to be looked up.
+    """
+    order, is_split = ["tree", "depth", "path"], F.col("threshold").isNotNull()
+    slices = task_count(grown.sparkSession, grown.count(), _FEW_NODES, _SLICE_NODES)
+    ranged = grown.drop("left_path").repartitionByRange(slices, *order).sortWithinPartitions(*order)
+    sliced = Interim(ranged.withColumn("slice", F.spark_partition_id())).frame
+    sizes = sorted(sliced.groupBy("slice").agg(F.count("*"), F.count_if(is_split), F.max("depth")).collect())
+    starts = np.cumsum([(0, 0), *(row[1:3] for row in sizes)], axis=0).tolist()
+    earlier = {row.slice: start for row, start in zip(sizes, starts, strict=False)}
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = dict(earlier)
+        for batch in batches:
+            own, splits = batch["slice"][0].as_py(), to_numpy(batch["threshold"].is_valid())
+            nodes_before, splits_before = seen[own]
+            seen[own] = nodes_before + len(batch), splits_before + splits.sum()
+            lefts = to_numpy(batch["tree"]) + 2 * (splits_before + splits.cumsum()) - 1
+            added = {
+                "node_no": nodes_before + np.arange(len(batch)),
+                "left_no": pa.array(lefts, mask=~splits),
+                "left_path": left_paths(to_numpy(batch["path"])),
+            }
+            yield pa.record_batch({name: batch[name] for name in batch.column_names} | added)
+
+    schema = ", ".join([*map(" ".join, sliced.dtypes), "node_no bigint, left_no bigint, left_path bigint"])
+    numbered = sliced.mapInArrow(number, schema)
+    if all(depth <= NUMBERED_DEPTH for *_, depth in sizes):
+        return numbered
+    is_deep = F.col("depth") >= NUMBERED_DEPTH
+    deep = materialize(numbered.filter(is_deep).drop("left_no"))
+    children = deep.select("tree", F.col("path").alias("left_path"), F.col("node_no").alias("left_no"))
+    return numbered.filter(~is_deep).unionByName(deep.join(children, ["tree", "left_path"], "left"))
+
+
+def _in_parcels(nodes: DataFrame) -> DataFrame:
+    """_PARCELS: some of a portion's nodes each, encoded by column, which takes a fraction of the room of rows."""
+    write, rising = batch_writer(_PARCELS), dict.fromkeys(("node_no", "left_no"), "DELTA_BINARY_PACKED")
+
+    def wrap(batch: pa.RecordBatch, portion: int) -> pa.RecordBatch:
+        own, sink = pa.table(batch.filter(pc.equal(batch["portion"], portion))), pa.BufferOutputStream()
+        encodings = {"use_dictionary": ["feature", "threshold", "vote"], "column_encoding": rising}
+        pq.write_table(own.drop_columns("portion"), sink, compression="zstd", **encodings)
+        numbers, payload = to_numpy(own["node_no"]), sink.getvalue().to_pybytes()
+        return write({"portion": [portion], "first": [numbers.min()], "last": [numbers.max()], "payload": [payload]})
+
+    derived = (F.col("depth") == 0).alias("is_root"), F.when(F.col("left_no").isNull(), F.col("vote")).alias("vote")
+    return nodes.select("portion", "node_no", "feature", "threshold", "left_no", *derived).mapInArrow(
+        lambda batches: (wrap(batch, own) for batch in batches for own in batch["portion"].unique().to_pylist()),
+        _PARCELS,
+    )
+
+
+def _opened(parcels: pa.Table) -> tuple[int, Block]:
+    """The number of a portion's first node, and its nodes in their order, with -1 for what a node lacks."""
+    first, last = pc.min(parcels["first"]).as_py(), pc.max(parcels["last"]).as_py()
+    kinds = {"is_root": bool, "feature": np.int32, "threshold": np.float64, "left_no": np.int64, "vote": np.int32}
+    nodes = {name: np.zeros(last + 1 - first, kind) for name, kind in kinds.items()}
+    for payload in parcels["payload"]:
+        own = pq.ParquetFile(payload.as_buffer()).read(use_threads=False)
+        places = to_numpy(own["node_no"]) - first
+        for name, values in nodes.items():
+            values[places] = to_numpy(own[name].fill_null(-1) if own[name].null_count else own[name])
+    return first, nodes
+
+
 def _walk(walks: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
     """_WALKS after their `portion`. A portion that many rows come to is copied to several tasks."""
     tasks, write = task_count(nodes.sparkSession, count, _TILE_ROWS / 64, _TILE_ROWS), batch_writer(_WALKS)
 
     def advance(rows: pa.Table, portion: pa.Table) -> pa.Table:
         own = to_block(rows)
-        return pa.table(write(own | _advance(to_block(portion.sort_by("node_no")), own["values"], own["node_no"])))
+        own |= _advance(*_opened(portion), own["values"], own["node_no"])
+        # Rows that have arrived need their values no more, and zeros take next to no room.
+        return pa.table(write(own | {"values": np.where(own["node_no"][:, None] == _ARRIVED, 0.0, own["values"])}))
 
     parts = F.ceil(F.count("*") / math.ceil(count / tasks)).cast("int")
     loads = materialize(walks.groupBy("portion").agg(parts.alias("parts")))
@@ -127,11 +200,10 @@ def _walk(walks: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
     return meet_in_tiles(walks, nodes, ["portion", "part"], 2 * tasks, advance, _WALKS)
 
 
-def _advance(nodes: Block, features: np.ndarray, starts: np.ndarray) -> Block:
+def _advance(first: int, nodes: Block, features: np.ndarray, starts: np.ndarray) -> Block:
     """Take rows through a portion, from their start or from all its roots. Only its last tree can lead out of it."""
-    first, count = nodes["node_no"][0], len(nodes["node_no"])
     votes, stopped = np.zeros(len(features), np.int64), np.full(len(features), _ARRIVED)
-    roots = nodes["node_no"][nodes["depth"] == 0]
+    roots, count = first + np.flatnonzero(nodes["is_root"]), len(nodes["is_root"])
     for chunk in np.array_split(np.arange(len(features)), 1 + len(features) * len(roots) // _VISITS_AT_ONCE):
         fresh, resumed = chunk[starts[chunk] == _FROM_THE_ROOTS], chunk[starts[chunk] != _FROM_THE_ROOTS]
         rows = np.concatenate([np.tile(fresh, len(roots)), resumed])
