@@ -38,7 +38,8 @@ def settle_mixes(
 
 def _topic_counts(totals: np.ndarray, block: Block, terms: np.ndarray) -> tuple[np.ndarray, float]:
     """Settle each document's mix of topics, and return how often each topic is expected to have made each term."""
-    _, shares = settle_mixes(np.exp(digamma(terms) - digamma(totals)).T.take(block["columns"], axis=1), block)
+    likelihoods = np.exp(digamma(terms[:, : len(totals)]) - digamma(totals))
+    _, shares = settle_mixes(likelihoods.T.take(block["columns"], axis=1), block)
     return np.transpose([np.bincount(block["columns"], share, len(terms)) for share in shares]), 0.0
 
 
@@ -50,20 +51,24 @@ def dirichlet_topics(
     Every pass of the variational method reads all documents. It ends when less than `tolerance` of the words move.
     """
 
-    def with_prior(swept: np.ndarray) -> np.ndarray:
-        return swept[:, topics:] + 1 / topics
+    def first_rows(numbers: np.ndarray) -> np.ndarray:
+        return np.column_stack([1 + uniform_rows(numbers, topics, seed) / 4, np.zeros(len(numbers))])
+
+    def with_prior(rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        weights = counts + 1 / topics
+        return np.column_stack([weights, np.abs(weights - rows[:, :-1]).sum(axis=1) / 2])
 
     with sparse_blocks(matrix.rows, min_rows=250) as blocks:
-        terms = Factors.start(blocks, matrix.width, topics, lambda numbers: 1 + uniform_rows(numbers, topics, seed) / 4)
-        totals = terms.total(partial(np.sum, axis=0))
+        # A term's row holds its weight in each topic, and then how many of its words the last pass has moved.
+        terms = Factors.start(blocks, matrix.width, topics + 1, first_rows, max_passes)
+        totals = terms.total(partial(np.sum, axis=0))[:-1]
         for _ in range(max_passes if matrix.width else 0):
-            swept, _ = terms.sweep(partial(_topic_counts, totals))
-            terms = swept.map(with_prior)
-            totals = terms.total(partial(np.sum, axis=0))
-            moved = swept.total(lambda rows: np.abs(with_prior(rows) - rows[:, :topics]).sum()) / 2
+            earlier, (terms, _) = terms, terms.sweep(partial(_topic_counts, totals), with_prior)
+            earlier.discard()
+            totals, (moved,) = np.split(terms.total(partial(np.sum, axis=0)), [topics])
             if moved < tolerance * totals.sum():
                 break
-    return terms.map(lambda rows: (rows / totals).round(12))
+    return terms.map(lambda rows: (rows[:, :-1] / totals).round(12))
 
 
 def _descend(factor: np.ndarray, pull: np.ndarray, curvature: np.ndarray, sweeps: int = 12) -> np.ndarray:
