@@ -8,23 +8,24 @@ per distinct token, and all of them keep their own row of weights, however many
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.base import ColumnLike, column, indexes
 from fitloom.operators.frames.joins import lookup
 from fitloom.operators.frames.ordering import with_position
-from fitloom.operators.linalg.blocks import Block, Blocks, to_numpy
+from fitloom.operators.linalg.blocks import Block, Blocks, pack, to_numpy, unpack
 from fitloom.operators.linalg.factors import Factors
 from fitloom.operators.text import perceptron
 from fitloom.operators.validation.examples import class_index
-from fitloom.runtime import local_table, materialize
+from fitloom.runtime import Interim, local_table, materialize
 
 # The Penn Treebank's tags for words, followed by those for punctuation.
 TREEBANK_TAGS = (
@@ -156,34 +157,58 @@ class Tagger:
 
 
 def _in_blocks(sequences: DataFrame, lexicon: DataFrame) -> tuple[Blocks, DataFrame, int]:
-    """Rows of (id, tokens, gold) as blocks, with the `column` of each `attribute` in them, and the number of these."""
-    sequences = materialize(sequences.withColumn("tokens", F.transform("tokens", lambda token: F.concat_ws("", token))))
-    distinct = sequences.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    mentions = materialize(with_attributes(distinct, lexicon)).withColumn("attribute", F.explode("attributes"))
-    vocabulary = materialize(with_position(mentions.select("attribute").distinct(), ["attribute"], name="column"))
-    columns = F.sort_array(F.collect_list(F.col("column").cast("int"))).alias("columns")
-    numbered = materialize(lookup(mentions, vocabulary, ["attribute"]).groupBy("token", "count").agg(columns))
-
-    placed = sequences.repartition("id").select("id", F.posexplode(F.arrays_zip("tokens", "gold")))
-    tokens = lookup(placed.withColumn("token", F.col("col.tokens")), numbered, ["token"], frequency="count")
-    described = F.struct("pos", "columns", "col.gold", F.col("token").isin(*SENTENCE_ENDS).alias("closes"))
-    rows = materialize(tokens.groupBy("id").agg(F.sort_array(F.collect_list(described)).alias("tokens")))
-    mean_length = rows.agg(F.avg(F.size("tokens"))).first()[0]
-    blocks = Blocks.of(rows, min_rows=1_000, block_rows=max(int(_BLOCK_TOKENS / mean_length), 1), convert=_to_block)
-    return blocks, vocabulary, vocabulary.count()
+    """Rows of (id, tokens, gold) as blocks, with the `column` of each `attribute` in them, and the number of these.
+
+    The sequences stay whole. A block looks up each of its spellings once, however many tokens have it.
+    """
+    sequences = materialize(sequences.filter(F.size("tokens") > 0))
+    block_rows = max(int(_BLOCK_TOKENS / sequences.agg(F.avg(F.size("tokens"))).first()[0]), 1)
+    with Blocks.of(sequences, min_rows=1_000, block_rows=block_rows, convert=_to_block) as spelt:
+        asked = spelt.to_rows(_spellings, "part int, block bigint, place int, token string")
+        distinct = materialize(asked.groupBy("token").count())
+        mentions = materialize(with_attributes(distinct, lexicon)).withColumn("attribute", F.explode("attributes"))
+        vocabulary = materialize(with_position(mentions.select("attribute").distinct(), ["attribute"], name="column"))
+        columns = F.sort_array(F.collect_list(F.col("column").cast("int"))).alias("columns")
+        numbered = materialize(lookup(mentions, vocabulary, ["attribute"]).groupBy("token", "count").agg(columns))
+
+        answers = lookup(asked, numbered, ["token"], frequency="count").drop("token", "count")
+        own, supplied = (side.repartitionById(spelt.tasks, "part").groupBy("part") for side in (spelt.frame, answers))
+        described = Interim(own.cogroup(supplied).applyInArrow(_with_columns, "payload binary")).frame
+    return replace(spelt, frame=described.persist()), vocabulary, vocabulary.count()
 
 
 def _to_block(rows: pa.Table) -> Block:
-    tokens, ends = rows["tokens"].combine_chunks().flatten(), to_numpy(pc.list_value_length(rows["tokens"])).cumsum()
+    """Each token is given by its place among the block's distinct `spellings`."""
+    tokens, gold = rows["tokens"].combine_chunks().flatten().fill_null(""), rows["gold"].combine_chunks().flatten()
+    ends, encoded = to_numpy(pc.list_value_length(rows["tokens"])).cumsum(), tokens.dictionary_encode()
+    closes = to_numpy(pc.is_in(tokens, pa.array(SENTENCE_ENDS, tokens.type)))
     return {
         "id": to_numpy(rows["id"]),
         "ends": ends,
-        "sentences": np.union1d(np.flatnonzero(to_numpy(tokens.field("closes"))) + 1, np.append(0, ends)),
-        "columns": to_numpy(tokens.field("columns").flatten()),
-        "gold": to_numpy(tokens.field("gold").fill_null(perceptron.UNKNOWN)),
+        "sentences": np.union1d(np.flatnonzero(closes) + 1, np.append(0, ends)),
+        "spellings": to_numpy(encoded.dictionary),
+        "places": to_numpy(encoded.indices),
+        "gold": to_numpy(gold),
     }
 
 
+def _spellings(block: Block) -> list[Block]:
+    count = len(block["spellings"])
+    sender = {"part": np.full(count, TaskContext.get().partitionId()), "block": np.full(count, block["id"][0])}
+    return [sender | {"place": np.arange(count), "token": block["spellings"]}]
+
+
+def _with_columns(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+    """One task's blocks, with the `columns` of all tokens in place of their spellings."""
+    payloads = []
+    for block in map(unpack, blocks["payload"]):
+        own = answers.filter(to_numpy(answers["block"]) == block["id"][0]).sort_by("place")
+        block["columns"] = to_numpy(own["columns"]).take(block.pop("places"), axis=0).ravel()
+        del block["spellings"]
+        payloads.append(pack(block))
+    return pa.table({"payload": pa.array(payloads, pa.binary())})
+
+
 def _train(transitions: np.ndarray, margin: float, seed: int, block: Block, rows: np.ndarray) -> tuple[np.ndarray, ...]:
     return perceptron.train_pass(block, np.hsplit(rows, 2)[0], transitions, margin, seed)
 
