@@ -108,8 +108,9 @@ class Tagger:
             # An attribute's row holds its current weights, and the sum of their means in the passes so far.
             rows = Factors.start(blocks, width, 2 * size, lambda numbers: np.zeros((len(numbers), 2 * size), "f4"))
             for pass_no in range(passes):
-                swept, (change, mean_change, voices) = rows.sweep(partial(_train, transitions, margin, pass_no))
-                rows = swept.map(partial(_mix, size))
+                mixed, (change, mean_change, voices) = rows.sweep(partial(_train, transitions, margin, pass_no), _mix)
+                rows.discard()
+                rows = mixed
                 summed_transitions += transitions + mean_change / voices
                 transitions = transitions + change / voices
             averaged = rows.map(lambda both: both[:, size:] / passes).to_rows()
@@ -213,9 +214,9 @@ def _train(transitions: np.ndarray, margin: float, seed: int, block: Block, rows
     return perceptron.train_pass(block, np.hsplit(rows, 2)[0], transitions, margin, seed)
 
 
-def _mix(size: int, swept: np.ndarray) -> np.ndarray:
+def _mix(rows: np.ndarray, sums: np.ndarray) -> np.ndarray:
     """Apply to each attribute the mean of what the blocks that use it have done to it."""
-    weights, summed, change, mean_change, voices = np.hsplit(swept, size * np.arange(1, 5))
+    (weights, summed), (change, mean_change), voices = np.hsplit(rows, 2), np.hsplit(sums[:, :-1], 2), sums[:, -1:]
     return np.hstack([weights + change / voices, summed + weights + mean_change / voices])
 
 
