@@ -4,6 +4,9 @@ Two means part a cluster along a plane. Each cluster's plane starts across its p
 always has rows on both sides unless they are all equal, and Lloyd's method moves it from there. All clusters of a level
 are split in the same passes, and a row meets only the plane of its own cluster, so a level's work is linear in the
 entries of the matrix. The rows never move.
+
+Most columns are rare, and occur in few clusters. So the planes have values only for the *pairs* of a column and a
+cluster that occur, and while the tree grows, these pairs are the columns of the blocks.
 """
 
 from __future__ import annotations
@@ -18,14 +21,17 @@ from pyspark.sql import DataFrame
 
 from fitloom.functions.scalars import choose
 from fitloom.operators.linalg.blocks import Block, Blocks
-from fitloom.operators.linalg.factors import Factors, with_original_columns
-from fitloom.operators.linalg.hashing import uniform_rows
+from fitloom.operators.linalg.factors import Combine, Factors, Overall, Step, with_original_columns
+from fitloom.operators.linalg.hashing import uniform_at
 from fitloom.operators.linalg.sparse import row_numbers, sparse_blocks
 from fitloom.runtime import local_table
 
 MAX_LEVELS = 10
 """Every column of the matrix has a sum for each cluster, which is what limits the depth."""
 
+_CLUSTER, _NORMAL, _SUM, _EARLIER_NORMAL, _IS_BELOW, _IS_ABOVE, _FIRST_CHILD = range(7)
+"""A pair's factors. The last three say on which sides it occurs, and how the pairs of the next level are numbered."""
+
 _POWER_STEPS = 3
 _ON_THE_PLANE = 1e-12
 _NO_ROW = np.iinfo(np.int64).max
@@ -49,7 +55,7 @@ class _Planes:
     def heights(self, block: Block, normals: np.ndarray) -> np.ndarray:
         """How far each row lies above the plane of its cluster."""
         own = block["cluster"]
-        return (_products(block, normals) - self.offsets[own]) / np.maximum(self.lengths, 1e-150)[own]
+        return (_products(block, normals[block["columns"]]) - self.offsets[own]) / np.maximum(self.lengths, 1e-150)[own]
 
     def sides(self, block: Block, normals: np.ndarray) -> np.ndarray:
         """Rows that differ by rounding alone all count as on their plane, and so stay together."""
@@ -70,10 +76,10 @@ def bisect(rows: DataFrame, width: int, levels: int, tolerance: float = 0.005, s
         if not blocks.row_count:
             nothing = local_table(rows.sparkSession, [], f"{_LEAVES}, path string")
             return Bisection(nothing, Factors.start(blocks, 0, leaves, lambda _: np.zeros((0, leaves))))
-        blocks = unsorted.mapped(lambda block: block | {"cluster": np.zeros(len(block["id"]), int)})
+        blocks, pairs = unsorted.mapped(_in_one_cluster), width
     for level in range(levels):
         with blocks as coarser:
-            blocks = _split_all(coarser, width, 1 << level, tolerance, seed + level)
+            blocks, pairs = _split_all(coarser, pairs, 1 << level, tolerance, seed + level, level == levels - 1)
 
     with blocks:
         blank = Factors.start(blocks, width, leaves, lambda numbers: np.zeros((len(numbers), 0)))
@@ -86,48 +92,89 @@ def bisect(rows: DataFrame, width: int, levels: int, tolerance: float = 0.005, s
     return Bisection(found.withColumn("path", choose("leaf", paths)), means)
 
 
-def _split_all(blocks: Blocks, width: int, clusters: int, tolerance: float, seed: int) -> Blocks:
-    """Move the rows of cluster c to 2c and 2c + 1. A column's factors are its normals, its sums and earlier normals."""
-    factors = Factors.start(blocks, width, 4 * clusters, lambda numbers: uniform_rows(numbers, clusters, seed))
-    factors, sizes = factors.sweep(partial(_whole_sums, clusters))
+def _in_one_cluster(block: Block) -> Block:
+    """A block's `origins` are the matrix's columns for the pairs that it uses, in the order of these."""
+    return block | {"cluster": np.zeros(len(block["id"]), int), "origins": np.unique(block["columns"])}
+
+
+def _split_all(
+    blocks: Blocks, pairs: int, clusters: int, tolerance: float, seed: int, is_last: bool
+) -> tuple[Blocks, int | None]:
+    """Move the rows of cluster c to 2c and 2c + 1, and count the new pairs. The last level restores the columns."""
+    blank = Factors.start(blocks, pairs, _EARLIER_NORMAL + 1, lambda numbers: np.zeros((len(numbers), 0)))
+    factors, sizes = _replaced(blank, partial(_describe, clusters), partial(_first_factors, seed))
     for _ in range(_POWER_STEPS):
-        swept, _ = factors.sweep(partial(_spread, _through_centres(factors, sizes)))
-        factors = swept.map(lambda own: np.hstack(np.hsplit(own, 3)[:0:-1]))
+        factors, _ = _replaced(factors, partial(_spread, _through_centres(factors, sizes)), _with_normals)
 
     earlier = planes = _through_centres(factors, sizes)
-    factors = factors.map(lambda own: np.hstack([own, own[:, :clusters]]))
     for step in itertools.count():
         swept, (above, moved) = factors.sweep(partial(_upper_sums, planes, earlier))
         # The current planes lie between the means of the earlier sides, so it is those sides that have been judged.
         if step and moved.sum() <= tolerance * blocks.row_count:
-            return factors.project(partial(_descend, earlier))
+            break
+        factors.discard()
         squares, offsets = swept.total(partial(_bisectors, sizes - above, above))
         factors = swept.map(partial(_turn, sizes - above, above))
+        swept.discard()
         planes, earlier = _Planes(np.sqrt(squares), offsets), planes
 
+    if is_last:
+        return factors.project(partial(_to_leaves, earlier)), None
+    sided, _ = factors.sweep(partial(_sides_used, earlier))
+    descended = sided.with_offsets(_child_counts).project(partial(_to_next_level, earlier))
+    return descended, int(sided.total(lambda own: _child_counts(own).sum()))
+
+
+def _replaced(factors: Factors, step: Step, combine: Combine) -> tuple[Factors, Overall]:
+    """A sweep after which its factors are no longer needed."""
+    result = factors.sweep(step, combine)
+    factors.discard()
+    return result
+
 
 def _products(block: Block, factors: np.ndarray) -> np.ndarray:
-    """Each row times the column of `factors` that belongs to its cluster."""
-    owners = row_numbers(block)
-    return np.bincount(owners, block["values"] * factors[block["columns"], block["cluster"][owners]], len(block["id"]))
+    """Each row's sum of its entries times their `factors`."""
+    return np.bincount(row_numbers(block), block["values"] * factors, len(block["id"]))
 
 
-def _sums(block: Block, weights: np.ndarray, width: int, clusters: int) -> np.ndarray:
-    """The weighted sum of the rows, by column and cluster."""
-    owners = row_numbers(block)
-    cells = block["columns"] * clusters + block["cluster"][owners]
-    return np.bincount(cells, block["values"] * weights[owners], width * clusters).reshape(width, clusters)
+def _sums(block: Block, weights: np.ndarray, pairs: int) -> np.ndarray:
+    """The weighted sum of the rows, by pair."""
+    return np.bincount(block["columns"], block["values"] * weights[row_numbers(block)], pairs)[:, None]
+
+
+def _by_cluster(factors: np.ndarray, clusters: int, *values: np.ndarray) -> np.ndarray:
+    """The sums of each of the pairs' values."""
+    return np.array([np.bincount(factors[:, _CLUSTER].astype(int), own, clusters) for own in values])
 
 
 def _whole_sums(clusters: int, block: Block, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    ones = np.ones(len(block["id"]))
-    return _sums(block, ones, len(factors), clusters), np.bincount(block["cluster"], ones, clusters)
+    cells = block["columns"] * clusters + block["cluster"][row_numbers(block)]
+    sums = np.bincount(cells, block["values"], len(factors) * clusters).reshape(len(factors), clusters)
+    return sums, np.bincount(block["cluster"], minlength=clusters)
+
+
+def _describe(clusters: int, block: Block, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per pair a 1, its cluster, its column and the sum of its entries; and the sizes of the clusters."""
+    ones, homes = np.ones(len(block["id"])), np.zeros(len(factors))
+    homes[block["columns"]] = block["cluster"][row_numbers(block)]
+    described = np.column_stack([np.ones(len(factors)), homes, block["origins"], _sums(block, ones, len(factors))])
+    return described, np.bincount(block["cluster"], ones, clusters)
+
+
+def _first_factors(seed: int, _: np.ndarray, described: np.ndarray) -> np.ndarray:
+    """Random normals. Every block has named a pair's cluster and column alike, so these are their means."""
+    homes, origins = (described[:, 1:3] / described[:, :1]).T
+    normals = uniform_at(origins, homes, seed)
+    return np.column_stack([homes, normals, described[:, 3], normals])
+
+
+def _with_normals(factors: np.ndarray, normals: np.ndarray) -> np.ndarray:
+    return np.column_stack([factors[:, _CLUSTER], normals, factors[:, _SUM], factors[:, _NORMAL]])
 
 
 def _through_centres(factors: Factors, sizes: np.ndarray) -> _Planes:
     def measure(own: np.ndarray) -> np.ndarray:
-        normals, sums = np.hsplit(own, 2)
-        return np.array([normals**2, normals * sums]).sum(axis=1)
+        return _by_cluster(own, len(sizes), own[:, _NORMAL] ** 2, own[:, _NORMAL] * own[:, _SUM])
 
     squares, products = factors.total(measure)
     return _Planes(np.sqrt(squares), products / np.maximum(sizes, 1))
@@ -135,45 +182,65 @@ def _through_centres(factors: Factors, sizes: np.ndarray) -> _Planes:
 
 def _spread(planes: _Planes, block: Block, factors: np.ndarray) -> tuple[np.ndarray, float]:
     """Each cluster's scatter matrix times its normal, which turns the normal towards the principal direction."""
-    return _sums(block, planes.heights(block, factors), len(factors), len(planes.offsets)), 0.0
+    return _sums(block, planes.heights(block, factors[:, _NORMAL]), len(factors)), 0.0
 
 
 def _upper_sums(planes: _Planes, earlier: _Planes, block: Block, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sums of the rows above their planes, and per cluster how many these are and how many have changed sides."""
-    normals, _, earlier_normals = np.hsplit(factors, 3)
-    is_above, clusters = planes.sides(block, normals), len(planes.offsets)
-    has_moved = is_above != earlier.sides(block, earlier_normals)
+    is_above, clusters = planes.sides(block, factors[:, _NORMAL]), len(planes.offsets)
+    has_moved = is_above != earlier.sides(block, factors[:, _EARLIER_NORMAL])
     counts = np.array([np.bincount(block["cluster"], marks, clusters) for marks in (is_above, has_moved)])
-    return _sums(block, is_above, len(factors), clusters), counts
+    return _sums(block, is_above, len(factors)), counts
 
 
 def _halves(below: np.ndarray, above: np.ndarray, swept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The means of both sides; zeros for a cluster that has only one."""
-    _, sums, _, upper = np.hsplit(swept, 4)
-    is_split = (below > 0) & (above > 0)
-    return is_split * (sums - upper) / np.maximum(below, 1), is_split * upper / np.maximum(above, 1)
+    homes, sums, upper = swept[:, _CLUSTER].astype(int), swept[:, _SUM], swept[:, -1]
+    is_split = ((below > 0) & (above > 0))[homes]
+    return is_split * (sums - upper) / np.maximum(below, 1)[homes], is_split * upper / np.maximum(above, 1)[homes]
 
 
 def _bisectors(below: np.ndarray, above: np.ndarray, swept: np.ndarray) -> np.ndarray:
-    """Some columns' share of the squared normals and the offsets of the planes midway between both means."""
+    """Some pairs' share of the squared normals and the offsets of the planes midway between both means."""
     lower, upper = _halves(below, above, swept)
-    return np.array([(upper - lower) ** 2, (upper - lower) * (upper + lower) / 2]).sum(axis=1)
+    return _by_cluster(swept, len(below), (upper - lower) ** 2, (upper - lower) * (upper + lower) / 2)
 
 
 def _turn(below: np.ndarray, above: np.ndarray, swept: np.ndarray) -> np.ndarray:
     """The factors with normals that lead from one mean to the other."""
-    (lower, upper), (normals, sums, _, _) = _halves(below, above, swept), np.hsplit(swept, 4)
-    return np.hstack([upper - lower, sums, normals])
+    lower, upper = _halves(below, above, swept)
+    return _with_normals(swept, upper - lower)
+
 
+def _sides_used(planes: _Planes, block: Block, factors: np.ndarray) -> tuple[np.ndarray, float]:
+    """Whether each pair occurs below the plane, and whether above."""
+    sides, is_used = planes.sides(block, factors[:, _EARLIER_NORMAL]).astype(int), np.zeros((len(factors), 2), bool)
+    is_used[block["columns"], sides[row_numbers(block)]] = True
+    return is_used, 0.0
 
-def _descend(planes: _Planes, block: Block, factors: np.ndarray) -> Block:
-    clusters = 2 * block["cluster"] + planes.sides(block, np.hsplit(factors, 3)[2])
-    return with_original_columns(block) | {"cluster": clusters}
+
+def _child_counts(factors: np.ndarray) -> np.ndarray:
+    return factors[:, _IS_BELOW] + factors[:, _IS_ABOVE]
+
+
+def _to_leaves(planes: _Planes, block: Block, factors: np.ndarray) -> Block:
+    clusters = 2 * block["cluster"] + planes.sides(block, factors[:, _EARLIER_NORMAL])
+    return with_original_columns(block) | {"cluster": clusters, "columns": block["origins"][block["columns"]]}
+
+
+def _to_next_level(planes: _Planes, block: Block, factors: np.ndarray) -> Block:
+    moved, (is_used, _) = _to_leaves(planes, block, factors), _sides_used(planes, block, factors)
+    children = factors[:, _FIRST_CHILD, None] + factors[:, _IS_BELOW, None] * [0, 1]
+    numbers = children.astype(np.int32 if children.max(initial=0) < 1 << 31 else np.int64)
+    columns = numbers[block["columns"], (moved["cluster"] % 2)[row_numbers(block)]]
+    return moved | {"columns": columns, "origins": block["origins"].repeat(is_used.sum(axis=1))}
 
 
 def _distances(mean_squares: np.ndarray, block: Block, means: np.ndarray) -> Block:
-    lengths = np.bincount(row_numbers(block), block["values"] ** 2, len(block["id"]))
-    squares = lengths - 2 * _products(block, means) + mean_squares[block["cluster"]]
+    owners = row_numbers(block)
+    lengths = np.bincount(owners, block["values"] ** 2, len(block["id"]))
+    products = _products(block, means[block["columns"], block["cluster"][owners]])
+    squares = lengths - 2 * products + mean_squares[block["cluster"]]
     beyond_rounding = np.where(squares > 1e-14 * lengths, squares, 0.0)
     return {"id": block["id"], "leaf": block["cluster"], "distance": np.sqrt(beyond_rounding)}
 
